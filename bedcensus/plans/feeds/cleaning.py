@@ -13,7 +13,7 @@ from bedcensus.functions import parsing
 from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, SUPPRESSED_VALUE, is_missing, missing_to_null
 from bedcensus.operators.constraints import first_violation, row_rules
 from bedcensus.operators.reshape import with_columns_once
-from bedcensus.schema import BEDS, MEASURES, PK, POINT, RATING, RECORD_DATE, WEEK
+from bedcensus.schema import BEDS, CMS_ATTRIBUTES, CMS_COLUMN_NAMES, MEASURES, PK, POINT, RATING, RECORD_DATE, WEEK
 
 HHS_TYPED_FIELDS = (WEEK, "zip", POINT, *MEASURES)
 
@@ -63,30 +63,19 @@ def type_cms(raw: DataFrame) -> DataFrame:
     ``is_bad`` marks an unreadable zip or a malformed rating, and ``bad_flag`` a malformed emergency
     flag. ``has_rating`` is false where the rating was not given, as opposed to malformed.
     """
-    parsed = {
-        "zip": parsing.parse_zip("zip_code"),
-        "ems_provided": parsing.parse_flag("emergency_services"),
-        RATING: parsing.parse_rating("hospital_overall_rating"),
-    }
-    has_rating = ~is_missing("hospital_overall_rating", CMS_MARKERS)
+    parsers = {"zip": parsing.parse_zip, "ems_provided": parsing.parse_flag, RATING: parsing.parse_rating}
+    parsed = {f"parsed_{column}": parse(column) for column, parse in parsers.items()}
+    has_rating = ~is_missing(RATING, CMS_MARKERS)
 
-    def text(field: str, name: str | None = None) -> Column:
-        return missing_to_null(field, CMS_MARKERS).alias(name or field)
+    def typed(column: str) -> Column:
+        return (F.col(f"parsed_{column}") if column in parsers else missing_to_null(column, CMS_MARKERS)).alias(column)
 
-    return with_columns_once(raw, parsed).select(
+    return with_columns_once(raw.withColumnsRenamed(CMS_COLUMN_NAMES), parsed).select(
         "row_id",
         "file_id",
-        text("facility_id", PK),
-        text("facility_name", "hospital_name"),
-        *map(text, ("address", "city", "state")),
-        "zip",
-        text("county_name", "county"),
-        text("hospital_type"),
-        text("hospital_ownership", "hospital_owner"),
-        "ems_provided",
-        RATING,
-        (F.isnull("zip") | (has_rating & F.isnull(RATING))).alias("is_bad"),
-        (F.isnull("ems_provided") & ~is_missing("emergency_services", CMS_MARKERS)).alias("bad_flag"),
+        *map(typed, (PK, *CMS_ATTRIBUTES, RATING)),
+        (F.isnull("parsed_zip") | (has_rating & F.isnull(f"parsed_{RATING}"))).alias("is_bad"),
+        (F.isnull("parsed_ems_provided") & ~is_missing("ems_provided", CMS_MARKERS)).alias("bad_flag"),
         has_rating.alias("has_rating"),
     )
 

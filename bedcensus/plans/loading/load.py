@@ -105,7 +105,9 @@ def _waiting_files(
     for drop in deliveries:
         for table in tables:
             files = [file for file in drop.files if (drop.feed, file.file_id, table.name) not in done]
-            if files and target_of(drop.feed, table):
+            target = target_of(drop.feed, table)
+            # A target's first load runs even without files, so that its reject outputs exist.
+            if target and (files or _rejects_name(target) not in warehouse):
                 waiting[drop.feed][table] = files
     return waiting
 
@@ -122,7 +124,7 @@ class _TableLoad:
         self.stored = warehouse.read(table.name)
         self.hospital_ledger = None
         if table is QUALITY:
-            first_id = min(file.file_id for drop in drops for file in drop.files)
+            first_id = min((file.file_id for drop in drops for file in drop.files), default=0)
             self.hospital_ledger = warehouse.read(_ledger_name(HOSPITALS)).where(F.col("file_id") >= first_id)
 
     def stage(self) -> list[Dataset]:

@@ -120,8 +120,12 @@ def nonreporting_hospitals(hospitals: DataFrame, beds: DataFrame, as_of: date |
     history = beds.groupBy(PK).agg(
         F.max(WEEK).alias("last_reported"), F.bool_or(F.col(WEEK) == F.lit(as_of)).alias("reported")
     )
-    silent = history.where(~F.col("reported")).join(hospitals, PK).select("hospital_name", "last_reported")
-    return silent.orderBy(F.desc("last_reported"), F.asc_nulls_last("hospital_name"))
+    return by_last_report(history.where(~F.col("reported")).join(hospitals, PK)).select("hospital_name", "last_reported")
+
+
+def by_last_report(hospitals: DataFrame) -> DataFrame:
+    """Newest ``last_reported`` first, then by name with nulls last. The id keeps a common name out of a single task."""
+    return hospitals.orderBy(F.desc("last_reported"), F.asc_nulls_last("hospital_name"), PK)
 
 
 def utilization_by(hospitals: DataFrame, beds: DataFrame, place: Sequence[str], *figures: Column) -> DataFrame:

@@ -51,6 +51,17 @@ CMS_HEADERS = {
     "hospital_overall_rating": "Hospital overall rating",
 }
 
+# The ratings fields that the warehouse knows by another name.
+CMS_COLUMN_NAMES = {
+    "facility_id": PK,
+    "facility_name": "hospital_name",
+    "zip_code": "zip",
+    "county_name": "county",
+    "hospital_ownership": "hospital_owner",
+    "emergency_services": "ems_provided",
+    "hospital_overall_rating": RATING,
+}
+
 FEED_HEADERS = {HHS: HHS_HEADERS, CMS: CMS_HEADERS}
 
 
