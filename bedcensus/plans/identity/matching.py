@@ -130,4 +130,4 @@ def _match_keys(described: DataFrame, owner: str, probe_neighbours: bool) -> Dat
         f"transform(array_compact({sql}), key -> struct({len(RULES) - place} AS strength, '{rule}' AS rule, key))"
         for place, (rule, sql) in enumerate(RULES.items())
     )
-    return rows.selectExpr(owner, f"inline_outer(concat({', '.join(keys)}))")
+    return rows.selectExpr(owner, f"inline_outer(flatten(array_compact(array({', '.join(keys)}))))")

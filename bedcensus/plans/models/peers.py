@@ -26,5 +26,6 @@ def peer_groups(beds: DataFrame, groups: int = PEER_GROUPS, seed: int = 0) -> Da
         return hospitals.withColumn("peer_group", F.lit(0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled").transform(hospitals)
     scaled = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    k_means = KMeans(k=groups, seed=seed, maxIter=200, tol=0.005, predictionCol="peer_group")
+    # The block solver fails where there are fewer distinct hospitals than groups.
+    k_means = KMeans(k=groups, seed=seed, solver="row", maxIter=200, tol=0.005, predictionCol="peer_group")
     return k_means.fit(scaled).transform(scaled).select(PK, *FEATURES, "peer_group")

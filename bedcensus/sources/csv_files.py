@@ -1,26 +1,27 @@
-"""CSV files on storage, in the dialect of the feeds.
+"""Read delivered CSV files from storage, in parallel even if fields hold line breaks.
 
-A field in double quotes may hold commas, line breaks and doubled quotes. Backslashes are ordinary
-characters, and nothing is trimmed.
+Spark's own reader gives such a file to a single task, because no split can tell whether it starts
+inside a quoted field. Here the file is read as lines, which Spark does split, and the lines of a
+record are joined again afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+from bedcensus.session import literal_frame
+from bedcensus.sources.csv_records import file_layouts, split_records
+from bedcensus.sources.scratch import materialize
 
-# For the files that this library writes and reads back. The fixed line end keeps carriage returns inside fields intact.
-WRITE_OPTIONS = {**_DIALECT, "header": "true", "lineSep": "\n", "emptyValue": ""}
-READ_BACK_OPTIONS = {**_DIALECT, "header": "true", "lineSep": "\n", "multiLine": "true"}
+# Lines are put in order in slices of this many.
+SLICE_LINES = 1 << 16
 
-# A line whose last field opens a quote without closing it, so that its record goes on in the next line.
-_OPEN_LINE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-
-# A row id is the number of the row's part file above these bits, and a position in that part below them.
+# A record whose last field opens a quote without closing it, and which so goes on in the next line.
+_OPEN_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# A line's id is the number of its part above these bits, and a position in that part below them.
 _POSITION_BITS = 44
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 _TASK_ROW_BITS = 33
@@ -35,38 +36,110 @@ class MissingColumns(ValueError):
 
 
 def read_by_header(
-    spark: SparkSession, path: str, headers: Mapping[str, str], multiline: bool | None = None
+    spark: SparkSession, path: str, headers: Mapping[str, str], slice_lines: int = SLICE_LINES
 ) -> DataFrame:
     """Read the wanted fields of a CSV file as text, with a ``row_id`` that ascends in file order.
 
-    ``path`` is one file, or a folder of parts that share a header and follow each other by name.
+    ``path`` is one file, or a folder of parts that follow each other by name, each with a header.
     ``headers`` maps each wanted field to its header. Other columns are ignored, their order is free,
     and of a repeated header the first counts.
-
-    Spark splits a file among tasks only if no field holds a line break. Unless ``multiline`` says
-    which is the case, a parallel pass over the lines finds out.
     """
-    names = _header(spark, path)
-    lacking = [header for header in headers.values() if header not in names]
-    if lacking:
-        raise MissingColumns(path, lacking)
-    if multiline is None:
-        multiline = spark.read.text(path).where(F.col("value").rlike(_OPEN_LINE)).count() > 0
-
-    by_position = ", ".join(f"field_{position} string" for position in range(len(names)))
-    records = spark.read.options(**_DIALECT).csv(path, schema=by_position, header=True, multiLine=multiline)
-    fields = [F.expr(f"field_{names.index(header)} AS `{field}`") for field, header in headers.items()]
-    return records.select(_row_id(records).alias("row_id"), *fields)
-
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.options(**_DIALECT).csv(path, multiLine=True).first()
-    return [(name or "").removeprefix("\N{BYTE ORDER MARK}") for name in first or ()]
-
-
-def _row_id(records: DataFrame) -> Column:
-    # A split has fewer rows than bytes, so its byte offset plus a row counter stays below the next split's ids.
-    parts = sorted(uri.rsplit("/", 1)[-1] for uri in records.inputFiles())
-    part = F.array_position(F.split(F.lit("/".join(parts)), "/"), F.col("_metadata.file_name"))
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _TASK_ROW_BITS) - 1)
-    return F.shiftleft(part, _POSITION_BITS) + F.col("_metadata.file_block_start") + row_in_task
+    records = _read_lines(spark, path)
+    parts = _describe_parts(records)
+    if any(part.has_line_breaks for part in parts):
+        records = materialize(_join_lines(records, slice_lines))
+        parts = _describe_parts(records)
+
+    listed = [(part.file_id, part.header_id, part.header.removesuffix("\r")) for part in parts]
+    listing = literal_frame(spark, listed, {"file_id": "bigint", "header_id": "bigint", "csv_header": "string"})
+    layouts = file_layouts(listing, headers)
+    incomplete = layouts.where("size(lacking) > 0").first()
+    if incomplete or not parts:
+        raise MissingColumns(path, incomplete.lacking if incomplete else list(headers.values()))
+
+    body = records.join(listing, F.expr("row_id = header_id"), "left_anti")
+    body = body.withColumn("csv_text", F.expr(r"IF(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text)"))
+    return split_records(body, layouts, headers).drop("file_id")
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line as ``csv_text``, with the number of its part as ``file_id`` and an ascending ``row_id``."""
+    lines = spark.read.text(path, lineSep="\n")
+    names = sorted(uri.rsplit("/", 1)[-1] for uri in lines.inputFiles())
+    part = F.array_position(F.split(F.lit("/".join(names)), "/"), F.col("_metadata.file_name"))
+    # A split has no more lines than bytes, so its byte offset plus a line counter stays below the next split's ids.
+    position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << _TASK_ROW_BITS)
+    numbered = lines.select(part.alias("file_id"), position.alias("position"), "value")
+    return numbered.selectExpr(f"shiftleft(file_id, {_POSITION_BITS}) + position AS row_id", "file_id", "value AS csv_text")
+
+
+def _describe_parts(records: DataFrame) -> list[Row]:
+    figures = (
+        F.min("row_id").alias("header_id"),
+        F.min_by("csv_text", "row_id").alias("header"),
+        F.bool_or(F.col("csv_text").rlike(_OPEN_RECORD)).alias("has_line_breaks"),
+    )
+    return records.groupBy("file_id").agg(*figures).collect()
+
+
+def _join_lines(lines: DataFrame, slice_lines: int) -> DataFrame:
+    """Join the lines of each record.
+
+    Each slice of lines is followed through for both cases, that it starts outside a quoted field and
+    that it starts inside one. Following the slices' own outcomes then tells which case holds for each.
+    """
+    lines = lines.withColumns(
+        {
+            "slice": F.expr(f"row_id div {slice_lines}"),
+            "open_from_outside": F.col("csv_text").rlike(_OPEN_RECORD),
+            "open_from_inside": F.concat(F.lit('"'), "csv_text").rlike(_OPEN_RECORD),
+        }
+    )
+    in_slice = Window.partitionBy("file_id", "slice").orderBy("row_id")
+    lines = _follow_quotes(lines, in_slice)
+
+    slices = lines.groupBy("file_id", "slice").agg(
+        *(F.expr(f"max_by(open_from_{side}, row_id) AS open_from_{side}") for side in ("outside", "inside")),
+        *(F.expr(f"max(IF(open_from_{side}, NULL, row_id)) AS end_from_{side}") for side in ("outside", "inside")),
+    )
+    in_part = Window.partitionBy("file_id").orderBy("slice")
+    last_end = F.expr("IF(starts_inside, end_from_inside, end_from_outside)")
+    starts = (
+        _follow_quotes(slices, in_part)
+        .withColumn("starts_inside", F.lag("open_from_outside", default=False).over(in_part))
+        .select("file_id", "slice", "starts_inside", F.max(last_end).over(_before(in_part)).alias("earlier_end"))
+    )
+
+    # The lines of one record are those that follow the same record end.
+    end = F.expr("IF(IF(starts_inside, open_from_inside, open_from_outside), NULL, row_id)")
+    follows = F.coalesce(F.max(end).over(_before(in_slice)), "earlier_end")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "csv_text")))["csv_text"], "\n")
+    return (
+        lines.join(starts, ["file_id", "slice"])
+        .withColumn("follows", follows)
+        .groupBy("file_id", "follows")
+        .agg(F.min("row_id").alias("row_id"), text.alias("csv_text"))
+        .drop("follows")
+    )
+
+
+def _before(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn whether each step alone leaves a field open into whether all steps up to it do.
+
+    A step keeps the state, flips it, or forces it. So the state is that of the last forcing step, or
+    else the starting one, flipped once for every flip since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    flipped = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far) % 2 == 1
+    forcing = F.expr("IF(open_from_outside = open_from_inside, open_from_outside <> flipped, NULL)")
+    return (
+        steps.withColumn("flipped", flipped)
+        .withColumn("forced", F.last(forcing, ignorenulls=True).over(so_far))
+        .withColumn("open_from_outside", F.expr("flipped <> coalesce(forced, false)"))
+        .withColumn("open_from_inside", F.expr("flipped <> coalesce(forced, true)"))
+        .drop("flipped", "forced")
+    )

@@ -1,4 +1,8 @@
-"""CSV records that are held in a table as text, where every file has a header of its own."""
+"""Split CSV records into fields, where every file has a header of its own.
+
+A field in double quotes may hold commas, line breaks and doubled quotes. Backslashes are ordinary
+characters, and nothing is trimmed.
+"""
 
 from __future__ import annotations
 

@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from bedcensus.schema import WAREHOUSE_TABLES
 from bedcensus.session import literal_frame
-from bedcensus.sources import csv_files
 from bedcensus.sources.files import Location
 from bedcensus.sources.scratch import new_folder
 from bedcensus.sources.tables import table_path
 
-_WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
-_READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_BACK_OPTIONS}
+# The feeds' CSV dialect: quotes are doubled and nothing is trimmed. A fixed line end keeps carriage returns in fields.
+_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "emptyValue": ""}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True}}
 
 
 class ConcurrentCommit(RuntimeError):

@@ -5,6 +5,8 @@ import pytest
 
 from bedcensus.session import build_session
 from bedcensus.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,15 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def tables_folder(request, data_root, tmp_path_factory):
+    """A folder of all input tables: the sample, small tables full of odd rows, and empty tables in turn."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    rows = odd_tables(seed=1) if request.param == "odd" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), **rows)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse.create(spark, str(tmp_path / "warehouse"))

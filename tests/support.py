@@ -3,10 +3,12 @@
 import csv
 import inspect
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from bedcensus import schema
 from bedcensus.schema import CMS_FEED, FEED_FILES, FEED_LINES, HHS_FEED, MEASURES, PK, WAREHOUSE_TABLES, WEEK
 from bedcensus.session import literal_frame
+from bedcensus.sources.warehouse import Warehouse
 
 ALL_TABLES = (*WAREHOUSE_TABLES, FEED_FILES, HHS_FEED, CMS_FEED, FEED_LINES)
 SHORT_NAMES = dict(
@@ -122,6 +125,37 @@ def write_csv(path, header, records, **dialect):
     return str(path)
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop_at_commit(name, after=False):
+    """A context in which the commit of a dataset raises ``Stop``, before or after it takes effect."""
+    commit = Warehouse.commit
+
+    def stopping(warehouse, *staged, **progress):
+        stops = any(dataset.name == name for dataset in staged)
+        if after or not stops:
+            commit(warehouse, *staged, **progress)
+        if stops:
+            raise Stop
+
+    return patch.object(Warehouse, "commit", stopping)
+
+
+@contextmanager
+def settings(spark, values):
+    """A context with other session settings."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def duck(folder):
     """A DuckDB connection with the tables of a folder as views."""
     connection = duckdb.connect()
@@ -138,7 +172,8 @@ def assert_rows(actual, expected, ordered=False):
     """Compare rows exactly, except for floating-point values, which may differ in the ninth digit."""
 
     def sort_key(row):
-        return repr([value.normalize() + 0 if isinstance(value, Decimal) else value for value in row if not isinstance(value, float)])
+        exact = (value for value in row if not isinstance(value, float))
+        return repr([float(value) if isinstance(value, int | Decimal) else value for value in exact])
 
     actual, expected = tuples(actual), tuples(expected)
     if not ordered:
