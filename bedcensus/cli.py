@@ -75,8 +75,13 @@ def _log(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Show a table, report or reject output; without a name, list them all with their folders."""
-    return warehouse.read(args.name) if args.name else _folders(warehouse, warehouse.names())
+    """Show a table, report or reject output; without a known name, list them all with their folders."""
+    return warehouse.read(args.name) if args.name in warehouse else _folders(warehouse, warehouse.names())
+
+
+def _stale(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """List the folders that the newest version does not need."""
+    return literal_frame(warehouse.spark, [(path,) for path in warehouse.stale_paths()], {"folder": "string"})
 
 
 def _folders(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
@@ -118,5 +123,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--param", type=_parameter, action="append", default=[], help="name=value, bound to :name")
     add("log", _log)
+    add("stale", _stale)
     add("show", _show).add_argument("name", nargs="?")
     return parser

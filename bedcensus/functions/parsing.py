@@ -51,7 +51,7 @@ _EXPONENT = r"[eE][+-]?+[0-9]++"
 _NUMBER = rf"{_PLAIN_NUMBER}(?:{_EXPONENT})?+"
 _ZIP = r"[0-9]{1,9}"
 _DATE = r"(?!0000)[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}"
-_POINT = rf"POINT \(({_NUMBER}) ({_NUMBER})\)"
+_POINT = r"POINT \(([^ ]++ [^ )]++)\)"
 
 
 def _whole_field(form: str) -> str:
@@ -113,5 +113,5 @@ def parse_flag(column: str) -> Column:
 
 def parse_point(column: str) -> tuple[Column, Column]:
     """The longitude and the latitude of ``POINT (long lat)``, in that order."""
-    long, lat = (_number(f"regexp_extract(`{column}`, {_whole_field(_POINT)}, {part})", DECIMAL) for part in (1, 2))
-    return long, lat
+    pair = f"regexp_extract(`{column}`, {_whole_field(_POINT)}, 1)"
+    return _number(f"substring_index({pair}, ' ', 1)", DECIMAL), _number(f"substring_index({pair}, ' ', -1)", DECIMAL)

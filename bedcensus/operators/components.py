@@ -30,7 +30,8 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours on to its lowest one."""
-    return edges.join(_lowest_neighbours(edges, "low"), "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    handed_on = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    return handed_on.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

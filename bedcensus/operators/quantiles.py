@@ -43,7 +43,7 @@ def exact_quantiles(
 
     def value_at(rank: str) -> str:
         # A neighbour needed for interpolation may lie just outside its bracket, at the end of a stretch.
-        return f"max(CASE WHEN {rank} = start THEN lowest WHEN {rank} > start AND {rank} < start + length THEN highest END)"
+        return f"max(IF({rank} = start, lowest, highest)) FILTER (WHERE {rank} >= start AND {rank} < start + length)"
 
     def quantile(p: float) -> Column:
         position = f"{p!r}D * (n - 1)"

@@ -21,8 +21,9 @@ from bedcensus.schema import ARRIVAL_ORDER, HHS_FIELDS, HOSPITALS, MEASURES, PK,
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# With this many counters, a frequent value's count is off by less than 0.1% of all values.
-FREQUENT_VALUE_COUNTERS = 4096
+# With this many counters, a frequent value's count is off by less than 0.2% of all values.
+FREQUENT_VALUE_COUNTERS = 1024
+SKETCH_MERGERS = 256
 FLOOD_SHARE = 0.0075
 
 
@@ -58,7 +59,8 @@ def profile_fields(raw: DataFrame) -> DataFrame:
         return kind.otherwise("usable").alias(field)
 
     # Rows fall into few patterns of kinds, so the patterns are counted first and only then taken apart by field.
-    patterns = parse_hhs_fields(raw).select("file_id", *map(kind_of, HHS_FIELDS)).groupBy("file_id", *HHS_FIELDS).count()
+    judged = parse_hhs_fields(raw).select("file_id", *map(kind_of, HHS_FIELDS))
+    patterns = judged.groupBy("file_id", *HHS_FIELDS).count()
     kinds = ("suppressed", "missing", "malformed", "usable")
     return (
         patterns.unpivot(["file_id", "count"], list(HHS_FIELDS), "field", "kind")
@@ -78,7 +80,7 @@ def id_coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
 def feed_disagreements(hhs_rows: DataFrame, cms_rows: DataFrame) -> DataFrame:
     """The shared attributes on which each feed's last readable row for a hospital differs from the other's."""
     hhs, cms = (
-        latest_per_key(rows.where(f"NOT is_bad AND {PK} IS NOT NULL").select(PK, *ARRIVAL_ORDER, *SHARED_ATTRIBUTES), [PK])
+        latest_per_key(rows.where("NOT is_bad").select(PK, *ARRIVAL_ORDER, *SHARED_ATTRIBUTES), [PK])
         for rows in (hhs_rows, cms_rows)
     )
     cells = changed_cells(cms, hhs, [PK], SHARED_ATTRIBUTES).toDF(PK, "variable", "hhs_value", "cms_value")
@@ -93,21 +95,23 @@ def feed_disagreements(hhs_rows: DataFrame, cms_rows: DataFrame) -> DataFrame:
 def flooding_values(raw: DataFrame, fields: Sequence[str], share: float = FLOOD_SHARE) -> DataFrame:
     """The values that make up about ``share`` or more of a weekly field, such as placeholder ids.
 
-    One pass builds a frequent-items sketch of each field, so no values are shuffled.
+    One pass builds frequent-items sketches, so no rows are shuffled. They are merged in two steps,
+    because a large feed has too many tasks for one to merge all their sketches.
     """
-    # No more than 1 / share values can reach the share; the factor leaves room for the sketch's error.
-    candidates = int(2 / share)
-    sketches = ", ".join(
-        f"""struct('{field}' AS field, count({field}) AS field_rows,
-                   approx_top_k({field}, {candidates}, {FREQUENT_VALUE_COUNTERS}) AS top)"""
-        for field in fields
-    )
     values = raw.select(*(parsing.missing_to_null(field, HHS_MARKERS).alias(field) for field in fields))
+    partial_sketches = (
+        values.unpivot([], list(fields), "field", "value")
+        .dropna()
+        .groupBy("field", F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {FREQUENT_VALUE_COUNTERS}) AS sketch"))
+    )
+    # No more than 1 / share values can reach the share; the factor leaves room for the sketch's error.
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENT_VALUE_COUNTERS}), {int(2 / share)})"
     return (
-        values.selectExpr(f"array({sketches}) AS sketches")
-        .selectExpr("inline(sketches)")
+        partial_sketches.groupBy("field")
+        .agg(F.sum("rows").alias("field_rows"), F.expr(top).alias("top"))
         .selectExpr("field", "field_rows", "inline(top) AS (value, estimated_rows)")
-        .where(f"value IS NOT NULL AND estimated_rows >= {share} * field_rows")
+        .where(f"estimated_rows >= {share} * field_rows")
         .select("field", "value", "field_rows", "estimated_rows")
     )
 

@@ -24,7 +24,7 @@ from bedcensus.schema import (
     QUALITY,
     WAREHOUSE_TABLES,
 )
-from bedcensus.sources.tables import read_table
+from bedcensus.sources.tables import read_feed, read_table
 
 
 def audit_constraints(spark: SparkSession, data_dir: str, today: date = AUDIT_DATE) -> DataFrame:
@@ -40,7 +40,7 @@ def audit_constraints(spark: SparkSession, data_dir: str, today: date = AUDIT_DA
 
 def profile_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each field of each weekly file is suppressed, missing, malformed or usable."""
-    return quality.profile_fields(read_table(spark, data_dir, HHS_FEED))
+    return quality.profile_fields(read_feed(spark, data_dir, HHS_FEED))
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital attributes on which the two feeds disagree, and which therefore flip with every load."""
-    return quality.feed_disagreements(clean_hhs_feed(spark, data_dir), type_cms(read_table(spark, data_dir, CMS_FEED)))
+    return quality.feed_disagreements(clean_hhs_feed(spark, data_dir), type_cms(read_feed(spark, data_dir, CMS_FEED)))
 
 
 def approx_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,6 @@ def changed_bed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_hospital_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored hospital attribute that a readable ratings row would change, with the old and the new value."""
-    rows = type_cms(read_table(spark, data_dir, CMS_FEED)).where("NOT (is_bad OR bad_flag)")
+    rows = type_cms(read_feed(spark, data_dir, CMS_FEED)).where("NOT (is_bad OR bad_flag)")
     cells = changed_cells(rows, read_table(spark, data_dir, HOSPITALS), [PK], CMS_ATTRIBUTES, ["row_id", "file_id"])
     return cells.select("row_id", "variable", "file_id", PK, "old_val", "new_val")

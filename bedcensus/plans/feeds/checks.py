@@ -46,7 +46,7 @@ def check_single_week(raw: DataFrame, expected: DataFrame | None = None) -> Data
         weeks = weeks.unionByName(expected.selectExpr("file_id", "0L AS row_count"), allowMissingColumns=True)
     files = weeks.groupBy("file_id").agg(
         F.sum("row_count").alias("row_count"),
-        F.expr(f"count(DISTINCT {WEEK}) + int(bool_or({WEEK} IS NULL AND row_count > 0)) AS distinct_weeks"),
+        F.expr(f"size(collect_set({WEEK})) + bigint(bool_or({WEEK} IS NULL AND row_count > 0)) AS distinct_weeks"),
         F.min(WEEK).alias("first_week"),
         F.max(WEEK).alias("last_week"),
     )

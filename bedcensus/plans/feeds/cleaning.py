@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -32,8 +33,9 @@ def clean_hhs(raw: DataFrame) -> DataFrame:
     """Type weekly capacity rows. Missing, suppressed and malformed fields become null.
 
     ``is_bad`` marks rows that cannot be loaded because the zip is missing or a field is malformed.
+    ``malformed_text`` keeps what the malformed fields said.
     """
-    malformed = [F.isnull(f"parsed_{field}") & ~is_missing(field, HHS_MARKERS) for field in (WEEK, POINT, *MEASURES)]
+    malformed = _malformed(HHS_TYPED_FIELDS, HHS_MARKERS)
 
     def text(field: str) -> Column:
         return missing_to_null(field, HHS_MARKERS).alias(field)
@@ -48,7 +50,8 @@ def clean_hhs(raw: DataFrame) -> DataFrame:
         text("fips_code"),
         f"parsed_{POINT}.*",
         *(F.expr(f"IF(parsed_{m} = {SUPPRESSED_VALUE}, NULL, parsed_{m}) AS {m}") for m in MEASURES),
-        reduce(or_, malformed, F.isnull("parsed_zip")).alias("is_bad"),
+        reduce(or_, malformed.values(), F.isnull("parsed_zip")).alias("is_bad"),
+        _malformed_text(malformed),
     )
 
 
@@ -62,10 +65,11 @@ def type_cms(raw: DataFrame) -> DataFrame:
 
     ``is_bad`` marks an unreadable zip or a malformed rating, and ``bad_flag`` a malformed emergency
     flag. ``has_rating`` is false where the rating was not given, as opposed to malformed.
+    ``malformed_text`` keeps what the malformed fields said.
     """
     parsers = {"zip": parsing.parse_zip, "ems_provided": parsing.parse_flag, RATING: parsing.parse_rating}
     parsed = {f"parsed_{column}": parse(column) for column, parse in parsers.items()}
-    has_rating = ~is_missing(RATING, CMS_MARKERS)
+    malformed = _malformed(parsers, CMS_MARKERS)
 
     def typed(column: str) -> Column:
         return (F.col(f"parsed_{column}") if column in parsers else missing_to_null(column, CMS_MARKERS)).alias(column)
@@ -74,9 +78,10 @@ def type_cms(raw: DataFrame) -> DataFrame:
         "row_id",
         "file_id",
         *map(typed, (PK, *CMS_ATTRIBUTES, RATING)),
-        (F.isnull("parsed_zip") | (has_rating & F.isnull(f"parsed_{RATING}"))).alias("is_bad"),
-        (F.isnull("parsed_ems_provided") & ~is_missing("ems_provided", CMS_MARKERS)).alias("bad_flag"),
-        has_rating.alias("has_rating"),
+        (F.isnull("parsed_zip") | malformed[RATING]).alias("is_bad"),
+        malformed["ems_provided"].alias("bad_flag"),
+        (~is_missing(RATING, CMS_MARKERS)).alias("has_rating"),
+        _malformed_text(malformed),
     )
 
 
@@ -93,6 +98,15 @@ def stamp_record_date(rows: DataFrame, files: DataFrame) -> DataFrame:
 def clean_cms(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Type ratings rows and stamp them with their file's date."""
     typed = type_cms(raw)
-    flags = ["is_bad", "bad_flag", "has_rating"]
+    flags = ["is_bad", "bad_flag", "has_rating", "malformed_text"]
     fields = [column for column in typed.columns if column not in flags]
     return stamp_record_date(typed, files).selectExpr(*fields, RECORD_DATE, *flags)
+
+
+def _malformed(fields: Iterable[str], markers: Sequence[str]) -> dict[str, Column]:
+    return {field: F.isnull(f"parsed_{field}") & F.isnotnull(missing_to_null(field, markers)) for field in fields}
+
+
+def _malformed_text(malformed: Mapping[str, Column]) -> Column:
+    notes = (F.when(is_malformed, F.expr(f"'{field}=' || {field}")) for field, is_malformed in malformed.items())
+    return F.concat_ws("; ", *notes).alias("malformed_text")

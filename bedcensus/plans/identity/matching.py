@@ -13,14 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.functions.geo import distance_km
+from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, missing_to_null, parse_point, parse_zip
 from bedcensus.operators.reshape import with_columns_once
-from bedcensus.schema import CMS, HHS, PK
+from bedcensus.schema import CMS, CMS_COLUMN_NAMES, HHS, PK, POINT
+from bedcensus.sources.scratch import materialize
 
 # What facilities without an id send.
 PLACEHOLDER_IDS = ("9999999999",)
 
 # Positions are compared on a grid of 0.002 degrees. Two within 0.001 degrees (about 100 m) always agree.
 _SPOTS_PER_DEGREE = 500
+# A hospital names its own grid spot and a facility the four nearest, so that no grid line parts close positions.
+_OWN_SPOT = ((0, 0),)
+_NEAREST_SPOTS = ((-0.5, -0.5), (-0.5, 0.5), (0.5, -0.5), (0.5, 0.5))
+
+# A name stands for its set of words and for that set less any one, so a word may be misspelt, added or moved.
+_NAME_VARIANTS = "array_append(transform(split(name, ' '), word -> nullif(word_set ^ xxhash64(word), 0)), word_set)"
 
 # The rules, strongest first. Each is SQL for the keys of a description; two that share a key match.
 RULES = {
@@ -29,7 +37,7 @@ RULES = {
     "name_and_address": "array(name || '|' || street || '|' || zip)",
     "name_and_position": "transform(spots, spot -> name || '|' || spot)",
     "address_and_position": "transform(spots, spot -> street || '|' || spot)",
-    "similar_name_and_address": "transform(name_variants, variant -> variant || '|' || street || '|' || zip)",
+    "similar_name_and_address": f"transform({_NAME_VARIANTS}, variant -> variant || '|' || street || '|' || zip)",
     "name_and_similar_address": "array(name || '|' || street_sound || '|' || zip)",
 }
 
@@ -38,15 +46,26 @@ _FACILITY = ["feed", "reported_id", *_DESCRIPTION]
 
 
 def unidentified_facilities(
-    hhs_rows: DataFrame, cms_rows: DataFrame, hospitals: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_IDS
+    hhs_raw: DataFrame, cms_raw: DataFrame, hospitals: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_IDS
 ) -> DataFrame:
     """The descriptions sent without the id of a known hospital, each with its last position and number of rows."""
-    rows = hhs_rows.selectExpr(f"'{HHS}' AS feed", "row_id", PK, *_DESCRIPTION, "lat", "long").unionByName(
-        cms_rows.selectExpr(f"'{CMS}' AS feed", "row_id", PK, *_DESCRIPTION), allowMissingColumns=True
+    weekly = hhs_raw.selectExpr(f"'{HHS}' AS feed", "row_id", PK, *_DESCRIPTION, POINT)
+    rated = cms_raw.withColumnsRenamed(CMS_COLUMN_NAMES).selectExpr(f"'{CMS}'", "row_id", PK, *_DESCRIPTION, "NULL")
+    weekly, rated = (
+        rows.withColumns({field: missing_to_null(field, markers) for field in (PK, *_DESCRIPTION)})
+        for rows, markers in ((weekly, HHS_MARKERS), (rated, CMS_MARKERS))
+    )
+    # A facility sends the same text week after week, so the rows are grouped before anything is parsed.
+    texts = weekly.union(rated).groupBy("feed", PK, *_DESCRIPTION, POINT)
+    texts = texts.agg(F.count("*").alias("row_count"), F.max("row_id").alias("row_id"))
+    long, lat = parse_point(POINT)
+    position = (F.expr(f"max_by({axis}, IF(lat + long IS NULL, NULL, row_id)) AS {axis}") for axis in ("lat", "long"))
+    return (
+        texts.join(_known(hospitals, placeholders), PK, "left_anti")
+        .withColumns({"reported_id": F.col(PK), "zip": parse_zip("zip"), "lat": lat, "long": long})
+        .groupBy(*_FACILITY)
+        .agg(*position, F.sum("row_count").alias("row_count"))
     )
-    position = (F.expr(f"max_by({axis}, IF(lat IS NULL, NULL, row_id)) AS {axis}") for axis in ("lat", "long"))
-    described = rows.groupBy("feed", PK, *_DESCRIPTION).agg(*position, F.count("*").alias("row_count"))
-    return described.join(_known(hospitals, placeholders), PK, "left_anti").withColumnRenamed(PK, "reported_id")
 
 
 def match_facilities(
@@ -59,23 +78,25 @@ def match_facilities(
     """
     known = _known(hospitals, placeholders)
     owners = (
-        _match_keys(known, PK, probe_neighbours=False)
-        .groupBy("strength", "key")
+        _match_keys(known, PK, PK, _OWN_SPOT)
+        .groupBy("rank", "key")
         .agg(F.min(PK).alias("lowest"), F.max(PK).alias("highest"))
     )
-    asking = facilities.withColumn("facility", F.struct(*_FACILITY, "row_count", "lat", "long"))
+    asking = materialize(facilities).withColumn("facility", F.struct(*_FACILITY))
     best = (
-        _match_keys(asking, "facility", probe_neighbours=True)
-        .join(owners, ["strength", "key"], "left")
+        _match_keys(asking, "facility", "reported_id", _NEAREST_SPOTS)
+        .join(owners, ["rank", "key"])
         .groupBy("facility")
-        .agg(
-            F.expr("min(IF(lowest IS NULL, NULL, struct(-strength AS rank, rule, lowest))) AS first"),
-            F.expr("max(IF(lowest IS NULL, NULL, struct(strength, highest))) AS last"),
+        .agg(F.expr("min(struct(rank, lowest)) AS first"), F.expr("max(struct(-rank, highest)) AS last"))
+        .selectExpr(
+            "facility",
+            f"first.lowest AS {PK}",
+            f"array{tuple(RULES)}[first.rank] AS rule",
+            "first.lowest <> last.highest AS is_ambiguous",
         )
-        .selectExpr("facility.*", f"first.lowest AS {PK}", "first.rule", "first.lowest <> last.highest AS is_ambiguous")
     )
     matched = known.selectExpr(PK, *(f"{c} AS matched_{c}" for c in ("hospital_name", "address", "lat", "long")))
-    return best.join(matched, PK, "left").select(
+    return asking.join(best.join(matched, PK), "facility", "left").select(
         *_FACILITY,
         "row_count",
         PK,
@@ -103,31 +124,21 @@ def _similarity(text: str, other: str) -> str:
     return f"1 - levenshtein({one}, {two}) / greatest(length({one}), length({two}))"
 
 
-def _match_keys(described: DataFrame, owner: str, probe_neighbours: bool) -> DataFrame:
-    """One row per ``owner``, rule and key; an owner without any key keeps one row of nulls."""
-    # One side also names the three grid spots nearest to its own, so that no grid line parts close positions.
-    shifts = [(dy, dx) for dy in (-0.5, 0.5) for dx in (-0.5, 0.5)] if probe_neighbours else [(0, 0)]
-    spots = (
-        f"floor(lat * {_SPOTS_PER_DEGREE} + {dy}) || ' ' || floor(long * {_SPOTS_PER_DEGREE} + {dx})" for dy, dx in shifts
-    )
-    # Additions such as " - Main Campus" and ", Building 2" are separate parts of a name or an address.
+def _match_keys(described: DataFrame, owner: str, id_column: str, spots: Sequence[tuple[float, float]]) -> DataFrame:
+    """One row per ``owner`` and ``key``, with the ``rank`` of the key's rule from 0."""
+    spot = f"floor(lat * {_SPOTS_PER_DEGREE} + {{}}) || ' ' || floor(long * {_SPOTS_PER_DEGREE} + {{}})"
     normal_forms = {
-        "id": f"nullif(trim(LEADING '0' FROM upper(trim({'reported_id' if probe_neighbours else PK}))), '')",
+        "id": f"nullif(trim(LEADING '0' FROM upper(trim({id_column}))), '')",
+        # Additions such as " - Main Campus" and ", Building 2" name a part of a site, not another site.
         "name": _words("split_part(hospital_name, ' - ', 1)"),
         "street": _words(r"split(address, r'[,\n]')[0]"),
-        "spots": f"array({', '.join(spots)})",
+        "spots": f"array({', '.join(spot.format(*shift) for shift in spots)})",
     }
-    rows = with_columns_once(described, {name: F.expr(form) for name, form in normal_forms.items()})
-    rows = with_columns_once(rows, {"hashes": F.expr("transform(array_distinct(split(name, ' ')), w -> xxhash64(w))")})
-    rows = with_columns_once(rows, {"all_words": F.expr("aggregate(hashes, 0L, (sum, hash) -> sum ^ hash)")})
-    # A name stands for its set of words and for that set less any one: a word may be misspelt, added or moved.
-    rows = rows.selectExpr(
-        "*",
-        "filter(transform(array_append(hashes, 0L), hash -> all_words ^ hash), variant -> variant <> 0) AS name_variants",
-        "array_join(transform(split(street, ' '), word -> IF(word RLIKE '[0-9]', word, soundex(word))), ' ') AS street_sound",
-    )
-    keys = (
-        f"transform(array_compact({sql}), key -> struct({len(RULES) - place} AS strength, '{rule}' AS rule, key))"
-        for place, (rule, sql) in enumerate(RULES.items())
-    )
-    return rows.selectExpr(owner, f"inline_outer(flatten(array_compact(array({', '.join(keys)}))))")
+    fuzzy_forms = {
+        "word_set": "aggregate(array_distinct(split(name, ' ')), 0L, (set, word) -> set ^ xxhash64(word))",
+        "street_sound": "array_join(transform(split(street, ' '), w -> IF(w RLIKE '[0-9]', w, soundex(w))), ' ')",
+    }
+    for forms in (normal_forms, fuzzy_forms):
+        described = with_columns_once(described, {name: F.expr(form) for name, form in forms.items()})
+    by_rule = described.selectExpr(owner, f"posexplode(array({', '.join(RULES.values())})) AS (rank, keys)")
+    return by_rule.selectExpr(owner, "rank", "explode(keys) AS key").where("key IS NOT NULL")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedcensus.plans.feeds.cleaning import clean_hhs, type_cms
 from bedcensus.plans.identity import matching, sites
 from bedcensus.schema import CMS_FEED, HHS_FEED, HOSPITALS
 from bedcensus.sources.tables import read_table, read_tables
@@ -18,5 +17,4 @@ def link_hospital_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_hospitals_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility in the feeds that lacks a known id, with the stored hospital that it appears to be, if any."""
     hhs, cms, hospitals = read_tables(spark, data_dir, HHS_FEED, CMS_FEED, HOSPITALS)
-    facilities = matching.unidentified_facilities(clean_hhs(hhs), type_cms(cms), hospitals)
-    return matching.match_facilities(facilities, hospitals)
+    return matching.match_facilities(matching.unidentified_facilities(hhs, cms, hospitals), hospitals)

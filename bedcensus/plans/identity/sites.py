@@ -20,7 +20,8 @@ def link_sites(hospitals: DataFrame) -> DataFrame:
     """
     folded = hospitals.withColumns({attribute: fold_spelling(attribute) for attribute in LINKING_ATTRIBUTES})
     label = ["zip", "attribute", "text"]
-    labels = folded.unpivot([PK, "zip"], list(LINKING_ATTRIBUTES), "attribute", "text").where("zip IS NOT NULL AND text <> ''")
+    labels = folded.unpivot([PK, "zip"], list(LINKING_ATTRIBUTES), "attribute", "text")
+    labels = labels.where("zip IS NOT NULL AND text <> ''")
     # Linking each hospital to the lowest id with its label connects the same sites as linking every pair would.
     shared = labels.groupBy(*label).agg(F.min(PK).alias("lowest"), F.count("*").alias("holders")).where("holders > 1")
     roots = connected_components(labels.join(shared, label).select(PK, "lowest")).toDF(PK, "site_pk")

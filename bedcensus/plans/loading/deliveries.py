@@ -75,11 +75,16 @@ def cms_deliveries(raw: DataFrame, listing: DataFrame, expected: DataFrame | Non
     return Deliveries(CMS, sorted(files), clean_cms(raw, listing))
 
 
+def checked_deliveries(feed: str, raw: DataFrame, listing: DataFrame, expected: DataFrame) -> Deliveries:
+    """The ``expected`` files of either feed from their raw fields."""
+    return hhs_deliveries(raw, expected) if feed == HHS else cms_deliveries(raw, listing, expected)
+
+
 def csv_deliveries(records: DataFrame, listing: DataFrame, feed: str) -> Deliveries:
     """The files of one feed that ``listing`` gives a header for, from their CSV records."""
     scan = scan_feed(records, listing, feed)
     refused = [DeliveredFile(file_id, MISSING_COLUMN) for file_id, lacking in scan.lacking.items() if lacking]
     readable = [(file_id,) for file_id, lacking in scan.lacking.items() if not lacking]
     expected = literal_frame(records.sparkSession, readable, {"file_id": "bigint"})
-    checked = hhs_deliveries(scan.rows, expected) if feed == HHS else cms_deliveries(scan.rows, listing, expected)
+    checked = checked_deliveries(feed, scan.rows, listing, expected)
     return Deliveries(feed, sorted(checked.files + refused), checked.rows)

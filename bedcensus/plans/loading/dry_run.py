@@ -2,35 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcensus.operators.temporal import on_dates
 from bedcensus.plans.loading.deliveries import Deliveries
-from bedcensus.plans.loading.targets import TARGETS, plan_merge
-from bedcensus.schema import ADULT_USED, BEDS, COVID_USED, HOSPITALS, QUALITY, WEEK
-from bedcensus.sources.scratch import materialize, temporary_folder
+from bedcensus.plans.loading.rejects import stage_rejects
+from bedcensus.plans.loading.targets import Target, plan_merge, target_of, trouble
+from bedcensus.schema import ADULT_USED, BEDS, COVID_USED, HHS, HOSPITALS, QUALITY, WEEK, Table
+from bedcensus.session import run_together
+from bedcensus.sources.scratch import temporary_folder
 from bedcensus.sources.warehouse import Warehouse
 
 
 def quarantine(warehouse: Warehouse, deliveries: Deliveries, today: date) -> DataFrame:
     """Store and return every row that loading would reject, whole, with its ``target``, ``action`` and ``reason``."""
-    targets = [target for target in TARGETS if target.feed == deliveries.feed]
     with temporary_folder(warehouse.spark) as folder:
-        typed = deliveries.staged(folder)
-        ledgers, rejects = {}, []
-        for target in targets:
-            table = target.table
-            ledger = plan_merge(table, warehouse.read(table.name), [typed], today, ledgers.get(HOSPITALS))
-            ledgers[table] = ledger.where("rejected > 0").drop("before", "after", "final")
-            if table is HOSPITALS and targets[-1].table is QUALITY:
-                ledgers[table] = materialize(ledgers[table], folder)
-            rows = target.rejects(typed.rows, ledgers[table], today, ledgers[HOSPITALS])
-            rejects.append(rows.where("reason IS NOT NULL").withColumn("target", F.lit(table.name)))
-        return warehouse.publish(f"quarantine/{deliveries.feed}", reduce(DataFrame.unionByName, rejects))
+        of_hospitals, of_facts = (
+            rows.where("reason IS NOT NULL").withColumn("target", F.lit(target.table.name))
+            for target, rows in _rejects(warehouse, deliveries, today, folder).items()
+        )
+        return warehouse.publish(f"quarantine/{deliveries.feed}", of_hospitals.union(of_facts))
+
+
+def publish_rejects(warehouse: Warehouse, deliveries: Sequence[Deliveries], today: date) -> None:
+    """Write the reject CSV outputs that each feed would leave if it alone were loaded."""
+    spark = warehouse.spark
+    with temporary_folder(spark) as folder:
+        by_feed = run_together(spark, [partial(_rejects, warehouse, drop, today, folder) for drop in deliveries])
+        writes = [partial(stage_rejects, warehouse, *output) for rejects in by_feed for output in rejects.items()]
+        warehouse.commit(*run_together(spark, writes))
+
+
+def _rejects(warehouse: Warehouse, deliveries: Deliveries, today: date, folder: str) -> dict[Target, DataFrame]:
+    typed = deliveries.staged(folder)
+
+    def trouble_with(table: Table, hospital_trouble: DataFrame | None = None) -> DataFrame:
+        return trouble(plan_merge(table, warehouse.read(table.name), [typed], today, hospital_trouble), folder)
+
+    if typed.feed == HHS:
+        tables = (HOSPITALS, BEDS)
+        found = dict(zip(tables, run_together(warehouse.spark, [partial(trouble_with, table) for table in tables])))
+    else:
+        found = {HOSPITALS: trouble_with(HOSPITALS)}
+        found[QUALITY] = trouble_with(QUALITY, found[HOSPITALS])
+    targets = (target_of(typed.feed, table) for table in found)
+    return {target: target.rejects(typed.rows, found[target.table], today, found[HOSPITALS]) for target in targets}
 
 
 def weekly_total_vintages(beds: DataFrame, deliveries: Deliveries, listing: DataFrame, today: date) -> DataFrame:

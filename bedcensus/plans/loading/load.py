@@ -8,8 +8,10 @@ files each table still lacks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from bedcensus.operators.changes import replace_rows
 from bedcensus.operators.merge import OUTCOMES, final_rows, outcome_counts
 from bedcensus.operators.temporal import on_dates
 from bedcensus.plans.loading.deliveries import DeliveredFile, Deliveries
-from bedcensus.plans.loading.targets import TARGETS, Target, plan_merge, target_of
-from bedcensus.schema import HOSPITALS, QUALITY, WAREHOUSE_TABLES, Table
+from bedcensus.plans.loading.rejects import rejects_name, stage_rejects
+from bedcensus.plans.loading.targets import plan_merge, target_of, trouble
+from bedcensus.schema import BEDS, HOSPITALS, QUALITY, WAREHOUSE_TABLES, Table
 from bedcensus.session import literal_frame, run_together
 from bedcensus.sources.scratch import temporary_folder
 from bedcensus.sources.warehouse import Dataset, Warehouse
@@ -47,16 +50,19 @@ def load(
 
     with temporary_folder(spark) as folder:
         typed = run_together(spark, [partial(drop.staged, folder) for drop in unfinished])
-
-        def stage(table: Table) -> list[Dataset]:
+        loads = {}
+        for table in tables:
             drops = [drop.only(waiting[drop.feed][table]) for drop in typed if table in waiting[drop.feed]]
-            return _TableLoad(warehouse, table, drops, today, keep_rejects).stage() if drops else []
+            if drops:
+                loads[table] = _TableLoad(warehouse, table, drops, today, keep_rejects, folder)
 
-        facts = [table for table in tables if table is not HOSPITALS]
-        for step in ([HOSPITALS], facts):
-            staged = run_together(spark, [partial(stage, table) for table in step])
-            if any(staged):
-                warehouse.commit(*(dataset for datasets in staged for dataset in datasets))
+        if HOSPITALS in loads:
+            # What the files do to the beds does not depend on the hospitals, so it is worked out meanwhile.
+            meanwhile = [loads[BEDS].write_ledger] if BEDS in loads else []
+            hospitals, *_ = run_together(spark, [loads.pop(HOSPITALS).stage, *meanwhile])
+            warehouse.commit(*hospitals)
+        if loads:
+            warehouse.commit(*chain(*run_together(spark, [facts.stage for facts in loads.values()])))
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
@@ -68,17 +74,11 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 def changed_keys(warehouse: Warehouse, table: Table, since_version: int) -> DataFrame:
     """The keys of a table that loads have written since a version of the warehouse; ``is_new`` marks inserts."""
     if _ledger_name(table) not in warehouse:
-        return literal_frame(warehouse.spark, [], {key: table.columns[key] for key in table.keys} | {"is_new": "boolean"})
+        return warehouse.read(table.name).selectExpr(*table.keys, "false AS is_new").where("false")
     ledger = warehouse.read(_ledger_name(table)).where(f"version > {since_version} AND inserted + updated > 0")
     return ledger.selectExpr(*table.keys, "inserted > 0 AS is_new")
 
 
-def reject_outputs(warehouse: Warehouse) -> DataFrame:
-    """The rows of all reject CSV outputs, named in ``reject_file``. Columns of the other feed are null."""
-    outputs = [warehouse.read(name) for name in map(_rejects_name, TARGETS) if name in warehouse]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
-
-
 def _log_name(table: Table) -> str:
     return f"load_log/{table.name}"
 
@@ -87,8 +87,9 @@ def _ledger_name(table: Table) -> str:
     return f"ledger/{table.name}"
 
 
-def _rejects_name(target: Target) -> str:
-    return f"rejects/{target.name}"
+def _from_first_file(rows: DataFrame, deliveries: Sequence[Deliveries]) -> DataFrame:
+    """Leave out the history from before these files, which Parquet then skips by its statistics."""
+    return rows.where(F.col("file_id") >= min((file.file_id for drop in deliveries for file in drop.files), default=0))
 
 
 def _waiting_files(
@@ -100,60 +101,64 @@ def _waiting_files(
         raise ValueError("A load takes each feed once, and always includes the hospitals table.")
     done = set()
     if _log_name(HOSPITALS) in warehouse:
-        first_id = min((file.file_id for drop in deliveries for file in drop.files), default=0)
-        done = set(load_log(warehouse).where(F.col("file_id") >= first_id).select("feed", "file_id", "target").collect())
+        done = set(_from_first_file(load_log(warehouse), deliveries).select("feed", "file_id", "target").collect())
     for drop in deliveries:
         for table in tables:
             files = [file for file in drop.files if (drop.feed, file.file_id, table.name) not in done]
             target = target_of(drop.feed, table)
             # A target's first load runs even without files, so that its reject outputs exist.
-            if target and (files or _rejects_name(target) not in warehouse):
+            if target and (files or rejects_name(target) not in warehouse):
                 waiting[drop.feed][table] = files
     return waiting
 
 
+@dataclass
 class _TableLoad:
-    """The writes of one load for one table."""
-
-    def __init__(self, warehouse: Warehouse, table: Table, drops: list[Deliveries], today: date, keep_rejects: bool):
-        self.warehouse = warehouse
-        self.table = table
-        self.drops = drops
-        self.today = today
-        self.keep_rejects = keep_rejects
-        self.stored = warehouse.read(table.name)
-        self.hospital_ledger = None
-        if table is QUALITY:
-            first_id = min((file.file_id for drop in drops for file in drop.files), default=0)
-            self.hospital_ledger = warehouse.read(_ledger_name(HOSPITALS)).where(F.col("file_id") >= first_id)
+    """The writes of one load for one table. ``folder`` takes the intermediate results."""
+
+    warehouse: Warehouse
+    table: Table
+    drops: list[Deliveries]
+    today: date
+    keep_rejects: bool
+    folder: str
+    staged_ledger: Dataset | None = None
+    ledger: DataFrame | None = None
+    hospital_trouble: DataFrame | None = None
+
+    def write_ledger(self) -> None:
+        warehouse, version = self.warehouse, self.warehouse.version + 1
+        if self.table is QUALITY:
+            hospital_ledger = _from_first_file(warehouse.read(_ledger_name(HOSPITALS)), self.drops)
+            self.hospital_trouble = trouble(hospital_ledger, self.folder)
+        planned = plan_merge(self.table, warehouse.read(self.table.name), self.drops, self.today, self.hospital_trouble)
+        kept = planned.drop("before", "after").withColumn("version", F.lit(version))
+        self.staged_ledger = warehouse.stage_append(_ledger_name(self.table), kept, "version", partitions=[version])
+        self.ledger = warehouse.read_staged(self.staged_ledger).where(f"version = {version}")
 
     def stage(self) -> list[Dataset]:
         """Write the ledger, and from it the table, the log and the rejects."""
-        version = self.warehouse.version + 1
-        planned = plan_merge(self.table, self.stored, self.drops, self.today, self.hospital_ledger)
-        kept = planned.drop("before", "after").withColumn("version", F.lit(version))
-        staged = self.warehouse.stage_append(_ledger_name(self.table), kept, "version", partitions=[version])
-        ledger = self.warehouse.read_staged(staged).where(F.col("version") == version)
+        if self.ledger is None:
+            self.write_ledger()
         writes = [self._stage_table, self._stage_log, *(partial(self._stage_rejects, drop) for drop in self.drops)]
-        return [staged, *run_together(self.warehouse.spark, [partial(write, ledger) for write in writes])]
+        return [self.staged_ledger, *run_together(self.warehouse.spark, writes)]
 
-    def _stage_table(self, ledger: DataFrame) -> Dataset:
-        table, changes = self.table, final_rows(self.table, ledger)
+    def _stage_table(self) -> Dataset:
+        table, stored, changes = self.table, self.warehouse.read(self.table.name), final_rows(self.table, self.ledger)
         if not table.date_column:
-            return self.warehouse.stage_replace(table.name, replace_rows(self.stored, changes, table.keys))
+            return self.warehouse.stage_replace(table.name, replace_rows(stored, changes, table.keys))
         dates = {day for drop in self.drops for day in drop.dates if day <= self.today}
-        merged = replace_rows(on_dates(self.stored, table.date_column, dates), changes, table.keys)
+        merged = replace_rows(on_dates(stored, table.date_column, dates), changes, table.keys)
         return self.warehouse.stage_partitions(table.name, merged, table.date_column, partitions=dates)
 
-    def _stage_log(self, ledger: DataFrame) -> Dataset:
+    def _stage_log(self) -> Dataset:
         verdicts = [(drop.feed, *file, self.table.name) for drop in self.drops for file in drop.files]
         files = literal_frame(self.warehouse.spark, verdicts, _FILE_COLUMNS)
-        counts = files.join(outcome_counts(ledger), ["feed", "file_id"], "left").fillna(0, list(OUTCOMES))
+        counts = files.join(outcome_counts(self.ledger), ["feed", "file_id"], "left").fillna(0, list(OUTCOMES))
         return self.warehouse.stage_append(_log_name(self.table), counts)
 
-    def _stage_rejects(self, drop: Deliveries, ledger: DataFrame) -> Dataset:
+    def _stage_rejects(self, drop: Deliveries) -> Dataset:
         target = target_of(drop.feed, self.table)
-        rows = target.rejects(drop.rows, ledger, self.today, self.hospital_ledger)
-        rows = rows.withColumn("reject_file", F.expr(f"concat('{target.name}_', action, '_errors')"))
-        stage = self.warehouse.stage_append if self.keep_rejects else self.warehouse.stage_partitions
-        return stage(_rejects_name(target), rows, "reject_file", "csv", partitions=target.reject_outputs)
+        own_trouble = trouble(self.ledger.where(f"feed = '{drop.feed}'"), self.folder)
+        rows = target.rejects(drop.rows, own_trouble, self.today, self.hospital_trouble)
+        return stage_rejects(self.warehouse, target, rows, self.keep_rejects)

@@ -7,7 +7,7 @@ applies the feeds that wait there. ``data_dir`` itself is never changed.
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from bedcensus.operators.merge import OUTCOMES
 from bedcensus.plans.dates import LOAD_DATE
 from bedcensus.plans.loading import dry_run, summaries
 from bedcensus.plans.loading.deliveries import LOADED, Deliveries, cms_deliveries, csv_deliveries, hhs_deliveries
-from bedcensus.plans.loading.load import load, load_log, reject_outputs
+from bedcensus.plans.loading.load import load, load_log
+from bedcensus.plans.loading.rejects import reject_outputs
 from bedcensus.plans.reports import publishing
 from bedcensus.schema import (
     BEDS,
@@ -33,15 +34,15 @@ from bedcensus.schema import (
     WAREHOUSE_TABLES,
 )
 from bedcensus.session import run_together
-from bedcensus.sources.tables import read_table, read_tables
+from bedcensus.sources.tables import read_feed, read_table, read_tables
 from bedcensus.sources.warehouse import Warehouse
 
 
 def waiting_deliveries(spark: SparkSession, data_dir: str, feed: str) -> Deliveries:
     """The files of one feed that wait in ``data_dir``, already split into fields."""
     if feed == HHS:
-        return hhs_deliveries(read_table(spark, data_dir, HHS_FEED))
-    return cms_deliveries(*read_tables(spark, data_dir, CMS_FEED, FEED_FILES))
+        return hhs_deliveries(read_feed(spark, data_dir, HHS_FEED))
+    return cms_deliveries(read_feed(spark, data_dir, CMS_FEED), read_table(spark, data_dir, FEED_FILES))
 
 
 def _waiting(spark: SparkSession, data_dir: str, *feeds: str) -> list[Deliveries]:
@@ -78,7 +79,7 @@ def load_cms(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> Dat
 
 def load_csv_deliveries(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
     """Load the files of both feeds that are still CSV text. A faulty file is refused and the others go on."""
-    records, listing = read_tables(spark, data_dir, FEED_LINES, FEED_FILES)
+    records, listing = read_feed(spark, data_dir, FEED_LINES), read_table(spark, data_dir, FEED_FILES)
     warehouse = Warehouse.create(spark, adopt=data_dir)
     load(warehouse, run_together(spark, [partial(csv_deliveries, records, listing, f) for f in (HHS, CMS)]), today)
     return load_log(warehouse).select("file_id", "target", "status", *OUTCOMES)
@@ -117,11 +118,15 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, today: date = LOAD_DAT
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
-    """Rehearse a restart: stop the weekly load between its two tables, finish it from storage, summarise the weeks."""
-    stopped = _loaded(spark, data_dir, today, HHS, tables=[HOSPITALS])
-    restarted = Warehouse(spark, stopped.root)
-    load(restarted, _waiting(spark, data_dir, HHS), today)
-    return summaries.week_summary(restarted)
+    """Rehearse a restart: stop the weekly load between its two tables, start it again, and summarise the weeks.
+
+    A restart knows only what is stored. The first finishes the load, and the second finds nothing left to do.
+    """
+    root = Warehouse.create(spark, adopt=data_dir).root
+    deliveries = _waiting(spark, data_dir, HHS)
+    for tables in ([HOSPITALS], WAREHOUSE_TABLES, WAREHOUSE_TABLES):
+        load(Warehouse(spark, root), deliveries, today, tables)
+    return summaries.week_summary(Warehouse(spark, root))
 
 
 def load_then_report(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
@@ -159,10 +164,10 @@ def quarantine_cms_rows(spark: SparkSession, data_dir: str, today: date = LOAD_D
 
 
 def write_reject_csv(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
-    """Load each feed on its own, and read back the eight reject CSV outputs."""
-    warehouses = run_together(spark, [partial(_loaded, spark, data_dir, today, feed) for feed in (HHS, CMS)])
-    columns = ["reject_file", "row_id", "file_id", PK, "hospital_name", "address", "zip"]
-    return reduce(DataFrame.union, (reject_outputs(warehouse).select(columns) for warehouse in warehouses))
+    """Write the eight reject CSV outputs, each feed judged against the stored tables, and read them back."""
+    warehouse = Warehouse.create(spark, adopt=data_dir)
+    dry_run.publish_rejects(warehouse, _waiting(spark, data_dir, HHS, CMS), today)
+    return reject_outputs(warehouse).select("reject_file", "row_id", "file_id", PK, "hospital_name", "address", "zip")
 
 
 def weekly_total_vintages(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:

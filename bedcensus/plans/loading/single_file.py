@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedcensus.plans.loading.deliveries import LOADED, Deliveries, cms_deliveries, hhs_deliveries
+from bedcensus.plans.loading.deliveries import LOADED, checked_deliveries
 from bedcensus.plans.loading.load import load, load_log
-from bedcensus.schema import CMS_HEADERS, HHS_HEADERS, RECORD_DATE
+from bedcensus.schema import CMS, FEED_HEADERS, HHS, RECORD_DATE
 from bedcensus.session import literal_frame
 from bedcensus.sources.csv_files import read_by_header
 from bedcensus.sources.files import Location
+from bedcensus.sources.scratch import temporary_folder
 from bedcensus.sources.warehouse import Warehouse
 
 _OPEN_FILE = "file_being_loaded"
@@ -32,13 +32,7 @@ def load_hhs_file(warehouse: Warehouse, path: str, today: date | None = None, st
 
     A file without exactly one week is refused. With ``strict`` so is one that has an unreadable row.
     """
-    raw = read_by_header(warehouse.spark, path, HHS_HEADERS)
-
-    def check(file_id: int) -> Deliveries:
-        expected = literal_frame(warehouse.spark, [(file_id,)], {"file_id": "bigint"})
-        return hhs_deliveries(_numbered(raw, file_id), expected)
-
-    return _load_file(warehouse, path, None, check, today, strict)
+    return _load_file(warehouse, HHS, path, None, today, strict)
 
 
 def load_cms_file(
@@ -48,43 +42,33 @@ def load_cms_file(
 
     A missing or malformed date is refused. With ``strict`` so is a file that has an unreadable row.
     """
-    raw = read_by_header(warehouse.spark, path, CMS_HEADERS)
-
-    def check(file_id: int) -> Deliveries:
-        listing = literal_frame(warehouse.spark, [(file_id, record_date)], {"file_id": "bigint", RECORD_DATE: "string"})
-        return cms_deliveries(_numbered(raw, file_id), listing, listing.select("file_id"))
-
-    return _load_file(warehouse, path, str(record_date), check, today, strict)
-
-
-def _numbered(raw: DataFrame, file_id: int) -> DataFrame:
-    return raw.withColumn("file_id", F.lit(file_id).cast("bigint"))
+    return _load_file(warehouse, CMS, path, record_date and str(record_date), today, strict)
 
 
 def _load_file(
-    warehouse: Warehouse,
-    path: str,
-    given_date: str | None,
-    check: Callable[[int], Deliveries],
-    today: date | None,
-    strict: bool,
+    warehouse: Warehouse, feed: str, path: str, record_date: str | None, today: date | None, strict: bool
 ) -> DataFrame:
     """Every call is a new delivery with the next id, unless it repeats one that did not finish."""
-    identity = [path, Location(warehouse.spark, path).modified_at(), given_date]
-    unfinished = warehouse.progress.get(_OPEN_FILE)
-    if unfinished and unfinished["identity"] == identity:
-        file_id = unfinished["file_id"]
-    else:
-        file_id = (load_log(warehouse).agg(F.max("file_id")).first()[0] or 0) + 1
-
-    delivery = check(file_id)
-    (file,) = delivery.files
-    if file.status != LOADED:
-        raise FileRefused(path, file.status)
-    if strict and not delivery.rows.where("is_bad").isEmpty():
-        raise FileRefused(path, "unreadable_rows")
-
-    warehouse.commit(progress={_OPEN_FILE: {"identity": identity, "file_id": file_id}})
-    load(warehouse, [delivery], today)
-    warehouse.commit(progress={_OPEN_FILE: None})
+    spark = warehouse.spark
+    with temporary_folder(spark) as folder:
+        raw = read_by_header(spark, path, FEED_HEADERS[feed], folder)
+        identity = [feed, path, Location(spark, path).modified_at(), record_date]
+        unfinished = warehouse.progress.get(_OPEN_FILE)
+        if unfinished and unfinished["identity"] == identity:
+            file_id = unfinished["file_id"]
+        else:
+            file_id = (load_log(warehouse).agg(F.max("file_id")).first()[0] or 0) + 1
+
+        raw = raw.withColumn("file_id", F.lit(file_id).cast("bigint"))
+        listing = literal_frame(spark, [(file_id, record_date)], {"file_id": "bigint", RECORD_DATE: "string"})
+        delivery = checked_deliveries(feed, raw, listing, listing.select("file_id"))
+        (file,) = delivery.files
+        if file.status != LOADED:
+            raise FileRefused(path, file.status)
+        if strict and not delivery.rows.where("is_bad").isEmpty():
+            raise FileRefused(path, "unreadable_rows")
+
+        warehouse.commit(progress={_OPEN_FILE: {"identity": identity, "file_id": file_id}})
+        load(warehouse, [delivery], today)
+        warehouse.commit(progress={_OPEN_FILE: None})
     return load_log(warehouse).where(F.col("file_id") == file_id)

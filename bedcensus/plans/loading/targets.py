@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.operators.constraints import BAD_VALUE, DUPLICATE_KEY, UNKNOWN_HOSPITAL, first_violation, row_rules
-from bedcensus.operators.merge import INSERT, UPDATE, Offer, merge_ledger
+from bedcensus.operators.merge import INSERT, Offer, merge_ledger
 from bedcensus.operators.temporal import on_dates
 from bedcensus.plans.loading.deliveries import Deliveries
 from bedcensus.schema import BEDS, CMS, CMS_ATTRIBUTES, HHS, HHS_ATTRIBUTES, HOSPITALS, PK, QUALITY, Table
+from bedcensus.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -27,37 +28,30 @@ class Target:
     offered: str = "true"
     unreadable: str = "is_bad"
 
-    @property
-    def reject_outputs(self) -> list[str]:
-        return [f"{self.name}_{action}_errors" for action in (INSERT, UPDATE)]
-
-    def judge(self, rows: DataFrame, today: date, hospital_ledger: DataFrame | None = None) -> DataFrame:
+    def judge(self, rows: DataFrame, today: date, hospital_trouble: DataFrame | None = None) -> DataFrame:
         """Add ``is_unreadable``, and as ``reason`` the first rule that a row breaks.
 
-        Ratings need the ledger of their files' hospitals: a hospital is unknown exactly if the file's
+        Ratings need the ``trouble`` of their files' hospitals: a hospital is unknown exactly if the file's
         attempt to insert it failed. Bed rows do not, since a valid one is also a valid hospital row.
         """
         rules = {BAD_VALUE: F.expr(self.unreadable), **row_rules(self.table, today)}
         if self.table is QUALITY:
-            failed = hospital_ledger.where(f"feed = '{self.feed}' AND action = '{INSERT}' AND inserted = 0")
+            failed = hospital_trouble.where(f"feed = '{self.feed}' AND action = '{INSERT}' AND winner_row_id IS NULL")
             rows = rows.join(failed.selectExpr("file_id", PK, "true AS insert_failed"), ["file_id", PK], "left")
             rules[UNKNOWN_HOSPITAL] = F.col("insert_failed")
         return rows.withColumns({"is_unreadable": rules[BAD_VALUE], "reason": first_violation(rules)})
 
     def rejects(
-        self, rows: DataFrame, ledger: DataFrame, today: date, hospital_ledger: DataFrame | None = None
+        self, rows: DataFrame, own_trouble: DataFrame, today: date, hospital_trouble: DataFrame | None = None
     ) -> DataFrame:
         """All of a file's rows for every hospital that had one rejected, with the ``action`` that was tried.
 
         ``reason`` says why a row was rejected. It is null for the others, which are there as context.
         """
-        # An accepted file has one date, so the file and the hospital name one ledger row.
-        troubled = ledger.where(f"feed = '{self.feed}' AND rejected > 0").selectExpr(
-            "file_id AS troubled_file", f"{PK} AS troubled_pk", "action", "winner_row_id"
-        )
-        context = rows.join(troubled, F.expr(f"file_id = troubled_file AND {PK} <=> troubled_pk"))
+        troubled = own_trouble.withColumnsRenamed({"file_id": "in_file", PK: "of_hospital"})
+        context = rows.join(troubled, F.expr(f"feed = '{self.feed}' AND file_id = in_file AND {PK} <=> of_hospital"))
         duplicate = f"IF(action = '{INSERT}' AND row_id <> winner_row_id, '{DUPLICATE_KEY}', NULL)"
-        return self.judge(context, today, hospital_ledger).selectExpr(
+        return self.judge(context, today, hospital_trouble).selectExpr(
             *rows.columns, "action", f"IF({self.offered}, coalesce(reason, {duplicate}), NULL) AS reason"
         )
 
@@ -80,7 +74,7 @@ def plan_merge(
     stored: DataFrame,
     deliveries: Sequence[Deliveries],
     today: date,
-    hospital_ledger: DataFrame | None = None,
+    hospital_trouble: DataFrame | None = None,
 ) -> DataFrame:
     """The merge ledger of the accepted files for one table. Of a dated table it reads only the files' dates."""
     offers = []
@@ -88,7 +82,16 @@ def plan_merge(
         for drop in deliveries:
             if target is target_of(drop.feed, table):
                 rows = drop.only(drop.files).rows.where(target.offered)
-                offers.append(Offer(target.feed, target.judge(rows, today, hospital_ledger), target.columns))
+                offers.append(Offer(target.feed, target.judge(rows, today, hospital_trouble), target.columns))
     if table.date_column:
         stored = on_dates(stored, table.date_column, {day for drop in deliveries for day in drop.dates})
     return merge_ledger(table, stored, offers)
+
+
+def trouble(ledger: DataFrame, folder: str) -> DataFrame:
+    """The ledger rows with rejects: at most one per file and hospital, since an accepted file has one date.
+
+    They are written to ``folder`` so that Spark knows their size. If they are few, as is usual, it
+    broadcasts them, and finding the rejected rows does not shuffle the feed.
+    """
+    return materialize(ledger.where("rejected > 0").select("feed", "file_id", PK, "action", "winner_row_id"), folder)

@@ -28,7 +28,8 @@ MAX_DEPARTURE = 0.3
 
 def forecast_beds_used(beds: DataFrame, cutoff: date) -> DataFrame:
     """For each hospital with a figure up to ``cutoff``: their number, the newest, and the ``forecast``."""
-    history = materialize(_history(up_to(beds, WEEK, cutoff))).withColumn("features", array_to_vector(F.col("departures")))
+    history = materialize(_history(up_to(beds, WEEK, cutoff)))
+    history = history.withColumn("features", array_to_vector(F.col("departures")))
     examples, newest = history.where("label IS NOT NULL"), history.where("is_newest")
     if examples.isEmpty():
         scored = newest.withColumn("prediction", F.lit(0.0))

@@ -55,7 +55,8 @@ def predict_rating(hospitals: DataFrame, beds: DataFrame, quality: DataFrame) ->
         examples, held_out = rows.where(f"fold <> {fold} AND known_rating IS NOT NULL"), rows.where(f"fold = {fold}")
         if examples.isEmpty():
             return held_out.withColumn("prediction", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
-        return LinearRegression(labelCol="known_rating", solver="normal", regParam=0.01).fit(examples).transform(held_out)
+        regression = LinearRegression(labelCol="known_rating", solver="normal", regParam=0.01)
+        return regression.fit(examples).transform(held_out)
 
     folds = run_together(hospitals.sparkSession, [partial(predict, fold) for fold in range(FOLDS)])
     on_scale = f"least(greatest(prediction, {LOWEST_RATING}), {HIGHEST_RATING}) AS predicted_rating"

@@ -18,7 +18,7 @@ from bedcensus.sources.scratch import materialize
 _STANDING = ["reported", "skipped", "silent"]
 # The log odds of skipping, as if every hospital had begun with half a skip in ten weeks.
 _HABIT = "ln((skipped + 0.5D) / (reported + 9))"
-_FEATURES = ("silent >= 1", "silent >= 2", "silent >= 3", "silent >= 5", _HABIT, f"IF(silent > 0, {_HABIT}, 0)", "1 / reported")
+_FEATURES = (*(f"silent >= {weeks}" for weeks in (1, 2, 3, 5)), _HABIT, f"IF(silent > 0, {_HABIT}, 0)", "1 / reported")
 
 
 def predict_nonreporting(beds: DataFrame, cutoff: date) -> DataFrame:
@@ -44,7 +44,7 @@ def predict_nonreporting(beds: DataFrame, cutoff: date) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, wait - 1)) AS silent")
         .where("NOT (is_newest AND silent = wait - 1)")
         .groupBy(*_STANDING)
-        .agg(F.expr("double(sum(count)) AS weight"), F.expr("sum(IF(silent < wait - 1, count, 0)) / sum(count) AS label"))
+        .agg(F.expr("sum(count) AS weight"), F.expr("sum(IF(silent < wait - 1, count, 0)) / sum(count) AS label"))
     )
     current = reports.where("is_newest").withColumn("silent", F.col("wait") - 1)
     return _fit_and_score(examples, current).select(

@@ -49,7 +49,10 @@ def estimate_unreported(beds: DataFrame) -> DataFrame:
         _with_factors(cohorts, fitted)
         .selectExpr("*", "explode(array_except(sequence(array_min(seen), array_max(seen)), seen)) AS week_number")
         .groupBy("week_number")
-        .agg(F.sum("hospitals").alias("gap_hospitals"), F.expr("sum(factor * week_factors[week_number]) AS estimated_beds"))
+        .agg(
+            F.sum("hospitals").alias("gap_hospitals"),
+            F.expr("sum(factor * week_factors[week_number]) AS estimated_beds"),
+        )
     )
     return observed.join(gaps, "week_number", "left").drop("week_number").fillna(0)
 

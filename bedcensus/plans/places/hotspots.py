@@ -19,9 +19,13 @@ HOT_ONE_IN = 10
 _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
+def _cell(week: str, y: str, x: str) -> str:
+    return f"struct({week}, int({y}) AS cell_y, int({x}) AS cell_x)"
+
+
 def hot_cells(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """Each week's hot grid cells, with their number of hospitals and their COVID patients."""
-    cell = f"struct({WEEK}, int(floor({CELLS_PER_DEGREE} * lat)) AS cell_y, int(floor({CELLS_PER_DEGREE} * long)) AS cell_x)"
+    cell = _cell(WEEK, f"floor({CELLS_PER_DEGREE} * lat)", f"floor({CELLS_PER_DEGREE} * long)")
     return (
         beds.where(f"{COVID_USED} IS NOT NULL AND {ADULT_USED} IS NOT NULL")
         .join(hospitals.where(is_on_globe()), PK)
@@ -35,7 +39,7 @@ def hot_cells(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
 def hotspot_regions(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """Each week's sets of hot cells that touch at an edge or a corner, named by their smallest cell."""
     cells = materialize(hot_cells(hospitals, beds))
-    steps = (f"struct(cell.{WEEK}, cell.cell_y + {dy} AS cell_y, cell.cell_x + {dx} AS cell_x)" for dy, dx in _NEIGHBOURS)
+    steps = (_cell(f"cell.{WEEK}", f"cell.cell_y + {dy}", f"cell.cell_x + {dx}") for dy, dx in _NEIGHBOURS)
     neighbours = cells.selectExpr("cell AS origin", f"explode(array({', '.join(steps)})) AS cell")
     roots = connected_components(neighbours.join(cells, "cell", "left_semi")).toDF("cell", "root")
     figures = {"cell_count": F.count("*"), "hospital_count": F.sum("hospital_count"), "covid_cases": total("cases")}

@@ -66,16 +66,16 @@ def publish_weekly_report(warehouse: Warehouse, as_of: date | None = None) -> Ed
 def refresh_trend(warehouse: Warehouse) -> DataFrame:
     """Bring the stored ``weekly_bed_use`` up to date and return it.
 
-    The first call computes every week. Later calls recompute only the weeks that loads have touched since.
+    The first call computes every week. Later calls replace only the weeks that loads have touched since.
     """
     hospitals, beds, _ = warehouse.tables()
     if TREND in warehouse:
         weeks = _affected_weeks(warehouse, beds, warehouse.progress[TREND])
-        trend = weekly.weekly_bed_use(hospitals, on_dates(beds, WEEK, weeks))
-        trend = warehouse.read(TREND).where(~F.col(WEEK).isin(weeks)).unionByName(trend)
+        fresh = weekly.weekly_bed_use(hospitals, on_dates(beds, WEEK, weeks))
+        staged = warehouse.stage_partitions(TREND, fresh, WEEK, partitions=weeks)
     else:
-        trend = weekly.weekly_bed_use(hospitals, beds)
-    warehouse.commit(warehouse.stage_replace(TREND, trend), progress={TREND: warehouse.version})
+        staged = warehouse.stage_replace(TREND, weekly.weekly_bed_use(hospitals, beds), WEEK)
+    warehouse.commit(staged, progress={TREND: warehouse.version})
     return warehouse.read(TREND)
 
 

@@ -120,7 +120,8 @@ def nonreporting_hospitals(hospitals: DataFrame, beds: DataFrame, as_of: date |
     history = beds.groupBy(PK).agg(
         F.max(WEEK).alias("last_reported"), F.bool_or(F.col(WEEK) == F.lit(as_of)).alias("reported")
     )
-    return by_last_report(history.where(~F.col("reported")).join(hospitals, PK)).select("hospital_name", "last_reported")
+    silent = history.where(~F.col("reported")).join(hospitals, PK)
+    return by_last_report(silent).select("hospital_name", "last_reported")
 
 
 def by_last_report(hospitals: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def by_last_report(hospitals: DataFrame) -> DataFrame:
 def utilization_by(hospitals: DataFrame, beds: DataFrame, place: Sequence[str], *figures: Column) -> DataFrame:
     """Further aggregate ``figures`` and the ``utilization`` of each week and place that has one, oldest week first."""
     groups = beds.join(hospitals, PK).groupBy(WEEK, *place)
-    return groups.agg(*figures, measures.group_utilization().alias("utilization")).dropna(subset="utilization").orderBy(WEEK)
+    utilized = groups.agg(*figures, measures.group_utilization().alias("utilization")).dropna(subset="utilization")
+    return utilized.orderBy(WEEK, *place)
 
 
 def utilization_over_time(hospitals: DataFrame, beds: DataFrame) -> DataFrame:

@@ -65,8 +65,11 @@ def date_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 def integer_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a zip or a rating in the ratings files, as the integer that is stored for it."""
     zips, ratings = (
-        _spellings(spark, data_dir, CMS_FEED, field).select(F.lit(field).alias("field"), "*", parse("spelling").alias("value"))
-        for field, parse in (("zip_code", parsing.parse_zip), ("hospital_overall_rating", parsing.parse_rating))
+        _spellings(spark, data_dir, CMS_FEED, field).select(F.lit(field).alias("field"), "*", value.alias("value"))
+        for field, value in (
+            ("zip_code", parsing.parse_zip("spelling")),
+            ("hospital_overall_rating", parsing.parse_rating("spelling")),
+        )
     )
     return zips.union(ratings)
 

@@ -51,8 +51,8 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     file_key = ["file_id", *BEDS.keys]
     repeated = rows.groupBy(*file_key).agg(F.min("row_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     rules = {NULL_KEY: constraints.has_null(BEDS.keys), DUPLICATE_KEY: F.expr("row_id > first_id")}
-    judged = rows.join(repeated, file_key, "left").select(*rows.columns, constraints.first_violation(rules).alias("rule"))
-    return judged.where("rule IS NOT NULL")
+    judged = rows.join(repeated, file_key, "left").withColumn("rule", constraints.first_violation(rules))
+    return judged.where("rule IS NOT NULL").select(*rows.columns, "rule")
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a file's rows for each stored hospital week that any of them would change."""
-    return changes.changed_rows(_bed_rows(spark, data_dir), scan_table(spark, data_dir), BEDS.keys, MEASURES, ["file_id"])
+    rows, beds = _bed_rows(spark, data_dir), scan_table(spark, data_dir)
+    return changes.changed_rows(rows, beds, BEDS.keys, MEASURES, within=["file_id"])
 
 
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:

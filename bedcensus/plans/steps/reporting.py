@@ -70,7 +70,8 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact sums of all eight measures by week and state."""
-    return join_hospital_beds(spark, data_dir).groupBy(WEEK, "state").agg(*(measures.total(m).alias(m) for m in MEASURES))
+    sums = (measures.total(measure).alias(measure) for measure in MEASURES)
+    return join_hospital_beds(spark, data_dir).groupBy(WEEK, "state").agg(*sums)
 
 
 def round_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ ROLLUP_MEASURES = {
 }
 HOSPITAL_KINDS = ("hospital_type", "hospital_owner", "ems_provided")
 # An estimated quartile is off by at most one in this many of its group's values.
-QUARTILE_ACCURACY = 1000
+QUARTILE_ACCURACY = 400
 
 
 def long_measures(beds: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def capacity_rollup(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     # The higher levels are rolled up from the cities, so that the bed rows are aggregated only once.
     cities = beds.join(hospitals, PK).groupBy(WEEK, "state", "city").agg(F.count("*").alias("hospital_count"), *sums)
     levels = cities.groupingSets([[WEEK, "state", "city"], [WEEK, "state"], [WEEK]], WEEK, "state", "city").agg(
-        F.expr("CASE WHEN grouping(state) = 1 THEN 'nation' WHEN grouping(city) = 1 THEN 'state' ELSE 'city' END AS geo_level"),
+        F.expr("IF(grouping(state) = 1, 'nation', IF(grouping(city) = 1, 'state', 'city')) AS geo_level"),
         F.sum("hospital_count").alias("hospital_count"),
         *(measures.total(name).alias(name) for name in ROLLUP_MEASURES),
     )
@@ -89,8 +89,9 @@ def _bed_use(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
 def top_utilized(hospitals: DataFrame, beds: DataFrame, places: int = 5) -> DataFrame:
     """The most utilized hospitals of each state and week. Ratios equal to nine places tie, and the lower id leads."""
     ranking = Window.partitionBy(WEEK, "state").orderBy(F.round("beds_in_use", 9).desc(), PK)
+    ranked = _bed_use(hospitals, beds).withColumn("place", F.row_number().over(ranking))
     # Spark applies this limit in every task before the shuffle, so a large state sends only its leaders.
-    leaders = _bed_use(hospitals, beds).withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    leaders = ranked.where(F.col("place") <= places)
     return leaders.select(WEEK, "state", "place", PK, "hospital_name", "beds_in_use")
 
 

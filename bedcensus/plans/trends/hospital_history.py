@@ -26,10 +26,9 @@ def week_over_week(beds: DataFrame) -> DataFrame:
     week_before = f"({by_day} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
     figures = []
     for name, measure in (("adult", ADULT_USED), ("covid", COVID_USED)):
-        figures += [
-            f"double({measure} - max({measure}) OVER {week_before}) AS {name}_change",
-            f"try_divide(double(sum({measure}) OVER {four_weeks}), count({measure}) OVER {four_weeks}) AS {name}_mean_4w",
-        ]
+        change = f"double({measure} - max({measure}) OVER {week_before})"
+        mean = f"try_divide(double(sum({measure}) OVER {four_weeks}), count({measure}) OVER {four_weeks})"
+        figures += [f"{change} AS {name}_change", f"{mean} AS {name}_mean_4w"]
     return beds.withColumn("day", F.unix_date(WEEK)).selectExpr(
         PK, WEEK, *figures, f"count(*) OVER {four_weeks} AS weeks_present"
     )

@@ -57,7 +57,9 @@ def reporting_status_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFram
         events.groupBy("state")
         .agg(F.map_from_entries(F.collect_list(F.struct(WEEK, "events"))).alias("by_week"))
         .withColumn(WEEK, F.explode(calendar))
-        .selectExpr(WEEK, "state", *(f"coalesce(by_week[{WEEK}].{n}, 0) AS {n}" for n in ("reported", "starting", "ending")))
+        .selectExpr(WEEK, "state", f"by_week[{WEEK}] AS events")
+        .select(WEEK, "state", "events.*")
+        .fillna(0)
     )
     state = Window.partitionBy("state")
     started = F.sum("starting").over(state.orderBy(WEEK))

@@ -36,18 +36,26 @@ class MissingColumns(ValueError):
 
 
 def read_by_header(
-    spark: SparkSession, path: str, headers: Mapping[str, str], slice_lines: int = SLICE_LINES
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    folder: str | None = None,
+    slice_lines: int = SLICE_LINES,
 ) -> DataFrame:
     """Read the wanted fields of a CSV file as text, with a ``row_id`` that ascends in file order.
 
     ``path`` is one file, or a folder of parts that follow each other by name, each with a header.
     ``headers`` maps each wanted field to its header. Other columns are ignored, their order is free,
-    and of a repeated header the first counts.
+    and of a repeated header the first counts. ``folder`` takes any intermediate results.
     """
     records = _read_lines(spark, path)
     parts = _describe_parts(records)
-    if any(part.has_line_breaks for part in parts):
-        records = materialize(_join_lines(records, slice_lines))
+    has_line_breaks = any(part.has_line_breaks for part in parts)
+    if has_line_breaks or len(parts) > 1:
+        # Beyond the first, line ids depend on how a scan is split, so they are fixed before several passes use them.
+        records = materialize(records, folder)
+        if has_line_breaks:
+            records = materialize(_join_lines(records, slice_lines), folder)
         parts = _describe_parts(records)
 
     listed = [(part.file_id, part.header_id, part.header.removesuffix("\r")) for part in parts]
@@ -58,8 +66,8 @@ def read_by_header(
         raise MissingColumns(path, incomplete.lacking if incomplete else list(headers.values()))
 
     body = records.join(listing, F.expr("row_id = header_id"), "left_anti")
-    body = body.withColumn("csv_text", F.expr(r"IF(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text)"))
-    return split_records(body, layouts, headers).drop("file_id")
+    without_return = F.expr(r"IF(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text)")
+    return split_records(body.withColumn("csv_text", without_return), layouts, headers).drop("file_id")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -69,8 +77,8 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     part = F.array_position(F.split(F.lit("/".join(names)), "/"), F.col("_metadata.file_name"))
     # A split has no more lines than bytes, so its byte offset plus a line counter stays below the next split's ids.
     position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << _TASK_ROW_BITS)
-    numbered = lines.select(part.alias("file_id"), position.alias("position"), "value")
-    return numbered.selectExpr(f"shiftleft(file_id, {_POSITION_BITS}) + position AS row_id", "file_id", "value AS csv_text")
+    numbered = lines.select(position, part, "value").toDF("row_id", "file_id", "csv_text")
+    return numbered.withColumn("row_id", F.shiftleft("file_id", _POSITION_BITS) + F.col("row_id"))
 
 
 def _describe_parts(records: DataFrame) -> list[Row]:

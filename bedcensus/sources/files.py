@@ -15,9 +15,17 @@ class Location:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, so that it means the same from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def modified_at(self) -> int:
         """The time of the last change, in milliseconds."""
         return self._fs.getFileStatus(self._path).getModificationTime()

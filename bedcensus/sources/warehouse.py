@@ -30,9 +30,14 @@ from bedcensus.sources.scratch import new_folder
 from bedcensus.sources.tables import table_path
 
 # The feeds' CSV dialect: quotes are doubled and nothing is trimmed. A fixed line end keeps carriage returns in fields.
-_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "emptyValue": ""}}
+_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "csv": {**_CSV, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True}}
+# Up to this many partitions are written without a shuffle, each task making a file in each.
+_FILES_PER_TASK = 2
 
 
 class ConcurrentCommit(RuntimeError):
@@ -74,6 +79,7 @@ class Warehouse:
         and never changed. Without ``root`` the warehouse is a new one in the shared checkpoint folder.
         """
         warehouse = cls(spark, root or new_folder(spark, "warehouse"))
+        adopt = adopt and Location(spark, str(adopt)).uri()
         lacking = [
             Dataset(table.name, table.columns, table.date_column, adopted=adopt and table_path(adopt, table))
             for table in WAREHOUSE_TABLES
@@ -94,6 +100,15 @@ class Warehouse:
         """The current folders of a dataset, for tools that read the files themselves."""
         return [f"{self.root}/{name}/{folder}" for folder in self._datasets[name].folders]
 
+    def stale_paths(self) -> list[str]:
+        """The folders that only earlier versions or stopped jobs wrote. The warehouse itself never deletes any."""
+        stale = []
+        for name, dataset in sorted(self._datasets.items()):
+            current = {folder.partition("/")[0] for folder in dataset.folders}
+            base = f"{self.root}/{name}"
+            stale += [f"{base}/{folder}" for folder in Location(self.spark, base).names() if folder not in current]
+        return stale
+
     def read(self, name: str) -> DataFrame:
         """A committed dataset. Filters on its partition column skip whole folders."""
         return self.read_staged(self._datasets[name])
@@ -191,7 +206,7 @@ class Warehouse:
             rows.write.save(path, dataset.file_format, **options)
             return [folder]
 
-        if len(partitions) != 1:
+        if not 0 < len(partitions) <= _FILES_PER_TASK:
             # Gathers each partition into few files, and unlike repartition splits a large one among tasks.
             rows = rows.hint("rebalance", F.col(column))
         rows.write.save(path, dataset.file_format, partitionBy=column, **options)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bedcensus.plans.dates import LOAD_DATE
 from bedcensus.plans.loading.summaries import rating_history_summary
 from bedcensus.schema import BEDS, CMS_FEED, FEED_FILES, HHS_FEED, MEASURES, PK
-from bedcensus.sources.tables import read_table, stream_table
+from bedcensus.sources.tables import read_table, stream_feed
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.streaming import loads, monitors
 from bedcensus.streaming.sink import publish_aggregate
@@ -23,7 +23,7 @@ from bedcensus.streaming.weekly_state import BedRevisions, CovidByCity, LiveFigu
 def stream_load_hhs(spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None) -> DataFrame:
     """Load weekly files as they land, and return the bed table with each hospital's final name."""
     root = Warehouse.create(spark, root, adopt=data_dir).root
-    loads.start_hhs_load(stream_table(spark, data_dir, HHS_FEED), root, today).awaitTermination()
+    loads.start_hhs_load(stream_feed(spark, data_dir, HHS_FEED), root, today).awaitTermination()
     hospitals, beds, _ = Warehouse(spark, root).tables()
     return beds.join(hospitals, PK, "left").select(*BEDS.keys, "hospital_name", *MEASURES)
 
@@ -31,7 +31,7 @@ def stream_load_hhs(spark: SparkSession, data_dir: str, today: date = LOAD_DATE,
 def stream_load_cms(spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None) -> DataFrame:
     """Load ratings files as they land, and return every hospital with its current rating."""
     root = Warehouse.create(spark, root, adopt=data_dir).root
-    raw = stream_table(spark, data_dir, CMS_FEED)
+    raw = stream_feed(spark, data_dir, CMS_FEED)
     loads.start_cms_load(raw, lambda: read_table(spark, data_dir, FEED_FILES), root, today).awaitTermination()
     hospitals, _, quality = Warehouse(spark, root).tables()
     rated = hospitals.select(PK, "hospital_name", "ems_provided").join(rating_history_summary(quality), PK, "left")
@@ -40,7 +40,7 @@ def stream_load_cms(spark: SparkSession, data_dir: str, today: date = LOAD_DATE,
 
 def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep count, by week of arrival, of the weekly rows that are unreadable, keyless or late."""
-    counts = monitors.feed_health(stream_table(spark, data_dir, HHS_FEED), read_table(spark, data_dir, FEED_FILES))
+    counts = monitors.feed_health(stream_feed(spark, data_dir, HHS_FEED), read_table(spark, data_dir, FEED_FILES))
     return _published(counts, monitors.FEED_HEALTH, root)
 
 
@@ -48,7 +48,7 @@ def stream_nonreporting(
     spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None
 ) -> DataFrame:
     """Keep each hospital's last report current, and return those that have fallen silent."""
-    reports = monitors.last_reports(stream_table(spark, data_dir, HHS_FEED), today)
+    reports = monitors.last_reports(stream_feed(spark, data_dir, HHS_FEED), today)
     return monitors.silent_hospitals(_published(reports, monitors.LAST_REPORTS, root))
 
 
@@ -82,5 +82,5 @@ def _published(aggregate: DataFrame, name: str, root: str | None) -> DataFrame:
 
 def _followed(spark: SparkSession, data_dir: str, figure: type[LiveFigure], today: date, root: str | None) -> DataFrame:
     root = Warehouse.create(spark, root, adopt=data_dir).root
-    figure(root, today).start(stream_table(spark, data_dir, HHS_FEED)).awaitTermination()
+    figure(root, today).start(stream_feed(spark, data_dir, HHS_FEED)).awaitTermination()
     return Warehouse(spark, root).read(figure.name)

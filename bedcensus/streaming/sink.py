@@ -23,9 +23,13 @@ def for_each_batch(
     The stream's progress is kept in the warehouse under ``name``. It looks for new rows ``every`` so
     often (such as ``"5 minutes"``), or without that takes what has landed and ends.
     """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        handle(Warehouse(batch.sparkSession, root), batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: handle(Warehouse(batch.sparkSession, root), batch, batch_id))
+        stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{root}/_streams/{name}")
         .trigger(**trigger)
@@ -54,4 +58,8 @@ def commit_batches(
 
 def publish_aggregate(aggregate: DataFrame, root: str, name: str, every: str | None = None) -> StreamingQuery:
     """Start a stream that keeps the dataset ``name`` equal to a streaming aggregate. Repeating a batch does no harm."""
-    return for_each_batch(aggregate, root, name, lambda warehouse, rows, _: warehouse.publish(name, rows), every, "complete")
+
+    def publish(warehouse: Warehouse, rows: DataFrame, _: int) -> None:
+        warehouse.publish(name, rows)
+
+    return for_each_batch(aggregate, root, name, publish, every, "complete")

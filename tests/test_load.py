@@ -8,8 +8,9 @@ import pytest
 
 from bedcensus.operators.merge import OUTCOMES
 from bedcensus.plans.feeds.export import EXPORT, export_weeks
-from bedcensus.plans.loading.load import load, load_log, reject_outputs
+from bedcensus.plans.loading.load import load, load_log
 from bedcensus.plans.loading.queries import waiting_deliveries
+from bedcensus.plans.loading.rejects import reject_outputs
 from bedcensus.plans.loading.single_file import FileRefused, load_cms_file, load_hhs_file
 from bedcensus.plans.reports import publishing, weekly
 from bedcensus.schema import ADULT_BEDS, BEDS, CMS, CMS_HEADERS, HHS, HHS_FIELDS, HOSPITALS, PK, POINT, QUALITY

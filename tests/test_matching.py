@@ -2,10 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from bedcensus.plans.feeds.queries import clean_cms_feed, clean_hhs_feed
 from bedcensus.plans.identity import matching, sites
 from bedcensus.plans.identity.queries import match_hospitals_fuzzy
-from bedcensus.schema import HOSPITALS, PK, POINT
+from bedcensus.schema import CMS_FEED, HHS_FEED, HOSPITALS, PK, POINT
 from bedcensus.sources.tables import read_table
 from bedcensus.specs import spec_sql
 from tests.support import assert_rows, cms_row, duck, hhs_row, hospital, write_tables
@@ -60,10 +59,10 @@ def test_each_rule_matches_and_one_kind_of_evidence_is_not_enough(spark, tmp_pat
 def test_hidden_ids_of_the_sample_are_recovered(spark, data_root):
     folder = str(data_root / "sf0.01")
     hospitals = read_table(spark, folder, HOSPITALS)
-    real = hospitals.where(F.col(PK) != PLACEHOLDER)
+    real = [row[PK] for row in hospitals.collect() if row[PK] != PLACEHOLDER]
     hidden = [
-        rows.join(real, PK, "left_semi").withColumn(PK, F.concat(F.lit("hidden "), PK))
-        for rows in (clean_hhs_feed(spark, folder), clean_cms_feed(spark, folder))
+        read_table(spark, folder, feed).where(F.col(field).isin(real)).withColumn(field, F.expr(f"'hidden ' || {field}"))
+        for feed, field in ((HHS_FEED, PK), (CMS_FEED, "facility_id"))
     ]
     matches = matching.match_facilities(matching.unidentified_facilities(*hidden, hospitals), hospitals).collect()
     site = dict(sites.link_sites(hospitals).select(PK, "site_pk").collect())

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from bedcensus.plans.dates import LOAD_DATE
 from bedcensus.schema import CMS_FEED, HHS_FEED
-from bedcensus.sources.tables import stream_table
+from bedcensus.sources.tables import stream_feed
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.specs import spec_sql
 from bedcensus.streaming import queries
@@ -64,7 +64,7 @@ def test_running_stream_withdraws_a_figure_and_rewrites_only_its_week(spark, tmp
     root = Warehouse.create(spark, adopt=write_tables(tmp_path, hospitals=[hospital("H1", city="Erie")])).root
     landing = tmp_path / "landing" / f"{HHS_FEED.name}.parquet"
     landing.mkdir(parents=True)
-    stream = CovidByCity(root, LOAD_DATE).start(stream_table(spark, landing.parent, HHS_FEED), every="100 milliseconds")
+    stream = CovidByCity(root, LOAD_DATE).start(stream_feed(spark, landing.parent, HHS_FEED), every="100 milliseconds")
 
     def deliver(name, *rows):
         write_parquet(tmp_path / name, HHS_FEED, rows)

@@ -29,6 +29,8 @@ def test_replacing_a_week_leaves_other_weeks_and_earlier_versions_alone(spark, t
         warehouse.commit(warehouse.stage_partitions(BEDS.name, frame(spark, BEDS, revised), WEEK, partitions=[day("10-14")]))
         assert_rows(warehouse.read(BEDS.name), complete(BEDS, [TWO_WEEKS[0], *revised]))
         assert len(warehouse.paths(BEDS.name)) == len(revised)
+        assert not any(path.startswith(stale) for path in warehouse.paths(BEDS.name) for stale in warehouse.stale_paths())
+    assert len(warehouse.stale_paths()) == 3
     assert_rows(Warehouse(spark, warehouse.root, version=1).read(BEDS.name), complete(BEDS, TWO_WEEKS))
 
 
