@@ -10,14 +10,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bedcensus.plans.analyses import ANALYSES, publish_analysis
 from bedcensus.plans.feeds.export import EXPORT, export_weeks
+from bedcensus.plans.loading.from_files import CsvFile, FileRefused, load_cms_file, load_files
 from bedcensus.plans.loading.load import load_log
-from bedcensus.plans.loading.single_file import FileRefused, load_cms_file, load_hhs_file
 from bedcensus.plans.loading.summaries import describe_tables
 from bedcensus.plans.reports.adhoc import run_sql
 from bedcensus.plans.reports.publishing import publish_weekly_report
+from bedcensus.schema import HHS
 from bedcensus.session import build_session, literal_frame
-from bedcensus.sources.csv_files import MissingColumns
 from bedcensus.sources.warehouse import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
     try:
         args.run(warehouse, args).show(args.rows, truncate=False)
-    except (FileRefused, MissingColumns) as refusal:
+    except FileRefused as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -44,8 +45,8 @@ def _create(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_hhs(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Load a weekly capacity CSV file."""
-    return load_hhs_file(warehouse, args.file, args.today, args.strict)
+    """Load weekly capacity CSV files in the given order."""
+    return load_files(warehouse, [CsvFile(HHS, path) for path in args.files], args.today, args.strict)
 
 
 def _load_cms(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -58,6 +59,11 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return publish_weekly_report(warehouse, args.as_of).contents()
 
 
+def _analyse(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Run one of the further analyses and store its result."""
+    return publish_analysis(warehouse, args.name, args.as_of)
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Write the stored weeks as weekly CSV files, and list their folders."""
     export_weeks(warehouse)
@@ -112,12 +118,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create", _create).add_argument("--adopt", help="a folder of Parquet tables to start from, read in place")
     hhs, cms = add("load-hhs", _load_hhs), add("load-cms", _load_cms)
+    hhs.add_argument("files", nargs="+", help="each a CSV file, or a folder of its parts")
     cms.add_argument("date", help="the date of the ratings")
+    cms.add_argument("file", help="a CSV file, or a folder of its parts")
     for loader in (hhs, cms):
-        loader.add_argument("file", help="a CSV file, or a folder of its parts")
         loader.add_argument("--today", type=date.fromisoformat, help="facts dated after this day are rejected")
         loader.add_argument("--strict", action="store_true", help="refuse the file if any row is unreadable")
-    add("report", _report).add_argument("--as-of", type=date.fromisoformat, help="by default the newest stored week")
+    report, analyse = add("report", _report), add("analyse", _analyse)
+    analyse.add_argument("name", choices=ANALYSES)
+    for dated in (report, analyse):
+        dated.add_argument("--as-of", type=date.fromisoformat, help="by default the newest stored week")
     add("export", _export)
     sql = add("sql", _sql)
     sql.add_argument("statement")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from bedcensus.schema import ADULT_BEDS, ADULT_USED, PED_BEDS, PED_USED
 
+USE_MEASURES = (ADULT_BEDS, PED_BEDS, ADULT_USED, PED_USED)
+
 # Map markers: the COVID map scales the square root of the cases, the utilization map raises the ratio to a power.
 CASES_MARKER_SCALE = 1.5
 UTILIZATION_MARKER_POWER = 3
@@ -41,30 +43,33 @@ def has_capacity() -> Column:
     return F.col(ADULT_BEDS) > 0
 
 
-def beds_in_use() -> Column:
-    """A hospital week's adult and pediatric beds in use, as a fraction of those in use plus those available.
+def summed(*columns: str) -> list[Column]:
+    """Aggregates: the exact sum of each column under its own name.
 
-    Null if any of the four measures is null or they add up to zero.
+    The expressions below then give a group's figures as they give a hospital's. Because each measure is
+    summed on its own, a row that has only one of two still adds that one.
     """
-    used = f"{ADULT_USED} + {PED_USED}"
-    return ratio(F.expr(used), F.expr(f"{used} + {ADULT_BEDS} + {PED_BEDS}"))
+    return [F.expr(f"sum(`{column}`) AS `{column}`") for column in columns]
+
 
+def beds_used() -> Column:
+    """Adult plus pediatric beds in use; null if either is."""
+    return F.expr(f"{ADULT_USED} + {PED_USED}")
 
-def group_beds_used() -> Column:
-    """Aggregate: adult plus pediatric beds in use. Each is summed on its own, so a row with only one still adds it."""
-    return F.expr(f"sum({ADULT_USED}) + sum({PED_USED})")
 
+def beds_available() -> Column:
+    """Adult plus pediatric beds available; null if either is."""
+    return F.expr(f"{ADULT_BEDS} + {PED_BEDS}")
 
-def group_beds_available() -> Column:
-    """Aggregate: adult plus pediatric beds available, summed like ``group_beds_used``."""
-    return F.expr(f"sum({ADULT_BEDS}) + sum({PED_BEDS})")
+
+def beds_in_use() -> Column:
+    """The beds in use as a fraction of those in use plus those available; null if these add up to zero."""
+    return ratio(beds_used(), beds_used() + beds_available())
 
 
-def group_utilization() -> Column:
-    """Aggregate: ``beds_in_use`` as a ratio of sums; null unless the four sums add up to more than zero."""
-    used = group_beds_used()
-    beds = used + group_beds_available()
-    return F.when(beds > 0, ratio(used, beds))
+def utilization() -> Column:
+    """``beds_in_use`` of a group's totals, which counts only if they add up to more than zero."""
+    return F.when(beds_used() + beds_available() > 0, beds_in_use())
 
 
 def cases_marker_size(cases: Column) -> Column:
@@ -72,6 +77,6 @@ def cases_marker_size(cases: Column) -> Column:
     return F.when(cases >= 0, F.sqrt(cases) * CASES_MARKER_SCALE)
 
 
-def utilization_marker_size(utilization: Column) -> Column:
+def utilization_marker_size(fraction: Column) -> Column:
     """The size of a place's marker on the utilization map."""
-    return F.pow(utilization, UTILIZATION_MARKER_POWER)
+    return F.pow(fraction, UTILIZATION_MARKER_POWER)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcensus.schema import ARRIVAL_ORDER
+from bedcensus.session import literal_frame
 
 # ``with_previous`` sorts a key's rows in slices of this many consecutive row ids.
 SLICE_ROWS = 4096
@@ -40,6 +41,12 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
+def with_week_number(rows: DataFrame, column: str, weeks: Sequence[date]) -> DataFrame:
+    """Add ``week_number``, the place of each row's date in ``weeks`` from 0. The calendar bounds the broadcast."""
+    calendar = literal_frame(rows.sparkSession, enumerate(weeks), {"week_number": "int", column: "date"})
+    return rows.join(F.broadcast(calendar), column)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Each key's last row by ``order``. As an aggregate it shrinks a flooded key before the shuffle."""
     others = [column for column in rows.columns if column not in (*keys, *order)]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from bedcensus.operators.changes import replace_rows
 from bedcensus.operators.merge import OUTCOMES, final_rows, outcome_counts
-from bedcensus.operators.temporal import on_dates
 from bedcensus.plans.loading.deliveries import DeliveredFile, Deliveries
 from bedcensus.plans.loading.rejects import rejects_name, stage_rejects
 from bedcensus.plans.loading.targets import plan_merge, target_of, trouble
@@ -126,15 +125,21 @@ class _TableLoad:
     ledger: DataFrame | None = None
     hospital_trouble: DataFrame | None = None
 
+    @property
+    def dates(self) -> set[date]:
+        return {day for drop in self.drops for day in drop.dates}
+
     def write_ledger(self) -> None:
+        """Work out what the files do to the table. All other writes follow from that."""
         warehouse, version = self.warehouse, self.warehouse.version + 1
         if self.table is QUALITY:
             hospital_ledger = _from_first_file(warehouse.read(_ledger_name(HOSPITALS)), self.drops)
             self.hospital_trouble = trouble(hospital_ledger, self.folder)
-        planned = plan_merge(self.table, warehouse.read(self.table.name), self.drops, self.today, self.hospital_trouble)
+        stored = warehouse.read(self.table.name, self.dates if self.table.date_column else None)
+        planned = plan_merge(self.table, stored, self.drops, self.today, self.hospital_trouble)
         kept = planned.drop("before", "after").withColumn("version", F.lit(version))
         self.staged_ledger = warehouse.stage_append(_ledger_name(self.table), kept, "version", partitions=[version])
-        self.ledger = warehouse.read_staged(self.staged_ledger).where(f"version = {version}")
+        self.ledger = warehouse.read_staged(self.staged_ledger, [version])
 
     def stage(self) -> list[Dataset]:
         """Write the ledger, and from it the table, the log and the rejects."""
@@ -144,12 +149,12 @@ class _TableLoad:
         return [self.staged_ledger, *run_together(self.warehouse.spark, writes)]
 
     def _stage_table(self) -> Dataset:
-        table, stored, changes = self.table, self.warehouse.read(self.table.name), final_rows(self.table, self.ledger)
+        warehouse, table, changes = self.warehouse, self.table, final_rows(self.table, self.ledger)
         if not table.date_column:
-            return self.warehouse.stage_replace(table.name, replace_rows(stored, changes, table.keys))
-        dates = {day for drop in self.drops for day in drop.dates if day <= self.today}
-        merged = replace_rows(on_dates(stored, table.date_column, dates), changes, table.keys)
-        return self.warehouse.stage_partitions(table.name, merged, table.date_column, partitions=dates)
+            return warehouse.stage_replace(table.name, replace_rows(warehouse.read(table.name), changes, table.keys))
+        dates = {day for day in self.dates if day <= self.today}
+        merged = replace_rows(warehouse.read(table.name, dates), changes, table.keys)
+        return warehouse.stage_partitions(table.name, merged, table.date_column, partitions=dates)
 
     def _stage_log(self) -> Dataset:
         verdicts = [(drop.feed, *file, self.table.name) for drop in self.drops for file in drop.files]

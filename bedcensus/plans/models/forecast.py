@@ -26,9 +26,9 @@ DEPARTURE_SPANS = (1, 2, 4, LEVEL_FIGURES)
 MAX_DEPARTURE = 0.3
 
 
-def forecast_beds_used(beds: DataFrame, cutoff: date) -> DataFrame:
-    """For each hospital with a figure up to ``cutoff``: their number, the newest, and the ``forecast``."""
-    history = materialize(_history(up_to(beds, WEEK, cutoff)))
+def forecast_beds_used(beds: DataFrame, as_of: date) -> DataFrame:
+    """For each hospital with a figure up to ``as_of``: their number, the newest, and the ``forecast``."""
+    history = materialize(_history(up_to(beds, WEEK, as_of)))
     history = history.withColumn("features", array_to_vector(F.col("departures")))
     examples, newest = history.where("label IS NOT NULL"), history.where("is_newest")
     if examples.isEmpty():

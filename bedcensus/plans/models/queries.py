@@ -17,14 +17,14 @@ def estimate_unreported_beds(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreported.estimate_unreported(read_table(spark, data_dir, BEDS))
 
 
-def forecast_beds_used(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Each hospital's adult beds in use in the week after ``cutoff``, from the weeks up to it."""
-    return forecast.forecast_beds_used(read_table(spark, data_dir, BEDS), cutoff)
+def forecast_beds_used(spark: SparkSession, data_dir: str, as_of: date = TRAINING_CUTOFF) -> DataFrame:
+    """Each hospital's adult beds in use in the week after ``as_of``, from the weeks up to it."""
+    return forecast.forecast_beds_used(read_table(spark, data_dir, BEDS), as_of)
 
 
-def predict_nonreporting(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """How likely each hospital is to miss the week after ``cutoff``, from the weeks up to it."""
-    return silence.predict_nonreporting(read_table(spark, data_dir, BEDS), cutoff)
+def predict_nonreporting(spark: SparkSession, data_dir: str, as_of: date = TRAINING_CUTOFF) -> DataFrame:
+    """How likely each hospital is to miss the week after ``as_of``, from the weeks up to it."""
+    return silence.predict_nonreporting(read_table(spark, data_dir, BEDS), as_of)
 
 
 def predict_quality_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedcensus.operators.temporal import up_to
-from bedcensus.plans.trends.reporting import numbered_weeks
+from bedcensus.operators.temporal import distinct_dates, up_to, with_week_number
 from bedcensus.schema import PK, WEEK
 from bedcensus.sources.scratch import materialize
 
@@ -21,12 +20,14 @@ _HABIT = "ln((skipped + 0.5D) / (reported + 9))"
 _FEATURES = (*(f"silent >= {weeks}" for weeks in (1, 2, 3, 5)), _HABIT, f"IF(silent > 0, {_HABIT}, 0)", "1 / reported")
 
 
-def predict_nonreporting(beds: DataFrame, cutoff: date) -> DataFrame:
-    """For each hospital with a report up to ``cutoff``, the probability that it has none for the week after.
+def predict_nonreporting(beds: DataFrame, as_of: date) -> DataFrame:
+    """For each hospital with a report up to ``as_of``, the probability that it has none for the week after.
 
     A logistic regression learns from how each hospital stood in every past week and what it did next.
     """
-    numbered, weeks = numbered_weeks(up_to(beds, WEEK, cutoff).select(PK, WEEK))
+    history = up_to(beds, WEEK, as_of)
+    weeks = distinct_dates(history, WEEK)
+    numbered = with_week_number(history, WEEK, weeks)
     in_order = Window.partitionBy(PK).orderBy("week_number")
     reported = F.row_number().over(in_order)
     reports = numbered.withColumns(
@@ -50,7 +51,7 @@ def predict_nonreporting(beds: DataFrame, cutoff: date) -> DataFrame:
     return _fit_and_score(examples, current).select(
         PK,
         F.col("reported").cast("bigint").alias("weeks_reported"),
-        (F.col(WEEK) != F.lit(cutoff)).alias("missed_last_week"),
+        (F.col(WEEK) != F.lit(as_of)).alias("missed_last_week"),
         F.col("prediction").alias("miss_probability"),
     )
 

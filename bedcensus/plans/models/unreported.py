@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.functions.measures import total
-from bedcensus.plans.trends.reporting import numbered_weeks
+from bedcensus.operators.temporal import distinct_dates, with_week_number
 from bedcensus.schema import ADULT_USED, PK, WEEK
 from bedcensus.sources.scratch import materialize
 
@@ -27,18 +27,19 @@ def estimate_unreported(beds: DataFrame) -> DataFrame:
 
     A hospital has a gap in a week if it has such a figure before and after that week, but not in it.
     """
-    observations, weeks = numbered_weeks(beds.where(F.col(ADULT_USED) > 0).select(PK, WEEK, ADULT_USED))
-    observed = observations.groupBy(WEEK, "week_number").agg(
-        F.count("*").alias("observed_hospitals"), total(ADULT_USED).alias("observed_beds")
-    )
+    observations = beds.where(F.col(ADULT_USED) > 0)
+    figures = F.count("*").alias("observed_hospitals"), total(ADULT_USED).alias("observed_beds")
+    observed = materialize(observations.groupBy(WEEK).agg(*figures))
+    weeks = distinct_dates(observed, WEEK)
     # Hospitals that were observed in the same weeks act on the fit as one.
     cohorts = materialize(
-        observations.groupBy(PK)
+        with_week_number(observations, WEEK, weeks)
+        .groupBy(PK)
         .agg(F.sort_array(F.collect_list("week_number")).alias("seen"), F.sum(ADULT_USED).alias("beds"))
         .groupBy("seen")
         .agg(F.count("*").alias("hospitals"), total("beds").alias("beds"))
     )
-    week_sums = _by_week(observed.select("week_number", "observed_beds"))
+    week_sums = _by_week(observed.select(WEEK, "observed_beds"))
 
     def refit(log_factors: np.ndarray) -> np.ndarray:
         seen = _with_factors(cohorts, log_factors).selectExpr("factor", "explode(seen) AS week_number")
@@ -54,7 +55,7 @@ def estimate_unreported(beds: DataFrame) -> DataFrame:
             F.expr("sum(factor * week_factors[week_number]) AS estimated_beds"),
         )
     )
-    return observed.join(gaps, "week_number", "left").drop("week_number").fillna(0)
+    return with_week_number(observed, WEEK, weeks).join(gaps, "week_number", "left").drop("week_number").fillna(0)
 
 
 def _by_week(figures: DataFrame) -> np.ndarray:

@@ -9,11 +9,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedcensus.operators.temporal import distinct_dates, on_dates
+from bedcensus.operators.temporal import distinct_dates
 from bedcensus.plans.loading.load import changed_keys
 from bedcensus.plans.reports import weekly
 from bedcensus.schema import BEDS, HOSPITALS, PK, WEEK
 from bedcensus.session import run_together
+from bedcensus.sources.scratch import materialize, temporary_folder
 from bedcensus.sources.warehouse import Dataset, Warehouse
 
 TREND = "reports/trend"
@@ -45,36 +46,44 @@ def publish_weekly_report(warehouse: Warehouse, as_of: date | None = None) -> Ed
     """Write the seven reports for ``as_of``, by default the newest week, in place of any earlier ones of that date."""
     hospitals, beds, quality = warehouse.tables()
     as_of = as_of or weekly.latest_week(beds).first()[WEEK]
-    reports = {
-        "records_loaded": partial(weekly.records_loaded, beds, as_of),
-        "bed_summary": partial(weekly.bed_summary, beds, as_of),
-        "beds_by_quality": partial(weekly.beds_by_quality, hospitals, beds, quality, as_of),
-        "beds_used_trend": partial(weekly.beds_used_trend, hospitals, beds),
-        "covid_by_city": partial(weekly.covid_by_city, hospitals, beds, as_of),
-        "nonreporting_hospitals": partial(weekly.nonreporting_hospitals, hospitals, beds, as_of),
-        "utilization_over_time": partial(weekly.utilization_over_time, hospitals, beds),
-    }
-    edition = Edition(warehouse, as_of, tuple(reports))
-
-    def stage(report: str) -> Dataset:
-        return warehouse.stage_replace(edition.dataset_name(report), reports[report]())
-
-    warehouse.commit(*run_together(warehouse.spark, [partial(stage, report) for report in reports]))
+    with temporary_folder(warehouse.spark) as folder:
+        # The two reports over all time share the one join of the whole bed table.
+        city_totals = materialize(weekly.place_totals(hospitals, beds), folder)
+        reports = {
+            "records_loaded": partial(weekly.records_loaded, beds, as_of),
+            "bed_summary": partial(weekly.bed_summary, beds, as_of),
+            "beds_by_quality": partial(weekly.beds_by_quality, hospitals, beds, quality, as_of),
+            "beds_used_trend": partial(weekly.beds_used_trend, city_totals),
+            "covid_by_city": partial(weekly.covid_by_city, hospitals, beds, as_of),
+            "nonreporting_hospitals": partial(weekly.nonreporting_hospitals, hospitals, beds, as_of),
+            "utilization_over_time": partial(weekly.utilization_over_time, city_totals),
+        }
+        edition = Edition(warehouse, as_of, tuple(reports))
+
+        def stage(report: str) -> Dataset:
+            return warehouse.stage_replace(edition.dataset_name(report), reports[report]())
+
+        warehouse.commit(*run_together(warehouse.spark, [partial(stage, report) for report in reports]))
     return edition
 
 
+def exact_trend(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """The trend as it is stored: in decimals, so that the smallest restatement shows."""
+    return weekly.weekly_bed_use(weekly.place_totals(hospitals, beds, place=()))
+
+
 def refresh_trend(warehouse: Warehouse) -> DataFrame:
-    """Bring the stored ``weekly_bed_use`` up to date and return it.
+    """Bring the stored trend up to date and return it.
 
     The first call computes every week. Later calls replace only the weeks that loads have touched since.
     """
     hospitals, beds, _ = warehouse.tables()
     if TREND in warehouse:
         weeks = _affected_weeks(warehouse, beds, warehouse.progress[TREND])
-        fresh = weekly.weekly_bed_use(hospitals, on_dates(beds, WEEK, weeks))
+        fresh = exact_trend(hospitals, warehouse.read(BEDS.name, weeks))
         staged = warehouse.stage_partitions(TREND, fresh, WEEK, partitions=weeks)
     else:
-        staged = warehouse.stage_replace(TREND, weekly.weekly_bed_use(hospitals, beds), WEEK)
+        staged = warehouse.stage_replace(TREND, exact_trend(hospitals, beds), WEEK)
     warehouse.commit(staged, progress={TREND: warehouse.version})
     return warehouse.read(TREND)
 

@@ -47,12 +47,12 @@ def beds_by_quality(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
 
 def box_stats_by_rating(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Quartiles, whiskers and outliers of the report week's bed use for each rating."""
-    return weekly.box_stats(beds_by_quality(spark, data_dir, as_of))
+    return weekly.box_stats(*read_tables(spark, data_dir, *WAREHOUSE_TABLES), as_of)
 
 
 def beds_used_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beds in use per week over all time, for all patients and for COVID patients."""
-    return weekly.beds_used_trend(*read_tables(spark, data_dir, HOSPITALS, BEDS))
+    return weekly.beds_used_trend(weekly.place_totals(*read_tables(spark, data_dir, HOSPITALS, BEDS), place=()))
 
 
 def covid_by_city(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -67,7 +67,7 @@ def nonreporting_hospitals(spark: SparkSession, data_dir: str, as_of: date = REP
 
 def utilization_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the utilization map: every week's utilization by city."""
-    return weekly.utilization_over_time(*read_tables(spark, data_dir, HOSPITALS, BEDS))
+    return weekly.utilization_over_time(weekly.place_totals(*read_tables(spark, data_dir, HOSPITALS, BEDS)))
 
 
 def utilization_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from bedcensus.operators.temporal import on_date, trailing_weeks, up_to
 from bedcensus.schema import ADULT_BEDS, ADULT_USED, COVID_USED, PED_BEDS, PED_USED, PK, RATING, RECORD_DATE, WEEK
 from bedcensus.sources.scratch import materialize
 
+CITY = ("state", "city")
 SUMMARY_WEEKS_BACK = 3
 SUMMARY_MEASURES = {
     "adult_beds_available": ADULT_BEDS,
@@ -70,9 +71,9 @@ def beds_by_quality(hospitals: DataFrame, beds: DataFrame, quality: DataFrame, a
     return rated.select("beds_in_use", RATING, PK)
 
 
-def box_stats(use_by_quality: DataFrame) -> DataFrame:
+def box_stats(hospitals: DataFrame, beds: DataFrame, quality: DataFrame, as_of: date | None) -> DataFrame:
     """The figures of a box plot of ``beds_by_quality``: per rating, the quartiles, the whiskers and the outliers."""
-    values = materialize(use_by_quality.select(RATING, "beds_in_use").dropna())
+    values = materialize(beds_by_quality(hospitals, beds, quality, as_of).drop(PK).dropna())
     boxes = exact_quantiles(values, [RATING], "beds_in_use", QUARTILES)
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     fenced = F.when(F.col("beds_in_use").between(F.col("q1") - reach, F.col("q3") + reach), F.col("beds_in_use"))
@@ -87,22 +88,28 @@ def box_stats(use_by_quality: DataFrame) -> DataFrame:
     )
 
 
-def weekly_bed_use(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
-    """The beds in use each week, for all patients and for COVID patients, as exact decimals."""
-    totals = measures.group_beds_used().alias("beds_used"), F.sum(COVID_USED).alias("covid_beds_used")
-    return beds.join(hospitals, PK, "left_semi").groupBy(WEEK).agg(*totals)
+def place_totals(hospitals: DataFrame, beds: DataFrame, place: Sequence[str] = CITY) -> DataFrame:
+    """Per week and place: the ``hospital_count``, the centroid, and the exact sum of each measure under its name."""
+    figures = F.count("*").alias("hospital_count"), *centroid(), *measures.summed(*SUMMARY_MEASURES.values())
+    return beds.join(hospitals, PK).groupBy(WEEK, *place).agg(*figures)
 
 
-def beds_used_trend(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+def weekly_bed_use(totals: DataFrame) -> DataFrame:
+    """The beds in use each week, for all patients and for COVID patients, as exact decimals, from ``place_totals``."""
+    weeks = totals.groupBy(WEEK).agg(*measures.summed(ADULT_USED, PED_USED, COVID_USED))
+    return weeks.select(WEEK, measures.beds_used().alias("beds_used"), F.col(COVID_USED).alias("covid_beds_used"))
+
+
+def beds_used_trend(totals: DataFrame) -> DataFrame:
     """``weekly_bed_use`` over all time, oldest week first."""
     figures = (f"double({figure}) AS {figure}" for figure in ("beds_used", "covid_beds_used"))
-    return weekly_bed_use(hospitals, beds).selectExpr(WEEK, *figures).orderBy(WEEK)
+    return weekly_bed_use(totals).selectExpr(WEEK, *figures).orderBy(WEEK)
 
 
 def covid_by_city(hospitals: DataFrame, beds: DataFrame, as_of: date | None) -> DataFrame:
     """The week's COVID patients by city, placed amid the hospitals that gave a count, with label and marker size."""
     counted = on_date(beds, WEEK, as_of).where(F.isnotnull(COVID_USED)).join(hospitals, PK)
-    cities = counted.groupBy("state", "city").agg(*centroid(), F.sum(COVID_USED).alias("cases"))
+    cities = counted.groupBy(*CITY).agg(*centroid(), F.sum(COVID_USED).alias("cases"))
     cases = F.col("cases").cast("double")
     return cities.select(
         "lat",
@@ -129,26 +136,24 @@ def by_last_report(hospitals: DataFrame) -> DataFrame:
     return hospitals.orderBy(F.desc("last_reported"), F.asc_nulls_last("hospital_name"), PK)
 
 
-def utilization_by(hospitals: DataFrame, beds: DataFrame, place: Sequence[str], *figures: Column) -> DataFrame:
-    """Further aggregate ``figures`` and the ``utilization`` of each week and place that has one, oldest week first."""
-    groups = beds.join(hospitals, PK).groupBy(WEEK, *place)
-    utilized = groups.agg(*figures, measures.group_utilization().alias("utilization")).dropna(subset="utilization")
-    return utilized.orderBy(WEEK, *place)
+def with_utilization(totals: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Those ``place_totals`` that have a ``utilization``, oldest week first."""
+    return totals.withColumn("utilization", measures.utilization()).dropna(subset="utilization").orderBy(WEEK, *place)
 
 
-def utilization_over_time(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+def utilization_over_time(city_totals: DataFrame) -> DataFrame:
     """Utilization by city for every week, with position, label and marker size."""
-    cities = utilization_by(hospitals, beds, ["state", "city"], *centroid())
-    return cities.withColumns({"addr": place_label(), "size": measures.utilization_marker_size(F.col("utilization"))})
+    marker = place_label().alias("addr"), measures.utilization_marker_size(F.col("utilization")).alias("size")
+    return with_utilization(city_totals, CITY).select(WEEK, *CITY, "lat", "long", "utilization", *marker)
 
 
 def utilization_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """Utilization by state for every week, with the sums that it is the ratio of."""
-    return utilization_by(
-        hospitals,
-        beds,
-        ["state"],
-        F.count("*").alias("hospital_count"),
-        measures.group_beds_used().cast("double").alias("beds_used"),
-        measures.group_beds_available().cast("double").alias("beds_available"),
+    return with_utilization(place_totals(hospitals, beds, ["state"]), ["state"]).select(
+        WEEK,
+        "state",
+        "hospital_count",
+        measures.beds_used().cast("double").alias("beds_used"),
+        measures.beds_available().cast("double").alias("beds_available"),
+        "utilization",
     )

@@ -15,6 +15,11 @@ from bedcensus.schema import BEDS, COVID_USED, HOSPITALS, MEASURES, PK, QUALITY,
 from bedcensus.sources.tables import read_table, read_tables
 
 
+def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bed rows that give a COVID count, and so appear on their week's COVID map."""
+    return read_table(spark, data_dir, BEDS).where(F.isnotnull(COVID_USED))
+
+
 def filter_up_to_date(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The rating rows that a report of that date can see."""
     return temporal.up_to(read_table(spark, data_dir, QUALITY), RECORD_DATE, as_of)
@@ -93,7 +98,9 @@ def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_ratio_having(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week's utilization by county, for the counties that have one."""
-    return weekly.utilization_by(*read_tables(spark, data_dir, HOSPITALS, BEDS), ["state", "county"])
+    county = ("state", "county")
+    totals = weekly.place_totals(*read_tables(spark, data_dir, HOSPITALS, BEDS), county)
+    return weekly.with_utilization(totals, county).select(WEEK, *county, "utilization")
 
 
 def sort_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bedcensus.functions import measures
 from bedcensus.functions.formatting import yes_no
-from bedcensus.plans.reports.weekly import QUARTILES
+from bedcensus.plans.reports.weekly import QUARTILES, place_totals
 from bedcensus.schema import (
     ADULT_BEDS,
     ADULT_USED,
@@ -42,13 +42,12 @@ def long_measures(beds: DataFrame) -> DataFrame:
 
 def capacity_rollup(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """Every week's bed totals by city, by state and for the nation. ``geo_level`` tells totals from null places."""
-    sums = [F.sum(measure).alias(name) for name, measure in ROLLUP_MEASURES.items()]
     # The higher levels are rolled up from the cities, so that the bed rows are aggregated only once.
-    cities = beds.join(hospitals, PK).groupBy(WEEK, "state", "city").agg(F.count("*").alias("hospital_count"), *sums)
+    cities = place_totals(hospitals, beds)
     levels = cities.groupingSets([[WEEK, "state", "city"], [WEEK, "state"], [WEEK]], WEEK, "state", "city").agg(
         F.expr("IF(grouping(state) = 1, 'nation', IF(grouping(city) = 1, 'state', 'city')) AS geo_level"),
         F.sum("hospital_count").alias("hospital_count"),
-        *(measures.total(name).alias(name) for name in ROLLUP_MEASURES),
+        *(measures.total(measure).alias(name) for name, measure in ROLLUP_MEASURES.items()),
     )
     return levels.select(WEEK, "geo_level", "state", "city", "hospital_count", *ROLLUP_MEASURES)
 
@@ -68,16 +67,14 @@ def icu_load_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
 
 def utilization_by_kind(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """Every week's utilization by hospital type, by owner and by emergency services, each taken on its own."""
-    summed = [ADULT_USED, PED_USED, ADULT_BEDS, PED_BEDS]
-    combinations = (
-        beds.join(hospitals.withColumn("ems_provided", yes_no(F.col("ems_provided"))), PK)
-        .groupBy(WEEK, *HOSPITAL_KINDS)
-        .agg(F.count("*").alias("hospital_count"), *(F.sum(measure).alias(measure) for measure in summed))
-    )
+    figures = ["hospital_count", *measures.USE_MEASURES]
     return (
-        combinations.unpivot([WEEK, "hospital_count", *summed], list(HOSPITAL_KINDS), "variable", "kind")
+        place_totals(hospitals, beds, HOSPITAL_KINDS)
+        .withColumn("ems_provided", yes_no(F.col("ems_provided")))
+        .unpivot([WEEK, *figures], list(HOSPITAL_KINDS), "variable", "kind")
         .groupBy(WEEK, "variable", "kind")
-        .agg(F.sum("hospital_count").alias("hospital_count"), measures.group_utilization().alias("utilization"))
+        .agg(*measures.summed(*figures))
+        .select(WEEK, "variable", "kind", "hospital_count", measures.utilization().alias("utilization"))
     )
 
 

@@ -50,7 +50,8 @@ def unusual_reports(beds: DataFrame) -> DataFrame:
     series = histories.selectExpr(PK, f"history.{WEEK} AS weeks", f"inline(array({by_measure}))")
 
     series = with_columns_once(series, {"ordered": F.expr("sort_array(array_compact(figures))")})
-    series = series.where(f"size(ordered) >= {MIN_SERIES_LENGTH}").withColumn("median_x2", F.expr(middle_two("ordered")))
+    series = series.where(f"size(ordered) >= {MIN_SERIES_LENGTH}")
+    series = series.withColumn("median_x2", F.expr(middle_two("ordered")))
     series = with_columns_once(series, {"gaps": F.expr("sort_array(transform(ordered, x -> abs(2 * x - median_x2)))")})
     series = series.selectExpr(
         "*", f"{middle_two('gaps')} AS spread_x4", f"try_multiply(spread_x4, {UNUSUAL_SPREADS}) AS limit_x4"

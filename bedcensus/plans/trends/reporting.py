@@ -9,21 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedcensus.operators.temporal import distinct_dates
+from bedcensus.operators.temporal import distinct_dates, with_week_number
 from bedcensus.schema import PK, WEEK
-from bedcensus.session import literal_frame
-
-
-def numbered_weeks(beds: DataFrame) -> tuple[DataFrame, list]:
-    """The bed rows with ``week_number``, the place of their week among the report weeks from 0, and those weeks."""
-    weeks = distinct_dates(beds, WEEK)
-    calendar = literal_frame(beds.sparkSession, enumerate(weeks), {"week_number": "int", WEEK: "date"})
-    return beds.join(F.broadcast(calendar), WEEK), weeks
 
 
 def reporting_gaps(beds: DataFrame) -> DataFrame:
     """Every unbroken run of report weeks that a hospital missed after its first report."""
-    numbered, weeks = numbered_weeks(beds.select(PK, WEEK))
+    weeks = distinct_dates(beds, WEEK)
+    numbered = with_week_number(beds, WEEK, weeks)
     calendar = F.lit(weeks).cast("array<date>")
     following = F.lead("week_number", default=len(weeks)).over(Window.partitionBy(PK).orderBy("week_number"))
     gaps = numbered.withColumn("following", following).where("following > week_number + 1")

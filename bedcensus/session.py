@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     ),
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more plans than the default cache of generated code holds, and each stream would get its own cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

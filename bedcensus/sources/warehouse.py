@@ -59,6 +59,15 @@ class Dataset:
     adopted: str | None = None
     superseded: list[str] = field(default_factory=list)
 
+    def is_in(self, partitions: Collection) -> str:
+        """SQL for whether a row belongs to one of the partitions."""
+        values = (f"cast({str(value)!r} AS {self.columns[self.partition_by]})" for value in sorted(partitions))
+        return f"({self.partition_by} IN ({', '.join(values)}))" if partitions else "false"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
 
 class Warehouse:
     """One version of the warehouse at ``root``, by default the newest. It moves on with its own commits."""
@@ -109,30 +118,29 @@ class Warehouse:
             stale += [f"{base}/{folder}" for folder in Location(self.spark, base).names() if folder not in current]
         return stale
 
-    def read(self, name: str) -> DataFrame:
-        """A committed dataset. Filters on its partition column skip whole folders."""
-        return self.read_staged(self._datasets[name])
+    def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
+        """A committed dataset, or only some of its ``partitions``. The folders of the others are not even listed."""
+        return self.read_staged(self._datasets[name], partitions)
 
     def tables(self) -> list[DataFrame]:
         """``hospitals``, ``hospital_beds`` and ``hospital_quality``."""
         return [self.read(table.name) for table in WAREHOUSE_TABLES]
 
-    def read_staged(self, dataset: Dataset) -> DataFrame:
+    def read_staged(self, dataset: Dataset, partitions: Collection | None = None) -> DataFrame:
         """A dataset as it will be once it is committed."""
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in dataset.columns.items())
         parts = []
         if dataset.adopted:
             rows = self.spark.read.schema(schema).parquet(dataset.adopted)
-            if dataset.superseded:
-                data_type = dataset.columns[dataset.partition_by]
-                values = ", ".join(f"cast({value!r} AS {data_type})" for value in dataset.superseded)
-                rows = rows.where(f"{dataset.partition_by} NOT IN ({values})")
-            parts.append(rows)
-        if dataset.folders:
-            base = f"{self.root}/{dataset.name}"
+            rows = rows.where(f"NOT {dataset.is_in(dataset.superseded)}")
+            parts.append(rows if partitions is None else rows.where(dataset.is_in(partitions)))
+
+        base, wanted = f"{self.root}/{dataset.name}", set(map(str, partitions or ()))
+        folders = [folder for folder in dataset.folders if partitions is None or _partition_of(folder) in wanted]
+        if folders:
             reader = self.spark.read.options(basePath=base, **_READ_OPTIONS[dataset.file_format])
-            paths = [f"{base}/{folder}" for folder in dataset.folders]
-            parts.append(reader.load(paths, dataset.file_format, schema).selectExpr(*dataset.columns))
+            rows = reader.load([f"{base}/{folder}" for folder in folders], dataset.file_format, schema)
+            parts.append(rows.selectExpr(*dataset.columns))
         return reduce(DataFrame.unionByName, parts) if parts else literal_frame(self.spark, [], dataset.columns)
 
     def stage_replace(
@@ -160,7 +168,7 @@ class Warehouse:
         """Write ``rows`` to take the place of the given partitions. The others are neither read nor written."""
         dataset = self._layout(name, rows, partition_by, file_format)
         replaced = {str(value) for value in partitions}
-        kept = [folder for folder in dataset.folders if folder.rpartition("=")[2] not in replaced]
+        kept = [folder for folder in dataset.folders if _partition_of(folder) not in replaced]
         superseded = sorted({*dataset.superseded, *replaced}) if dataset.adopted else []
         return replace(dataset, folders=kept + self._write(dataset, rows, partitions), superseded=superseded)
 

@@ -7,12 +7,14 @@ what is then stored. Given the ``root`` of an earlier run, it goes on from there
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bedcensus.plans.dates import LOAD_DATE
 from bedcensus.plans.loading.summaries import rating_history_summary
-from bedcensus.schema import BEDS, CMS_FEED, FEED_FILES, HHS_FEED, MEASURES, PK
+from bedcensus.schema import BEDS, CMS_FEED, FEED_FILES, HHS_FEED, HOSPITALS, MEASURES, PK
+from bedcensus.sources.scratch import new_folder
 from bedcensus.sources.tables import read_table, stream_feed
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.streaming import loads, monitors
@@ -31,8 +33,8 @@ def stream_load_hhs(spark: SparkSession, data_dir: str, today: date = LOAD_DATE,
 def stream_load_cms(spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None) -> DataFrame:
     """Load ratings files as they land, and return every hospital with its current rating."""
     root = Warehouse.create(spark, root, adopt=data_dir).root
-    raw = stream_feed(spark, data_dir, CMS_FEED)
-    loads.start_cms_load(raw, lambda: read_table(spark, data_dir, FEED_FILES), root, today).awaitTermination()
+    listing = partial(read_table, spark, data_dir, FEED_FILES)
+    loads.start_cms_load(stream_feed(spark, data_dir, CMS_FEED), listing, root, today).awaitTermination()
     hospitals, _, quality = Warehouse(spark, root).tables()
     rated = hospitals.select(PK, "hospital_name", "ems_provided").join(rating_history_summary(quality), PK, "left")
     return rated.fillna(0, "rating_count")
@@ -56,31 +58,31 @@ def stream_records_loaded(
     spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None
 ) -> DataFrame:
     """Keep count of the hospitals that have reported each week, undisturbed by repeated rows."""
-    return _followed(spark, data_dir, RecordsLoaded, today, root)
+    return _followed(spark, data_dir, RecordsLoaded(root or new_folder(spark, "live"), today))
 
 
 def stream_covid_by_city(
     spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None
 ) -> DataFrame:
     """Keep COVID patients by city and week current, with corrections replacing earlier figures."""
-    return _followed(spark, data_dir, CovidByCity, today, root)
+    hospitals = partial(read_table, spark, data_dir, HOSPITALS)
+    return _followed(spark, data_dir, CovidByCity(root or new_folder(spark, "live"), hospitals, today))
 
 
 def stream_bed_revisions(
     spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None
 ) -> DataFrame:
     """Log every arriving row that revises a hospital week which the stream has already delivered."""
-    return _followed(spark, data_dir, BedRevisions, today, root)
+    return _followed(spark, data_dir, BedRevisions(root or new_folder(spark, "live"), today))
 
 
 def _published(aggregate: DataFrame, name: str, root: str | None) -> DataFrame:
     spark = aggregate.sparkSession
-    root = Warehouse.create(spark, root).root
+    root = root or new_folder(spark, "live")
     publish_aggregate(aggregate, root, name).awaitTermination()
     return Warehouse(spark, root).read(name)
 
 
-def _followed(spark: SparkSession, data_dir: str, figure: type[LiveFigure], today: date, root: str | None) -> DataFrame:
-    root = Warehouse.create(spark, root, adopt=data_dir).root
-    figure(root, today).start(stream_feed(spark, data_dir, HHS_FEED)).awaitTermination()
-    return Warehouse(spark, root).read(figure.name)
+def _followed(spark: SparkSession, data_dir: str, figure: LiveFigure) -> DataFrame:
+    figure.start(stream_feed(spark, data_dir, HHS_FEED)).awaitTermination()
+    return Warehouse(spark, figure.root).read(figure.name)

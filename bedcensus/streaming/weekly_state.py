@@ -8,6 +8,7 @@ that it touches, and commits them together with the figures.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -17,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bedcensus.functions.measures import total
 from bedcensus.operators.constraints import is_future
-from bedcensus.operators.temporal import distinct_dates, latest_per_key, on_dates, with_previous
+from bedcensus.operators.temporal import distinct_dates, latest_per_key, with_previous
 from bedcensus.plans.feeds.cleaning import clean_hhs, is_valid_report
-from bedcensus.schema import ARRIVAL_ORDER, BEDS, COVID_USED, HOSPITALS, MEASURES, PK, WEEK
+from bedcensus.schema import ARRIVAL_ORDER, BEDS, COVID_USED, MEASURES, PK, WEEK
 from bedcensus.session import run_together
 from bedcensus.sources.scratch import materialize, temporary_folder
 from bedcensus.sources.warehouse import Dataset, Warehouse
@@ -53,7 +54,7 @@ class LiveFigure(ABC):
             entries = materialize(batch, folder)
             weeks = distinct_dates(entries, WEEK)
             if self.state_name in warehouse:
-                entries = on_dates(warehouse.read(self.state_name), WEEK, weeks).unionByName(entries)
+                entries = warehouse.read(self.state_name, weeks).unionByName(entries)
             return self.stage(warehouse, entries, weeks, folder)
 
 
@@ -65,12 +66,12 @@ class LiveTotals(LiveFigure):
         """Reduce entries to one per hospital and week."""
 
     @abstractmethod
-    def totals(self, warehouse: Warehouse, state: DataFrame) -> DataFrame:
+    def totals(self, state: DataFrame) -> DataFrame:
         """The figures of the weeks in ``state``."""
 
     def stage(self, warehouse: Warehouse, entries: DataFrame, weeks: list[date], folder: str) -> list[Dataset]:
         state = warehouse.stage_partitions(self.state_name, self.combine(entries), WEEK, partitions=weeks)
-        totals = self.totals(warehouse, on_dates(warehouse.read_staged(state), WEEK, weeks))
+        totals = self.totals(warehouse.read_staged(state, weeks))
         return [state, warehouse.stage_partitions(self.name, totals, WEEK, partitions=weeks)]
 
 
@@ -87,7 +88,7 @@ class RecordsLoaded(LiveTotals):
         figures = F.sum("rows_seen").alias("rows_seen"), F.bool_or("is_loaded").alias("is_loaded")
         return entries.groupBy(*BEDS.keys).agg(*figures)
 
-    def totals(self, warehouse: Warehouse, state: DataFrame) -> DataFrame:
+    def totals(self, state: DataFrame) -> DataFrame:
         figures = F.sum("rows_seen").alias("rows_seen"), F.count_if("is_loaded").alias("records_loaded")
         return state.groupBy(WEEK).agg(*figures)
 
@@ -97,14 +98,19 @@ class CovidByCity(LiveTotals):
 
     name = "live/covid_by_city"
 
+    def __init__(self, root: str, hospitals: Callable[[], DataFrame], today: date | None = None):
+        """``hospitals`` is called for every batch, so it can follow a warehouse that is being loaded."""
+        super().__init__(root, today)
+        self.hospitals = hospitals
+
     def entries(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_valid_report(self.today)).select(*BEDS.keys, *ARRIVAL_ORDER, COVID_USED)
 
     def combine(self, entries: DataFrame) -> DataFrame:
         return latest_per_key(entries, BEDS.keys)
 
-    def totals(self, warehouse: Warehouse, state: DataFrame) -> DataFrame:
-        counted = state.where(F.isnotnull(COVID_USED)).join(warehouse.read(HOSPITALS.name), PK)
+    def totals(self, state: DataFrame) -> DataFrame:
+        counted = state.where(F.isnotnull(COVID_USED)).join(self.hospitals(), PK)
         figures = F.count("*").alias("hospital_count"), total(COVID_USED).alias("covid_cases")
         return counted.groupBy(WEEK, "state", "city").agg(*figures)
 

@@ -8,12 +8,15 @@ from datetime import datetime, timedelta
 from bedcensus.schema import CMS_HEADERS, HHS_FIELDS, MEASURES, PK, POINT, WEEK
 from tests.support import day, listed_file
 
-_NAMES = [None, "", "Alder", "ALDER ", "alder", 'St. "B", East', "Birch\nWing", "Cedar\\", "Élan", "élan", "NA", "#1", "a\r\nb"]
+_NAMES = [None, "", "NA", "Alder", "ALDER ", "alder", "Élan", "élan", 'St. "B", East', "A\nB", "A\r\nB", "C\\", "#1"]
 _STREETS = [None, " ", "1 Elm St", "1 ELM ST", "2 Oak Rd", "3 Fir Ln", "4 Ash Way", "Alder", '"', "\U0001f3e5"]
 _STORED_IDS = [f"{number:03d}" for number in range(30)] + ["1", " 001", "a", "A", "9999999999"]
-_IDS = [*_STORED_IDS[22:], *["9999999999"] * 5, "new1", "new2", "new3", "orphan", None, "", "NA", "-999999", "Not Available"]
-_WEEKS = [day("06-03") + timedelta(weeks=number) for number in range(21) if number != 7] + [day("10-05"), day("2023-02-03")]
-_NUMBERS = ["5", "5.0", "+5", " .5e1 ", "0", None, "NA", "-999999", "-9.99999E5", "-1", "x", "1e15", "7.0000005", "-0.0000004"]
+_OTHER_IDS = ["new1", "new2", "new3", "orphan", None, "", "NA", "-999999", "Not Available"]
+_IDS = [*_STORED_IDS[22:], *["9999999999"] * 5, *_OTHER_IDS]
+_FRIDAYS = [day("06-03") + timedelta(weeks=number) for number in range(21) if number != 7]
+_WEEKS = [*_FRIDAYS, day("10-05"), day("2023-02-03")]
+_FIVES = ["5", "5.0", "+5", " .5e1 "]
+_NUMBERS = [*_FIVES, "0", None, "NA", "-999999", "-9.99999E5", "-1", "x", "1e15", "7.0000005", "-0.0000004"]
 _POINTS = ["POINT (-80 40)", " POINT (-80.0 4e1) ", "NA", None, "POINT (1  2)", "POINT (1e13 2)", "POINT (-999999 5)"]
 _FILE_WEEKS = ["2022-10-07", "2022/10/07", "2022-10-28", "2022-10-28", "2022-07-22", "2023-02-03", "2023-01-09", None]
 _FILE_DATES = ["2022-10-07", "2022/10/07", " 2022-11-01 ", "2022-11-01", "2023-03-01", "2022-02-30", None]

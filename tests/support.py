@@ -21,7 +21,7 @@ from bedcensus.sources.warehouse import Warehouse
 
 ALL_TABLES = (*WAREHOUSE_TABLES, FEED_FILES, HHS_FEED, CMS_FEED, FEED_LINES)
 SHORT_NAMES = dict(
-    zip(("adult_beds", "ped_beds", "adult_used", "ped_used", "icu_beds", "icu_used", "covid_used", "covid_icu"), MEASURES)
+    zip("adult_beds ped_beds adult_used ped_used icu_beds icu_used covid_used covid_icu".split(), MEASURES)
 )
 _QUERY_MODULES = [
     *(f"plans.{subject}.queries" for subject in "feeds loading reports audits trends places identity models".split()),

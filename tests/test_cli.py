@@ -25,5 +25,8 @@ def test_create_load_report_and_query(spark, tmp_path, capsys):
     assert "|beds_by_quality|2022-10-07|1|" in run("report")
     assert "|0.25|4|007|" in run("show", "reports/2022-10-07/beds_by_quality")
     assert "|Alder|" in run("sql", "SELECT hospital_name FROM hospitals WHERE hospital_pk = :id", "--param", "id=007")
+    assert "|007|1|20.0|" in run("analyse", "forecast_beds_used")
+    assert "|4|1|0.25|0.25|" in run("analyse", "box_stats_by_rating", "--as-of", "2022-10-07")
+    assert "/hospitals/write=" in run("stale")
     assert "week=2022-10-07" in run("export")
     assert "reject_file=cms_quality_update_errors" in run("show")

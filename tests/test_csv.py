@@ -90,7 +90,9 @@ def test_parts_of_a_folder_follow_each_other_by_name(spark, tmp_path):
     assert in_file_order(read_by_header(spark, str(tmp_path), WANTED)) == [row for part in parts for row in part]
 
 
-@pytest.mark.parametrize("content, lacking", [("first column,second\n1,2\n", ["First Column"]), ("", [*WANTED.values()])])
+@pytest.mark.parametrize(
+    "content, lacking", [("first column,second\n1,2\n", ["First Column"]), ("", list(WANTED.values()))]
+)
 def test_lacking_column_is_an_error(spark, tmp_path, content, lacking):
     (tmp_path / "file.csv").write_text(content)
     with pytest.raises(MissingColumns) as error:
@@ -100,7 +102,8 @@ def test_lacking_column_is_an_error(spark, tmp_path, content, lacking):
 
 def test_written_csv_is_read_back_unchanged_by_spark_and_by_other_tools(spark, warehouse):
     values = garbled(WITH_BREAKS)
-    assert_rows(warehouse.publish("out", literal_frame(spark, values, dict.fromkeys(WANTED, "string")), None, "csv"), values)
+    rows = literal_frame(spark, values, dict.fromkeys(WANTED, "string"))
+    assert_rows(warehouse.publish("out", rows, file_format="csv"), values)
     (part,) = Path(*warehouse.paths("out")).glob("*.csv")
     with part.open(newline="", encoding="utf-8") as file:
         assert [tuple(field or None for field in record) for record in csv.reader(file)] == [tuple(WANTED), *values]

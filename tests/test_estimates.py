@@ -10,7 +10,8 @@ from tests.support import duck
 
 def test_quartile_estimates_are_within_one_percent_of_their_rank(spark, tables_folder):
     exact = duck(tables_folder).sql(
-        f"""SELECT collection_week, if(grouping(state) = 1, 'nation', 'state'), state, list(beds_in_use ORDER BY beds_in_use)
+        f"""SELECT collection_week, if(grouping(state) = 1, 'nation', 'state'), state,
+                   list(beds_in_use ORDER BY beds_in_use)
             FROM ({spec_sql("known_hospital_weeks")})
             WHERE adult_beds > 0 AND beds_in_use IS NOT NULL
             GROUP BY collection_week, ROLLUP (state)"""

@@ -8,13 +8,12 @@ import pytest
 
 from bedcensus.operators.merge import OUTCOMES
 from bedcensus.plans.feeds.export import EXPORT, export_weeks
+from bedcensus.plans.loading.from_files import CsvFile, FileRefused, load_cms_file, load_files, load_hhs_file
 from bedcensus.plans.loading.load import load, load_log
 from bedcensus.plans.loading.queries import waiting_deliveries
 from bedcensus.plans.loading.rejects import reject_outputs
-from bedcensus.plans.loading.single_file import FileRefused, load_cms_file, load_hhs_file
-from bedcensus.plans.reports import publishing, weekly
+from bedcensus.plans.reports import publishing
 from bedcensus.schema import ADULT_BEDS, BEDS, CMS, CMS_HEADERS, HHS, HHS_FIELDS, HOSPITALS, PK, POINT, QUALITY
-from bedcensus.sources.csv_files import MissingColumns
 from bedcensus.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import Stop, assert_rows, cms_row, day, hhs_row, stop_at_commit, tuples, write_csv, write_tables
@@ -51,9 +50,11 @@ def test_each_feed_keeps_its_own_columns_and_a_rejected_hospital_loses_its_ratin
     load_hhs_file(warehouse, weekly_file(tmp_path / "week.csv", located))
     rated = cms_row(0, "H1", "3.5", facility_name='St. "A",\nEast', county_name="Elk", emergency_services="Y")
     path = ratings_file(tmp_path / "ratings.csv", rated, cms_row(0, "H2", emergency_services="Maybe"))
-    assert counts(load_cms_file(warehouse, day("10-01"), path)) == {"hospitals": (0, 1, 0, 1), "hospital_quality": (1, 0, 0, 1)}
+    log = load_cms_file(warehouse, day("10-01"), path)
+    assert counts(log) == {"hospitals": (0, 1, 0, 1), "hospital_quality": (1, 0, 0, 1)}
 
-    stored = warehouse.read(HOSPITALS.name).select("hospital_name", "city", "fips_code", "lat", "county", "ems_provided")
+    columns = ["hospital_name", "city", "fips_code", "lat", "county", "ems_provided"]
+    stored = warehouse.read(HOSPITALS.name).select(columns)
     assert tuples(stored) == [('St. "A",\nEast', None, "09", 42, "Elk", True)]
     assert tuples(warehouse.read(QUALITY.name)) == [("H1", day("10-01"), 4)]
     assert_rows(
@@ -61,7 +62,7 @@ def test_each_feed_keeps_its_own_columns_and_a_rejected_hospital_loses_its_ratin
         [("cms_hospital_insert_errors", "H2", "bad_value"), ("cms_quality_insert_errors", "H2", "unknown_hospital")],
     )
 
-    outputs = [Path(path) for name in warehouse.names() if name.startswith("rejects/") for path in warehouse.paths(name)]
+    outputs = [Path(path) for name in warehouse.names() if "rejects/" in name for path in warehouse.paths(name)]
     assert len(outputs) == 8
     for output in outputs:
         header = next(csv.reader(next(output.glob("*.csv")).read_text().splitlines()))
@@ -80,7 +81,7 @@ def test_faulty_files_are_refused_before_any_write(warehouse, tmp_path):
             load_hhs_file(warehouse, weekly_file(tmp_path / f"{number}.csv", *rows))
     with pytest.raises(FileRefused, match="unreadable_rows"):
         load_hhs_file(warehouse, weekly_file(tmp_path / "strict.csv", good, hhs_row(0, "H2", zip="")), strict=True)
-    with pytest.raises(MissingColumns, match=PK):
+    with pytest.raises(FileRefused, match="missing_column"):
         load_hhs_file(warehouse, weekly_file(tmp_path / "short.csv", good, header=HHS_FIELDS[1:]))
     for record_date in ("2022-13-01", None):
         with pytest.raises(FileRefused, match="bad_date"):
@@ -88,6 +89,19 @@ def test_faulty_files_are_refused_before_any_write(warehouse, tmp_path):
     assert [path.name for path in Path(warehouse.root).iterdir()] == ["_commits"] and warehouse.version == 1
 
 
+def test_backlog_loads_in_the_given_order_and_past_its_faulty_files(warehouse, tmp_path, caplog):
+    files = [
+        CsvFile(CMS, ratings_file(tmp_path / "z.csv", cms_row(0, "H1", facility_name="First")), "2022/07/01"),
+        CsvFile(HHS, weekly_file(tmp_path / "y.csv", hhs_row(0, "H2"), header=HHS_FIELDS[1:])),
+        CsvFile(HHS, weekly_file(tmp_path / "x.csv", hhs_row(0, "H1", hospital_name="Last"))),
+        CsvFile(CMS, ratings_file(tmp_path / "w.csv", cms_row(0, "H1", facility_name="Undated"))),
+    ]
+    statuses = load_files(warehouse, files).select("file_id", "status").distinct()
+    assert_rows(statuses, [(1, "loaded"), (2, "missing_column"), (3, "loaded"), (4, "bad_date")])
+    assert tuples(warehouse.read(HOSPITALS.name).select(PK, "hospital_name")) == [("H1", "Last")]
+    assert f"y.csv lacks the columns: {PK}" in caplog.text
+
+
 def test_stopped_file_is_finished_by_loading_it_again(spark, warehouse, tmp_path):
     rows = [hhs_row(0, "H1", hospital_name=name, adult_beds=beds) for name, beds in (("First", "1"), ("Last", "2"))]
     path = weekly_file(tmp_path / "week.csv", *rows)
@@ -135,8 +149,9 @@ def test_loading_in_instalments_gives_the_same_tables_and_keeps_the_trend_fresh(
     warehouse = Warehouse.create(spark, adopt=folder)
     publishing.refresh_trend(warehouse)
     for last_id in (5, 11, 30):
-        load(warehouse, [d.only(f for f in d.files if f.file_id <= last_id) for d in deliveries], TODAY, keep_rejects=True)
-        assert_rows(publishing.refresh_trend(warehouse), weekly.weekly_bed_use(*warehouse.tables()[:2]))
+        so_far = [drop.only(file for file in drop.files if file.file_id <= last_id) for drop in deliveries]
+        load(warehouse, so_far, TODAY, keep_rejects=True)
+        assert_rows(publishing.refresh_trend(warehouse), publishing.exact_trend(*warehouse.tables()[:2]))
     assert_same_contents(warehouse, expected)
 
 

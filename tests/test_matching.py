@@ -61,7 +61,9 @@ def test_hidden_ids_of_the_sample_are_recovered(spark, data_root):
     hospitals = read_table(spark, folder, HOSPITALS)
     real = [row[PK] for row in hospitals.collect() if row[PK] != PLACEHOLDER]
     hidden = [
-        read_table(spark, folder, feed).where(F.col(field).isin(real)).withColumn(field, F.expr(f"'hidden ' || {field}"))
+        read_table(spark, folder, feed)
+        .where(F.col(field).isin(real))
+        .withColumn(field, F.expr(f"'hidden ' || {field}"))
         for feed, field in ((HHS_FEED, PK), (CMS_FEED, "facility_id"))
     ]
     matches = matching.match_facilities(matching.unidentified_facilities(*hidden, hospitals), hospitals).collect()
@@ -76,4 +78,5 @@ def test_every_row_without_a_known_id_is_accounted_for(spark, tables_folder):
         f"""SELECT count(*) FROM (({spec_sql("clean_hhs_feed")}) UNION ALL BY NAME ({spec_sql("clean_cms_feed")}))
             ANTI JOIN (FROM hospitals WHERE hospital_pk <> '{PLACEHOLDER}') USING (hospital_pk)"""
     )
-    assert [(sum(row.row_count for row in match_hospitals_fuzzy(spark, tables_folder).collect()),)] == unknown.fetchall()
+    listed = sum(row.row_count for row in match_hospitals_fuzzy(spark, tables_folder).collect())
+    assert [(listed,)] == unknown.fetchall()

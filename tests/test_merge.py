@@ -14,7 +14,8 @@ from tests.support import assert_rows
 
 TABLE = Table("things", {"key": "string", "shared": "int", "lefts": "int", "rights": "string"}, keys=("key",))
 OWNED = {"left": ("shared", "lefts"), "right": ("shared", "rights")}
-OFFER_COLUMNS = {"row_id": "bigint", "file_id": "bigint", **TABLE.columns, "is_unreadable": "boolean", "reason": "string"}
+POSITION, VERDICT = {"row_id": "bigint", "file_id": "bigint"}, {"is_unreadable": "boolean", "reason": "string"}
+OFFER_COLUMNS = {**POSITION, **TABLE.columns, **VERDICT}
 
 
 def load_row_by_row(stored, rows):
@@ -25,7 +26,8 @@ def load_row_by_row(stored, rows):
         changed = {
             row["key"]
             for row in file
-            if row["key"] in present and (row["is_unreadable"] or any(row[c] != table[row["key"]][c] for c in OWNED[feed]))
+            if row["key"] in present
+            and (row["is_unreadable"] or any(row[c] != table[row["key"]][c] for c in OWNED[feed]))
         }
         for row in file:
             key = row["key"]
@@ -44,7 +46,8 @@ def random_history(rng):
     """Many keys with few values each, so that every combination of repeats, nulls and faults occurs."""
 
     def values(key):
-        return {"key": key, "shared": rng.choice([1, 1, 1, 2, None]), "lefts": rng.choice([None, None, 1]), "rights": rng.choice([None, None, ""])}
+        choices = {"key": [key], "shared": [1, 1, 1, 2, None], "lefts": [None, None, 1], "rights": [None, None, ""]}
+        return {column: rng.choice(options) for column, options in choices.items()}
 
     keys = [f"k{number}" for number in range(150)]
     rows = []

@@ -114,7 +114,7 @@ def test_own_rating_has_no_effect_on_own_prediction(spark, data_root):
     ],
     ids=["forecast", "silence", "rating", "peers"],
 )
-def test_every_hospital_gets_its_exact_figures_and_a_result_in_range(spark, tables_folder, query, stated_columns, limits):
+def test_every_hospital_gets_exact_figures_and_a_result_in_range(spark, tables_folder, query, stated_columns, limits):
     rows = query(spark, tables_folder).collect()
     assert_rows([row[:-1] for row in rows], duck(tables_folder).sql(stated_columns).fetchall())
     assert all(limits[0] <= row[-1] <= limits[1] for row in rows)
@@ -126,14 +126,15 @@ def test_models_cope_with_hospitals_that_are_all_alike(spark, count, weeks):
     beds = frame(spark, BEDS, [bed_row(pk, week, adult_used=7) for pk in ids for week in weeks])
     hospitals = frame(spark, HOSPITALS, map(hospital, ids))
     quality = frame(spark, QUALITY, [support.rating(pk, "01-01", 3) for pk in ids])
-    assert [row.forecast for row in forecast.forecast_beds_used(beds, TRAINING_CUTOFF).collect()] == [pytest.approx(7)] * count
+    forecasts = forecast.forecast_beds_used(beds, TRAINING_CUTOFF).collect()
+    assert [row.forecast for row in forecasts] == [pytest.approx(7)] * count
     assert all(row.miss_probability <= 0.5 for row in silence.predict_nonreporting(beds, TRAINING_CUTOFF).collect())
     assert {row.predicted_rating for row in rating.predict_rating(hospitals, beds, quality).collect()} == {3}
     assert len({row.peer_group for row in peers.peer_groups(beds).collect()}) == 1
 
 
 def test_fewer_hospitals_than_groups_each_get_their_own(spark):
-    beds = [bed_row(f"H{size}", "10-14", adult_beds=size, ped_beds=size, icu_beds=size, adult_used=size) for size in (1, 20, 900)]
+    beds = [bed_row(f"H{n}", "10-14", adult_beds=n, ped_beds=n, icu_beds=n, adult_used=n) for n in (1, 20, 900)]
     assert len({row.peer_group for row in peers.peer_groups(frame(spark, BEDS, beds)).collect()}) == 3
 
 
@@ -147,7 +148,8 @@ def test_gap_estimates_equal_plain_proportional_fitting(spark, tables_folder):
         week_factors = figures.sum(axis=0) / (hospital_factors @ seen)
     gaps = ~seen & (seen.cumsum(axis=1) > 0) & (seen[:, ::-1].cumsum(axis=1)[:, ::-1] > 0)
     columns = seen.sum(axis=0), figures.sum(axis=0), gaps.sum(axis=0), hospital_factors @ gaps * week_factors
-    assert_rows(queries.estimate_unreported_beds(spark, tables_folder), zip(table.columns, *(c.tolist() for c in columns)))
+    expected = zip(table.columns, *(column.tolist() for column in columns))
+    assert_rows(queries.estimate_unreported_beds(spark, tables_folder), expected)
 
 
 def test_gap_is_recovered_even_where_weeks_are_barely_connected(spark):
@@ -157,6 +159,7 @@ def test_gap_is_recovered_even_where_weeks_are_barely_connected(spark):
         for first in range(11)
         for week in (first, first + 1)
     ]
-    rows += [bed_row("gappy", weeks[week], adult_used=3 * (week + 1)) for week in (4, 6)] + [bed_row("apart", "12-30", adult_used=1)]
+    rows += [bed_row("gappy", weeks[week], adult_used=3 * (week + 1)) for week in (4, 6)]
+    rows.append(bed_row("apart", "12-30", adult_used=1))
     estimates = unreported.estimate_unreported(frame(spark, BEDS, rows)).where("gap_hospitals > 0")
     assert [(row[WEEK], row.estimated_beds) for row in estimates.collect()] == [(weeks[5], pytest.approx(18, rel=1e-7))]

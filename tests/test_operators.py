@@ -49,7 +49,7 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
 @pytest.mark.parametrize("slice_rows", [1, 3, 50, 4096])
 def test_previous_row_is_found_across_slices_and_files(spark, slice_rows):
     rng = random.Random(0)
-    rows = sorted((rng.randrange(3), row_id, rng.choice("aaaabc"), rng.choice([None, 1, 2, 3])) for row_id in range(-200, 200))
+    rows = sorted((rng.randrange(3), n, rng.choice("aaaabc"), rng.choice([None, 1, 2, 3])) for n in range(-200, 200))
     expected = []
     for key in "abc":
         own = [row for row in rows if row[2] == key]
@@ -69,14 +69,16 @@ def test_nearest_site_in_dense_cities_at_the_pole_and_across_the_date_line(spark
     rng = random.Random(0)
 
     def cloud(lat, long, width, count):
-        places = ((min(90, lat + rng.gauss(0, width)), (long + rng.gauss(0, width) + 180) % 360 - 180) for _ in range(count))
+        scattered = ((lat + rng.gauss(0, width), long + rng.gauss(0, width)) for _ in range(count))
+        places = ((min(90, north), (east + 180) % 360 - 180) for north, east in scattered)
         return [tuple(Decimal(f"{degrees:.6f}") for degrees in place) for place in places]
 
     def places():
         return [*cloud(40, -80, 0.001, 150), *cloud(40, -80, 3, 60), *cloud(0, 180, 0.3, 40), *cloud(90, 10, 0.4, 30)]
 
     sites = list(enumerate([*places(), *cloud(10, 10, 0.01, 100), (-30, 1), (-30, 0), (-30, 0)]))
-    points = list(enumerate([*places(), *cloud(10.3, 10, 0.01, 40), (-30, Decimal("0.5")), (-30, 0), (-30, 0), (-60, 0)]))
+    tied_same_and_far = [(-30, Decimal("0.5")), (-30, 0), (-30, 0), (-60, 0)]
+    points = list(enumerate([*places(), *cloud(10.3, 10, 0.01, 40), *tied_same_and_far]))
     expected = []
     for number, point in points:
         distances = ((great_circle_km(point, site), site_id) for site_id, site in sites)
@@ -84,6 +86,8 @@ def test_nearest_site_in_dense_cities_at_the_pole_and_across_the_date_line(spark
         expected.append((number, site_id, km) if km <= 100 else (number, None, None))
 
     def frame(numbered, name):
-        return literal_frame(spark, [(n, *place) for n, place in numbered], {name: "int", "lat": DECIMAL, "long": DECIMAL})
+        columns = {name: "int", "lat": DECIMAL, "long": DECIMAL}
+        return literal_frame(spark, [(number, *place) for number, place in numbered], columns)
 
-    assert_rows(nearest_site(frame(points, "number"), frame(sites, "site_id"), 100, capacity).drop("lat", "long"), expected)
+    found = nearest_site(frame(points, "number"), frame(sites, "site_id"), 100, capacity)
+    assert_rows(found.drop("lat", "long"), expected)

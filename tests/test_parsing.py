@@ -45,13 +45,21 @@ def read(spark, parser, texts):
             {"2.5": 2, "3.5": 4, "-0.5": 0, "-1.5": -2, "2.5000000001": 3, "9": 9, "2147483647.4": 2**31 - 1},
             [*NOT_NUMBERS, "2147483647.5", "1e11"],
         ),
-        (parsing.parse_zip, {"01134": 1134, " 0 ": 0, "999999999": 999999999}, ["", "+1", "1.0", "12345-6789", "1" * 10]),
+        (
+            parsing.parse_zip,
+            {"01134": 1134, " 0 ": 0, "999999999": 999999999},
+            ["", "+1", "1.0", "12345-6789", "1" * 10],
+        ),
         (
             parsing.parse_date,
             {"2022-10-07": date(2022, 10, 7), " 2024/02/29 ": date(2024, 2, 29), "0001-01-01": date.min},
             ["2022-13-01", "2023-02-29", "2022-10/07", "2022-1-7", "2022-10-07 00:00", "0000-01-01", "2022"],
         ),
-        (parsing.parse_flag, {"Yes": True, " oN ": True, "1": True, "N": False, "OFF": False}, ["Maybe", "2", "ye", "yes\n"]),
+        (
+            parsing.parse_flag,
+            {"Yes": True, " oN ": True, "1": True, "N": False, "OFF": False},
+            ["Maybe", "2", "ye", "yes\n"],
+        ),
     ],
 )
 def test_parser_reads_its_form_and_nothing_else(spark, parser, readable, unreadable):

@@ -7,8 +7,8 @@ from bedcensus.sources.warehouse import Warehouse
 from tests.support import assert_rows, bed_row, day, hospital, rating, tuples, write_tables
 
 
-def week(pk, date, adult_beds, ped_beds, adult_used, ped_used, covid_used):
-    return bed_row(pk, date, adult_beds=adult_beds, ped_beds=ped_beds, adult_used=adult_used, ped_used=ped_used, covid_used=covid_used)
+def week(pk, date, *figures):
+    return bed_row(pk, date, **dict(zip(("adult_beds", "ped_beds", "adult_used", "ped_used", "covid_used"), figures)))
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +78,11 @@ def test_last_report_of_a_silent_hospital_may_lie_after_the_report_date(spark, f
 
 
 def test_utilization_drops_places_whose_total_is_zero_or_null(spark, folder):
-    expected = [(day("09-09"), "Erie, PA", 55 / 165), (day("09-16"), "Akron, OH", 0.2), (day("10-07"), "Erie, PA", 84.5 / 245)]
+    expected = [
+        (day("09-09"), "Erie, PA", 55 / 165),
+        (day("09-16"), "Akron, OH", 10 / 50),
+        (day("10-07"), "Erie, PA", 84.5 / 245),
+    ]
     found = queries.utilization_over_time(spark, folder).select("collection_week", "addr", "utilization")
     assert_rows(found, expected, ordered=True)
 

@@ -6,14 +6,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bedcensus.plans.dates import LOAD_DATE
-from bedcensus.schema import CMS_FEED, HHS_FEED
+from bedcensus.schema import CMS_FEED, HHS_FEED, HOSPITALS
 from bedcensus.sources.tables import stream_feed
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.specs import spec_sql
 from bedcensus.streaming import queries
 from bedcensus.streaming.weekly_state import CovidByCity
 from tests.odd_tables import odd_tables
-from tests.support import ALL_TABLES, assert_rows, day, duck, hhs_row, hospital, stop_at_commit, write_parquet, write_tables
+from tests.support import (
+    ALL_TABLES,
+    assert_rows,
+    day,
+    duck,
+    frame,
+    hhs_row,
+    hospital,
+    stop_at_commit,
+    write_parquet,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -61,10 +72,11 @@ def test_stream_survives_stops_just_before_and_just_after_a_commit(spark, tmp_pa
 
 
 def test_running_stream_withdraws_a_figure_and_rewrites_only_its_week(spark, tmp_path):
-    root = Warehouse.create(spark, adopt=write_tables(tmp_path, hospitals=[hospital("H1", city="Erie")])).root
+    root = str(tmp_path / "live")
+    figure = CovidByCity(root, lambda: frame(spark, HOSPITALS, [hospital("H1", city="Erie")]), LOAD_DATE)
     landing = tmp_path / "landing" / f"{HHS_FEED.name}.parquet"
     landing.mkdir(parents=True)
-    stream = CovidByCity(root, LOAD_DATE).start(stream_feed(spark, landing.parent, HHS_FEED), every="100 milliseconds")
+    stream = figure.start(stream_feed(spark, landing.parent, HHS_FEED), every="100 milliseconds")
 
     def deliver(name, *rows):
         write_parquet(tmp_path / name, HHS_FEED, rows)

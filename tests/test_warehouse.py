@@ -26,10 +26,11 @@ def test_rows_appear_with_their_commit_and_survive_creating_again(spark, warehou
 def test_replacing_a_week_leaves_other_weeks_and_earlier_versions_alone(spark, tmp_path):
     warehouse = Warehouse.create(spark, adopt=write_tables(tmp_path, hospital_beds=TWO_WEEKS))
     for revised in ([bed_row("H2", "10-14")], [bed_row("H3", "10-14")], []):
-        warehouse.commit(warehouse.stage_partitions(BEDS.name, frame(spark, BEDS, revised), WEEK, partitions=[day("10-14")]))
+        rows = frame(spark, BEDS, revised)
+        warehouse.commit(warehouse.stage_partitions(BEDS.name, rows, WEEK, partitions=[day("10-14")]))
         assert_rows(warehouse.read(BEDS.name), complete(BEDS, [TWO_WEEKS[0], *revised]))
         assert len(warehouse.paths(BEDS.name)) == len(revised)
-        assert not any(path.startswith(stale) for path in warehouse.paths(BEDS.name) for stale in warehouse.stale_paths())
+        assert not any(path.startswith(tuple(warehouse.stale_paths())) for path in warehouse.paths(BEDS.name))
     assert len(warehouse.stale_paths()) == 3
     assert_rows(Warehouse(spark, warehouse.root, version=1).read(BEDS.name), complete(BEDS, TWO_WEEKS))
 
