@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.functions.formatting import as_text
+from bedcensus.operators.salted import with_group_figures
+from bedcensus.sources.scratch import materialize
 
 
 def with_stored(
@@ -34,9 +36,11 @@ def changed_rows(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], columns: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """All rows of each stored key of which any row differs, judged apart for each value of ``within``."""
-    group = [*within, *keys]
-    changed = with_stored(rows, stored, keys, columns).where(differs(columns)).select(*group).distinct()
-    return rows.join(changed, group, "left_semi")
+    paired = with_stored(rows, stored, keys, columns)
+    compared = materialize(paired.withColumn("differs", differs(columns)).drop("stored"))
+    any_differs = [F.bool_or("differs").alias("is_changed")]
+    changed = with_group_figures(compared, [*within, *keys], any_differs, spread_by="row_id", having="is_changed")
+    return changed.drop("differs", "is_changed")
 
 
 def changed_cells(

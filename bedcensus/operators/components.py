@@ -1,42 +1,69 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components of a graph of any size and shape.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs about
-log2(n) passes for a chain of n nodes, never adds edges, and never gathers a component in one task.
+Each task first settles the links that it holds, which finishes most components at once. Those that
+span tasks are finished by alternating large-star and small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014). That takes about log2(n) passes for a chain of n nodes,
+never adds edges, and never gathers a component in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedcensus.operators.salted import salted_join, with_group_figures
 from bedcensus.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked nodes, give each ``node`` its ``root``, the lowest node of its component.
+def connected_components(links: DataFrame, one: str, other: str, near: str) -> DataFrame:
+    """Give each ``node`` that is linked in the columns ``one`` and ``other`` its ``root``, its component's lowest node.
 
-    Roots themselves, and so also nodes without links, get no row.
+    Roots themselves, and so also nodes without links, get no row. Links with the same value of ``near``
+    go to the same task unless they are too many; that affects only the speed.
     """
-    ordered = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(ordered.distinct())
+    together = links.where(f"{one} <> {other}").hint("rebalance", F.col(near))
+    edges = materialize(_settle_within_tasks(together.select(one, other).toDF("high", "low")))
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
+def _settle_within_tasks(links: DataFrame) -> DataFrame:
+    """Replace each task's links by one edge from every node to the lowest that they connect it with."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        held = pa.Table.from_batches(batches)
+        nodes = pc.unique(pa.chunked_array(held["high"].chunks + held["low"].chunks)).sort()
+        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in held.columns])
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=held.schema)
+
+    return links.mapInArrow(settle, links.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours on to its lowest one."""
-    handed_on = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    handed_on = salted_join(edges, lowest, ["low"], spread_by="high", how="left")
     return handed_on.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node keeps only its lowest neighbour, and hands its other lower neighbours on to that one."""
-    handed_on = edges.join(_lowest_neighbours(edges, "high"), "high")
+    handed_on = with_group_figures(edges, ["high"], [F.min("low").alias("lowest")], spread_by="low")
     return handed_on.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

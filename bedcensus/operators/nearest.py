@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcensus.functions.geo import cartesian_km, distance_km
+from bedcensus.operators.salted import salted_join
 from bedcensus.sources.scratch import materialize
 
 # A cell with more sites than this is subdivided. The result does not depend on it.
@@ -55,7 +56,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, radius_km: float, capacity
         .groupBy("spot_lat", "spot_long")
         .agg(F.expr(f"min(struct(round(distance_km, {_TIE_PLACES}), site_id, distance_km)) AS best"))
     )
-    found = located.join(nearest, ["spot_lat", "spot_long"], "left")
+    found = salted_join(located, nearest, ["spot_lat", "spot_long"], spread_by=", ".join(points.columns), how="left")
     return found.select(*points.columns, "best.site_id", "best.distance_km")
 
 

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedcensus.operators.salted import with_group_figures
+
 ACCURACY = 10_000
 
 
@@ -28,11 +30,11 @@ def exact_quantiles(
 
     # The sketch misses a rank by at most n / accuracy, so twice that margin is sure to enclose it.
     edges = [min(1.0, max(0.0, p + side * 2 / accuracy)) for p in quantiles.values() for side in (-1, 1)]
-    brackets = values.groupBy("key").agg(F.percentile_approx("value", edges, accuracy).alias("edges"))
+    brackets = F.percentile_approx("value", edges, accuracy).alias("edges")
     inside = " OR ".join(f"value BETWEEN edges[{i}] AND edges[{i + 1}]" for i in range(0, len(edges), 2))
     stretch = " + ".join(f"int(value > edges[{i}])" for i in range(len(edges)))
     runs = (
-        values.join(brackets, "key")
+        with_group_figures(values, ["key"], [brackets], spread_by="value")
         .groupBy("key", F.expr(f"{stretch} AS stretch"), F.expr(f"IF({inside}, value, NULL) AS bracketed"))
         .agg(F.count("*").alias("length"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bedcensus.operators.changes import differs, with_stored
 from bedcensus.operators.merge import INSERT, UNCHANGED, UPDATE
+from bedcensus.operators.salted import with_group_figures
 from bedcensus.plans.feeds.cleaning import is_valid_report
 from bedcensus.schema import BEDS, MEASURES
 from bedcensus.sources.scratch import materialize
@@ -26,9 +27,10 @@ def change_set(rows: DataFrame, beds: DataFrame) -> DataFrame:
             (F.col("is_bad") | differs(MEASURES)).alias("differs"),
         )
     )
-    changed = compared.where("is_stored AND differs").selectExpr(*_FILE_KEY, "true AS is_changed").distinct()
+    any_differs = [F.bool_or(F.expr("is_stored AND differs")).alias("is_changed")]
+    judged = with_group_figures(compared, _FILE_KEY, any_differs, spread_by="row_id", having="is_changed", how="left")
     action = f"CASE WHEN NOT is_stored THEN '{INSERT}' WHEN is_changed THEN '{UPDATE}' ELSE '{UNCHANGED}' END AS action"
-    return compared.join(changed, _FILE_KEY, "left").selectExpr("row_id", *_FILE_KEY, action)
+    return judged.selectExpr("row_id", *_FILE_KEY, action)
 
 
 def duplicate_keys(rows: DataFrame, beds: DataFrame, today: date) -> DataFrame:

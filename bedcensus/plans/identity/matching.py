@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bedcensus.functions.geo import distance_km
 from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, missing_to_null, parse_point, parse_zip
 from bedcensus.operators.reshape import with_columns_once
+from bedcensus.operators.salted import salted_join
 from bedcensus.schema import CMS, CMS_COLUMN_NAMES, HHS, PK, POINT
 from bedcensus.sources.scratch import materialize
 
@@ -61,10 +62,11 @@ def unidentified_facilities(
     long, lat = parse_point(POINT)
     position = (F.expr(f"max_by({axis}, IF(lat + long IS NULL, NULL, row_id)) AS {axis}") for axis in ("lat", "long"))
     return (
-        texts.join(_known(hospitals, placeholders), PK, "left_anti")
-        .withColumns({"reported_id": F.col(PK), "zip": parse_zip("zip"), "lat": lat, "long": long})
-        .groupBy(*_FACILITY)
+        texts.withColumns({"zip": parse_zip("zip"), "lat": lat, "long": long})
+        .groupBy("feed", PK, *_DESCRIPTION)
         .agg(*position, F.sum("row_count").alias("row_count"))
+        .join(_known(hospitals, placeholders), PK, "left_anti")
+        .withColumnRenamed(PK, "reported_id")
     )
 
 
@@ -83,9 +85,9 @@ def match_facilities(
         .agg(F.min(PK).alias("lowest"), F.max(PK).alias("highest"))
     )
     asking = materialize(facilities).withColumn("facility", F.struct(*_FACILITY))
+    asked = _match_keys(asking, "facility", "reported_id", _NEAREST_SPOTS)
     best = (
-        _match_keys(asking, "facility", "reported_id", _NEAREST_SPOTS)
-        .join(owners, ["rank", "key"])
+        salted_join(asked, owners, ["rank", "key"], spread_by="facility")
         .groupBy("facility")
         .agg(F.expr("min(struct(rank, lowest)) AS first"), F.expr("max(struct(-rank, highest)) AS last"))
         .selectExpr(

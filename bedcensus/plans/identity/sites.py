@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bedcensus.functions.formatting import fold_spelling
 from bedcensus.operators.components import connected_components
+from bedcensus.operators.salted import with_group_figures
 from bedcensus.schema import PK
 
 LINKING_ATTRIBUTES = ("hospital_name", "address")
@@ -23,9 +24,11 @@ def link_sites(hospitals: DataFrame) -> DataFrame:
     labels = folded.unpivot([PK, "zip"], list(LINKING_ATTRIBUTES), "attribute", "text")
     labels = labels.where("zip IS NOT NULL AND text <> ''")
     # Linking each hospital to the lowest id with its label connects the same sites as linking every pair would.
-    shared = labels.groupBy(*label).agg(F.min(PK).alias("lowest"), F.count("*").alias("holders")).where("holders > 1")
-    roots = connected_components(labels.join(shared, label).select(PK, "lowest")).toDF(PK, "site_pk")
-
-    sizes = roots.groupBy("site_pk").agg((F.count("*") + 1).alias("site_size"))
-    sites = hospitals.join(roots, PK, "left").select(PK, F.coalesce("site_pk", PK).alias("site_pk"))
-    return sites.join(sizes, "site_pk", "left").selectExpr(PK, "site_pk", "coalesce(site_size, 1) AS site_size")
+    holders = [F.min(PK).alias("lowest"), F.count("*").alias("holders")]
+    links = with_group_figures(labels, label, holders, spread_by=PK, having="holders > 1")
+    roots = connected_components(links, PK, "lowest", near="zip").toDF(PK, "site_pk")
+
+    members = roots.union(roots.select("site_pk", "site_pk").distinct())
+    sized = with_group_figures(members, ["site_pk"], [F.count("*").alias("site_size")], spread_by=PK)
+    sites = hospitals.join(sized, PK, "left")
+    return sites.selectExpr(PK, f"coalesce(site_pk, {PK}) AS site_pk", "coalesce(site_size, 1) AS site_size")

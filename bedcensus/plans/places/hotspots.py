@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.functions.geo import is_on_globe
-from bedcensus.functions.measures import total
+from bedcensus.functions.measures import summed, total
 from bedcensus.operators.components import connected_components
 from bedcensus.schema import ADULT_USED, COVID_USED, PK, WEEK
 from bedcensus.sources.scratch import materialize
@@ -15,37 +15,44 @@ CELLS_PER_DEGREE = 4
 # A cell is hot if COVID patients take at least one in this many of its adult beds in use.
 HOT_ONE_IN = 10
 
-# Half of a cell's eight neighbours, as steps north and east. The other half find the cell from their side.
-_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
-
-
-def _cell(week: str, y: str, x: str) -> str:
-    return f"struct({week}, int({y}) AS cell_y, int({x}) AS cell_x)"
+# Cells are numbered row by row and week by week. Rows are wider than the globe, so nothing wraps around.
+_ROW = 1000 * CELLS_PER_DEGREE
+# The steps to a cell's eastern and three northern neighbours. The other four find the cell from their side.
+_NEIGHBOURS = (1, _ROW - 1, _ROW, _ROW + 1)
 
 
 def hot_cells(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
-    """Each week's hot grid cells, with their number of hospitals and their COVID patients."""
-    cell = _cell(WEEK, f"floor({CELLS_PER_DEGREE} * lat)", f"floor({CELLS_PER_DEGREE} * long)")
+    """Each week's hot grid cells, with their number of hospitals and their sums."""
+    placed = hospitals.where(is_on_globe()).selectExpr(
+        PK, f"int(floor({CELLS_PER_DEGREE} * lat)) AS cell_y", f"int(floor({CELLS_PER_DEGREE} * long)) AS cell_x"
+    )
     return (
         beds.where(f"{COVID_USED} IS NOT NULL AND {ADULT_USED} IS NOT NULL")
-        .join(hospitals.where(is_on_globe()), PK)
-        .groupBy(F.expr(cell).alias("cell"))
-        .agg(F.count("*").alias("hospital_count"), F.sum(COVID_USED).alias("cases"), F.sum(ADULT_USED).alias("used"))
-        .where(f"cases > 0 AND cases * {HOT_ONE_IN} >= used")
-        .drop("used")
+        .join(placed, PK)
+        .groupBy(WEEK, "cell_y", "cell_x")
+        .agg(F.count("*").alias("hospital_count"), *summed(COVID_USED, ADULT_USED))
+        .where(f"{COVID_USED} > 0 AND {COVID_USED} * {HOT_ONE_IN} >= {ADULT_USED}")
     )
 
 
 def hotspot_regions(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
     """Each week's sets of hot cells that touch at an edge or a corner, named by their smallest cell."""
-    cells = materialize(hot_cells(hospitals, beds))
-    steps = (_cell(f"cell.{WEEK}", f"cell.cell_y + {dy}", f"cell.cell_x + {dx}") for dy, dx in _NEIGHBOURS)
-    neighbours = cells.selectExpr("cell AS origin", f"explode(array({', '.join(steps)})) AS cell")
-    roots = connected_components(neighbours.join(cells, "cell", "left_semi")).toDF("cell", "root")
-    figures = {"cell_count": F.count("*"), "hospital_count": F.sum("hospital_count"), "covid_cases": total("cases")}
+    number = F.expr(f"(bigint(unix_date({WEEK})) * {_ROW} + cell_y) * {_ROW} + cell_x")
+    cells = materialize(hot_cells(hospitals, beds).withColumn("cell", number))
+    steps = ", ".join(f"cell + {step}" for step in _NEIGHBOURS)
+    touching = cells.selectExpr(WEEK, "cell AS origin", f"explode(array({steps})) AS neighbour").join(
+        cells.selectExpr("cell AS neighbour"), "neighbour", "left_semi"
+    )
+    roots = connected_components(touching, "origin", "neighbour", near=WEEK).toDF("cell", "root")
     return (
         cells.join(roots, "cell", "left")
-        .groupBy(F.coalesce("root", "cell").alias("region"))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select("region.*", *figures)
+        .groupBy(WEEK, F.coalesce("root", "cell").alias("region"))
+        .agg(
+            F.min_by("cell_y", "cell").alias("cell_y"),
+            F.min_by("cell_x", "cell").alias("cell_x"),
+            F.count("*").alias("cell_count"),
+            F.sum("hospital_count").alias("hospital_count"),
+            total(COVID_USED).alias("covid_cases"),
+        )
+        .drop("region")
     )

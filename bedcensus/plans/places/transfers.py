@@ -10,6 +10,7 @@ from bedcensus.functions.geo import is_on_globe
 from bedcensus.operators.nearest import nearest_site
 from bedcensus.operators.temporal import on_date
 from bedcensus.schema import ICU_BEDS, ICU_USED, PK, WEEK
+from bedcensus.sources.scratch import materialize
 
 TRANSFER_RADIUS_KM = 100.0
 
@@ -18,7 +19,7 @@ def nearest_free_icu(
     hospitals: DataFrame, beds: DataFrame, as_of: date, radius_km: float = TRANSFER_RADIUS_KM
 ) -> DataFrame:
     """For each hospital whose unit is full that week, the nearest one within the radius that has a whole bed free."""
-    units = (
+    units = materialize(
         on_date(beds, WEEK, as_of)
         .join(hospitals.where(is_on_globe()), PK)
         .selectExpr(PK, "lat", "long", ICU_BEDS, f"{ICU_BEDS} - {ICU_USED} AS free")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bedcensus.functions import measures
 from bedcensus.functions.formatting import cases_label, place_label
 from bedcensus.operators.quantiles import exact_quantiles
+from bedcensus.operators.salted import salted_join
 from bedcensus.operators.temporal import on_date, trailing_weeks, up_to
 from bedcensus.schema import ADULT_BEDS, ADULT_USED, COVID_USED, PED_BEDS, PED_USED, PK, RATING, RECORD_DATE, WEEK
 from bedcensus.sources.scratch import materialize
@@ -78,7 +79,7 @@ def box_stats(hospitals: DataFrame, beds: DataFrame, quality: DataFrame, as_of:
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     fenced = F.when(F.col("beds_in_use").between(F.col("q1") - reach, F.col("q3") + reach), F.col("beds_in_use"))
     return (
-        values.join(boxes, RATING)
+        salted_join(values, boxes, [RATING], spread_by="beds_in_use")
         .groupBy(RATING, F.col("value_count").alias("hospital_count"), *QUARTILES)
         .agg(
             F.min(fenced).alias("lower_whisker"),

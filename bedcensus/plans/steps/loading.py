@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bedcensus.operators import changes, constraints
 from bedcensus.operators.constraints import DUPLICATE_KEY, NULL_KEY, UNKNOWN_HOSPITAL
+from bedcensus.operators.salted import with_group_figures
 from bedcensus.operators.temporal import latest_per_key
 from bedcensus.plans.dates import LOAD_DATE
 from bedcensus.plans.feeds.queries import clean_cms_feed, clean_hhs_feed
@@ -23,6 +24,7 @@ from bedcensus.schema import (
     QUALITY,
     WEEK,
 )
+from bedcensus.sources.scratch import materialize
 from bedcensus.sources.tables import read_table
 
 
@@ -47,12 +49,11 @@ def check_not_future(spark: SparkSession, data_dir: str, today: date = LOAD_DATE
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rows whose key has a null or was used by an earlier row of their file, with the ``rule`` broken."""
-    rows = _bed_rows(spark, data_dir).drop(*MEASURES)
-    file_key = ["file_id", *BEDS.keys]
-    repeated = rows.groupBy(*file_key).agg(F.min("row_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    rows = materialize(_bed_rows(spark, data_dir).drop(*MEASURES))
+    figures = [F.min("row_id").alias("first_id"), F.count("*").alias("uses")]
+    grouped = with_group_figures(rows, ["file_id", *BEDS.keys], figures, "row_id", having="uses > 1", how="left")
     rules = {NULL_KEY: constraints.has_null(BEDS.keys), DUPLICATE_KEY: F.expr("row_id > first_id")}
-    judged = rows.join(repeated, file_key, "left").withColumn("rule", constraints.first_violation(rules))
-    return judged.where("rule IS NOT NULL").select(*rows.columns, "rule")
+    return grouped.select(*rows.columns, constraints.first_violation(rules).alias("rule")).where("rule IS NOT NULL")
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,16 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bedcensus.operators.components import connected_components
 from bedcensus.operators.nearest import nearest_site
 from bedcensus.operators.quantiles import exact_quantiles
+from bedcensus.operators.salted import salted_join, with_group_figures
 from bedcensus.operators.temporal import with_previous
 from bedcensus.schema import DECIMAL
 from bedcensus.session import literal_frame
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 @pytest.mark.parametrize("accuracy", [20, 200, 10_000])
@@ -32,7 +34,8 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     )
 
 
-def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
+@pytest.mark.parametrize("in_one_task", [True, False])
+def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, in_one_task):
     rng = random.Random(0)
     links = list(pairwise(rng.sample(range(600), 600))) + [(1999, leaf) for leaf in range(1000, 1500)]
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(250)] + [(7000, 7000)]
@@ -40,10 +43,19 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     for a, b in links:
         joined = members[a] | members[b]
         members.update(dict.fromkeys(joined, joined))
-    assert_rows(
-        connected_components(literal_frame(spark, links, {"one": "int", "other": "int"})),
-        [(node, min(component)) for node, component in members.items() if node != min(component)],
-    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        roots = connected_components(literal_frame(spark, links, {"a": "int", "b": "int"}), "a", "b", near="b")
+    assert_rows(roots, [(node, min(component)) for node, component in members.items() if node != min(component)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_joins_equal_plain_ones(spark, how):
+    rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id div 5 END AS key", "id")
+    figures = [F.count("*").alias("size"), F.max("id").alias("last")]
+    groups = rows.groupBy("key").agg(*figures).where("size > 1")
+    expected = rows.join(groups, "key", how)
+    assert_rows(with_group_figures(rows, ["key"], figures, "id", having="size > 1", how=how), expected)
+    assert_rows(salted_join(rows, groups, ["key"], "id", how), expected)
 
 
 @pytest.mark.parametrize("slice_rows", [1, 3, 50, 4096])

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from bedcensus.operators.salted import with_group_figures
 from bedcensus.operators.temporal import with_previous
 from bedcensus.plans.dates import LOAD_DATE, REPORT_DATE
 from bedcensus.plans.feeds.cleaning import clean_hhs, is_valid_report
@@ -81,3 +82,12 @@ def test_rows_of_a_flooded_key_are_ordered_in_many_tasks(spark):
         tasks = with_previous(rows, ["key"], "figure").groupBy(F.spark_partition_id())
         sizes = [size for _, size in tasks.agg(F.count_if(F.expr("previous = figure - 1"))).collect()]
     assert sum(sizes) == 399_999 and max(sizes) < 100_000
+
+
+def test_rows_of_a_flooded_key_meet_their_group_figures_in_many_tasks(spark):
+    rows = spark.range(80_000).selectExpr("id", "id div 80000 AS key")
+    unaided = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, unaided):
+        joined = with_group_figures(rows, ["key"], [F.max("id").alias("last")], "id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("last")).collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 20_000
