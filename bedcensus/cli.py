@@ -25,7 +25,7 @@ Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and print its result. Returns 1 if the warehouse is not there or a file is refused."""
+    """Run one command and print its result. Returns 1 if the warehouse is not there or no file can be loaded."""
     args = _parser().parse_args(argv)
     warehouse = Warehouse(spark or build_session(), args.warehouse)
     if not warehouse.version and args.run is not _create:
@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
     try:
         args.run(warehouse, args).show(args.rows, truncate=False)
-    except FileRefused as refusal:
+    except (FileRefused, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

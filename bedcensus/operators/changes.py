@@ -43,14 +43,12 @@ def changed_rows(
     return changed.drop("differs", "is_changed")
 
 
-def changed_cells(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], columns: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per delivered row and differing column: ``keep``, the key, ``variable``, ``old_val``, ``new_val``.
+def changed_cells(paired: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per row of ``with_stored`` and differing column: ``keep``, ``variable``, ``old_val`` and ``new_val``.
 
     The values keep their type if all columns share one, and are text otherwise.
     """
-    types = dict(rows.dtypes)
+    types = dict(paired.dtypes)
     one_type = len({types[column] for column in columns}) == 1
 
     def cell(column: str) -> Column:
@@ -60,8 +58,8 @@ def changed_cells(
         return F.struct(F.lit(column).alias("variable"), old.alias("old_val"), new.alias("new_val"))
 
     # Most rows are equal, so they are dropped whole before the rest is turned into cells.
-    changed = with_stored(rows, stored, keys, columns).where(differs(columns))
-    return changed.select(*keep, *keys, F.inline(F.array(*map(cell, columns)))).where("NOT old_val <=> new_val")
+    cells = paired.where(differs(columns)).select(*keep, F.inline(F.array(*map(cell, columns))))
+    return cells.where("NOT old_val <=> new_val")
 
 
 def insert_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:

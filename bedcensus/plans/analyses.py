@@ -35,6 +35,7 @@ ANALYSES = {
     "nearest_free_icu": transfers.nearest_free_icu,
     "covid_hotspot_regions": hotspots.hotspot_regions,
     "link_hospital_ids": sites.link_sites,
+    "nonreporting_sites": sites.silent_sites,
     "estimate_unreported_beds": unreported.estimate_unreported,
     "forecast_beds_used": forecast.forecast_beds_used,
     "predict_nonreporting": silence.predict_nonreporting,

@@ -13,7 +13,7 @@ from bedcensus.functions import parsing
 from bedcensus.functions.formatting import fold_spelling
 from bedcensus.functions.parsing import HHS_MARKERS, MISSING_MARKERS, SUPPRESSED_MARKERS, SUPPRESSED_VALUE
 from bedcensus.operators import constraints
-from bedcensus.operators.changes import changed_cells
+from bedcensus.operators.changes import changed_cells, with_stored
 from bedcensus.operators.constraints import DUPLICATE_KEY, NULL_KEY, UNKNOWN_HOSPITAL
 from bedcensus.operators.temporal import latest_per_key
 from bedcensus.plans.feeds.cleaning import HHS_TYPED_FIELDS, parse_hhs_fields
@@ -83,7 +83,8 @@ def feed_disagreements(hhs_rows: DataFrame, cms_rows: DataFrame) -> DataFrame:
         latest_per_key(rows.where("NOT is_bad").select(PK, *ARRIVAL_ORDER, *SHARED_ATTRIBUTES), [PK])
         for rows in (hhs_rows, cms_rows)
     )
-    cells = changed_cells(cms, hhs, [PK], SHARED_ATTRIBUTES).toDF(PK, "variable", "hhs_value", "cms_value")
+    paired = with_stored(cms, hhs, [PK], SHARED_ATTRIBUTES)
+    cells = changed_cells(paired, SHARED_ATTRIBUTES, keep=[PK]).toDF(PK, "variable", "hhs_value", "cms_value")
     kind = (
         F.when(constraints.has_null(["hhs_value", "cms_value"]), "one_missing")
         .when(fold_spelling("hhs_value") == fold_spelling("cms_value"), "spelling")

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, missing_to_null
-from bedcensus.operators.changes import changed_cells
+from bedcensus.operators.changes import changed_cells, with_stored
 from bedcensus.plans.audits import preview, quality
 from bedcensus.plans.dates import AUDIT_DATE, LOAD_DATE
 from bedcensus.plans.feeds.cleaning import type_cms
@@ -79,12 +79,14 @@ def resolve_duplicate_keys(spark: SparkSession, data_dir: str, today: date = LOA
 def changed_bed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored bed figure that a readable weekly row would change, with the old and the new value."""
     rows = clean_hhs_feed(spark, data_dir).where("NOT is_bad")
-    cells = changed_cells(rows, read_table(spark, data_dir, BEDS), BEDS.keys, MEASURES, ["row_id", "file_id"])
+    paired = with_stored(rows, read_table(spark, data_dir, BEDS), BEDS.keys, MEASURES)
+    cells = changed_cells(paired, MEASURES, keep=["row_id", "file_id", *BEDS.keys])
     return cells.select("row_id", "variable", "file_id", *BEDS.keys, "old_val", "new_val")
 
 
 def changed_hospital_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored hospital attribute that a readable ratings row would change, with the old and the new value."""
     rows = type_cms(read_feed(spark, data_dir, CMS_FEED)).where("NOT (is_bad OR bad_flag)")
-    cells = changed_cells(rows, read_table(spark, data_dir, HOSPITALS), [PK], CMS_ATTRIBUTES, ["row_id", "file_id"])
+    paired = with_stored(rows, read_table(spark, data_dir, HOSPITALS), [PK], CMS_ATTRIBUTES)
+    cells = changed_cells(paired, CMS_ATTRIBUTES, keep=["row_id", "file_id", PK])
     return cells.select("row_id", "variable", "file_id", PK, "old_val", "new_val")

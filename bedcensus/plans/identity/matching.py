@@ -22,6 +22,9 @@ from bedcensus.sources.scratch import materialize
 # What facilities without an id send.
 PLACEHOLDER_IDS = ("9999999999",)
 
+# Words in a name or an address that point to a part of a site rather than to another site.
+_PART_OF_SITE = r" (main campus|(building|bldg|suite|ste|floor|unit|loading dock) \w+)\b"
+
 # Positions are compared on a grid of 0.002 degrees. Two within 0.001 degrees (about 100 m) always agree.
 _SPOTS_PER_DEGREE = 500
 # A hospital names its own grid spot and a facility the four nearest, so that no grid line parts close positions.
@@ -131,9 +134,8 @@ def _match_keys(described: DataFrame, owner: str, id_column: str, spots: Sequenc
     spot = f"floor(lat * {_SPOTS_PER_DEGREE} + {{}}) || ' ' || floor(long * {_SPOTS_PER_DEGREE} + {{}})"
     normal_forms = {
         "id": f"nullif(trim(LEADING '0' FROM upper(trim({id_column}))), '')",
-        # Additions such as " - Main Campus" and ", Building 2" name a part of a site, not another site.
-        "name": _words("split_part(hospital_name, ' - ', 1)"),
-        "street": _words(r"split(address, r'[,\n]')[0]"),
+        "name": f"regexp_replace({_words('hospital_name')}, r'{_PART_OF_SITE}', '')",
+        "street": f"regexp_replace({_words('address')}, r'{_PART_OF_SITE}', '')",
         "spots": f"array({', '.join(spot.format(*shift) for shift in spots)})",
     }
     fuzzy_forms = {

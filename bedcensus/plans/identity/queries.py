@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bedcensus.plans.dates import REPORT_DATE
 from bedcensus.plans.identity import matching, sites
-from bedcensus.schema import CMS_FEED, HHS_FEED, HOSPITALS
+from bedcensus.schema import BEDS, CMS_FEED, HHS_FEED, HOSPITALS
 from bedcensus.sources.tables import read_table, read_tables
 
 
@@ -14,6 +17,11 @@ def link_hospital_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.link_sites(read_table(spark, data_dir, HOSPITALS))
 
 
+def nonreporting_sites(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The sites that are truly silent in the report week, leaving out hospitals that go on under another id."""
+    return sites.silent_sites(*read_tables(spark, data_dir, HOSPITALS, BEDS), as_of)
+
+
 def match_hospitals_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility in the feeds that lacks a known id, with the stored hospital that it appears to be, if any."""
     hhs, cms, hospitals = read_tables(spark, data_dir, HHS_FEED, CMS_FEED, HOSPITALS)

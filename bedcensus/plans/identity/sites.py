@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.functions.formatting import fold_spelling
 from bedcensus.operators.components import connected_components
 from bedcensus.operators.salted import with_group_figures
-from bedcensus.schema import PK
+from bedcensus.operators.temporal import latest_per_key, up_to
+from bedcensus.schema import PK, WEEK
 
 LINKING_ATTRIBUTES = ("hospital_name", "address")
 
@@ -32,3 +35,15 @@ def link_sites(hospitals: DataFrame) -> DataFrame:
     sized = with_group_figures(members, ["site_pk"], [F.count("*").alias("site_size")], spread_by=PK)
     sites = hospitals.join(sized, PK, "left")
     return sites.selectExpr(PK, f"coalesce(site_pk, {PK}) AS site_pk", "coalesce(site_size, 1) AS site_size")
+
+
+def silent_sites(hospitals: DataFrame, beds: DataFrame, as_of: date | None) -> DataFrame:
+    """The sites that reported before the report week but under none of their ids in it.
+
+    Unlike a list of silent ids, it leaves out hospitals that merely go on under a new one. Each site is
+    shown with the id and name of its last report; of several that week, the highest id.
+    """
+    newest = up_to(beds, WEEK, as_of).groupBy(PK).agg(F.max(WEEK).alias("last_reported"))
+    reporters = link_sites(hospitals).join(newest, PK).join(hospitals.select(PK, "hospital_name"), PK)
+    silent = latest_per_key(reporters, ["site_pk"], ["last_reported", PK]).where(F.col("last_reported") < F.lit(as_of))
+    return silent.select("site_pk", "site_size", PK, "hospital_name", "last_reported")

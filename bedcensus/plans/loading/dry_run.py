@@ -1,4 +1,4 @@
-"""Follow a load without changing any table: which rows it rejects, and how it moves the weekly totals."""
+"""Follow a load without changing any table: which rows it rejects, and what each file changes."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedcensus.operators.changes import changed_cells
 from bedcensus.operators.temporal import on_dates
 from bedcensus.plans.loading.deliveries import Deliveries
 from bedcensus.plans.loading.rejects import stage_rejects
 from bedcensus.plans.loading.targets import Target, plan_merge, target_of, trouble
-from bedcensus.schema import ADULT_USED, BEDS, COVID_USED, HHS, HOSPITALS, QUALITY, WEEK, Table
+from bedcensus.schema import ADULT_USED, BEDS, COVID_USED, HHS, HOSPITALS, PK, QUALITY, WEEK, Table
 from bedcensus.session import run_together
 from bedcensus.sources.scratch import temporary_folder
 from bedcensus.sources.warehouse import Warehouse
@@ -54,6 +55,13 @@ def _rejects(warehouse: Warehouse, deliveries: Deliveries, today: date, folder:
     return {target: target.rejects(typed.rows, found[target.table], today, found[HOSPITALS]) for target in targets}
 
 
+def hospital_changes(hospitals: DataFrame, deliveries: Sequence[Deliveries], today: date) -> DataFrame:
+    """Every attribute of a present hospital that a file changes, with the value that the files before it had left."""
+    updates = plan_merge(HOSPITALS, hospitals, deliveries, today).where("updated > 0")
+    origin = [PK, "feed", "file_id"]
+    return changed_cells(updates.selectExpr(*origin, "after.*", "before AS stored"), HOSPITALS.values, origin)
+
+
 def weekly_total_vintages(beds: DataFrame, deliveries: Deliveries, listing: DataFrame, today: date) -> DataFrame:
     """Each week's totals as they stand right after each of its files.
 

@@ -64,6 +64,8 @@ def load_files(
     if unfinished and unfinished["files"] == identity:
         first_id = unfinished["first_id"]
     else:
+        if unfinished:
+            logger.warning("An earlier load did not finish; its files must be loaded again: %s", unfinished["files"])
         first_id = (load_log(warehouse).agg(F.max("file_id")).first()[0] or 0) + 1
 
     numbered = dict(enumerate(files, first_id))

@@ -7,6 +7,7 @@ files each table still lacks.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -26,6 +27,8 @@ from bedcensus.session import literal_frame, run_together
 from bedcensus.sources.scratch import temporary_folder
 from bedcensus.sources.warehouse import Dataset, Warehouse
 
+logger = logging.getLogger(__name__)
+
 _FILE_COLUMNS = {"feed": "string", "file_id": "bigint", "status": "string", "file_date": "date", "target": "string"}
 _LOG_COLUMNS = {**_FILE_COLUMNS, **dict.fromkeys(OUTCOMES, "bigint")}
 
@@ -104,6 +107,8 @@ def _waiting_files(
     for drop in deliveries:
         for table in tables:
             files = [file for file in drop.files if (drop.feed, file.file_id, table.name) not in done]
+            if skipped := len(drop.files) - len(files):
+                logger.warning("Skipping %d %s files that %s already has", skipped, drop.feed, table.name)
             target = target_of(drop.feed, table)
             # A target's first load runs even without files, so that its reject outputs exist.
             if target and (files or rejects_name(target) not in warehouse):

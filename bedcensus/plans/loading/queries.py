@@ -68,12 +68,18 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_hhs(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
-    """Load the weekly files and count each file's rows by table and outcome."""
+    """Load the weekly files and count each file's rows by table and outcome.
+
+    ``from_files.load_hhs_file`` is the same load for a CSV file on storage.
+    """
     return _file_counts(_loaded(spark, data_dir, today, HHS))
 
 
 def load_cms(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
-    """Load the ratings files and count each file's rows by table and outcome."""
+    """Load the ratings files and count each file's rows by table and outcome.
+
+    ``from_files.load_cms_file`` is the same load for a date and a CSV file on storage.
+    """
     return _file_counts(_loaded(spark, data_dir, today, CMS))
 
 
@@ -174,3 +180,9 @@ def weekly_total_vintages(spark: SparkSession, data_dir: str, today: date = LOAD
     """Each week's totals after every delivery, to reproduce earlier reports and measure revisions."""
     beds, listing = read_tables(spark, data_dir, BEDS, FEED_FILES)
     return dry_run.weekly_total_vintages(beds, waiting_deliveries(spark, data_dir, HHS), listing, today)
+
+
+def hospital_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of the hospital table: which file of which feed changed which attribute, and from what."""
+    hospitals = read_table(spark, data_dir, HOSPITALS)
+    return dry_run.hospital_changes(hospitals, _waiting(spark, data_dir, HHS, CMS), LOAD_DATE)

@@ -27,6 +27,8 @@ from bedcensus.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 FOLDS = 5
+# The commonest traits get a weight of their own; any rarer ones count as average.
+MAX_TRAITS = 256
 
 # Shares that describe a hospital, each as its part and its whole.
 _SHARES = {
@@ -48,7 +50,8 @@ def predict_rating(hospitals: DataFrame, beds: DataFrame, quality: DataFrame) ->
     profiles = materialize(_profiles(hospitals, beds, quality))
     if profiles.isEmpty():
         return profiles.selectExpr(PK, "known_rating", "double(NULL) AS predicted_rating")
-    encoded = CountVectorizer(inputCol="traits", outputCol="trait_flags").fit(profiles).transform(profiles)
+    encoder = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS)
+    encoded = encoder.fit(profiles).transform(profiles)
     rows = VectorAssembler(inputCols=["trait_flags", *_FIGURES], outputCol="features").transform(encoded)
 
     def predict(fold: int) -> DataFrame:

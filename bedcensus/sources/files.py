@@ -28,6 +28,8 @@ class Location:
 
     def modified_at(self) -> int:
         """The time of the last change, in milliseconds."""
+        if not self._fs.exists(self._path):
+            raise FileNotFoundError(f"{self._path.toString()} does not exist")
         return self._fs.getFileStatus(self._path).getModificationTime()
 
     def names(self) -> list[str]:

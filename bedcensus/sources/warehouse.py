@@ -35,7 +35,8 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True}}
+# Left unset, the escape for the escape is NUL, which the reader would then drop from the text.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"'}}
 # Up to this many partitions are written without a shuffle, each task making a file in each.
 _FILES_PER_TASK = 2
 

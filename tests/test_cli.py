@@ -19,6 +19,7 @@ def test_create_load_report_and_query(spark, tmp_path, capsys):
     assert "no warehouse" in run("load-hhs", week, status=1)
     assert "|hospital_quality|quality_rating|int|false|0|0|" in run("create")
     assert "|hhs|1|loaded|2022-10-07|hospital_beds|1|0|0|0|" in run("load-hhs", week)
+    assert "does not exist" in run("load-hhs", f"{week}.gone", status=1)
     assert "bad_date" in run("load-cms", "yesterday", ratings, status=1)
     assert "|cms|2|loaded|2022-07-01|hospitals|0|1|0|0|" in run("load-cms", "2022-07-01", ratings)
     assert run("log").count("|loaded|") == 4

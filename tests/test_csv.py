@@ -16,7 +16,7 @@ from bedcensus.sources.csv_records import file_layouts, split_records
 from tests.support import assert_rows, frame, listed_file, settings, tuples
 
 WANTED = {"first": "First Column", "second": "second"}
-WITHOUT_BREAKS = ['"', '"', ",", "\\", " ", "a", "#", "é", "\t", "'"]
+WITHOUT_BREAKS = ['"', '"', ",", "\\", " ", "a", "#", "é", "\t", "'", "\0", "\x1a", "\x85", "\u2028", "\uffff"]
 WITH_BREAKS = [*WITHOUT_BREAKS, "\n", "\r\n", "\r"]
 
 

@@ -133,6 +133,14 @@ def test_models_cope_with_hospitals_that_are_all_alike(spark, count, weeks):
     assert len({row.peer_group for row in peers.peer_groups(beds).collect()}) == 1
 
 
+def test_models_cope_with_two_weeks_of_history(spark):
+    rows = [bed_row(f"H{n}", "10-07", adult_used=n) for n in range(9)]
+    beds = frame(spark, BEDS, rows + [bed_row(f"H{n}", "10-14", adult_used=5) for n in range(4, 12)])
+    assert sum(0 <= row.forecast < 20 for row in forecast.forecast_beds_used(beds, TRAINING_CUTOFF).collect()) == 12
+    risks = silence.predict_nonreporting(beds, TRAINING_CUTOFF).collect()
+    assert sum(0 < row.miss_probability < 1 for row in risks) == 12
+
+
 def test_fewer_hospitals_than_groups_each_get_their_own(spark):
     beds = [bed_row(f"H{n}", "10-14", adult_beds=n, ped_beds=n, icu_beds=n, adult_used=n) for n in (1, 20, 900)]
     assert len({row.peer_group for row in peers.peer_groups(frame(spark, BEDS, beds)).collect()}) == 3
