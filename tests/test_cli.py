@@ -1,6 +1,9 @@
 """A week's work on the command line, with a made-up hospital."""
 
+import inspect
+
 from bedcensus.cli import main
+from bedcensus.plans.analyses import ANALYSES
 from bedcensus.schema import CMS_HEADERS, HHS_FIELDS
 from tests.support import hhs_row, write_csv
 
@@ -31,3 +34,8 @@ def test_create_load_report_and_query(spark, tmp_path, capsys):
     assert "/hospitals/write=" in run("stale")
     assert "week=2022-10-07" in run("export")
     assert "reject_file=cms_quality_update_errors" in run("show")
+
+
+def test_every_analysis_needs_only_what_a_warehouse_can_give():
+    parameters = (p for analysis in ANALYSES.values() for p in inspect.signature(analysis).parameters.values())
+    assert {p.name for p in parameters if p.default is p.empty} == {"hospitals", "beds", "quality", "as_of"}

@@ -9,13 +9,7 @@ from tests.support import duck
 
 
 def test_quartile_estimates_are_within_one_percent_of_their_rank(spark, tables_folder):
-    exact = duck(tables_folder).sql(
-        f"""SELECT collection_week, if(grouping(state) = 1, 'nation', 'state'), state,
-                   list(beds_in_use ORDER BY beds_in_use)
-            FROM ({spec_sql("known_hospital_weeks")})
-            WHERE adult_beds > 0 AND beds_in_use IS NOT NULL
-            GROUP BY collection_week, ROLLUP (state)"""
-    )
+    exact = duck(tables_folder).sql(spec_sql("sorted_use_ratios"))
     ratios = {row[:3]: row[3] for row in exact.fetchall()}
     estimates = approx_use_quartiles(spark, tables_folder).collect()
     assert len(estimates) == len(ratios)
@@ -29,14 +23,7 @@ def test_quartile_estimates_are_within_one_percent_of_their_rank(spark, tables_f
 
 
 def test_hospital_estimates_are_within_five_percent_and_row_counts_exact(spark, tables_folder):
-    exact = duck(tables_folder).sql(
-        f"""SELECT ['state_month', 'state', 'month', 'all'][grouping(state, month) + 1], state, month,
-                   count(*), count(DISTINCT hospital_pk)
-            FROM (SELECT *, date_trunc('month', collection_week)::DATE AS month FROM ({spec_sql("clean_hhs_feed")}))
-            WHERE hospital_pk IS NOT NULL AND month IS NOT NULL
-            GROUP BY CUBE (state, month)
-            HAVING count(*) > 0"""
-    )
+    exact = duck(tables_folder).sql(spec_sql("exact_reporting_hospitals"))
     counts = {row[:3]: row[3:] for row in exact.fetchall()}
     estimates = approx_reporting_hospitals(spark, tables_folder).collect()
     assert len(estimates) == len(counts)
@@ -46,11 +33,7 @@ def test_hospital_estimates_are_within_five_percent_and_row_counts_exact(spark,
 
 
 def test_flooding_values_include_all_above_one_percent_and_none_below_a_half(spark, tables_folder):
-    exact = duck(tables_folder).sql(
-        f"""SELECT field, value, count(*), sum(count(*)) OVER (PARTITION BY field)
-            FROM ({spec_sql("clean_hhs_feed")}) UNPIVOT (value FOR field IN (hospital_pk, hospital_name, city))
-            GROUP BY field, value"""
-    )
+    exact = duck(tables_folder).sql(spec_sql("exact_value_counts"))
     counts = {row[:2]: row[2:] for row in exact.fetchall()}
     found = {row[:2]: row for row in approx_repeated_keys(spark, tables_folder).collect()}
     assert set(found) >= {key for key, (rows, field_rows) in counts.items() if rows > 0.01 * field_rows}

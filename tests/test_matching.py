@@ -74,9 +74,6 @@ def test_hidden_ids_of_the_sample_are_recovered(spark, data_root):
 
 
 def test_every_row_without_a_known_id_is_accounted_for(spark, tables_folder):
-    unknown = duck(tables_folder).sql(
-        f"""SELECT count(*) FROM (({spec_sql("clean_hhs_feed")}) UNION ALL BY NAME ({spec_sql("clean_cms_feed")}))
-            ANTI JOIN (FROM hospitals WHERE hospital_pk <> '{PLACEHOLDER}') USING (hospital_pk)"""
-    )
+    unknown = duck(tables_folder).sql(spec_sql("unidentified_row_count"))
     listed = sum(row.row_count for row in match_hospitals_fuzzy(spark, tables_folder).collect())
     assert [(listed,)] == unknown.fetchall()

@@ -11,6 +11,7 @@ from bedcensus.plans.dates import TRAINING_CUTOFF
 from bedcensus.plans.models import forecast, peers, queries, rating, silence, unreported
 from bedcensus.schema import ADULT_USED, BEDS, HOSPITALS, PK, QUALITY, RATING, WAREHOUSE_TABLES, WEEK
 from bedcensus.sources.tables import read_table, read_tables
+from bedcensus.specs import spec_sql
 from tests import support
 from tests.support import assert_rows, bed_row, day, duck, frame, hospital
 
@@ -85,38 +86,17 @@ def test_own_rating_has_no_effect_on_own_prediction(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    "query, stated_columns, limits",
+    "query, exact_part, limits",
     [
-        (
-            queries.forecast_beds_used,
-            f"""SELECT hospital_pk, count(*), arg_max({ADULT_USED}, collection_week)::DOUBLE FROM hospital_beds
-                WHERE collection_week <= DATE '2022-10-14' AND {ADULT_USED} IS NOT NULL GROUP BY ALL""",
-            (0, 1e12),
-        ),
-        (
-            queries.predict_nonreporting,
-            """SELECT hospital_pk, count(*), max(collection_week) < DATE '2022-10-14' FROM hospital_beds
-               WHERE collection_week <= DATE '2022-10-14' GROUP BY ALL""",
-            (0, 1),
-        ),
-        (
-            queries.predict_quality_rating,
-            """SELECT hospital_pk, arg_max_null(if(quality_rating BETWEEN 1 AND 5, quality_rating, NULL), record_date)
-               FROM hospitals LEFT JOIN hospital_quality USING (hospital_pk) GROUP BY ALL""",
-            (1, 5),
-        ),
-        (
-            queries.cluster_hospital_peers,
-            f"""SELECT hospital_pk, {", ".join(f"ln(1 + greatest(avg({m}), 0))" for m in peers.FEATURES.values())}
-                FROM hospital_beds GROUP BY ALL""",
-            (0, 5),
-        ),
+        (queries.forecast_beds_used, "last_used_beds", (0, 1e12)),
+        (queries.predict_nonreporting, "weeks_reported", (0, 1)),
+        (queries.predict_quality_rating, "known_ratings", (1, 5)),
+        (queries.cluster_hospital_peers, "peer_features", (0, 5)),
     ],
-    ids=["forecast", "silence", "rating", "peers"],
 )
-def test_every_hospital_gets_exact_figures_and_a_result_in_range(spark, tables_folder, query, stated_columns, limits):
+def test_every_hospital_gets_exact_figures_and_a_result_in_range(spark, tables_folder, query, exact_part, limits):
     rows = query(spark, tables_folder).collect()
-    assert_rows([row[:-1] for row in rows], duck(tables_folder).sql(stated_columns).fetchall())
+    assert_rows([row[:-1] for row in rows], duck(tables_folder).sql(spec_sql(exact_part)).fetchall())
     assert all(limits[0] <= row[-1] <= limits[1] for row in rows)
 
 

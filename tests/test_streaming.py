@@ -76,7 +76,7 @@ def test_running_stream_withdraws_a_figure_and_rewrites_only_its_week(spark, tmp
     figure = CovidByCity(root, lambda: frame(spark, HOSPITALS, [hospital("H1", city="Erie")]), LOAD_DATE)
     landing = tmp_path / "landing" / f"{HHS_FEED.name}.parquet"
     landing.mkdir(parents=True)
-    stream = figure.start(stream_feed(spark, landing.parent, HHS_FEED), every="100 milliseconds")
+    stream = figure.start(stream_feed(spark, landing.parent, HHS_FEED, files_per_batch=1), every="100 milliseconds")
 
     def deliver(name, *rows):
         write_parquet(tmp_path / name, HHS_FEED, rows)
