@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedcensus.plans.analyses import ANALYSES, publish_analysis
+from bedcensus.plans.analyses import ANALYSES, publish_analyses
 from bedcensus.plans.feeds.export import EXPORT, export_weeks
 from bedcensus.plans.loading.from_files import CsvFile, FileRefused, load_cms_file, load_files
 from bedcensus.plans.loading.load import load_log
@@ -60,8 +60,10 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _analyse(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Run one of the further analyses and store its result."""
-    return publish_analysis(warehouse, args.name, args.as_of)
+    """Run further analyses and store their results; show the result of one, or the folders of several."""
+    names = list(ANALYSES) if "all" in args.names else args.names
+    stored = publish_analyses(warehouse, names, args.as_of, args.buckets)
+    return warehouse.read(*stored) if len(stored) == 1 else _folders(warehouse, stored)
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -125,7 +127,8 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--today", type=date.fromisoformat, help="facts dated after this day are rejected")
         loader.add_argument("--strict", action="store_true", help="refuse the file if any row is unreadable")
     report, analyse = add("report", _report), add("analyse", _analyse)
-    analyse.add_argument("name", choices=ANALYSES)
+    analyse.add_argument("names", nargs="+", choices=[*ANALYSES, "all"])
+    analyse.add_argument("--buckets", type=int, help="first bucket the tables by hospital, to save later shuffles")
     for dated in (report, analyse):
         dated.add_argument("--as-of", type=date.fromisoformat, help="by default the newest stored week")
     add("export", _export)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
-
-from pyspark.sql import DataFrame
+from functools import partial
 
 from bedcensus.plans.identity import sites
 from bedcensus.plans.models import forecast, peers, rating, silence, unreported
 from bedcensus.plans.places import hotspots, transfers
 from bedcensus.plans.reports import weekly
 from bedcensus.plans.trends import capacity, hospital_history, ratings, reporting
-from bedcensus.schema import WEEK
-from bedcensus.sources.warehouse import Warehouse
+from bedcensus.schema import BEDS, PK, WEEK
+from bedcensus.session import run_together
+from bedcensus.sources.scratch import bucketed_copy
+from bedcensus.sources.warehouse import Dataset, Warehouse
 
 # Each function names what it needs by its parameters: hospitals, beds, quality and as_of.
 ANALYSES = {
@@ -44,11 +47,25 @@ ANALYSES = {
 }
 
 
-def publish_analysis(warehouse: Warehouse, name: str, as_of: date | None = None) -> DataFrame:
-    """Run an analysis, store it as ``analyses/<name>`` and return it. ``as_of`` is by default the newest week."""
-    analysis = ANALYSES[name]
-    needed = inspect.signature(analysis).parameters
-    inputs = dict(zip(("hospitals", "beds", "quality"), warehouse.tables()))
-    if "as_of" in needed:
-        inputs["as_of"] = as_of or weekly.latest_week(inputs["beds"]).first()[WEEK]
-    return warehouse.publish(f"analyses/{name}", analysis(**{key: inputs[key] for key in inputs if key in needed}))
+def publish_analyses(
+    warehouse: Warehouse, names: Sequence[str], as_of: date | None = None, buckets: int | None = None
+) -> list[str]:
+    """Run analyses, store their results in one commit and return the datasets' names.
+
+    ``as_of`` is by default the newest week. Nearly every analysis joins or groups by hospital, so for
+    a long list on large tables give ``buckets``: the tables are then shuffled by hospital only once.
+    """
+    as_of = as_of or weekly.latest_week(warehouse.read(BEDS.name)).first()[WEEK]
+    with ExitStack() as copies:
+        tables = warehouse.tables()
+        if buckets:
+            tables = [copies.enter_context(bucketed_copy(table, PK, buckets)) for table in tables]
+        inputs = dict(zip(("hospitals", "beds", "quality"), tables), as_of=as_of)
+
+        def stage(name: str) -> Dataset:
+            needed = inputs.keys() & inspect.signature(ANALYSES[name]).parameters
+            return warehouse.stage_replace(f"analyses/{name}", ANALYSES[name](**{key: inputs[key] for key in needed}))
+
+        staged = run_together(warehouse.spark, [partial(stage, name) for name in names])
+    warehouse.commit(*staged)
+    return [dataset.name for dataset in staged]

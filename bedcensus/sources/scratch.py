@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,19 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def bucketed_copy(rows: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """A copy of ``rows`` that Spark knows to be bucketed by ``key``, for the length of a ``with`` block.
+
+    It costs one shuffle. After that, windows and aggregates by the key need none, and neither do joins
+    with other copies that have as many buckets.
+    """
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    with temporary_folder(spark) as folder:
+        rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")

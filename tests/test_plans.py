@@ -1,6 +1,7 @@
 """What the jobs' speed on large data rests on: pruning, early aggregation, and even work under a flooded key."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from bedcensus.plans.loading.deliveries import hhs_deliveries
 from bedcensus.plans.loading.load import load
 from bedcensus.plans.loading.targets import plan_merge
 from bedcensus.plans.reports import weekly
-from bedcensus.plans.trends import capacity
+from bedcensus.plans.trends import capacity, ratings
 from bedcensus.schema import BEDS, COVID_USED, HHS_FEED, PK, WAREHOUSE_TABLES, WEEK
+from bedcensus.sources.scratch import bucketed_copy
 from bedcensus.sources.tables import read_table
 from bedcensus.sources.warehouse import Warehouse
-from tests.support import frame, hhs_row, settings
+from tests.support import assert_rows, frame, hhs_row, settings
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +93,11 @@ def test_rows_of_a_flooded_key_meet_their_group_figures_in_many_tasks(spark):
         joined = with_group_figures(rows, ["key"], [F.max("id").alias("last")], "id")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("last")).collect()]
     assert sum(sizes) == 80_000 and max(sizes) < 20_000
+
+
+def test_bucketed_copies_are_joined_and_windowed_without_a_shuffle(spark, stocked, plan):
+    with ExitStack() as copies, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        facts = ratings.week_facts(*(copies.enter_context(bucketed_copy(table, PK, 4)) for table in stocked.tables()))
+        assert "Exchange" not in plan(facts)
+        assert_rows(facts, ratings.week_facts(*stocked.tables()))
+    assert not spark.catalog.listTables(pattern="bucketed_*")
