@@ -51,39 +51,23 @@ def merge_ledger(table: Table, stored: DataFrame, offers: Sequence[Offer]) -> Da
     for turn, offer in enumerate(offers):
         entries = entries.unionByName(_summarise(table, offer, turn), allowMissingColumns=True)
 
-    # The stored row has no file, so it sorts first and acts as the key's original insert.
-    in_order = f"PARTITION BY {', '.join(table.keys)} ORDER BY file_id NULLS FIRST, turn"
-    earlier = f"({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    entries = entries.selectExpr(
-        "*",
-        f"count(first_valid) OVER {earlier} > 0 AS is_present",
-        f"lead(turn) OVER ({in_order}) IS NULL AS is_last",
-    ).selectExpr("*", "IF(is_present, last_valid, first_valid) AS winner")
-
-    # A column's value before a file comes from the latest winner of a feed that writes it, or else the stored row.
-    writers = {column: tuple(offer.feed for offer in offers if column in offer.columns) for column in table.values}
-    latest = {feeds: "_".join(("stored", *feeds)) for feeds in [(), *writers.values()]}
-    before = _record({column: f"{latest[feeds]}.{column}" for column, feeds in writers.items()})
-    entries = entries.selectExpr(
-        "*",
-        *(
-            f"last(IF(feed IS NULL OR {_is_from(feeds)}, winner, NULL), true) OVER {earlier} AS {name}"
-            for feeds, name in latest.items()
-        ),
-    )
-    entries = entries.where("feed IS NOT NULL").selectExpr("*", f"IF(is_present, {before}, NULL) AS before")
-
-    def written_over(record: str) -> str:
-        return _record({c: f"IF({_is_from(feeds)}, {record}.{c}, before.{c})" for c, feeds in writers.items()})
-
-    entries = entries.selectExpr(
+    def written(record: str) -> str:
+        """SQL for the values ``before`` with the columns of the entry's feed taken from ``record``."""
+        by_feed = (
+            f"WHEN '{offer.feed}' THEN "
+            + _record({c: f"{record if c in offer.columns else 'before'}.{c}" for c in table.values})
+            for offer in offers
+        )
+        return f"CASE feed {' '.join(by_feed)} END"
+
+    judged = _with_values_before(table, entries, offers).selectExpr(
         "*",
         f"""CASE WHEN NOT is_present THEN '{INSERT}'
-                 WHEN unanimous IS NOT NULL AND {written_over("unanimous")} = before THEN '{UNCHANGED}'
+                 WHEN is_unanimous AND {written("coalesce(first_valid, any_invalid)")} = before THEN '{UNCHANGED}'
                  ELSE '{UPDATE}' END AS action""",
-        f"IF(winner IS NULL, before, {written_over('winner')}) AS after",
+        f"IF(winner IS NULL OR action = '{UNCHANGED}', before, {written('winner')}) AS after",
     )
-    return entries.selectExpr(
+    return judged.selectExpr(
         *table.keys,
         "feed",
         "file_id",
@@ -95,7 +79,7 @@ def merge_ledger(table: Table, stored: DataFrame, offers: Sequence[Offer]) -> Da
         "IF(is_present, last_row_id, first_row_id) AS winner_row_id",
         "before",
         "after",
-        f"IF(is_last AND NOT after <=> {latest[()]}, after, NULL) AS final",
+        "IF(is_last AND NOT after <=> stored, after, NULL) AS final",
     )
 
 
@@ -110,7 +94,10 @@ def outcome_counts(ledger: DataFrame) -> DataFrame:
 
 
 def _summarise(table: Table, offer: Offer, turn: int) -> DataFrame:
-    """One row per key and file. ``unanimous`` holds the values if all its rows are readable and agree."""
+    """One entry per key and file, which ``is_unanimous`` if all its rows are readable and agree.
+
+    Most keys come once, so values other than the first valid row's are kept only where they are needed.
+    """
     record = _record({c: c if c in offer.columns else f"cast(NULL AS {table.columns[c]})" for c in table.values})
     summary = (
         f"'{offer.feed}' AS feed",
@@ -120,8 +107,9 @@ def _summarise(table: Table, offer: Offer, turn: int) -> DataFrame:
         "min(valid_id) AS first_row_id",
         "max(valid_id) AS last_row_id",
         "min_by(record, valid_id) AS first_valid",
-        "max_by(record, valid_id) AS last_valid",
-        "IF(NOT bool_or(is_unreadable) AND min(record) = max(record), min(record), NULL) AS unanimous",
+        "IF(count(valid_id) > 1, max_by(record, valid_id), NULL) AS later_valid",
+        "IF(count(valid_id) = 0, min(record), NULL) AS any_invalid",
+        "NOT bool_or(is_unreadable) AND min(record) = max(record) AS is_unanimous",
     )
     rows = offer.rows.selectExpr(
         *table.keys, "file_id", "is_unreadable", f"{record} AS record", "IF(reason IS NULL, row_id, NULL) AS valid_id"
@@ -129,6 +117,29 @@ def _summarise(table: Table, offer: Offer, turn: int) -> DataFrame:
     return rows.groupBy(*table.keys, "file_id").agg(*map(F.expr, summary))
 
 
+def _with_values_before(table: Table, entries: DataFrame, offers: Sequence[Offer]) -> DataFrame:
+    """Walk each key's entries, adding whether it ``is_present``, the file's ``winner`` and the values ``before``."""
+    # The stored row has no file, so it sorts first and acts as the key's original insert.
+    in_order = f"PARTITION BY {', '.join(table.keys)} ORDER BY file_id NULLS FIRST, turn"
+    earlier = f"({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    decided = entries.selectExpr(
+        "*",
+        f"count(first_valid) OVER {earlier} > 0 AS is_present",
+        f"lead(turn) OVER ({in_order}) IS NULL AS is_last",
+    ).selectExpr("*", "IF(is_present, coalesce(later_valid, first_valid), first_valid) AS winner")
+
+    # A column's value comes from the latest winner of a feed that writes it, or else from the stored row.
+    writers = {column: tuple(offer.feed for offer in offers if column in offer.columns) for column in table.values}
+    sources = {feeds: "_or_".join(("stored", *feeds)) for feeds in [(), *writers.values()]}
+    latest = (
+        f"last(IF(feed IS NULL OR {_is_from(feeds)}, winner, NULL), true) OVER {earlier} AS {source}"
+        for feeds, source in sources.items()
+    )
+    before = _record({column: f"{sources[feeds]}.{column}" for column, feeds in writers.items()})
+    delivered = decided.selectExpr("*", *latest).where("feed IS NOT NULL")
+    return delivered.selectExpr("*", f"IF(is_present, {before}, NULL) AS before")
+
+
 def _record(fields: Mapping[str, str]) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
