@@ -20,6 +20,7 @@ from bedcensus.plans.reports.publishing import publish_weekly_report
 from bedcensus.schema import HHS
 from bedcensus.session import build_session, literal_frame
 from bedcensus.sources.warehouse import Warehouse
+from bedcensus.streaming.landing import start_landing_load
 
 Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
@@ -54,6 +55,12 @@ def _load_cms(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return load_cms_file(warehouse, args.date, args.file, args.today, args.strict)
 
 
+def _watch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load the new CSV files of a landing folder, once or continuously."""
+    start_landing_load(warehouse.spark, args.landing, warehouse.root, every=args.every).awaitTermination()
+    return _log(Warehouse(warehouse.spark, warehouse.root), args)
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Publish the seven parts of the weekly report."""
     return publish_weekly_report(warehouse, args.as_of).contents()
@@ -126,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (hhs, cms):
         loader.add_argument("--today", type=date.fromisoformat, help="facts dated after this day are rejected")
         loader.add_argument("--strict", action="store_true", help="refuse the file if any row is unreadable")
+    watch = add("watch", _watch)
+    watch.add_argument("landing", help="a folder with hhs/*.csv and cms/*<date>*.csv")
+    watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     report, analyse = add("report", _report), add("analyse", _analyse)
     analyse.add_argument("names", nargs="+", choices=[*ANALYSES, "all"])
     analyse.add_argument("--buckets", type=int, help="first bucket the tables by hospital, to save later shuffles")

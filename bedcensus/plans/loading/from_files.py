@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +51,18 @@ def load_cms_file(
 
 
 def load_files(
-    warehouse: Warehouse, files: Sequence[CsvFile], today: date | None = None, strict: bool = False
+    warehouse: Warehouse,
+    files: Sequence[CsvFile],
+    today: date | None = None,
+    strict: bool = False,
+    keep_rejects: bool = False,
+    progress: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Load files of either feed in the given order, all in one pass, and return their rows of the load log.
 
     A faulty file is refused without stopping the others; with ``strict``, so is one with an unreadable
-    row. Every call makes new deliveries, unless it repeats a call that did not finish.
+    row. Every call makes new deliveries, unless it repeats a call that did not finish. The
+    caller's ``progress`` is committed at the moment that this one does.
     """
     spark = warehouse.spark
     identity = [[*map(str, file), Location(spark, file.path).modified_at()] for file in files]
@@ -75,8 +81,8 @@ def load_files(
         if all(verdict.status != LOADED for verdict in verdicts):
             raise FileRefused("; ".join(f"{numbered[v.file_id].path} is refused: {v.status}" for v in verdicts))
         warehouse.commit(progress={_UNFINISHED: {"files": identity, "first_id": first_id}})
-        load(warehouse, deliveries, today)
-        warehouse.commit(progress={_UNFINISHED: None})
+        load(warehouse, deliveries, today, keep_rejects=keep_rejects)
+        warehouse.commit(progress={_UNFINISHED: None, **(progress or {})})
     return load_log(warehouse).where(F.col("file_id") >= first_id)
 
 

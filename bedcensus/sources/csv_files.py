@@ -7,6 +7,7 @@ record are joined again afterwards.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
@@ -72,7 +73,8 @@ def read_by_header(
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line as ``csv_text``, with the number of its part as ``file_id`` and an ascending ``row_id``."""
-    lines = spark.read.text(path, lineSep="\n")
+    not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    lines = spark.read.text(not_a_pattern, lineSep="\n")
     names = sorted(uri.rsplit("/", 1)[-1] for uri in lines.inputFiles())
     part = F.array_position(F.split(F.lit("/".join(names)), "/"), F.col("_metadata.file_name"))
     # A split has no more lines than bytes, so its byte offset plus a line counter stays below the next split's ids.

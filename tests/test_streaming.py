@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bedcensus.cli import main
 from bedcensus.plans.dates import LOAD_DATE
-from bedcensus.schema import CMS_FEED, HHS_FEED, HOSPITALS
+from bedcensus.plans.loading.load import load_log
+from bedcensus.schema import ADULT_BEDS, CMS_FEED, CMS_HEADERS, HHS_FEED, HHS_FIELDS, HOSPITALS
 from bedcensus.sources.tables import stream_feed
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.specs import spec_sql
@@ -22,6 +24,7 @@ from tests.support import (
     hhs_row,
     hospital,
     stop_at_commit,
+    write_csv,
     write_parquet,
     write_tables,
 )
@@ -92,3 +95,26 @@ def test_running_stream_withdraws_a_figure_and_rewrites_only_its_week(spark, tmp
     assert first.read(CovidByCity.name).count() == 2
     assert_rows(second.read(CovidByCity.name), [(day("10-07"), None, "Erie", 1, 4.0)])
     assert second.paths(CovidByCity.name) == first.paths(CovidByCity.name)[:1]
+
+
+def test_landing_folder_loads_each_file_once_despite_a_stop_and_a_faulty_file(spark, warehouse, tmp_path):
+    for feed in ("hhs", "cms"):
+        (tmp_path / feed).mkdir()
+
+    def watch():
+        assert main(["watch", warehouse.root, str(tmp_path)], spark) == 0
+
+    write_csv(tmp_path / "cms" / "undated.csv", CMS_HEADERS.values(), [])
+    watch()
+    write_csv(tmp_path / "hhs" / "week [1].csv", HHS_FIELDS, [hhs_row(0, "H1", adult_beds=beds) for beds in "12"])
+    with stop_at_commit("hospital_beds", after=True), pytest.raises(StreamingQueryException):
+        watch()
+    rated = {"Facility ID": "H1", "ZIP Code": "1", "Hospital overall rating": "4"}
+    write_csv(tmp_path / "cms" / "ratings 2022-07-01.csv", CMS_HEADERS.values(), [rated])
+    watch()
+
+    loaded = Warehouse(spark, warehouse.root)
+    _, beds, quality = loaded.tables()
+    assert_rows(load_log(loaded).select("file_id", "feed").distinct(), [(1, "hhs"), (2, "cms")])
+    assert_rows(beds.select(ADULT_BEDS), [(1,)])
+    assert_rows(quality, [("H1", day("07-01"), 4)])
