@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 from itertools import chain
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,19 +53,19 @@ def load(
 
     with temporary_folder(spark) as folder:
         typed = run_together(spark, [partial(drop.staged, folder) for drop in unfinished])
-        loads = {}
-        for table in tables:
+
+        def table_load(table: Table, hospitals: _TableLoad | None = None) -> _TableLoad | None:
             drops = [drop.only(waiting[drop.feed][table]) for drop in typed if table in waiting[drop.feed]]
-            if drops:
-                loads[table] = _TableLoad(warehouse, table, drops, today, keep_rejects, folder)
+            return _TableLoad(warehouse, table, drops, today, keep_rejects, folder, hospitals) if drops else None
 
-        if HOSPITALS in loads:
-            # What the files do to the beds does not depend on the hospitals, so it is worked out meanwhile.
-            meanwhile = [loads[BEDS].write_ledger] if BEDS in loads else []
-            hospitals, *_ = run_together(spark, [loads.pop(HOSPITALS).stage, *meanwhile])
-            warehouse.commit(*hospitals)
-        if loads:
-            warehouse.commit(*chain(*run_together(spark, [facts.stage for facts in loads.values()])))
+        hospitals = table_load(HOSPITALS)
+        facts = list(filter(None, (table_load(table, hospitals) for table in (BEDS, QUALITY))))
+        if hospitals:
+            # What the files do to the facts is worked out while the hospitals are being written.
+            staged, *_ = run_together(spark, [hospitals.stage, *(fact.write_ledger for fact in facts)])
+            warehouse.commit(*staged)
+        if facts:
+            warehouse.commit(*chain(*run_together(spark, [fact.stage for fact in facts])))
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
@@ -118,7 +119,7 @@ def _waiting_files(
 
 @dataclass
 class _TableLoad:
-    """The writes of one load for one table. ``folder`` takes the intermediate results."""
+    """The writes of one load for one table. ``hospitals`` is the same load's part for them, if any is left to do."""
 
     warehouse: Warehouse
     table: Table
@@ -126,32 +127,37 @@ class _TableLoad:
     today: date
     keep_rejects: bool
     folder: str
-    staged_ledger: Dataset | None = None
-    ledger: DataFrame | None = None
-    hospital_trouble: DataFrame | None = None
-
-    @property
-    def dates(self) -> set[date]:
-        return {day for drop in self.drops for day in drop.dates}
-
-    def write_ledger(self) -> None:
-        """Work out what the files do to the table. All other writes follow from that."""
-        warehouse, version = self.warehouse, self.warehouse.version + 1
-        if self.table is QUALITY:
-            hospital_ledger = _from_first_file(warehouse.read(_ledger_name(HOSPITALS)), self.drops)
-            self.hospital_trouble = trouble(hospital_ledger, self.folder)
-        stored = warehouse.read(self.table.name, self.dates if self.table.date_column else None)
-        planned = plan_merge(self.table, stored, self.drops, self.today, self.hospital_trouble)
-        kept = planned.drop("before", "after").withColumn("version", F.lit(version))
-        self.staged_ledger = warehouse.stage_append(_ledger_name(self.table), kept, "version", partitions=[version])
-        self.ledger = warehouse.read_staged(self.staged_ledger, [version])
+    hospitals: _TableLoad | None
+
+    def __post_init__(self) -> None:
+        self.dates = {day for drop in self.drops for day in drop.dates}
+        self.staged_ledger = self.ledger = self.hospital_trouble = None
+        self._writing_ledger = Lock()
+
+    def write_ledger(self) -> Dataset:
+        """Work out, once, what the files do to the table. All other writes follow from that."""
+        with self._writing_ledger:
+            if self.staged_ledger is None:
+                warehouse, table, version = self.warehouse, self.table, self.warehouse.version + 1
+                if table is QUALITY:
+                    self.hospital_trouble = trouble(_from_first_file(self._hospital_ledger(), self.drops), self.folder)
+                stored = warehouse.read(table.name, self.dates if table.date_column else None)
+                planned = plan_merge(table, stored, self.drops, self.today, self.hospital_trouble)
+                kept = planned.drop("before", "after").withColumn("version", F.lit(version))
+                self.staged_ledger = warehouse.stage_append(_ledger_name(table), kept, "version", partitions=[version])
+                self.ledger = warehouse.read_staged(self.staged_ledger, [version])
+        return self.staged_ledger
 
     def stage(self) -> list[Dataset]:
         """Write the ledger, and from it the table, the log and the rejects."""
-        if self.ledger is None:
-            self.write_ledger()
+        ledger = self.write_ledger()
         writes = [self._stage_table, self._stage_log, *(partial(self._stage_rejects, drop) for drop in self.drops)]
-        return [self.staged_ledger, *run_together(self.warehouse.spark, writes)]
+        return [ledger, *run_together(self.warehouse.spark, writes)]
+
+    def _hospital_ledger(self) -> DataFrame:
+        if self.hospitals:
+            return self.warehouse.read_staged(self.hospitals.write_ledger())
+        return self.warehouse.read(_ledger_name(HOSPITALS))
 
     def _stage_table(self) -> Dataset:
         warehouse, table, changes = self.warehouse, self.table, final_rows(self.table, self.ledger)

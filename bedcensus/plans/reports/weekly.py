@@ -44,6 +44,7 @@ def latest_week(beds: DataFrame) -> DataFrame:
 
 def report_dates(beds: DataFrame) -> DataFrame:
     """The weeks that a report can be run for, newest first; the newest ``is_default``."""
+    # The calendar bounds this list, however many rows there are.
     calendar = beds.select(WEEK).distinct().agg(F.sort_array(F.collect_list(WEEK), asc=False).alias("weeks"))
     return calendar.select(F.posexplode("weeks").alias("place", WEEK)).selectExpr(WEEK, "place = 0 AS is_default")
 

@@ -76,11 +76,12 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
     lines = spark.read.text(not_a_pattern, lineSep="\n")
     names = sorted(uri.rsplit("/", 1)[-1] for uri in lines.inputFiles())
-    part = F.array_position(F.split(F.lit("/".join(names)), "/"), F.col("_metadata.file_name"))
+    parts = literal_frame(spark, enumerate(names), {"file_id": "bigint", "name": "string"})
     # A split has no more lines than bytes, so its byte offset plus a line counter stays below the next split's ids.
     position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << _TASK_ROW_BITS)
-    numbered = lines.select(position, part, "value").toDF("row_id", "file_id", "csv_text")
-    return numbered.withColumn("row_id", F.shiftleft("file_id", _POSITION_BITS) + F.col("row_id"))
+    placed = lines.select(F.col("_metadata.file_name").alias("name"), position.alias("position"), "value")
+    row_id = f"shiftleft(file_id, {_POSITION_BITS}) + position AS row_id"
+    return placed.join(parts, "name").selectExpr(row_id, "file_id", "value AS csv_text")
 
 
 def _describe_parts(records: DataFrame) -> list[Row]:

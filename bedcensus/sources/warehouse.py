@@ -111,12 +111,16 @@ class Warehouse:
         return [f"{self.root}/{name}/{folder}" for folder in self._datasets[name].folders]
 
     def stale_paths(self) -> list[str]:
-        """The folders that only earlier versions or stopped jobs wrote. The warehouse itself never deletes any."""
+        """The folders that this version does not need, including those of a running job. None is ever deleted here."""
         stale = []
         for name, dataset in sorted(self._datasets.items()):
-            current = {folder.partition("/")[0] for folder in dataset.folders}
             base = f"{self.root}/{name}"
-            stale += [f"{base}/{folder}" for folder in Location(self.spark, base).names() if folder not in current]
+            for write in Location(self.spark, base).names():
+                if not any(folder.startswith(write) for folder in dataset.folders):
+                    stale.append(f"{base}/{write}")
+                elif dataset.partition_by:
+                    parts = (f"{write}/{part}" for part in self._partition_folders(f"{base}/{write}"))
+                    stale += [f"{base}/{part}" for part in parts if part not in dataset.folders]
         return stale
 
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
@@ -198,6 +202,9 @@ class Warehouse:
         names = Location(self.spark, f"{self.root}/_commits").names()
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
+    def _partition_folders(self, path: str) -> list[str]:
+        return [name for name in Location(self.spark, path).names() if "=" in name]
+
     def _layout(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str) -> Dataset:
         """The first write fixes a dataset's columns, partitioning and format."""
         columns = dict(rows.dtypes)
@@ -219,7 +226,7 @@ class Warehouse:
             # Gathers each partition into few files, and unlike repartition splits a large one among tasks.
             rows = rows.hint("rebalance", F.col(column))
         rows.write.save(path, dataset.file_format, partitionBy=column, **options)
-        written = {name for name in Location(self.spark, path).names() if name.startswith(f"{column}=")}
+        written = set(self._partition_folders(path))
         if dataset.file_format == "csv":
             header = ",".join(name for name in dataset.columns if name != column)
             for empty in {f"{column}={value}" for value in partitions} - written:

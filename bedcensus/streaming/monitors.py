@@ -35,7 +35,10 @@ def feed_health(raw: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def last_reports(raw: DataFrame, today: date | None = None) -> DataFrame:
-    """Each hospital's newest valid report. A late report of an older week does not displace it."""
+    """Each hospital's newest valid report. A late report of an older week does not displace it.
+
+    The state is one row per hospital, nearly all of which every weekly file renews.
+    """
     reports = clean_hhs(raw).where(is_valid_report(today)).select(PK, WEEK, *ARRIVAL_ORDER, "hospital_name")
     return latest_per_key(reports, [PK], [WEEK, *ARRIVAL_ORDER])
 

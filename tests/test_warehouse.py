@@ -35,6 +35,14 @@ def test_replacing_a_week_leaves_other_weeks_and_earlier_versions_alone(spark, t
     assert_rows(Warehouse(spark, warehouse.root, version=1).read(BEDS.name), complete(BEDS, TWO_WEEKS))
 
 
+def test_only_the_replaced_week_of_an_earlier_write_becomes_stale(spark, warehouse):
+    warehouse.publish(BEDS.name, frame(spark, BEDS, TWO_WEEKS))
+    _, second_week = warehouse.paths(BEDS.name)
+    revised = frame(spark, BEDS, TWO_WEEKS[1:])
+    warehouse.commit(warehouse.stage_partitions(BEDS.name, revised, WEEK, partitions=[day("10-14")]))
+    assert warehouse.stale_paths() == [second_week]
+
+
 def test_second_writer_cannot_overwrite_a_commit(spark, warehouse):
     rival = Warehouse(spark, warehouse.root)
     warehouse.commit(progress={"writer": "first"})
