@@ -7,16 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bedcensus.functions.parsing import parse_date
 from bedcensus.operators.changes import differs, with_stored
 from bedcensus.operators.merge import INSERT, UNCHANGED, UPDATE
 from bedcensus.operators.salted import with_group_figures
+from bedcensus.operators.temporal import distinct_dates, on_dates
 from bedcensus.plans.feeds.cleaning import is_valid_report
-from bedcensus.schema import BEDS, MEASURES
+from bedcensus.schema import BEDS, MEASURES, WEEK
 from bedcensus.sources.scratch import materialize
 
 _FILE_KEY = ["file_id", *BEDS.keys]
 
 
+def beds_of_delivered_weeks(beds: DataFrame, raw: DataFrame) -> DataFrame:
+    """The stored rows of the weeks that the raw weekly rows name. The rest of the history is not read."""
+    weeks = raw.select(WEEK).distinct().withColumn(WEEK, parse_date(WEEK))
+    return on_dates(beds, WEEK, distinct_dates(weeks, WEEK))
+
+
 def change_set(rows: DataFrame, beds: DataFrame) -> DataFrame:
     """The ``action`` for each cleaned row. One unreadable or differing row makes all of its key in the file updates."""
     compared = materialize(

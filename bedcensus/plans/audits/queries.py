@@ -24,7 +24,7 @@ from bedcensus.schema import (
     QUALITY,
     WAREHOUSE_TABLES,
 )
-from bedcensus.sources.tables import read_feed, read_table
+from bedcensus.sources.tables import read_feed, read_table, read_tables
 
 
 def audit_constraints(spark: SparkSession, data_dir: str, today: date = AUDIT_DATE) -> DataFrame:
@@ -66,20 +66,24 @@ def approx_reporting_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_hospital_estimates(read_table(spark, data_dir, HHS_FEED))
 
 
+def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return preview.beds_of_delivered_weeks(*read_tables(spark, data_dir, BEDS, HHS_FEED))
+
+
 def bed_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weekly row is new, changed or unchanged against the stored bed table."""
-    return preview.change_set(clean_hhs_feed(spark, data_dir), read_table(spark, data_dir, BEDS))
+    return preview.change_set(clean_hhs_feed(spark, data_dir), _baseline(spark, data_dir))
 
 
 def resolve_duplicate_keys(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
     """The hospital weeks that occur more than once in a file, whether they conflict, and the row that would win."""
-    return preview.duplicate_keys(clean_hhs_feed(spark, data_dir), read_table(spark, data_dir, BEDS), today)
+    return preview.duplicate_keys(clean_hhs_feed(spark, data_dir), _baseline(spark, data_dir), today)
 
 
 def changed_bed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored bed figure that a readable weekly row would change, with the old and the new value."""
     rows = clean_hhs_feed(spark, data_dir).where("NOT is_bad")
-    paired = with_stored(rows, read_table(spark, data_dir, BEDS), BEDS.keys, MEASURES)
+    paired = with_stored(rows, _baseline(spark, data_dir), BEDS.keys, MEASURES)
     cells = changed_cells(paired, MEASURES, keep=["row_id", "file_id", *BEDS.keys])
     return cells.select("row_id", "variable", "file_id", *BEDS.keys, "old_val", "new_val")
 

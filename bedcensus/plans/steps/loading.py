@@ -11,6 +11,7 @@ from bedcensus.operators import changes, constraints
 from bedcensus.operators.constraints import DUPLICATE_KEY, NULL_KEY, UNKNOWN_HOSPITAL
 from bedcensus.operators.salted import with_group_figures
 from bedcensus.operators.temporal import latest_per_key
+from bedcensus.plans.audits.preview import beds_of_delivered_weeks
 from bedcensus.plans.dates import LOAD_DATE
 from bedcensus.plans.feeds.queries import clean_cms_feed, clean_hhs_feed
 from bedcensus.schema import (
@@ -18,6 +19,7 @@ from bedcensus.schema import (
     BEDS,
     CMS_ATTRIBUTES,
     HHS_ATTRIBUTES,
+    HHS_FEED,
     HOSPITALS,
     MEASURES,
     PK,
@@ -25,13 +27,17 @@ from bedcensus.schema import (
     WEEK,
 )
 from bedcensus.sources.scratch import materialize
-from bedcensus.sources.tables import read_table
+from bedcensus.sources.tables import read_table, read_tables
 
 
 def _bed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_hhs_feed(spark, data_dir).select(*BEDS.keys, *ARRIVAL_ORDER, *MEASURES)
 
 
+def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return beds_of_delivered_weeks(*read_tables(spark, data_dir, BEDS, HHS_FEED))
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bed table under its declared schema: the baseline that weekly rows are compared with."""
     return read_table(spark, data_dir, BEDS)
@@ -65,12 +71,12 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rows whose hospital week is not stored."""
-    return changes.new_rows(_bed_rows(spark, data_dir), scan_table(spark, data_dir), BEDS.keys)
+    return changes.new_rows(_bed_rows(spark, data_dir), _baseline(spark, data_dir), BEDS.keys)
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a file's rows for each stored hospital week that any of them would change."""
-    rows, beds = _bed_rows(spark, data_dir), scan_table(spark, data_dir)
+    rows, beds = _bed_rows(spark, data_dir), _baseline(spark, data_dir)
     return changes.changed_rows(rows, beds, BEDS.keys, MEASURES, within=["file_id"])
 
 
