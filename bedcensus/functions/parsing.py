@@ -46,9 +46,9 @@ CMS_MARKERS = (*MISSING_MARKERS, "Not Available")
 TRUE_WORDS = ("yes", "y", "true", "t", "on", "1")
 FALSE_WORDS = ("no", "n", "false", "f", "off", "0")
 
-_PLAIN_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?+[0-9]++"
-_NUMBER = rf"{_PLAIN_NUMBER}(?:{_EXPONENT})?+"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# Text of only these characters is a number exactly if Spark can cast it. Java checks a list faster than a range.
+_PLAIN_CHARACTERS = r"[0123456789.+ -]++"
 _ZIP = r"[0-9]{1,9}"
 _DATE = r"(?!0000)[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}"
 _POINT = r"POINT \(([^ ]++ [^ )]++)\)"
@@ -68,7 +68,7 @@ def _number(text: str, data_type: str) -> Column:
     magnitude = f"abs(try_cast({text} AS double))"
     return F.expr(
         f"""try_cast(CASE
-            WHEN {text} RLIKE {_whole_field(_PLAIN_NUMBER)} THEN {text}
+            WHEN {text} RLIKE {_whole_field(_PLAIN_CHARACTERS)} THEN {text}
             WHEN {text} RLIKE {_whole_field(_NUMBER)} THEN
                 CASE WHEN {magnitude} < 1e-40 THEN '0' WHEN {magnitude} < 1e40 THEN {text} END
         END AS {data_type})"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ def predict_nonreporting(beds: DataFrame, as_of: date) -> DataFrame:
     numbered = with_week_number(history, WEEK, weeks)
     in_order = Window.partitionBy(PK).orderBy("week_number")
     reported = F.row_number().over(in_order)
+    # ``wait`` is the number of weeks to the hospital's next report, or else to just past the history.
     reports = numbered.withColumns(
         {
             "reported": reported,
@@ -38,29 +39,31 @@ def predict_nonreporting(beds: DataFrame, as_of: date) -> DataFrame:
         }
     ).withColumn("is_newest", F.expr(f"week_number + wait = {len(weeks)}"))
 
+    # Each week of a wait is an example, and a miss unless a report follows it. What follows the last week is unknown.
     # Standings repeat so often that their counts make a small training set, whatever the number of hospitals.
     examples = materialize(
         reports.groupBy("reported", "skipped", "wait", "is_newest")
         .count()
         .selectExpr("*", "explode(sequence(0, wait - 1)) AS silent")
         .where("NOT (is_newest AND silent = wait - 1)")
-        .groupBy(*_STANDING)
-        .agg(F.expr("sum(count) AS weight"), F.expr("sum(IF(silent < wait - 1, count, 0)) / sum(count) AS label"))
+        .groupBy(*_STANDING, F.expr("double(silent < wait - 1) AS label"))
+        .agg(F.sum("count").alias("weight"))
     )
     current = reports.where("is_newest").withColumn("silent", F.col("wait") - 1)
     return _fit_and_score(examples, current).select(
         PK,
         F.col("reported").cast("bigint").alias("weeks_reported"),
         (F.col(WEEK) != F.lit(as_of)).alias("missed_last_week"),
-        F.col("prediction").alias("miss_probability"),
+        "miss_probability",
     )
 
 
 def _fit_and_score(examples: DataFrame, current: DataFrame) -> DataFrame:
-    seen, missed, varies = examples.selectExpr("sum(weight)", "sum(weight * label)", "min(label) < max(label)").first()
-    if not varies:
+    seen, missed = examples.selectExpr("sum(weight)", "sum(weight * label)").toDF("seen", "missed").fillna(0).first()
+    if missed in (0, seen):
         # Nothing tells hospitals apart, so all get the overall rate, with one miss and one report added.
-        return current.withColumn("prediction", F.lit(((missed or 0) + 1) / ((seen or 0) + 2)))
+        return current.withColumn("miss_probability", F.lit((missed + 1) / (seen + 2)))
     features = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in _FEATURES)})"))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1 / seen, tol=1e-2)
-    return regression.fit(examples.withColumn("features", features)).transform(current.withColumn("features", features))
+    model = LogisticRegression(weightCol="weight", regParam=1 / seen).fit(examples.withColumn("features", features))
+    scored = model.transform(current.withColumn("features", features))
+    return scored.withColumn("miss_probability", vector_to_array(F.col("probability"))[1])

@@ -53,6 +53,16 @@ def test_miss_probability_ranks_better_than_last_week_and_is_calibrated(spark, s
     assert abs(result.miss_probability.mean() - missed.mean()) <= 0.05
 
 
+def test_miss_probabilities_stay_put_when_there_are_many_more_hospitals_of_the_same_kind(spark, data_root):
+    beds = read_table(spark, data_root / "sf0.1", BEDS)
+    copies = beds.withColumn("copy", F.expr("explode(sequence(1, 30))")).withColumn(PK, F.concat_ws("/", PK, "copy"))
+    few, many = (
+        silence.predict_nonreporting(rows, TRAINING_CUTOFF).groupBy("missed_last_week").avg("miss_probability")
+        for rows in (beds, copies)
+    )
+    assert dict(many.collect()) == pytest.approx(dict(few.collect()), abs=0.005)
+
+
 def test_predicted_rating_explains_much_of_the_known_one(spark, sample):
     rated = by_hospital(queries.predict_quality_rating(spark, sample)).dropna(subset="known_rating")
     error = np.sqrt(((rated.predicted_rating - rated.known_rating) ** 2).mean())

@@ -1,7 +1,9 @@
 """Field forms and missing markers. The corrupted text is made up for the tests."""
 
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -66,6 +68,13 @@ def test_parser_reads_its_form_and_nothing_else(spark, parser, readable, unreada
     assert read(spark, parser, [*readable, *unreadable, None]) == readable | dict.fromkeys([*unreadable, None])
 
 
+def test_every_short_text_of_number_characters_is_read_as_its_form_says(spark):
+    texts = ["".join(characters) for length in range(1, 6) for characters in product("1.+- e", repeat=length)]
+    form = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    numbers = {text: round(Decimal(text), 6) for text in texts if form.fullmatch(text) and abs(float(text)) < 1e12}
+    assert read(spark, parsing.parse_number, texts) == dict.fromkeys(texts) | numbers
+
+
 def test_suppressed_and_missing_values_are_null_but_only_malformed_ones_make_a_row_bad(spark):
     texts = ["-999999", "-9.99999e5", " -999999.00", "NA", "", " NA", "Not Available", "-5"]
     cleaned = clean_hhs(frame(spark, HHS_FEED, [hhs_row(1, text, adult_beds=text) for text in texts]))
