@@ -1,8 +1,8 @@
 """The load: apply delivered files to the warehouse, hospitals first and then their facts.
 
-A table is committed together with its reject outputs, its ledger and its rows in the load log. A load
-that stops therefore leaves every table whole, and when it is started again the log tells it which
-files each table still lacks.
+A table is committed together with its reject outputs, a list of its changed keys and its rows in the
+load log. A load that stops therefore leaves every table whole, and when it is started again the log
+tells it which files each table still lacks.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.operators.changes import replace_rows
-from bedcensus.operators.merge import OUTCOMES, final_rows, outcome_counts
+from bedcensus.operators.merge import OUTCOMES, UNCHANGED, final_rows, outcome_counts
 from bedcensus.plans.loading.deliveries import DeliveredFile, Deliveries
 from bedcensus.plans.loading.rejects import rejects_name, stage_rejects
 from bedcensus.plans.loading.targets import plan_merge, target_of, trouble
 from bedcensus.schema import BEDS, HOSPITALS, QUALITY, WAREHOUSE_TABLES, Table
 from bedcensus.session import literal_frame, run_together
-from bedcensus.sources.scratch import temporary_folder
+from bedcensus.sources.scratch import materialize, temporary_folder
 from bedcensus.sources.warehouse import Dataset, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def load(
         facts = list(filter(None, (table_load(table, hospitals) for table in (BEDS, QUALITY))))
         if hospitals:
             # What the files do to the facts is worked out while the hospitals are being written.
-            staged, *_ = run_together(spark, [hospitals.stage, *(fact.write_ledger for fact in facts)])
+            staged, *_ = run_together(spark, [hospitals.stage, *(fact.ledger for fact in facts)])
             warehouse.commit(*staged)
         if facts:
             warehouse.commit(*chain(*run_together(spark, [fact.stage for fact in facts])))
@@ -76,18 +76,18 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 
 def changed_keys(warehouse: Warehouse, table: Table, since_version: int) -> DataFrame:
     """The keys of a table that loads have written since a version of the warehouse; ``is_new`` marks inserts."""
-    if _ledger_name(table) not in warehouse:
+    if _changes_name(table) not in warehouse:
         return warehouse.read(table.name).selectExpr(*table.keys, "false AS is_new").where("false")
-    ledger = warehouse.read(_ledger_name(table)).where(f"version > {since_version} AND inserted + updated > 0")
-    return ledger.selectExpr(*table.keys, "inserted > 0 AS is_new")
+    written = warehouse.read(_changes_name(table)).where(f"version > {since_version} AND inserted + updated > 0")
+    return written.selectExpr(*table.keys, "inserted > 0 AS is_new")
 
 
 def _log_name(table: Table) -> str:
     return f"load_log/{table.name}"
 
 
-def _ledger_name(table: Table) -> str:
-    return f"ledger/{table.name}"
+def _changes_name(table: Table) -> str:
+    return f"changes/{table.name}"
 
 
 def _from_first_file(rows: DataFrame, deliveries: Sequence[Deliveries]) -> DataFrame:
@@ -131,36 +131,44 @@ class _TableLoad:
 
     def __post_init__(self) -> None:
         self.dates = {day for drop in self.drops for day in drop.dates}
-        self.staged_ledger = self.ledger = self.hospital_trouble = None
+        self.hospital_trouble = self._ledger = None
         self._writing_ledger = Lock()
 
-    def write_ledger(self) -> Dataset:
-        """Work out, once, what the files do to the table. All other writes follow from that."""
+    def ledger(self) -> DataFrame:
+        """What the files do to the table, worked out once. All writes follow from it."""
         with self._writing_ledger:
-            if self.staged_ledger is None:
-                warehouse, table, version = self.warehouse, self.table, self.warehouse.version + 1
-                if table is QUALITY:
-                    self.hospital_trouble = trouble(_from_first_file(self._hospital_ledger(), self.drops), self.folder)
-                stored = warehouse.read(table.name, self.dates if table.date_column else None)
-                planned = plan_merge(table, stored, self.drops, self.today, self.hospital_trouble)
-                kept = planned.drop("before", "after").withColumn("version", F.lit(version))
-                self.staged_ledger = warehouse.stage_append(_ledger_name(table), kept, "version", partitions=[version])
-                self.ledger = warehouse.read_staged(self.staged_ledger, [version])
-        return self.staged_ledger
+            if self._ledger is None:
+                if self.table is QUALITY:
+                    self.hospital_trouble = trouble(self._hospital_changes(), self.folder)
+                stored = self.warehouse.read(self.table.name, self.dates if self.table.date_column else None)
+                planned = plan_merge(self.table, stored, self.drops, self.today, self.hospital_trouble)
+                self._ledger = materialize(planned.drop("before", "after"), self.folder)
+        return self._ledger
+
+    def changes(self) -> DataFrame:
+        """The part of the ledger that outlives the load: which keys each file tried to write, without the values."""
+        return self.ledger().where(f"action <> '{UNCHANGED}'").drop("final")
 
     def stage(self) -> list[Dataset]:
-        """Write the ledger, and from it the table, the log and the rejects."""
-        ledger = self.write_ledger()
-        writes = [self._stage_table, self._stage_log, *(partial(self._stage_rejects, drop) for drop in self.drops)]
-        return [ledger, *run_together(self.warehouse.spark, writes)]
-
-    def _hospital_ledger(self) -> DataFrame:
-        if self.hospitals:
-            return self.warehouse.read_staged(self.hospitals.write_ledger())
-        return self.warehouse.read(_ledger_name(HOSPITALS))
+        """Write the table, its changes, its log and its rejects."""
+        self.ledger()
+        rejects = (partial(self._stage_rejects, drop) for drop in self.drops)
+        return run_together(self.warehouse.spark, [self._stage_table, self._stage_changes, self._stage_log, *rejects])
+
+    def _hospital_changes(self) -> DataFrame:
+        """What these files do to the hospitals in this load, or did in one that stopped."""
+        known = [self.hospitals.changes()] if self.hospitals else []
+        if _changes_name(HOSPITALS) in self.warehouse:
+            known.append(self.warehouse.read(_changes_name(HOSPITALS)).drop("version"))
+        return _from_first_file(reduce(DataFrame.unionByName, known), self.drops)
+
+    def _stage_changes(self) -> Dataset:
+        version = self.warehouse.version + 1
+        stamped = self.changes().withColumn("version", F.lit(version))
+        return self.warehouse.stage_append(_changes_name(self.table), stamped, "version", partitions=[version])
 
     def _stage_table(self) -> Dataset:
-        warehouse, table, changes = self.warehouse, self.table, final_rows(self.table, self.ledger)
+        warehouse, table, changes = self.warehouse, self.table, final_rows(self.table, self.ledger())
         if not table.date_column:
             return warehouse.stage_replace(table.name, replace_rows(warehouse.read(table.name), changes, table.keys))
         dates = {day for day in self.dates if day <= self.today}
@@ -170,11 +178,11 @@ class _TableLoad:
     def _stage_log(self) -> Dataset:
         verdicts = [(drop.feed, *file, self.table.name) for drop in self.drops for file in drop.files]
         files = literal_frame(self.warehouse.spark, verdicts, _FILE_COLUMNS)
-        counts = files.join(outcome_counts(self.ledger), ["feed", "file_id"], "left").fillna(0, list(OUTCOMES))
+        counts = files.join(outcome_counts(self.ledger()), ["feed", "file_id"], "left").fillna(0, list(OUTCOMES))
         return self.warehouse.stage_append(_log_name(self.table), counts)
 
     def _stage_rejects(self, drop: Deliveries) -> Dataset:
         target = target_of(drop.feed, self.table)
-        own_trouble = trouble(self.ledger.where(f"feed = '{drop.feed}'"), self.folder)
+        own_trouble = trouble(self.ledger().where(f"feed = '{drop.feed}'"), self.folder)
         rows = target.rejects(drop.rows, own_trouble, self.today, self.hospital_trouble)
         return stage_rejects(self.warehouse, target, rows, self.keep_rejects)

@@ -26,6 +26,7 @@ def estimate_unreported(beds: DataFrame) -> DataFrame:
     """Per week: the hospitals with adult beds in use and their sum, and the same estimated for those with a gap.
 
     A hospital has a gap in a week if it has such a figure before and after that week, but not in it.
+    Raises ``ArithmeticError`` rather than return a fit that has not settled.
     """
     observations = beds.where(F.col(ADULT_USED) > 0)
     figures = F.count("*").alias("observed_hospitals"), total(ADULT_USED).alias("observed_beds")

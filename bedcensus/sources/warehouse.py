@@ -125,6 +125,8 @@ class Warehouse:
 
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         """A committed dataset, or only some of its ``partitions``. The folders of the others are not even listed."""
+        if name not in self:
+            raise LookupError(f"{self.root} has no dataset {name}")
         return self.read_staged(self._datasets[name], partitions)
 
     def tables(self) -> list[DataFrame]:
