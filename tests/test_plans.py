@@ -6,6 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from bedcensus.operators.changes import changed_cells, with_stored
 from bedcensus.operators.salted import with_group_figures
 from bedcensus.operators.temporal import with_previous
 from bedcensus.plans.dates import LOAD_DATE, REPORT_DATE
@@ -101,3 +102,19 @@ def test_bucketed_copies_are_joined_and_windowed_without_a_shuffle(spark, stocke
         assert "Exchange" not in plan(facts)
         assert_rows(facts, ratings.week_facts(*stocked.tables()))
     assert not spark.catalog.listTables(pattern="bucketed_*")
+
+
+def test_comparison_with_a_stored_table_is_a_join_that_spark_splits_for_a_flooded_key(spark, plan):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS figure")
+    stored = spark.range(90_000).selectExpr("id AS key", "id AS figure")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with settings(spark, scaled_down):
+        cells = changed_cells(with_stored(rows, stored, ["key"], ["figure"]), ["figure"], keep=["key"])
+        assert len(cells.collect()) == 29_999
+    assert "skew=true" in plan(cells)
