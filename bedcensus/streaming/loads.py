@@ -13,8 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bedcensus.plans.loading.deliveries import cms_deliveries, hhs_deliveries
-from bedcensus.plans.loading.load import load
+from bedcensus.operators.merge import OUTCOMES
+from bedcensus.plans.loading.deliveries import LOADED, cms_deliveries, hhs_deliveries
+from bedcensus.plans.loading.load import load, load_log
+from bedcensus.schema import CMS, HHS, HOSPITALS
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.streaming.sink import for_each_batch
 
@@ -23,6 +25,7 @@ def start_hhs_load(raw: DataFrame, root: str, today: date | None = None, every:
     """Keep the hospital and bed tables current from a stream of raw weekly rows."""
 
     def load_batch(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
+        _check_whole_files(warehouse, batch, HHS)
         load(warehouse, [hhs_deliveries(batch)], today, keep_rejects=True)
 
     return for_each_batch(raw, root, "load_hhs", load_batch, every)
@@ -37,6 +40,17 @@ def start_cms_load(
     """
 
     def load_batch(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
+        _check_whole_files(warehouse, batch, CMS)
         load(warehouse, [cms_deliveries(batch, listing())], today, keep_rejects=True)
 
     return for_each_batch(raw, root, "load_cms", load_batch, every)
+
+
+def _check_whole_files(warehouse: Warehouse, batch: DataFrame, feed: str) -> None:
+    """Fail if a loaded file comes again with another number of rows. Skipping it would lose the rest of the file."""
+    loaded = load_log(warehouse).where(f"feed = '{feed}' AND status = '{LOADED}' AND target = '{HOSPITALS.name}'")
+    if loaded.isEmpty():
+        return
+    split = batch.groupBy("file_id").count().join(loaded, "file_id").where(f"count <> {' + '.join(OUTCOMES)}").first()
+    if split:
+        raise ValueError(f"{feed} file {split.file_id} is already loaded, but further rows of it have arrived")

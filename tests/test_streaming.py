@@ -74,6 +74,16 @@ def test_stream_survives_stops_just_before_and_just_after_a_commit(spark, tmp_pa
     assert_rows(result, expected)
 
 
+def test_file_that_arrives_in_pieces_stops_the_load_instead_of_losing_rows(spark, warehouse, tmp_path):
+    def land_and_run(name, *ids):
+        write_parquet(tmp_path / f"{HHS_FEED.name}.parquet" / name, HHS_FEED, [hhs_row(1, pk) for pk in ids])
+        return queries.stream_load_hhs(spark, str(tmp_path), root=warehouse.root)
+
+    assert land_and_run("first.parquet", "H1", "H2").count() == 2
+    with pytest.raises(StreamingQueryException, match="hhs file 1 is already loaded"):
+        land_and_run("rest.parquet", "H3")
+
+
 def test_running_stream_withdraws_a_figure_and_rewrites_only_its_week(spark, tmp_path):
     root = str(tmp_path / "live")
     figure = CovidByCity(root, lambda: frame(spark, HOSPITALS, [hospital("H1", city="Erie")]), LOAD_DATE)
