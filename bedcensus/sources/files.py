@@ -38,6 +38,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name in the same folder."""
+        if not self._fs.rename(self._path, self._new_path(self._path.getParent(), name)):
+            raise OSError(f"{self._path.toString()} could not be renamed to {name}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

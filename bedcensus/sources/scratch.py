@@ -34,14 +34,14 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in ``folder`` (by default the shared one) and read it back.
 
     This cuts the lineage as ``checkpoint`` does, and also gives later plans column pruning and a true size.
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
