@@ -77,7 +77,8 @@ def jaccard_join(
         prefixes = materialize(search.prefixes(texts), folder)
         gathered = materialize(_gatherings(materialize(_shared_tokens(prefixes), folder), ratio), folder)
         sized = with_group_figures(gathered, ["pivot"], [search.blocks(F.lit(True)).alias("blocks")], "doc_id")
-        candidates = materialize(materialize(sized, folder).join(texts, "doc_id"), folder)
+        # The gatherings grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+        candidates = materialize(texts.join(sized.hint("shuffle_hash"), "doc_id"), folder)
         links = materialize(search.within_blocks(candidates))
         roots = _roots(links)
         crowds = candidates.where("blocks > 1")
