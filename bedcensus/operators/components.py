@@ -9,6 +9,7 @@ never adds edges, and never gathers a component in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.operators.salted import salted_join, with_group_figures
-from bedcensus.sources.scratch import materialize
+from bedcensus.sources.scratch import materialize, temporary_folder
 
 
 def connected_components(links: DataFrame, one: str, other: str, near: str) -> DataFrame:
@@ -27,10 +28,16 @@ def connected_components(links: DataFrame, one: str, other: str, near: str) -> D
     go to the same task unless they are too many; that affects only the speed.
     """
     together = links.where(f"{one} <> {other}").hint("rebalance", F.col(near))
-    edges = materialize(_settle_within_tasks(together.select(one, other).toDF("high", "low")))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    edges = _settle_within_tasks(together.select(one, other).toDF("high", "low"))
+    with ExitStack() as previous_pass:
+        while True:
+            with ExitStack() as this_pass:
+                edges = materialize(edges, this_pass.enter_context(temporary_folder(links.sparkSession)))
+                previous_pass.close()
+                if _are_stars(edges):
+                    return materialize(edges.toDF("node", "root"))
+                previous_pass.push(this_pass.pop_all())
+            edges = _small_star(_large_star(edges))
 
 
 def _settle_within_tasks(links: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bedcensus.sources.files import TemporaryFolder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -34,13 +37,24 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` block, ``materialize`` writes by default to a folder that is removed afterwards."""
+    with temporary_folder(spark) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in ``folder`` (by default the shared one) and read it back.
 
     This cuts the lineage as ``checkpoint`` does, and also gives later plans column pruning and a true size.
     """
     spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
+    path = f"{folder or _scope.get() or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -3,6 +3,7 @@
 import csv
 import inspect
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -156,6 +157,18 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def jobs_of(spark, action):
+    """The number of Spark jobs that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def duck(folder):
     """A DuckDB connection with the tables of a folder as views."""
     connection = duckdb.connect()
