@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedcensus.plans.analyses import ANALYSES, publish_analyses
 from bedcensus.plans.feeds.export import EXPORT, export_weeks
-from bedcensus.plans.loading.from_files import CsvFile, FileRefused, load_cms_file, load_files
+from bedcensus.plans.loading.from_files import CsvFile, FileRefused, check_files, load_cms_file, load_files
 from bedcensus.plans.loading.load import load_log
+from bedcensus.plans.loading.rejects import output_paths
+from bedcensus.plans.loading.retry import retry_rejects
 from bedcensus.plans.loading.summaries import describe_tables
 from bedcensus.plans.reports.adhoc import run_sql
 from bedcensus.plans.reports.publishing import publish_weekly_report
-from bedcensus.schema import HHS
+from bedcensus.schema import CMS, HHS
 from bedcensus.session import build_session, literal_frame
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.streaming.landing import start_landing_load
@@ -45,6 +47,11 @@ def _create(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return describe_tables(Warehouse.create(warehouse.spark, warehouse.root, args.adopt))
 
 
+def _check(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Check CSV files for damage and lacking columns, and count their records, without loading them."""
+    return check_files(warehouse.spark, [CsvFile(args.feed, path) for path in args.files])
+
+
 def _load_hhs(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load weekly capacity CSV files in the given order."""
     return load_files(warehouse, [CsvFile(HHS, path) for path in args.files], args.today, args.strict)
@@ -55,6 +62,11 @@ def _load_cms(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return load_cms_file(warehouse, args.date, args.file, args.today, args.strict)
 
 
+def _retry(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Offer again the rows that were rejected for a future date or an unknown hospital."""
+    return retry_rejects(warehouse, args.today).groupBy("target", "outcome", "reason").count().orderBy("target", "outcome")
+
+
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load the new CSV files of a landing folder, once or continuously."""
     start_landing_load(warehouse.spark, args.landing, warehouse.root, every=args.every).awaitTermination()
@@ -90,8 +102,10 @@ def _log(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Show a table, report or reject output; without a known name, list them all with their folders."""
-    return warehouse.read(args.name) if args.name in warehouse else _folders(warehouse, warehouse.names())
+    """Show a table, report or quarantine; without a known name, list them all with their folders."""
+    if args.name in warehouse:
+        return warehouse.read(args.name)
+    return _folders(warehouse, warehouse.names(), *(("errors", path) for path in output_paths(warehouse)))
 
 
 def _stale(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -99,9 +113,9 @@ def _stale(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return literal_frame(warehouse.spark, [(path,) for path in warehouse.stale_paths()], {"folder": "string"})
 
 
-def _folders(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+def _folders(warehouse: Warehouse, names: Sequence[str], *further: tuple[str, str]) -> DataFrame:
     rows = [(name, path) for name in names for path in warehouse.paths(name) or [None]]
-    return literal_frame(warehouse.spark, rows, {"dataset": "string", "folder": "string"})
+    return literal_frame(warehouse.spark, [*rows, *further], {"dataset": "string", "folder": "string"})
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -133,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (hhs, cms):
         loader.add_argument("--today", type=date.fromisoformat, help="facts dated after this day are rejected")
         loader.add_argument("--strict", action="store_true", help="refuse the file if any row is unreadable")
+    check = add("check", _check)
+    check.add_argument("feed", choices=[HHS, CMS])
+    check.add_argument("files", nargs="+", help="each a CSV file, or a folder of its parts")
+    add("retry", _retry).add_argument("--today", type=date.fromisoformat, help="facts dated after this day still wait")
     watch = add("watch", _watch)
     watch.add_argument("landing", help="a folder with hhs/*.csv and cms/*<date>*.csv")
     watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")

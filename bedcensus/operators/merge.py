@@ -89,8 +89,9 @@ def final_rows(table: Table, ledger: DataFrame) -> DataFrame:
 
 
 def outcome_counts(ledger: DataFrame) -> DataFrame:
-    """The number of rows of each ``feed`` and ``file_id`` under each of ``OUTCOMES``."""
-    return ledger.groupBy("feed", "file_id").agg(*(F.sum(outcome).alias(outcome) for outcome in OUTCOMES))
+    """Per ``feed`` and ``file_id``, the number of rows under each of ``OUTCOMES``, and of ``final_rows`` as ``written``."""
+    sums = (F.sum(outcome).alias(outcome) for outcome in OUTCOMES)
+    return ledger.groupBy("feed", "file_id").agg(*sums, F.count("final").alias("written"))
 
 
 def _summarise(table: Table, offer: Offer, turn: int) -> DataFrame:

@@ -13,9 +13,9 @@ from bedcensus.plans.models import forecast, peers, rating, silence, unreported
 from bedcensus.plans.places import hotspots, transfers
 from bedcensus.plans.reports import weekly
 from bedcensus.plans.trends import capacity, hospital_history, ratings, reporting
-from bedcensus.schema import BEDS, PK, WEEK
+from bedcensus.schema import BEDS, PK
 from bedcensus.session import run_together
-from bedcensus.sources.scratch import bucketed_copy
+from bedcensus.sources.scratch import bucketed_copy, scratch_scope
 from bedcensus.sources.warehouse import Dataset, Warehouse
 
 # Each function names what it needs by its parameters: hospitals, beds, quality and as_of.
@@ -55,8 +55,8 @@ def publish_analyses(
     ``as_of`` is by default the newest week. Nearly every analysis joins or groups by hospital, so for
     a long list on large tables give ``buckets``: the tables are then shuffled by hospital only once.
     """
-    as_of = as_of or weekly.latest_week(warehouse.read(BEDS.name)).first()[WEEK]
-    with ExitStack() as copies:
+    as_of = as_of or warehouse.newest_date(BEDS.name)
+    with scratch_scope(warehouse.spark), ExitStack() as copies:
         tables = warehouse.tables()
         if buckets:
             tables = [copies.enter_context(bucketed_copy(table, PK, buckets)) for table in tables]

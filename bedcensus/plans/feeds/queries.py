@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedcensus.plans.feeds import checks, cleaning, export
 from bedcensus.schema import CMS, CMS_FEED, FEED_FILES, FEED_LINES, HHS, HHS_FEED
-from bedcensus.sources.tables import read_feed, read_table, read_tables
+from bedcensus.sources.tables import read_table, read_tables
 from bedcensus.sources.warehouse import Warehouse
 
 
 def scan_hhs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 needed fields of the weekly files that are still CSV text, found by each file's own header."""
-    return checks.scan_feed(read_feed(spark, data_dir, FEED_LINES), read_table(spark, data_dir, FEED_FILES), HHS).rows
+    return checks.scan_feed(read_table(spark, data_dir, FEED_LINES), read_table(spark, data_dir, FEED_FILES), HHS).rows
 
 
 def scan_cms_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 11 needed fields of the ratings files that are still CSV text, found by each file's own header."""
-    return checks.scan_feed(read_feed(spark, data_dir, FEED_LINES), read_table(spark, data_dir, FEED_FILES), CMS).rows
+    return checks.scan_feed(read_table(spark, data_dir, FEED_LINES), read_table(spark, data_dir, FEED_FILES), CMS).rows
 
 
 def check_single_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +28,13 @@ def check_single_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_hhs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rows, typed and flagged where unreadable."""
-    return cleaning.clean_hhs(read_feed(spark, data_dir, HHS_FEED)).drop("malformed_text")
+    return cleaning.clean_hhs(read_table(spark, data_dir, HHS_FEED)).drop("malformed_text")
 
 
 def clean_cms_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings rows, typed, dated and flagged where unreadable."""
     listing = read_table(spark, data_dir, FEED_FILES)
-    return cleaning.clean_cms(read_feed(spark, data_dir, CMS_FEED), listing).drop("has_rating", "malformed_text")
+    return cleaning.clean_cms(read_table(spark, data_dir, CMS_FEED), listing).drop("has_rating", "malformed_text")
 
 
 def export_hhs_csv(spark: SparkSession, data_dir: str) -> DataFrame:

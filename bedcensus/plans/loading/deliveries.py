@@ -17,10 +17,10 @@ from bedcensus.plans.feeds.checks import check_single_week, scan_feed
 from bedcensus.plans.feeds.cleaning import clean_cms, clean_hhs, stamp_record_date
 from bedcensus.schema import CMS, HHS
 from bedcensus.session import literal_frame
+from bedcensus.sources.csv_files import MISSING_COLUMN
 from bedcensus.sources.scratch import materialize
 
 LOADED = "loaded"
-MISSING_COLUMN = "missing_column"
 NOT_ONE_WEEK = "not_one_week"
 BAD_DATE = "bad_date"
 

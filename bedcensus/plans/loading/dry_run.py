@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bedcensus.operators.changes import changed_cells
 from bedcensus.operators.temporal import on_dates
 from bedcensus.plans.loading.deliveries import Deliveries
-from bedcensus.plans.loading.rejects import stage_rejects
+from bedcensus.plans.loading.rejects import commit_with_rejects, draft_rejects, rejects_name
 from bedcensus.plans.loading.targets import Target, plan_merge, target_of, trouble
 from bedcensus.schema import ADULT_USED, BEDS, COVID_USED, HHS, HOSPITALS, PK, QUALITY, WEEK, Table
 from bedcensus.session import run_together
@@ -35,8 +35,10 @@ def publish_rejects(warehouse: Warehouse, deliveries: Sequence[Deliveries], toda
     spark = warehouse.spark
     with temporary_folder(spark) as folder:
         by_feed = run_together(spark, [partial(_rejects, warehouse, drop, today, folder) for drop in deliveries])
-        writes = [partial(stage_rejects, warehouse, *output) for rejects in by_feed for output in rejects.items()]
-        warehouse.commit(*run_together(spark, writes))
+        found = [output for rejects in by_feed for output in rejects.items()]
+        drafts = run_together(spark, [partial(draft_rejects, warehouse, target, rows) for target, rows in found])
+        declared = [warehouse.declare(rejects_name(target), rows) for target, rows in found]
+        commit_with_rejects(warehouse, declared + drafts)
 
 
 def _rejects(warehouse: Warehouse, deliveries: Deliveries, today: date, folder: str) -> dict[Target, DataFrame]:

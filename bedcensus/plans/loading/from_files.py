@@ -5,17 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedcensus.plans.loading.deliveries import LOADED, MISSING_COLUMN, DeliveredFile, Deliveries, checked_deliveries
+from bedcensus.plans.loading.deliveries import LOADED, DeliveredFile, Deliveries, checked_deliveries
 from bedcensus.plans.loading.load import load, load_log
-from bedcensus.schema import CMS, CMS_FEED, FEED_HEADERS, HHS, HHS_FEED, RECORD_DATE
+from bedcensus.schema import CMS, FEED_HEADERS, HHS, RECORD_DATE
 from bedcensus.session import literal_frame
-from bedcensus.sources.csv_files import MissingColumns, read_by_header
+from bedcensus.sources.csv_files import CsvScan, CsvSource
 from bedcensus.sources.files import Location
 from bedcensus.sources.scratch import temporary_folder
 from bedcensus.sources.warehouse import Warehouse
@@ -60,8 +59,8 @@ def load_files(
 ) -> DataFrame:
     """Load files of either feed in the given order, all in one pass, and return their rows of the load log.
 
-    A faulty file is refused without stopping the others; with ``strict``, so is one with an unreadable
-    row. Every call makes new deliveries, unless it repeats a call that did not finish. The
+    A faulty file (see ``check_files``) is refused without stopping the others; with ``strict``, so is one with an
+    unreadable row. Every call makes new deliveries, unless it repeats a call that did not finish. The
     caller's ``progress`` is committed at the moment that this one does.
     """
     spark = warehouse.spark
@@ -76,7 +75,8 @@ def load_files(
 
     numbered = dict(enumerate(files, first_id))
     with temporary_folder(spark) as folder:
-        deliveries = [_read(spark, feed, numbered, strict, folder) for feed in {file.feed for file in files}]
+        scan = _scan(spark, numbered, folder)
+        deliveries = [_deliveries(scan, feed, numbered, strict) for feed in {file.feed for file in files}]
         verdicts = sorted(file for drop in deliveries for file in drop.files)
         if all(verdict.status != LOADED for verdict in verdicts):
             raise FileRefused("; ".join(f"{numbered[v.file_id].path} is refused: {v.status}" for v in verdicts))
@@ -86,24 +86,42 @@ def load_files(
     return load_log(warehouse).where(F.col("file_id") >= first_id)
 
 
-def _read(spark: SparkSession, feed: str, files: Mapping[int, CsvFile], strict: bool, folder: str) -> Deliveries:
-    """Read and check those of the numbered files that belong to one feed."""
-    parts = [literal_frame(spark, [], (HHS_FEED if feed == HHS else CMS_FEED).columns)]
-    listed, refused = [], []
-    for file_id, file in files.items():
-        if file.feed != feed:
-            continue
-        try:
-            fields = read_by_header(spark, file.path, FEED_HEADERS[feed], folder)
-        except MissingColumns as error:
-            logger.warning("%s", error)
-            refused.append(DeliveredFile(file_id, MISSING_COLUMN))
-        else:
-            parts.append(fields.withColumn("file_id", F.lit(file_id).cast("bigint")))
-            listed.append((file_id, file.record_date))
-
-    listing = literal_frame(spark, listed, {"file_id": "bigint", RECORD_DATE: "string"})
-    checked = checked_deliveries(feed, reduce(DataFrame.unionByName, parts), listing, listing.select("file_id"))
+def check_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Judge CSV files by their feed and their bytes, as a load would, without loading them.
+
+    One row per file, with its ``number`` from 1, ``path`` and ``status``. That is the first that holds of
+    bad_encoding, unclosed_quote and missing_column, with a ``detail``, or else ok. For those that are ok it
+    counts the ``records``, and the ``short_records`` and ``long_records`` with fewer or more fields than the header.
+    """
+    numbered = dict(enumerate(files, 1))
+    with temporary_folder(spark) as folder:
+        scan = _scan(spark, numbered, folder)
+        counted = {file_id: counts for file_id, *counts in scan.record_counts().collect()}
+    rows = [
+        (number, file.path, fault.status, None, None, None, str(fault))
+        if (fault := scan.faults.get(number))
+        else (number, file.path, "ok", *counted.get(number, (0, 0, 0)), None)
+        for number, file in numbered.items()
+    ]
+    counts = dict.fromkeys(("records", "short_records", "long_records"), "bigint")
+    return literal_frame(spark, rows, {"number": "bigint", "path": "string", "status": "string", **counts, "detail": "string"})
+
+
+def _scan(spark: SparkSession, files: Mapping[int, CsvFile], folder: str) -> CsvScan:
+    sources = {file_id: CsvSource(file.path, FEED_HEADERS[file.feed]) for file_id, file in files.items()}
+    scan = CsvScan(spark, sources, folder)
+    for fault in scan.faults.values():
+        logger.warning("%s", fault)
+    return scan
+
+
+def _deliveries(scan: CsvScan, feed: str, files: Mapping[int, CsvFile], strict: bool) -> Deliveries:
+    """Check those of the numbered files that belong to one feed."""
+    own = {file_id: file for file_id, file in files.items() if file.feed == feed}
+    refused = [DeliveredFile(file_id, fault.status) for file_id, fault in scan.faults.items() if file_id in own]
+    listed = [(file_id, file.record_date) for file_id, file in own.items() if file_id not in scan.faults]
+    listing = literal_frame(scan.spark, listed, {"file_id": "bigint", RECORD_DATE: "string"})
+    checked = checked_deliveries(feed, scan.fields(FEED_HEADERS[feed]), listing, listing.select("file_id"))
     verdicts = {file.file_id: file for file in checked.files + refused}
     if strict:
         for (file_id,) in checked.only(checked.files).rows.where("is_bad").select("file_id").distinct().collect():

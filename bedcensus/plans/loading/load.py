@@ -2,30 +2,35 @@
 
 A table is committed together with its reject outputs, a list of its changed keys and its rows in the
 load log. A load that stops therefore leaves every table whole, and when it is started again the log
-tells it which files each table still lacks.
+tells it which files each table still lacks. Tables and dates that the files do not change are not rewritten.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 from itertools import chain
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedcensus.operators.changes import replace_rows
-from bedcensus.operators.merge import OUTCOMES, UNCHANGED, final_rows, outcome_counts
+from bedcensus.operators.merge import OUTCOMES
 from bedcensus.plans.loading.deliveries import DeliveredFile, Deliveries
-from bedcensus.plans.loading.rejects import rejects_name, stage_rejects
-from bedcensus.plans.loading.targets import plan_merge, target_of, trouble
-from bedcensus.schema import BEDS, HOSPITALS, QUALITY, WAREHOUSE_TABLES, Table
+from bedcensus.plans.loading.rejects import (
+    RejectDraft,
+    commit_with_rejects,
+    draft_no_rejects,
+    draft_rejects,
+    place_drafts,
+    rejects_name,
+)
+from bedcensus.plans.loading.table_load import TableLoad, changes_name
+from bedcensus.plans.loading.targets import target_of, trouble
+from bedcensus.schema import HOSPITALS, QUALITY, WAREHOUSE_TABLES, Table
 from bedcensus.session import literal_frame, run_together
-from bedcensus.sources.scratch import materialize, temporary_folder
+from bedcensus.sources.scratch import temporary_folder
 from bedcensus.sources.warehouse import Dataset, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,8 +50,9 @@ def load(
 
     ``deliveries`` has at most one entry per feed. Facts dated after ``today`` are rejected. With
     ``tables=[HOSPITALS]`` the load ends after its first commit. The reject outputs replace those of
-    the load before, unless ``keep_rejects`` adds them.
+    the load before, unless ``keep_rejects`` adds to them.
     """
+    place_drafts(warehouse)
     spark, today = warehouse.spark, today or date.today()
     waiting = _waiting_files(warehouse, deliveries, tables)
     unfinished = [drop.only(set().union(*waiting[drop.feed].values())) for drop in deliveries if waiting[drop.feed]]
@@ -54,18 +60,24 @@ def load(
     with temporary_folder(spark) as folder:
         typed = run_together(spark, [partial(drop.staged, folder) for drop in unfinished])
 
-        def table_load(table: Table, hospitals: _TableLoad | None = None) -> _TableLoad | None:
-            drops = [drop.only(waiting[drop.feed][table]) for drop in typed if table in waiting[drop.feed]]
-            return _TableLoad(warehouse, table, drops, today, keep_rejects, folder, hospitals) if drops else None
+        loads: dict[Table, TableLoad] = {}
 
-        hospitals = table_load(HOSPITALS)
-        facts = list(filter(None, (table_load(table, hospitals) for table in (BEDS, QUALITY))))
-        if hospitals:
-            # What the files do to the facts is worked out while the hospitals are being written.
-            staged, *_ = run_together(spark, [hospitals.stage, *(fact.ledger for fact in facts)])
-            warehouse.commit(*staged)
-        if facts:
-            warehouse.commit(*chain(*run_together(spark, [fact.stage for fact in facts])))
+        def hospital_trouble() -> DataFrame:
+            """The hospital rows that these files lose in this load, or lost in one that stopped."""
+            known = [loads[HOSPITALS].changes()] if HOSPITALS in loads else []
+            if changes_name(HOSPITALS) in warehouse:
+                known.append(warehouse.read(changes_name(HOSPITALS)).drop("version"))
+            return trouble(_from_first_file(reduce(DataFrame.unionByName, known), loads[QUALITY].drops), folder)
+
+        for table in tables:
+            if drops := [drop.only(waiting[drop.feed][table]) for drop in typed if table in waiting[drop.feed]]:
+                loads[table] = TableLoad(warehouse, table, drops, today, folder, hospital_trouble)
+        # All tables are written side by side. Only their commits have an order.
+        staged = dict(zip(loads, run_together(spark, [partial(_stage, part, keep_rejects) for part in loads.values()])))
+        if HOSPITALS in staged:
+            commit_with_rejects(warehouse, staged.pop(HOSPITALS))
+        if staged:
+            commit_with_rejects(warehouse, chain(*staged.values()))
 
 
 def load_log(warehouse: Warehouse) -> DataFrame:
@@ -76,9 +88,9 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 
 def changed_keys(warehouse: Warehouse, table: Table, since_version: int) -> DataFrame:
     """The keys of a table that loads have written since a version of the warehouse; ``is_new`` marks inserts."""
-    if _changes_name(table) not in warehouse:
+    if changes_name(table) not in warehouse:
         return warehouse.read(table.name).selectExpr(*table.keys, "false AS is_new").where("false")
-    written = warehouse.read(_changes_name(table)).where(f"version > {since_version} AND inserted + updated > 0")
+    written = warehouse.read(changes_name(table)).where(f"version > {since_version} AND inserted + updated > 0")
     return written.selectExpr(*table.keys, "inserted > 0 AS is_new")
 
 
@@ -86,10 +98,6 @@ def _log_name(table: Table) -> str:
     return f"load_log/{table.name}"
 
 
-def _changes_name(table: Table) -> str:
-    return f"changes/{table.name}"
-
-
 def _from_first_file(rows: DataFrame, deliveries: Sequence[Deliveries]) -> DataFrame:
     """Leave out the history from before these files, which Parquet then skips by its statistics."""
     return rows.where(F.col("file_id") >= min((file.file_id for drop in deliveries for file in drop.files), default=0))
@@ -117,72 +125,24 @@ def _waiting_files(
     return waiting
 
 
-@dataclass
-class _TableLoad:
-    """The writes of one load for one table. ``hospitals`` is the same load's part for them, if any is left to do."""
-
-    warehouse: Warehouse
-    table: Table
-    drops: list[Deliveries]
-    today: date
-    keep_rejects: bool
-    folder: str
-    hospitals: _TableLoad | None
-
-    def __post_init__(self) -> None:
-        self.dates = {day for drop in self.drops for day in drop.dates}
-        self.hospital_trouble = self._ledger = None
-        self._writing_ledger = Lock()
-
-    def ledger(self) -> DataFrame:
-        """What the files do to the table, worked out once. All writes follow from it."""
-        with self._writing_ledger:
-            if self._ledger is None:
-                if self.table is QUALITY:
-                    self.hospital_trouble = trouble(self._hospital_changes(), self.folder)
-                stored = self.warehouse.read(self.table.name, self.dates if self.table.date_column else None)
-                planned = plan_merge(self.table, stored, self.drops, self.today, self.hospital_trouble)
-                self._ledger = materialize(planned.drop("before", "after"), self.folder)
-        return self._ledger
-
-    def changes(self) -> DataFrame:
-        """The part of the ledger that outlives the load: which keys each file tried to write, without the values."""
-        return self.ledger().where(f"action <> '{UNCHANGED}'").drop("final")
-
-    def stage(self) -> list[Dataset]:
-        """Write the table, its changes, its log and its rejects."""
-        self.ledger()
-        rejects = (partial(self._stage_rejects, drop) for drop in self.drops)
-        return run_together(self.warehouse.spark, [self._stage_table, self._stage_changes, self._stage_log, *rejects])
-
-    def _hospital_changes(self) -> DataFrame:
-        """What these files do to the hospitals in this load, or did in one that stopped."""
-        known = [self.hospitals.changes()] if self.hospitals else []
-        if _changes_name(HOSPITALS) in self.warehouse:
-            known.append(self.warehouse.read(_changes_name(HOSPITALS)).drop("version"))
-        return _from_first_file(reduce(DataFrame.unionByName, known), self.drops)
-
-    def _stage_changes(self) -> Dataset:
-        version = self.warehouse.version + 1
-        stamped = self.changes().withColumn("version", F.lit(version))
-        return self.warehouse.stage_append(_changes_name(self.table), stamped, "version", partitions=[version])
-
-    def _stage_table(self) -> Dataset:
-        warehouse, table, changes = self.warehouse, self.table, final_rows(self.table, self.ledger())
-        if not table.date_column:
-            return warehouse.stage_replace(table.name, replace_rows(warehouse.read(table.name), changes, table.keys))
-        dates = {day for day in self.dates if day <= self.today}
-        merged = replace_rows(warehouse.read(table.name, dates), changes, table.keys)
-        return warehouse.stage_partitions(table.name, merged, table.date_column, partitions=dates)
-
-    def _stage_log(self) -> Dataset:
-        verdicts = [(drop.feed, *file, self.table.name) for drop in self.drops for file in drop.files]
-        files = literal_frame(self.warehouse.spark, verdicts, _FILE_COLUMNS)
-        counts = files.join(outcome_counts(self.ledger()), ["feed", "file_id"], "left").fillna(0, list(OUTCOMES))
-        return self.warehouse.stage_append(_log_name(self.table), counts)
-
-    def _stage_rejects(self, drop: Deliveries) -> Dataset:
-        target = target_of(drop.feed, self.table)
-        own_trouble = trouble(self.ledger().where(f"feed = '{drop.feed}'"), self.folder)
-        rows = target.rejects(drop.rows, own_trouble, self.today, self.hospital_trouble)
-        return stage_rejects(self.warehouse, target, rows, self.keep_rejects)
+def _stage(part: TableLoad, keep_rejects: bool) -> list[Dataset | RejectDraft]:
+    """Write a table with its changes, its log and its rejects."""
+    rejects = (partial(_stage_rejects, part, drop, keep_rejects) for drop in part.drops)
+    return list(chain(*run_together(part.warehouse.spark, [part.stage, partial(_stage_log, part), *rejects])))
+
+
+def _stage_log(part: TableLoad) -> list[Dataset]:
+    rows = [
+        (drop.feed, *file, part.table.name, *(part.count(outcome, drop.feed, file) for outcome in OUTCOMES))
+        for drop in part.drops
+        for file in drop.files
+    ]
+    return [part.warehouse.stage_append(_log_name(part.table), literal_frame(part.warehouse.spark, rows, _LOG_COLUMNS))]
+
+
+def _stage_rejects(part: TableLoad, drop: Deliveries, keep: bool) -> list[Dataset | RejectDraft]:
+    warehouse, target, rows = part.warehouse, target_of(drop.feed, part.table), part.rejects(drop)
+    if not any(part.count("rejected", drop.feed, file) for file in drop.files):
+        return [warehouse.declare(rejects_name(target), rows), draft_no_rejects(warehouse, target, rows.columns, keep)]
+    quarantine = partial(warehouse.stage_append, rejects_name(target), rows.where("reason IS NOT NULL"))
+    return run_together(warehouse.spark, [quarantine, partial(draft_rejects, warehouse, target, rows, keep)])

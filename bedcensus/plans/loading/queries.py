@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcensus.operators.merge import OUTCOMES
-from bedcensus.plans.dates import LOAD_DATE
+from bedcensus.plans.dates import LOAD_DATE, RETRY_DATE
 from bedcensus.plans.loading import dry_run, summaries
 from bedcensus.plans.loading.deliveries import LOADED, Deliveries, cms_deliveries, csv_deliveries, hhs_deliveries
 from bedcensus.plans.loading.load import load, load_log
 from bedcensus.plans.loading.rejects import reject_outputs
+from bedcensus.plans.loading.retry import retry_rejects
 from bedcensus.plans.reports import publishing
 from bedcensus.schema import (
     BEDS,
@@ -34,15 +35,15 @@ from bedcensus.schema import (
     WAREHOUSE_TABLES,
 )
 from bedcensus.session import run_together
-from bedcensus.sources.tables import read_feed, read_table, read_tables
+from bedcensus.sources.tables import read_table, read_tables
 from bedcensus.sources.warehouse import Warehouse
 
 
 def waiting_deliveries(spark: SparkSession, data_dir: str, feed: str) -> Deliveries:
     """The files of one feed that wait in ``data_dir``, already split into fields."""
     if feed == HHS:
-        return hhs_deliveries(read_feed(spark, data_dir, HHS_FEED))
-    return cms_deliveries(read_feed(spark, data_dir, CMS_FEED), read_table(spark, data_dir, FEED_FILES))
+        return hhs_deliveries(read_table(spark, data_dir, HHS_FEED))
+    return cms_deliveries(read_table(spark, data_dir, CMS_FEED), read_table(spark, data_dir, FEED_FILES))
 
 
 def _waiting(spark: SparkSession, data_dir: str, *feeds: str) -> list[Deliveries]:
@@ -85,7 +86,7 @@ def load_cms(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> Dat
 
 def load_csv_deliveries(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
     """Load the files of both feeds that are still CSV text. A faulty file is refused and the others go on."""
-    records, listing = read_feed(spark, data_dir, FEED_LINES), read_table(spark, data_dir, FEED_FILES)
+    records, listing = read_table(spark, data_dir, FEED_LINES), read_table(spark, data_dir, FEED_FILES)
     warehouse = Warehouse.create(spark, adopt=data_dir)
     load(warehouse, run_together(spark, [partial(csv_deliveries, records, listing, f) for f in (HHS, CMS)]), today)
     return load_log(warehouse).select("file_id", "target", "status", *OUTCOMES)
@@ -176,6 +177,13 @@ def write_reject_csv(spark: SparkSession, data_dir: str, today: date = LOAD_DATE
     return reject_outputs(warehouse).select("reject_file", "row_id", "file_id", PK, "hospital_name", "address", "zip")
 
 
+def retry_rejected_rows(
+    spark: SparkSession, data_dir: str, today: date = LOAD_DATE, later: date = RETRY_DATE
+) -> DataFrame:
+    """Load both feeds, and ``later`` offer again the rows that came too early or before their hospital."""
+    return retry_rejects(Warehouse(spark, _loaded(spark, data_dir, today, HHS, CMS).root), later)
+
+
 def weekly_total_vintages(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
     """Each week's totals after every delivery, to reproduce earlier reports and measure revisions."""
     beds, listing = read_tables(spark, data_dir, BEDS, FEED_FILES)

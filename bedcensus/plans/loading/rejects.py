@@ -1,33 +1,114 @@
-"""The reject CSV outputs: for each feed and table, one for failed inserts and one for failed updates."""
+"""What a load leaves of its rejected rows: a quarantine in the warehouse, and CSV outputs for outside tools.
+
+The quarantine ``rejects/<target>`` gathers the rejected rows of all loads, with their reasons. The eight CSV
+outputs lie at fixed paths, ``<warehouse>/errors/<target>_<action>_errors``, and hold the last run's rejects.
+They are written as a draft, which the commit names and which is then renamed into place, so a stop in between
+is made good by the next load. The outputs of earlier runs are kept under ``errors/_earlier``.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.operators.merge import INSERT, UPDATE
 from bedcensus.plans.loading.targets import TARGETS, Target
-from bedcensus.sources.warehouse import Dataset, Warehouse
+from bedcensus.sources.files import Location
+from bedcensus.sources.warehouse import READ_OPTIONS, WRITE_OPTIONS, Dataset, Warehouse
+
+_ACTIONS = (INSERT, UPDATE)
+_DRAFTS = "reject_drafts"
+_HEADER_ONLY = "part-00000.csv"
+
 
-# An output is named by its target and the action that failed.
-_OUTPUT_NAME = "%s_%s_errors"
+class RejectDraft(NamedTuple):
+    """A target's two outputs, written but not yet in place."""
+
+    target: str
+    name: str
+    keep_earlier: bool
 
 
 def rejects_name(target: Target) -> str:
+    """The name of a target's quarantine."""
     return f"rejects/{target.name}"
 
 
-def stage_rejects(warehouse: Warehouse, target: Target, rows: DataFrame, keep_earlier: bool = False) -> Dataset:
-    """Write a target's two outputs from the rows of ``Target.rejects``. An output without rows has just its header."""
-    named = rows.withColumn("reject_file", F.format_string(_OUTPUT_NAME, F.lit(target.name), "action"))
-    outputs = [_OUTPUT_NAME % (target.name, action) for action in (INSERT, UPDATE)]
-    stage = warehouse.stage_append if keep_earlier else warehouse.stage_partitions
-    return stage(rejects_name(target), named, "reject_file", "csv", partitions=outputs)
+def output_path(warehouse: Warehouse, target: str, action: str) -> str:
+    return f"{warehouse.root}/errors/{target}_{action}_errors"
+
+
+def output_paths(warehouse: Warehouse) -> list[str]:
+    """The folders of the outputs of all targets that have been loaded."""
+    loaded = [target.name for target in TARGETS if rejects_name(target) in warehouse]
+    return [output_path(warehouse, target, action) for target in loaded for action in _ACTIONS]
+
+
+def draft_rejects(warehouse: Warehouse, target: Target, rows: DataFrame, keep_earlier: bool = False) -> RejectDraft:
+    """Write a target's two outputs from the rows of ``Target.rejects``."""
+    draft = _new_draft(warehouse, target, keep_earlier)
+    rows.write.save(_draft_path(warehouse, draft), "csv", partitionBy="action", **WRITE_OPTIONS["csv"])
+    return _with_headers(warehouse, draft, rows.columns)
+
+
+def draft_no_rejects(warehouse: Warehouse, target: Target, columns: list[str], keep_earlier: bool = False) -> RejectDraft:
+    """Write a target's two outputs without rows, which needs no Spark job."""
+    return _with_headers(warehouse, _new_draft(warehouse, target, keep_earlier), columns)
+
+
+def commit_with_rejects(warehouse: Warehouse, staged: Iterable[Dataset | RejectDraft]) -> None:
+    """Commit datasets and drafts in one step, and put the drafts in place."""
+    staged = list(staged)
+    place_drafts(warehouse)
+    drafts = [item for item in staged if isinstance(item, RejectDraft)]
+    warehouse.commit(*(item for item in staged if isinstance(item, Dataset)), progress={_DRAFTS: drafts})
+    place_drafts(warehouse)
+
+
+def place_drafts(warehouse: Warehouse) -> None:
+    """Move the committed drafts to their fixed paths, as far as that is still to do."""
+    for draft in map(RejectDraft._make, warehouse.progress.get(_DRAFTS, ())):
+        for action in _ACTIONS:
+            source, path = f"{_draft_path(warehouse, draft)}/action={action}", output_path(warehouse, draft.target, action)
+            names, current = Location(warehouse.spark, source).names(), Location(warehouse.spark, path)
+            if draft.keep_earlier and current.is_folder():
+                for name in set(names) - {_HEADER_ONLY}:
+                    Location(warehouse.spark, f"{source}/{name}").move_to(f"{path}/{name}")
+            elif names:
+                if current.is_folder():
+                    current.move_to(f"{warehouse.root}/errors/_earlier/until-{draft.name}/{path.rpartition('/')[2]}")
+                Location(warehouse.spark, source).move_to(path)
 
 
 def reject_outputs(warehouse: Warehouse) -> DataFrame:
-    """The rows of all outputs, each named in ``reject_file``. Columns of the other feed are null."""
-    outputs = [warehouse.read(name) for name in map(rejects_name, TARGETS) if name in warehouse]
+    """The rows at the fixed paths, each named in ``reject_file``. Columns of the other feed are null."""
+    outputs = []
+    for target in TARGETS:
+        if rejects_name(target) in warehouse:
+            schema = warehouse.read(rejects_name(target)).drop("action").schema
+            for path in (output_path(warehouse, target.name, action) for action in _ACTIONS):
+                rows = warehouse.spark.read.load(path, "csv", schema, **READ_OPTIONS["csv"])
+                outputs.append(rows.withColumn("reject_file", F.lit(path.rpartition("/")[2])))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
+
+
+def _new_draft(warehouse: Warehouse, target: Target, keep_earlier: bool) -> RejectDraft:
+    return RejectDraft(target.name, f"v{warehouse.version}-{uuid.uuid4().hex}", keep_earlier)
+
+
+def _draft_path(warehouse: Warehouse, draft: RejectDraft) -> str:
+    return f"{warehouse.root}/errors/_drafts/{draft.name}"
+
+
+def _with_headers(warehouse: Warehouse, draft: RejectDraft, columns: list[str]) -> RejectDraft:
+    """Give an output without rows a file with just the header."""
+    header = ",".join(column for column in columns if column != "action")
+    for folder in (f"{_draft_path(warehouse, draft)}/action={action}" for action in _ACTIONS):
+        if not Location(warehouse.spark, folder).is_folder():
+            Location(warehouse.spark, f"{folder}/{_HEADER_ONLY}").create_text(f"{header}\n")
+    return draft

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,10 @@ class Target:
         rules = {BAD_VALUE: F.expr(self.unreadable), **row_rules(self.table, today)}
         if self.table is QUALITY:
             failed = hospital_trouble.where(f"feed = '{self.feed}' AND action = '{INSERT}' AND winner_row_id IS NULL")
-            rows = rows.join(failed.selectExpr("file_id", PK, "true AS insert_failed"), ["file_id", PK], "left")
-            rules[UNKNOWN_HOSPITAL] = F.col("insert_failed")
+            # No later aggregate can rely on how a null-safe join is partitioned, so Spark may split a flooded key.
+            failed = failed.selectExpr("file_id AS failed_in", f"{PK} AS failed_hospital")
+            rows = rows.join(failed, F.expr(f"file_id = failed_in AND {PK} <=> failed_hospital"), "left")
+            rules[UNKNOWN_HOSPITAL] = F.isnotnull("failed_in")
         return rows.withColumns({"is_unreadable": rules[BAD_VALUE], "reason": first_violation(rules)})
 
     def rejects(
@@ -69,6 +72,12 @@ def target_of(feed: str, table: Table) -> Target | None:
     return next((target for target in TARGETS if target.feed == feed and target.table is table), None)
 
 
+def of_delivered_hospitals(stored: DataFrame, deliveries: Sequence[Deliveries]) -> DataFrame:
+    """The stored rows that the files can touch. For a small delivery Spark finds them without shuffling the table."""
+    delivered = reduce(DataFrame.union, (drop.rows.select(PK) for drop in deliveries))
+    return stored.join(delivered.distinct(), PK, "left_semi")
+
+
 def plan_merge(
     table: Table,
     stored: DataFrame,

@@ -1,156 +1,236 @@
-"""Read delivered CSV files from storage, in parallel even if fields hold line breaks.
+"""Read delivered CSV files from storage: any number in one scan, and in parallel even if fields hold line breaks.
 
-Spark's own reader gives such a file to a single task, because no split can tell whether it starts
-inside a quoted field. Here the file is read as lines, which Spark does split, and the lines of a
-record are joined again afterwards.
+Spark's own reader gives such a file to a single task, because no split can tell whether it starts inside
+a quoted field. Here files are read as lines, which Spark does split. Each split is followed through for
+both cases, and the splits' outcomes then tell which case holds for each. Only the lines of records that
+span several are shuffled, and only once their file is known to close all its quotes.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcensus.session import literal_frame
-from bedcensus.sources.csv_records import file_layouts, split_records
+from bedcensus.sources.csv_records import field_count, file_layouts, split_records
+from bedcensus.sources.files import Location
 from bedcensus.sources.scratch import materialize
 
-# Lines are put in order in slices of this many.
-SLICE_LINES = 1 << 16
+BAD_ENCODING, UNCLOSED_QUOTE, MISSING_COLUMN = "bad_encoding", "unclosed_quote", "missing_column"
 
 # A record whose last field opens a quote without closing it, and which so goes on in the next line.
 _OPEN_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-# A line's id is the number of its part above these bits, and a position in that part below them.
+# A record's id is the number of its part above these bits, and a position in that part below them.
 _POSITION_BITS = 44
-# monotonically_increasing_id counts the rows of a task in this many low bits.
-_TASK_ROW_BITS = 33
+# What a line has in place of its record's position: it is a whole record, or its record began in an earlier split.
+_WHOLE, _CARRIED = -2, -1
+_LAYOUT = {"file_id": "bigint", "positions": "array<int>", "lacking": "array<string>"}
 
 
-class MissingColumns(ValueError):
-    """A file's header lacks columns that its feed needs."""
+class FaultyFile(ValueError):
+    """A file that cannot be read without losing or garbling rows; ``status`` names the fault."""
 
-    def __init__(self, path: str, columns: list[str]):
-        super().__init__(f"{path} lacks the columns: {', '.join(columns)}")
-        self.columns = columns
+    def __init__(self, status: str, message: str):
+        super().__init__(message)
+        self.status = status
 
 
-def read_by_header(
-    spark: SparkSession,
-    path: str,
-    headers: Mapping[str, str],
-    folder: str | None = None,
-    slice_lines: int = SLICE_LINES,
-) -> DataFrame:
-    """Read the wanted fields of a CSV file as text, with a ``row_id`` that ascends in file order.
+class MissingColumns(FaultyFile):
+    """A file's header lacks columns that its feed needs."""
 
-    ``path`` is one file, or a folder of parts that follow each other by name, each with a header.
-    ``headers`` maps each wanted field to its header. Other columns are ignored, their order is free,
-    and of a repeated header the first counts. ``folder`` takes any intermediate results.
-    """
-    records = _read_lines(spark, path)
-    parts = _describe_parts(records)
-    has_line_breaks = any(part.has_line_breaks for part in parts)
-    if has_line_breaks or len(parts) > 1:
-        # Beyond the first, line ids depend on how a scan is split, so they are fixed before several passes use them.
-        records = materialize(records, folder)
-        if has_line_breaks:
-            records = materialize(_join_lines(records, slice_lines), folder)
-        parts = _describe_parts(records)
-
-    listed = [(part.file_id, part.header_id, part.header.removesuffix("\r")) for part in parts]
-    listing = literal_frame(spark, listed, {"file_id": "bigint", "header_id": "bigint", "csv_header": "string"})
-    layouts = file_layouts(listing, headers)
-    incomplete = layouts.where("size(lacking) > 0").first()
-    if incomplete or not parts:
-        raise MissingColumns(path, incomplete.lacking if incomplete else list(headers.values()))
-
-    body = records.join(listing, F.expr("row_id = header_id"), "left_anti")
-    without_return = F.expr(r"IF(endswith(csv_text, '\r'), left(csv_text, length(csv_text) - 1), csv_text)")
-    return split_records(body.withColumn("csv_text", without_return), layouts, headers).drop("file_id")
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line as ``csv_text``, with the number of its part as ``file_id`` and an ascending ``row_id``."""
-    not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-    lines = spark.read.text(not_a_pattern, lineSep="\n")
-    names = sorted(uri.rsplit("/", 1)[-1] for uri in lines.inputFiles())
-    parts = literal_frame(spark, enumerate(names), {"file_id": "bigint", "name": "string"})
-    # A split has no more lines than bytes, so its byte offset plus a line counter stays below the next split's ids.
-    position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << _TASK_ROW_BITS)
-    placed = lines.select(F.col("_metadata.file_name").alias("name"), position.alias("position"), "value")
-    row_id = f"shiftleft(file_id, {_POSITION_BITS}) + position AS row_id"
-    return placed.join(parts, "name").selectExpr(row_id, "file_id", "value AS csv_text")
-
-
-def _describe_parts(records: DataFrame) -> list[Row]:
-    figures = (
-        F.min("row_id").alias("header_id"),
-        F.min_by("csv_text", "row_id").alias("header"),
-        F.bool_or(F.col("csv_text").rlike(_OPEN_RECORD)).alias("has_line_breaks"),
-    )
-    return records.groupBy("file_id").agg(*figures).collect()
+    def __init__(self, path: str, columns: list[str]):
+        super().__init__(MISSING_COLUMN, f"{path} lacks the columns: {', '.join(columns)}")
+        self.columns = columns
 
 
-def _join_lines(lines: DataFrame, slice_lines: int) -> DataFrame:
-    """Join the lines of each record.
+class CsvSource(NamedTuple):
+    """One file, or a folder of parts that follow each other by name, each with a header.
 
-    Each slice of lines is followed through for both cases, that it starts outside a quoted field and
-    that it starts inside one. Following the slices' own outcomes then tells which case holds for each.
+    ``headers`` maps each wanted field to its header. Other columns are ignored, their order is free, and of a
+    repeated header the first counts.
     """
-    lines = lines.withColumns(
-        {
-            "slice": F.expr(f"row_id div {slice_lines}"),
-            "open_from_outside": F.col("csv_text").rlike(_OPEN_RECORD),
-            "open_from_inside": F.concat(F.lit('"'), "csv_text").rlike(_OPEN_RECORD),
-        }
-    )
-    in_slice = Window.partitionBy("file_id", "slice").orderBy("row_id")
-    lines = _follow_quotes(lines, in_slice)
 
-    slices = lines.groupBy("file_id", "slice").agg(
-        *(F.expr(f"max_by(open_from_{side}, row_id) AS open_from_{side}") for side in ("outside", "inside")),
-        *(F.expr(f"max(IF(open_from_{side}, NULL, row_id)) AS end_from_{side}") for side in ("outside", "inside")),
-    )
-    in_part = Window.partitionBy("file_id").orderBy("slice")
-    last_end = F.expr("IF(starts_inside, end_from_inside, end_from_outside)")
-    starts = (
-        _follow_quotes(slices, in_part)
-        .withColumn("starts_inside", F.lag("open_from_outside", default=False).over(in_part))
-        .select("file_id", "slice", "starts_inside", F.max(last_end).over(_before(in_part)).alias("earlier_end"))
-    )
+    path: str
+    headers: Mapping[str, str]
 
-    # The lines of one record are those that follow the same record end.
-    end = F.expr("IF(IF(starts_inside, open_from_inside, open_from_outside), NULL, row_id)")
-    follows = F.coalesce(F.max(end).over(_before(in_slice)), "earlier_end")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "csv_text")))["csv_text"], "\n")
-    return (
-        lines.join(starts, ["file_id", "slice"])
-        .withColumn("follows", follows)
-        .groupBy("file_id", "follows")
-        .agg(F.min("row_id").alias("row_id"), text.alias("csv_text"))
-        .drop("follows")
-    )
 
+@dataclass
+class _Outline:
+    """What a physical file's splits add up to. ``carried`` has the open record at each split that starts in one."""
 
-def _before(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
+    is_utf8: bool = True
+    header_position: int | None = None
+    open_record: int | None = None
+    carried: dict[int, int] = field(default_factory=dict)
 
 
-def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn whether each step alone leaves a field open into whether all steps up to it do.
+class CsvScan:
+    """Numbered sources, read once into ``folder``. Those with ``faults`` give no rows.
 
-    A step keeps the state, flips it, or forces it. So the state is that of the last forcing step, or
-    else the starting one, flipped once for every flip since.
+    A byte order mark and empty lines outside quotes are skipped, even before the header.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    flipped = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far) % 2 == 1
-    forcing = F.expr("IF(open_from_outside = open_from_inside, open_from_outside <> flipped, NULL)")
-    return (
-        steps.withColumn("flipped", flipped)
-        .withColumn("forced", F.last(forcing, ignorenulls=True).over(so_far))
-        .withColumn("open_from_outside", F.expr("flipped <> coalesce(forced, false)"))
-        .withColumn("open_from_inside", F.expr("flipped <> coalesce(forced, true)"))
-        .drop("flipped", "forced")
+
+    def __init__(self, spark: SparkSession, sources: Mapping[int, CsvSource], folder: str | None = None):
+        self.spark, self.sources = spark, sources
+        self.faults: dict[int, FaultyFile] = {}
+        self._parts = [(file_id, uri) for file_id, source in sources.items() for uri in Location(spark, source.path).files()]
+        lines = materialize(_read_lines(spark, {uri for _, uri in self._parts}), folder)
+        self._outlines = _outline(lines)
+        self._find_damage()
+        self._records = self._join_lines(lines)
+        self._layouts = self._read_headers()
+
+    def fields(self, headers: Mapping[str, str]) -> DataFrame:
+        """The wanted fields of the sources with these ``headers`` as text, with ``file_id`` and an ascending ``row_id``."""
+        layouts = [layout[:3] for layout in self._sound_layouts() if self._source_of(layout.file_id).headers == headers]
+        return self._by_source(split_records(self._body(), literal_frame(self.spark, layouts, _LAYOUT), headers))
+
+    def record_counts(self) -> DataFrame:
+        """Per ``file_id`` with any: its ``records``, and those with fewer or more fields than their header."""
+        widths = [(layout.file_id, layout.width) for layout in self._sound_layouts()]
+        body = self._body().join(literal_frame(self.spark, widths, {"file_id": "bigint", "width": "int"}), "file_id")
+        counted = self._by_source(body.select("file_id", (field_count("csv_text") - F.col("width")).alias("surplus")))
+        figures = ("count(*) AS records", "count_if(surplus < 0) AS short_records", "count_if(surplus > 0) AS long_records")
+        return counted.groupBy("file_id").agg(*map(F.expr, figures))
+
+    def _source_of(self, part: int) -> CsvSource:
+        return self.sources[self._parts[part][0]]
+
+    def _sound_layouts(self) -> list:
+        return [layout for layout in self._layouts if self._parts[layout.file_id][0] not in self.faults]
+
+    def _body(self) -> DataFrame:
+        return self._records.where("position > header_position AND csv_text <> ''")
+
+    def _by_source(self, rows: DataFrame) -> DataFrame:
+        """Turn ``file_id`` from the number of a part into that of its source."""
+        owners = ", ".join(f"{file_id}L" for file_id, _ in self._parts) or "0L"
+        return rows.withColumn("file_id", F.expr(f"get(array({owners}), int(file_id))"))
+
+    def _find_damage(self) -> None:
+        for file_id, uri in self._parts:
+            path = self.sources[file_id].path
+            if not self._outlines[uri].is_utf8:
+                self.faults[file_id] = FaultyFile(BAD_ENCODING, f"{path} is not valid UTF-8")
+            elif self._outlines[uri].open_record is not None:
+                self.faults.setdefault(file_id, FaultyFile(UNCLOSED_QUOTE, f"{path} ends inside a quoted field"))
+
+    def _join_lines(self, lines: DataFrame) -> DataFrame:
+        """The records of the undamaged files, with the number of their part as ``file_id``."""
+        sound = [(part, uri) for part, (file_id, uri) in enumerate(self._parts) if file_id not in self.faults]
+        parts = [(part, uri, self._outlines[uri].header_position) for part, uri in sound]
+        carried = [(part, *entry) for part, uri in sound for entry in self._outlines[uri].carried.items()]
+        placed = lines.join(
+            literal_frame(self.spark, parts, {"file_id": "bigint", "uri": "string", "header_position": "bigint"}), "uri"
+        ).join(
+            literal_frame(self.spark, carried, dict.fromkeys(("file_id", "split", "carried"), "bigint")),
+            ["file_id", "split"],
+            "left",
+        )
+        record = f"CASE WHEN carried IS NULL THEN outside WHEN inside = {_CARRIED} THEN carried ELSE inside END"
+        marked = placed.selectExpr("file_id", "header_position", "position", "line", f"{record} AS record")
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
+        joined = marked.where(f"record <> {_WHOLE}").groupBy("file_id", "header_position", "record").agg(text)
+        records = marked.where(f"record = {_WHOLE}").drop("record").union(joined)
+        return records.selectExpr(
+            "* EXCEPT (line)",
+            f"shiftleft(file_id, {_POSITION_BITS}) + position AS row_id",
+            r"IF(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line) AS csv_text",
+        )
+
+    def _read_headers(self) -> list:
+        """The layout of each part. A source with a part that lacks a column, or without any header, gets a fault."""
+        first = self._records.where(F.col("position").isin({outline.header_position for outline in self._outlines.values()}))
+        headers = first.where("position = header_position").selectExpr("file_id", "csv_text AS csv_header")
+        wanted = [(part, list(self._source_of(part).headers.values())) for part in range(len(self._parts))]
+        listing = literal_frame(self.spark, wanted, {"file_id": "bigint", "wanted": "array<string>"})
+        layouts = {layout.file_id: layout for layout in file_layouts(headers.join(listing, "file_id")).collect()}
+        lacking = {}
+        for part, (file_id, _) in enumerate(self._parts):
+            lacking[file_id] = lacking.get(file_id) or (layouts[part].lacking if part in layouts else wanted[part][1])
+        for file_id, source in self.sources.items():
+            if columns := lacking.get(file_id, list(source.headers.values())):
+                self.faults.setdefault(file_id, MissingColumns(source.path, columns))
+        return list(layouts.values())
+
+
+def read_by_header(spark: SparkSession, path: str, headers: Mapping[str, str], folder: str | None = None) -> DataFrame:
+    """The wanted fields of one ``CsvSource`` as text, with a ``row_id`` that ascends in file order, or ``FaultyFile``."""
+    scan = CsvScan(spark, {0: CsvSource(path, headers)}, folder)
+    if scan.faults:
+        raise scan.faults[0]
+    return scan.fields(headers).drop("file_id")
+
+
+def _read_lines(spark: SparkSession, uris: set[str]) -> DataFrame:
+    """Each line with its file, split and position, and what it belongs to if its split starts outside or inside quotes."""
+    not_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", uri) for uri in sorted(uris)]
+    lines = spark.read.text(not_patterns, lineSep="\n").selectExpr(
+        "IF(contains(_metadata.file_path, '%'), url_decode(replace(_metadata.file_path, '+', '%2B')), _metadata.file_path) AS uri",
+        "_metadata.file_block_start AS split",
+        "value AS line",
+    )
+    line, has_quote = F.col("line"), F.col("line").contains('"')
+    opens, stays_open = has_quote & line.rlike(_OPEN_RECORD), ~has_quote | F.concat(F.lit('"'), line).rlike(_OPEN_RECORD)
+    followed = lines.withColumn("followed", _follow_quotes(F.xxhash64("uri", "split"), F.col("split"), opens, stays_open))
+    return followed.selectExpr(*lines.columns, "followed.*", "is_valid_utf8(line) AS is_utf8", r"line IN ('', '\r') AS is_empty")
+
+
+def _follow_quotes(split_key: Column, split: Column, opens: Column, stays_open: Column) -> Column:
+    """Run through each split's lines in order, without a shuffle. Only these flags leave the JVM, not the text."""
+
+    def walk(opens: np.ndarray, stays_open: np.ndarray, positions: np.ndarray, was_open: bool, record: int) -> tuple:
+        # A line keeps the state, flips it or forces it. So it is that of the last forcing line, flipped for each flip since.
+        flipped = np.logical_xor.accumulate(opens & ~stays_open)
+        forcing = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
+        is_open = flipped ^ np.where(forcing >= 0, (opens ^ flipped)[forcing], was_open)
+        continues = np.concatenate([[was_open], is_open[:-1]])
+        records = np.maximum.accumulate(np.where(continues, record, positions))
+        return is_open, np.where(continues | is_open, records, _WHOLE)
+
+    def follow(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        current = None
+        for batch in batches:
+            columns, pieces = [column.to_numpy(zero_copy_only=False) for column in batch], []
+            cuts = np.flatnonzero(np.diff(columns[0])) + 1
+            for keys, starts, *flags in zip(*(np.split(column, cuts) for column in columns)):
+                if keys[0] != current:
+                    # A split has at most one line more than bytes, so its positions stay below those of the next.
+                    current, first, states = keys[0], 2 * starts[0], [(False, _CARRIED), (True, _CARRIED)]
+                positions = np.arange(first, first := first + len(keys))
+                outside, inside = (walk(*flags, positions, *state) for state in states)
+                states = [(is_open[-1], records[-1]) for is_open, records in (outside, inside)]
+                pieces.append((positions, *outside, *inside))
+            yield pa.StructArray.from_arrays([np.concatenate(piece) for piece in zip(*pieces)], list(fields))
+
+    fields = {"position": "long", "open_outside": "boolean", "outside": "long", "open_inside": "boolean", "inside": "long"}
+    return F.arrow_udf(follow, ", ".join(map(" ".join, fields.items())))(split_key, split, opens, stays_open)
+
+
+def _outline(lines: DataFrame) -> dict[str, _Outline]:
+    """Fetch one row per split, and follow each file's quotes from split to split."""
+    splits = lines.groupBy("uri", "split").agg(
+        F.bool_and("is_utf8"),
+        F.expr("min(IF(is_empty, NULL, position))"),
+        *(F.expr(f"max_by(IF(open_{side}, {side}, NULL), position)") for side in ("outside", "inside")),
     )
+    outlines = defaultdict(_Outline)
+    for uri, split, is_utf8, first_position, from_outside, from_inside in sorted(splits.collect()):
+        outline = outlines[uri]
+        outline.is_utf8 &= is_utf8
+        if outline.header_position is None:
+            outline.header_position = first_position
+        if outline.open_record is None:
+            outline.open_record = from_outside
+        else:
+            outline.carried[split] = outline.open_record
+            outline.open_record = outline.open_record if from_inside == _CARRIED else from_inside
+    return outlines

@@ -8,14 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # One field with the comma before it. A field whose quoting is broken runs to the next comma.
 _FIELD = r""",("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)"""
 
 
 def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1)"
+    quoted = f"regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1)"
+    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
+
+
+def field_count(record: str) -> Column:
+    return F.expr(f"size({_fields(record)})")
 
 
 def _unquoted(field: str) -> str:
@@ -25,18 +31,19 @@ def _unquoted(field: str) -> str:
                     ELSE {field} END"""
 
 
-def file_layouts(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Find the wanted headers in each file's ``csv_header``.
+def file_layouts(files: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Find the wanted ``headers``, or else those of the column ``wanted``, in each file's ``csv_header``.
 
-    Gives ``file_id``, the ``positions`` of the headers (from 1, in the order of ``headers``) and the
-    headers that are ``lacking``. Of a repeated header the first counts.
+    Gives ``file_id``, the ``positions`` of the headers (from 1, in the order in which they are wanted), the
+    headers that are ``lacking``, and the header's ``width`` in fields. Of a repeated header the first counts.
     """
-    wanted = f"array({', '.join(map(repr, headers.values()))})"
-    named = files.selectExpr("file_id", f"transform({_fields('csv_header')}, name -> {_unquoted('name')}) AS names")
+    wanted = f"array({', '.join(map(repr, headers.values()))})" if headers else "wanted"
+    named = files.selectExpr("*", f"transform({_fields('csv_header')}, name -> {_unquoted('name')}) AS names")
     return named.selectExpr(
         "file_id",
         f"transform({wanted}, header -> int(array_position(names, header))) AS positions",
         f"filter({wanted}, header -> array_position(names, header) = 0) AS lacking",
+        "size(names) AS width",
     )
 
 

@@ -22,10 +22,6 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def modified_at(self) -> int:
         """The time of the last change, in milliseconds."""
         if not self._fs.exists(self._path):
@@ -38,10 +34,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def rename(self, name: str) -> None:
-        """Give this file or folder another name in the same folder."""
-        if not self._fs.rename(self._path, self._new_path(self._path.getParent(), name)):
-            raise OSError(f"{self._path.toString()} could not be renamed to {name}")
+    def files(self) -> list[str]:
+        """The full path of this file, or those of the files in this folder by name, without hidden ones."""
+        if not self._fs.exists(self._path):
+            raise FileNotFoundError(f"{self._path.toString()} does not exist")
+        if not self.is_folder():
+            return [self.uri()]
+        return [f"{self.uri()}/{name}" for name in self.names() if not name.startswith(("_", "."))]
+
+    def move_to(self, path: str) -> None:
+        """Give this file or folder an unused path on the same file system."""
+        target = self._new_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"{self._path.toString()} could not be moved to {path}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

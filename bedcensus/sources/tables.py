@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bedcensus.schema import Table
 from bedcensus.sources.files import Location
 
-_PARSE_TASK_BYTES = 512 * 1024
-_SPLITS_WELL_BYTES = 8 * 1024 * 1024
-
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
@@ -24,25 +21,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """Read a table of raw text whose fields are all going to be parsed."""
-    return _spread(read_table(spark, data_dir, feed), Location(spark, table_path(data_dir, feed)))
-
-
 def stream_feed(spark: SparkSession, data_dir: str, feed: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read a table of raw text as a stream that picks up its Parquet files as they land, oldest first."""
     reader = spark.readStream.schema(feed.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, feed)
-    location = Location(spark, path)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-    pattern = path if location.is_folder() else path.removesuffix("parquet") + "{parquet}"
-    return _spread(reader.parquet(pattern), location)
-
-
-def _spread(rows: DataFrame, location: Location) -> DataFrame:
-    """Share out a feed that is too small for Spark to split but takes one core seconds to parse. Others stay put."""
-    size = location.size()
-    tasks = min(size // _PARSE_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, "row_id") if tasks > 1 and size < _SPLITS_WELL_BYTES else rows
+    return reader.parquet(path if Location(spark, path).is_folder() else path.removesuffix("parquet") + "{parquet}")

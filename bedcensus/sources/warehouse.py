@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -31,12 +32,12 @@ from bedcensus.sources.tables import table_path
 
 # The feeds' CSV dialect: quotes are doubled and nothing is trimmed. A fixed line end keeps carriage returns in fields.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 # Left unset, the escape for the escape is NUL, which the reader would then drop from the text.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"'}}
+READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "charToEscapeQuoteEscaping": '"'}}
 # Up to this many partitions are written without a shuffle, each task making a file in each.
 _FILES_PER_TASK = 2
 
@@ -49,7 +50,8 @@ class ConcurrentCommit(RuntimeError):
 class Dataset:
     """A manifest entry: a table, log or report, and where its rows are.
 
-    ``adopted`` is an outside Parquet table that holds all partitions but the ``superseded`` ones.
+    ``adopted`` is an outside Parquet table that holds all partitions but the ``superseded`` ones. Files keep
+    no order among them, so ``sort_by`` says in which to read: each column with whether it ascends, nulls last.
     """
 
     name: str
@@ -59,6 +61,7 @@ class Dataset:
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     superseded: list[str] = field(default_factory=list)
+    sort_by: Mapping[str, bool] = field(default_factory=dict)
 
     def is_in(self, partitions: Collection) -> str:
         """SQL for whether a row belongs to one of the partitions."""
@@ -145,10 +148,20 @@ class Warehouse:
         base, wanted = f"{self.root}/{dataset.name}", set(map(str, partitions or ()))
         folders = [folder for folder in dataset.folders if partitions is None or _partition_of(folder) in wanted]
         if folders:
-            reader = self.spark.read.options(basePath=base, **_READ_OPTIONS[dataset.file_format])
+            reader = self.spark.read.options(basePath=base, **READ_OPTIONS[dataset.file_format])
             rows = reader.load([f"{base}/{folder}" for folder in folders], dataset.file_format, schema)
             parts.append(rows.selectExpr(*dataset.columns))
-        return reduce(DataFrame.unionByName, parts) if parts else literal_frame(self.spark, [], dataset.columns)
+        rows = reduce(DataFrame.unionByName, parts) if parts else literal_frame(self.spark, [], dataset.columns)
+        keys = [(F.asc_nulls_last if ascends else F.desc_nulls_last)(key) for key, ascends in dataset.sort_by.items()]
+        return rows.orderBy(*keys) if keys else rows
+
+    def newest_date(self, name: str) -> date | None:
+        """The last date of a dataset that is partitioned by date. Only an adopted table has to be read for it."""
+        dataset = self._datasets[name]
+        days = [date.fromisoformat(_partition_of(folder)) for folder in dataset.folders]
+        if dataset.adopted:
+            days += self.read_staged(replace(dataset, folders=[])).agg(F.max(dataset.partition_by)).first()
+        return max(filter(None, days), default=None)
 
     def stage_replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -158,27 +171,24 @@ class Warehouse:
         return replace(dataset, folders=self._write(dataset, rows), adopted=None, superseded=[])
 
     def stage_append(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        partitions: Collection = (),
+        self, name: str, rows: DataFrame, partition_by: str | None = None, partitions: Collection = ()
     ) -> Dataset:
-        """Write ``rows`` to be added to the dataset. In CSV, each of ``partitions`` gets at least a header."""
-        dataset = self._layout(name, rows, partition_by, file_format)
+        """Write ``rows`` to be added to the dataset. Naming their ``partitions``, if they are few, saves a shuffle."""
+        dataset = self._layout(name, rows, partition_by)
         return replace(dataset, folders=dataset.folders + self._write(dataset, rows, partitions))
 
-    def stage_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, file_format: str = "parquet", *, partitions: Collection
-    ) -> Dataset:
+    def stage_partitions(self, name: str, rows: DataFrame, partition_by: str, *, partitions: Collection) -> Dataset:
         """Write ``rows`` to take the place of the given partitions. The others are neither read nor written."""
-        dataset = self._layout(name, rows, partition_by, file_format)
+        dataset = self._layout(name, rows, partition_by)
         replaced = {str(value) for value in partitions}
         kept = [folder for folder in dataset.folders if _partition_of(folder) not in replaced]
         superseded = sorted({*dataset.superseded, *replaced}) if dataset.adopted else []
         return replace(dataset, folders=kept + self._write(dataset, rows, partitions), superseded=superseded)
 
+    def declare(self, name: str, like: DataFrame) -> Dataset:
+        """The dataset as it is, or else an empty one with the columns of ``like``. Nothing is written."""
+        return self._layout(name, like, None)
+
     def commit(self, *staged: Dataset, progress: Mapping[str, Any] | None = None) -> None:
         """Make staged datasets current, in one step with any ``progress`` that a job wants to find on restart."""
         datasets = {**self._datasets, **{dataset.name: dataset for dataset in staged}}
@@ -207,7 +217,7 @@ class Warehouse:
     def _partition_folders(self, path: str) -> list[str]:
         return [name for name in Location(self.spark, path).names() if "=" in name]
 
-    def _layout(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str) -> Dataset:
+    def _layout(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str = "parquet") -> Dataset:
         """The first write fixes a dataset's columns, partitioning and format."""
         columns = dict(rows.dtypes)
         dataset = self._datasets.get(name) or Dataset(name, columns, partition_by, file_format)
@@ -218,7 +228,7 @@ class Warehouse:
     def _write(self, dataset: Dataset, rows: DataFrame, partitions: Collection = ()) -> list[str]:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
         path = f"{self.root}/{dataset.name}/{folder}"
-        options = _WRITE_OPTIONS[dataset.file_format]
+        options = WRITE_OPTIONS[dataset.file_format]
         column = dataset.partition_by
         if column is None:
             rows.write.save(path, dataset.file_format, **options)
@@ -228,10 +238,4 @@ class Warehouse:
             # Gathers each partition into few files, and unlike repartition splits a large one among tasks.
             rows = rows.hint("rebalance", F.col(column))
         rows.write.save(path, dataset.file_format, partitionBy=column, **options)
-        written = set(self._partition_folders(path))
-        if dataset.file_format == "csv":
-            header = ",".join(name for name in dataset.columns if name != column)
-            for empty in {f"{column}={value}" for value in partitions} - written:
-                Location(self.spark, f"{path}/{empty}/part-00000.csv").create_text(f"{header}\n")
-                written.add(empty)
-        return [f"{folder}/{name}" for name in sorted(written)]
+        return [f"{folder}/{name}" for name in self._partition_folders(path)]

@@ -33,7 +33,9 @@ def test_create_load_report_and_query(spark, tmp_path, capsys):
     assert "|4|1|0.25|0.25|" in run("analyse", "box_stats_by_rating", "--as-of", "2022-10-07")
     assert "/hospitals/write=" in run("stale")
     assert "week=2022-10-07" in run("export")
-    assert "reject_file=cms_quality_update_errors" in run("show")
+    assert "/errors/cms_quality_update_errors" in run("show")
+    assert "|ok|1|0|0|" in run("check", "hhs", week) and "|missing_column|" in run("check", "cms", week)
+    assert "|outcome|" in run("retry")
 
 
 def test_every_analysis_needs_only_what_a_warehouse_can_give():

@@ -11,7 +11,7 @@ import pytest
 from bedcensus.plans.feeds.checks import scan_feed
 from bedcensus.schema import CMS, CMS_HEADERS, FEED_FILES, FEED_LINES
 from bedcensus.session import literal_frame
-from bedcensus.sources.csv_files import MissingColumns, read_by_header
+from bedcensus.sources.csv_files import FaultyFile, MissingColumns, read_by_header
 from bedcensus.sources.csv_records import file_layouts, split_records
 from tests.support import assert_rows, frame, listed_file, settings, tuples
 
@@ -63,16 +63,17 @@ def test_scan_names_the_columns_that_a_file_lacks(spark, caplog):
 def test_file_is_read_by_header_and_in_order(spark, tmp_path, pieces, line_end):
     values = garbled(pieces)
     records = [("second", "SECOND", "First Column", "second"), *((b, "x", a, "again") for a, b in values)]
-    path = tmp_path / "a file.csv"
+    path = tmp_path / "a file+100%.csv"
     path.write_bytes("".join(as_csv([record])[:-2] + line_end for record in records).encode("utf-8-sig"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        assert in_file_order(read_by_header(spark, str(path), WANTED, slice_lines=7)) == values
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert in_file_order(read_by_header(spark, str(path), WANTED)) == values
 
 
-def test_stray_quotes_and_records_longer_than_a_slice_do_not_shift_later_records(spark, tmp_path):
+def test_stray_quotes_and_records_longer_than_a_split_do_not_shift_later_records(spark, tmp_path):
     remark = "\n".join(['say ""no"",', "", "x,y"] * 10)
     (tmp_path / "file.csv").write_text(f'"Notes,\nif any",First Column,second\n5" pipe,a,"{remark}"\n\n,b,6"\n,c,d')
-    rows = read_by_header(spark, str(tmp_path / "file.csv"), WANTED, slice_lines=4)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20}):
+        rows = read_by_header(spark, str(tmp_path / "file.csv"), WANTED)
     assert in_file_order(rows) == [("a", remark.replace('""', '"')), ("b", '6"'), ("c", "d")]
 
 
@@ -100,6 +101,27 @@ def test_lacking_column_is_an_error(spark, tmp_path, content, lacking):
     assert error.value.columns == lacking
 
 
+def test_mark_and_empty_lines_before_the_header_are_skipped(spark, tmp_path):
+    (tmp_path / "file.csv").write_bytes("\r\n\nFirst Column,second\r\n\r\na,b\r\n".encode("utf-8-sig"))
+    assert in_file_order(read_by_header(spark, str(tmp_path / "file.csv"), WANTED)) == [("a", "b")]
+
+
+@pytest.mark.parametrize(
+    "content, status",
+    [
+        (b'"First Column,second\na,b\n', "unclosed_quote"),
+        (b'First Column,second\na,b\nx,"oops', "unclosed_quote"),
+        (b"First Column,second\na,b\n\xe9", "bad_encoding"),
+        (b'other\n"\xe9', "bad_encoding"),
+    ],
+)
+def test_damaged_file_is_an_error(spark, tmp_path, content, status):
+    (tmp_path / "file.csv").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10}), pytest.raises(FaultyFile) as error:
+        read_by_header(spark, str(tmp_path / "file.csv"), WANTED)
+    assert error.value.status == status
+
+
 def test_written_csv_is_read_back_unchanged_by_spark_and_by_other_tools(spark, warehouse):
     values = garbled(WITH_BREAKS)
     rows = literal_frame(spark, values, dict.fromkeys(WANTED, "string"))

@@ -8,15 +8,16 @@ import pytest
 
 from bedcensus.operators.merge import OUTCOMES
 from bedcensus.plans.feeds.export import EXPORT, export_weeks
-from bedcensus.plans.loading.from_files import CsvFile, FileRefused, load_cms_file, load_files, load_hhs_file
+from bedcensus.plans.loading.from_files import CsvFile, FileRefused, check_files, load_cms_file, load_files, load_hhs_file
 from bedcensus.plans.loading.load import load, load_log
 from bedcensus.plans.loading.queries import waiting_deliveries
 from bedcensus.plans.loading.rejects import reject_outputs
+from bedcensus.plans.loading.retry import retry_rejects
 from bedcensus.plans.reports import publishing
 from bedcensus.schema import ADULT_BEDS, BEDS, CMS, CMS_HEADERS, HHS, HHS_FIELDS, HOSPITALS, PK, POINT, QUALITY
 from bedcensus.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import Stop, assert_rows, cms_row, day, hhs_row, stop_at_commit, tuples, write_csv, write_tables
+from tests.support import Stop, assert_rows, cms_row, day, hhs_row, jobs_of, stop_at_commit, tuples, write_csv, write_tables
 
 TODAY = date(2023, 1, 9)
 
@@ -33,6 +34,12 @@ def counts(log):
     return {row.target: tuple(row[outcome] for outcome in OUTCOMES) for row in log.collect()}
 
 
+def published(warehouse, output):
+    """The ids in a reject output, read as an outside tool would: by its path alone."""
+    parts = Path(warehouse.root, "errors", output).glob("*.csv")
+    return sorted(row[PK] for part in parts for row in csv.DictReader(part.read_text().splitlines()))
+
+
 def test_first_valid_insert_wins_and_then_the_last_valid_update(warehouse, tmp_path):
     path = weekly_file(tmp_path / "week.csv", *(hhs_row(0, "007", adult_beds=beds) for beds in ("-1", "10", "20")))
     assert counts(load_hhs_file(warehouse, path)) == {"hospitals": (1, 0, 0, 2), "hospital_beds": (1, 0, 0, 2)}
@@ -62,7 +69,7 @@ def test_each_feed_keeps_its_own_columns_and_a_rejected_hospital_loses_its_ratin
         [("cms_hospital_insert_errors", "H2", "bad_value"), ("cms_quality_insert_errors", "H2", "unknown_hospital")],
     )
 
-    outputs = [Path(path) for name in warehouse.names() if "rejects/" in name for path in warehouse.paths(name)]
+    outputs = list(Path(warehouse.root, "errors").glob("*_errors"))
     assert len(outputs) == 8
     for output in outputs:
         header = next(csv.reader(next(output.glob("*.csv")).read_text().splitlines()))
@@ -102,6 +109,60 @@ def test_backlog_loads_in_the_given_order_and_past_its_faulty_files(warehouse, t
     assert f"y.csv lacks the columns: {PK}" in caplog.text
 
 
+def test_damaged_files_are_refused_whole_while_the_others_load(warehouse, tmp_path):
+    rows = [hhs_row(0, f"H{number}", remarks="QUOTEoops" if number == 9 else "") for number in range(1000)]
+    unclosed = Path(write_csv(tmp_path / "unclosed.csv", [*HHS_FIELDS, "remarks"], rows))
+    unclosed.write_text(unclosed.read_text().replace("QUOTE", '"'))
+    latin = Path(weekly_file(tmp_path / "latin.csv", hhs_row(0, "H1", hospital_name="Hôpital San José")))
+    latin.write_bytes(latin.read_text().encode("latin-1"))
+    files = [CsvFile(HHS, str(path)) for path in (unclosed, latin, weekly_file(tmp_path / "good.csv", hhs_row(0, "G")))]
+
+    with pytest.raises(FileRefused, match="unclosed_quote.*bad_encoding"):
+        load_files(warehouse, files[:2])
+    assert [path.name for path in Path(warehouse.root).iterdir()] == ["_commits"] and warehouse.version == 1
+    statuses = load_files(warehouse, files).select("file_id", "status").distinct()
+    assert_rows(statuses, [(1, "unclosed_quote"), (2, "bad_encoding"), (3, "loaded")])
+    assert tuples(warehouse.read(HOSPITALS.name).select(PK)) == [("G",)]
+
+
+def test_checking_counts_records_in_as_many_jobs_for_twelve_files_as_for_two(spark, tmp_path):
+    files = [CsvFile(HHS, str(tmp_path / f"{number}.csv")) for number in range(11)]
+    for number, file in enumerate(files):
+        Path(file.path).write_text("\n".join([",".join(HHS_FIELDS), '"two\nlines"', "", "," * 17, *["," * 16] * number]))
+    files.append(CsvFile(CMS, files[0].path))
+    verdicts = check_files(spark, files).select("status", "records", "short_records", "long_records")
+    assert tuples(verdicts) == [*(("ok", number + 2, 1, 1) for number in range(11)), ("missing_column", None, None, None)]
+    assert jobs_of(spark, lambda: check_files(spark, files)) == jobs_of(spark, lambda: check_files(spark, files[:2]))
+
+
+def test_unchanged_file_rewrites_no_table(warehouse, tmp_path):
+    path = weekly_file(tmp_path / "week.csv", hhs_row(0, "H1", adult_beds="1"))
+    load_hhs_file(warehouse, path)
+    before = [warehouse.paths(table.name) for table in (HOSPITALS, BEDS)]
+    assert counts(load_hhs_file(warehouse, path)) == {"hospitals": (0, 0, 1, 0), "hospital_beds": (0, 0, 1, 0)}
+    assert [warehouse.paths(table.name) for table in (HOSPITALS, BEDS)] == before
+
+
+def test_retry_loads_what_time_has_cured_and_outputs_hold_only_the_last_run(warehouse, tmp_path):
+    early = [hhs_row(0, "H1", "2023-02-03", adult_beds=beds) for beds in ("-1", "10", "20")]
+    load_hhs_file(warehouse, weekly_file(tmp_path / "early.csv", *early), TODAY)
+    rated = [cms_row(0, pk, emergency_services="Maybe") for pk in ("H2", "H3")]
+    load_cms_file(warehouse, day("10-01"), ratings_file(tmp_path / "ratings.csv", *rated), TODAY)
+    load_hhs_file(warehouse, weekly_file(tmp_path / "far.csv", hhs_row(0, "H2", "2024-01-05")), TODAY)
+    assert published(warehouse, "hospital_beds_insert_errors") == ["H2"]
+
+    later = date(2023, 4, 1)
+    waiting = [("H2", "rejected", "future_date", False), ("H3", "rejected", "unknown_hospital", False)]
+    settled = [("H1", "rejected", "negative_measure", True), ("H1", "rejected", "duplicate_key", True)]
+    cured = [("H1", "inserted", None, True), ("H2", "inserted", None, True)]
+    for expected in (cured + settled + waiting, waiting):
+        assert_rows(retry_rejects(warehouse, later).select(PK, "outcome", "reason", "key_stored"), expected)
+    assert tuples(warehouse.read(BEDS.name).select(PK, ADULT_BEDS)) == [("H1", 10)]
+    assert tuples(warehouse.read(QUALITY.name)) == [("H2", day("10-01"), 3)]
+    outputs = ("hospital_beds_insert_errors", "cms_quality_insert_errors", "cms_hospital_insert_errors")
+    assert [published(warehouse, output) for output in outputs] == [["H2"], ["H3"], []]
+
+
 def test_stopped_file_is_finished_by_loading_it_again(spark, warehouse, tmp_path):
     rows = [hhs_row(0, "H1", hospital_name=name, adult_beds=beds) for name, beds in (("First", "1"), ("Last", "2"))]
     path = weekly_file(tmp_path / "week.csv", *rows)
@@ -130,11 +191,11 @@ def assert_same_contents(warehouse, other):
         assert_rows(table, expected)
 
 
-@pytest.mark.parametrize("table", [HOSPITALS.name, QUALITY.name])
-def test_restart_ends_as_if_the_load_had_never_stopped(spark, uninterrupted, table):
+@pytest.mark.parametrize("table, after", [(HOSPITALS.name, False), (QUALITY.name, False), (QUALITY.name, True)])
+def test_restart_ends_as_if_the_load_had_never_stopped(spark, uninterrupted, table, after):
     folder, deliveries, expected = uninterrupted
     root = Warehouse.create(spark, adopt=folder).root
-    with stop_at_commit(table), pytest.raises(Stop):
+    with stop_at_commit(table, after), pytest.raises(Stop):
         load(Warehouse(spark, root), deliveries, TODAY)
     load(Warehouse(spark, root), deliveries, TODAY)
     finished = Warehouse(spark, root)
