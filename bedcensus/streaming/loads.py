@@ -1,7 +1,8 @@
 """Load files continuously as they land.
 
 The stream must deliver whole files, in ascending ``file_id``; how many come in one batch does not
-matter. A refused file is logged and the stream goes on. The load log keeps a repeated batch from
+matter. Further rows of a file that an earlier batch delivered end the stream, since they could not be
+applied. A refused file is logged and the stream goes on. The load log keeps a repeated batch from
 being applied twice, and the reject outputs accumulate.
 """
 
@@ -11,24 +12,18 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bedcensus.operators.merge import OUTCOMES
-from bedcensus.plans.loading.deliveries import LOADED, cms_deliveries, hhs_deliveries
+from bedcensus.plans.loading.deliveries import Deliveries, cms_deliveries, hhs_deliveries
 from bedcensus.plans.loading.load import load, load_log
-from bedcensus.schema import CMS, HHS, HOSPITALS
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.streaming.sink import for_each_batch
 
 
 def start_hhs_load(raw: DataFrame, root: str, today: date | None = None, every: str | None = None) -> StreamingQuery:
     """Keep the hospital and bed tables current from a stream of raw weekly rows."""
-
-    def load_batch(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        _check_whole_files(warehouse, batch, HHS)
-        load(warehouse, [hhs_deliveries(batch)], today, keep_rejects=True)
-
-    return for_each_batch(raw, root, "load_hhs", load_batch, every)
+    return _start(raw, root, "load_hhs", hhs_deliveries, today, every)
 
 
 def start_cms_load(
@@ -38,19 +33,24 @@ def start_cms_load(
 
     ``listing`` gives the files with their dates. It is called for every batch, since it grows too.
     """
+    return _start(raw, root, "load_cms", lambda batch: cms_deliveries(batch, listing()), today, every)
 
-    def load_batch(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-        _check_whole_files(warehouse, batch, CMS)
-        load(warehouse, [cms_deliveries(batch, listing())], today, keep_rejects=True)
 
-    return for_each_batch(raw, root, "load_cms", load_batch, every)
+def _start(
+    raw: DataFrame, root: str, name: str, check: Callable[[DataFrame], Deliveries], today: date | None, every: str | None
+) -> StreamingQuery:
+    def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        deliveries = check(batch)
+        # A batch's id is committed before its load begins, which tells a replay from new rows of the same files.
+        if batch_id > warehouse.progress.get(name, -1):
+            _check_new_files(warehouse, deliveries)
+            warehouse.commit(progress={name: batch_id})
+        load(warehouse, [deliveries], today, keep_rejects=True)
+
+    return for_each_batch(raw, root, name, load_batch, every)
 
 
-def _check_whole_files(warehouse: Warehouse, batch: DataFrame, feed: str) -> None:
-    """Fail if a loaded file comes again with another number of rows. Skipping it would lose the rest of the file."""
-    loaded = load_log(warehouse).where(f"feed = '{feed}' AND status = '{LOADED}' AND target = '{HOSPITALS.name}'")
-    if loaded.isEmpty():
-        return
-    split = batch.groupBy("file_id").count().join(loaded, "file_id").where(f"count <> {' + '.join(OUTCOMES)}").first()
-    if split:
-        raise ValueError(f"{feed} file {split.file_id} is already loaded, but further rows of it have arrived")
+def _check_new_files(warehouse: Warehouse, deliveries: Deliveries) -> None:
+    is_delivered = (F.col("feed") == deliveries.feed) & F.col("file_id").isin([file.file_id for file in deliveries.files])
+    if seen := load_log(warehouse).where(is_delivered).first():
+        raise ValueError(f"{seen.feed} file {seen.file_id} is already loaded, but further rows of it have arrived")

@@ -1,51 +1,80 @@
-"""Watch the weekly feed with streaming aggregates. Rows may come in any order, and none is too late."""
+"""Watch the weekly feed as it lands. Rows may come in any order, and none is too late."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bedcensus.operators.constraints import has_null
 from bedcensus.operators.temporal import latest_per_key
 from bedcensus.plans.feeds.cleaning import clean_hhs, is_valid_report
 from bedcensus.schema import ARRIVAL_ORDER, BEDS, PK, WEEK
+from bedcensus.sources.warehouse import Dataset, Warehouse
+from bedcensus.streaming.sink import commit_batches
 
 FEED_HEALTH = "live/feed_health"
 LAST_REPORTS = "live/last_reports"
 
 LATE_AFTER_DAYS = 21
+# After so many batches the last reports that they added are merged into one row per hospital again.
+MERGE_AFTER_BATCHES = 32
 
+_FILE_COUNTS = f"{FEED_HEALTH}_state"
+_COUNTS = ("row_count", "bad_rows", "keyless_rows")
+_RECENCY = [WEEK, *ARRIVAL_ORDER]
 
-def feed_health(raw: DataFrame, listing: DataFrame) -> DataFrame:
-    """By week of arrival, from Monday: the rows of listed files, and how many are unreadable, keyless or late."""
-    arrivals = listing.selectExpr("file_id", "date(received_at) AS arrived")
-    return (
-        clean_hhs(raw)
-        .join(arrivals, "file_id")
-        .groupBy(F.trunc("arrived", "week").alias("window_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("is_bad").alias("bad_rows"),
-            F.count_if(has_null(BEDS.keys)).alias("keyless_rows"),
-            F.count_if(F.datediff("arrived", WEEK) > LATE_AFTER_DAYS).alias("late_rows"),
-        )
-    )
 
+def start_feed_health(
+    raw: DataFrame, listing: Callable[[], DataFrame], root: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``FEED_HEALTH``: by week of arrival, the rows of listed files and how many are unreadable, keyless or late.
 
-def last_reports(raw: DataFrame, today: date | None = None) -> DataFrame:
-    """Each hospital's newest valid report. A late report of an older week does not displace it.
+    ``listing`` is called for every batch. Counts are kept per file, so a file also counts if its rows land
+    before it is listed, from the next batch on.
+    """
+    sums = [F.sum(count).alias(count) for count in _COUNTS]
+
+    def stage(warehouse: Warehouse, batch: DataFrame) -> list[Dataset]:
+        entries = batch.unionByName(warehouse.read(_FILE_COUNTS)) if _FILE_COUNTS in warehouse else batch
+        state = warehouse.stage_replace(_FILE_COUNTS, entries.groupBy("file_id", WEEK).agg(*sums))
+        files = warehouse.read_staged(state).join(listing().selectExpr("file_id", "date(received_at) AS arrived"), "file_id")
+        late = F.expr(f"sum(IF(datediff(arrived, {WEEK}) > {LATE_AFTER_DAYS}, row_count, 0)) AS late_rows")
+        weeks = files.groupBy(F.trunc("arrived", "week").alias("window_start")).agg(*sums, late)
+        return [state, warehouse.stage_replace(FEED_HEALTH, weeks)]
+
+    flags = (F.lit(True), F.col("is_bad"), has_null(BEDS.keys))
+    rows = clean_hhs(raw).select("file_id", WEEK, *(flag.cast("long").alias(count) for flag, count in zip(flags, _COUNTS)))
+    return commit_batches(rows, root, FEED_HEALTH, stage, every)
+
+
+def start_last_reports(raw: DataFrame, root: str, today: date | None = None, every: str | None = None) -> StreamingQuery:
+    """Keep each hospital's newest valid report. A late report of an older week does not displace it.
 
-    The state is one row per hospital, nearly all of which every weekly file renews.
+    A batch adds rows for just the hospitals that it names, so ``LAST_REPORTS`` is read through ``last_reports``.
     """
-    reports = clean_hhs(raw).where(is_valid_report(today)).select(PK, WEEK, *ARRIVAL_ORDER, "hospital_name")
-    return latest_per_key(reports, [PK], [WEEK, *ARRIVAL_ORDER])
+
+    def stage(warehouse: Warehouse, renewed: DataFrame) -> list[Dataset]:
+        if LAST_REPORTS not in warehouse or len(warehouse.paths(LAST_REPORTS)) < MERGE_AFTER_BATCHES:
+            return [warehouse.stage_append(LAST_REPORTS, renewed)]
+        merged = latest_per_key(warehouse.read(LAST_REPORTS).unionByName(renewed), [PK], _RECENCY)
+        return [warehouse.stage_replace(LAST_REPORTS, merged)]
+
+    reports = clean_hhs(raw).where(is_valid_report(today)).select(PK, *_RECENCY, "hospital_name")
+    return commit_batches(latest_per_key(reports, [PK], _RECENCY), root, LAST_REPORTS, stage, every, "update")
+
+
+def last_reports(warehouse: Warehouse) -> DataFrame:
+    """Each hospital's newest report, as ``start_last_reports`` has stored it."""
+    return latest_per_key(warehouse.read(LAST_REPORTS), [PK], _RECENCY)
 
 
-def silent_hospitals(stored_last_reports: DataFrame) -> DataFrame:
+def silent_hospitals(warehouse: Warehouse) -> DataFrame:
     """The hospitals whose last report is older than the newest report of anybody."""
-    current_week = F.lit(stored_last_reports.agg(F.max(WEEK)).first()[0])
-    return stored_last_reports.where(F.col(WEEK) < current_week).select(
-        PK, "hospital_name", F.col(WEEK).alias("last_reported"), F.datediff(current_week, WEEK).alias("days_silent")
-    )
+    current_week = F.lit(warehouse.read(LAST_REPORTS).agg(F.max(WEEK)).first()[0])
+    silent = last_reports(warehouse).where(F.col(WEEK) < current_week)
+    days = F.datediff(current_week, WEEK).alias("days_silent")
+    return silent.select(PK, "hospital_name", F.col(WEEK).alias("last_reported"), days)

@@ -18,7 +18,6 @@ from bedcensus.sources.scratch import new_folder
 from bedcensus.sources.tables import read_table, stream_feed
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.streaming import loads, monitors
-from bedcensus.streaming.sink import publish_aggregate
 from bedcensus.streaming.weekly_state import BedRevisions, CovidByCity, LiveFigure, RecordsLoaded
 
 
@@ -42,16 +41,18 @@ def stream_load_cms(spark: SparkSession, data_dir: str, today: date = LOAD_DATE,
 
 def stream_feed_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep count, by week of arrival, of the weekly rows that are unreadable, keyless or late."""
-    counts = monitors.feed_health(stream_feed(spark, data_dir, HHS_FEED), read_table(spark, data_dir, FEED_FILES))
-    return _published(counts, monitors.FEED_HEALTH, root)
+    root, listing = root or new_folder(spark, "live"), partial(read_table, spark, data_dir, FEED_FILES)
+    monitors.start_feed_health(stream_feed(spark, data_dir, HHS_FEED), listing, root).awaitTermination()
+    return Warehouse(spark, root).read(monitors.FEED_HEALTH)
 
 
 def stream_nonreporting(
     spark: SparkSession, data_dir: str, today: date = LOAD_DATE, root: str | None = None
 ) -> DataFrame:
     """Keep each hospital's last report current, and return those that have fallen silent."""
-    reports = monitors.last_reports(stream_feed(spark, data_dir, HHS_FEED), today)
-    return monitors.silent_hospitals(_published(reports, monitors.LAST_REPORTS, root))
+    root = root or new_folder(spark, "live")
+    monitors.start_last_reports(stream_feed(spark, data_dir, HHS_FEED), root, today).awaitTermination()
+    return monitors.silent_hospitals(Warehouse(spark, root))
 
 
 def stream_records_loaded(
@@ -76,13 +77,6 @@ def stream_bed_revisions(
     return _followed(spark, data_dir, BedRevisions(root or new_folder(spark, "live"), today))
 
 
-def _published(aggregate: DataFrame, name: str, root: str | None) -> DataFrame:
-    spark = aggregate.sparkSession
-    root = root or new_folder(spark, "live")
-    publish_aggregate(aggregate, root, name).awaitTermination()
-    return Warehouse(spark, root).read(name)
-
-
 def _followed(spark: SparkSession, data_dir: str, figure: LiveFigure) -> DataFrame:
     figure.start(stream_feed(spark, data_dir, HHS_FEED)).awaitTermination()
     return Warehouse(spark, figure.root).read(figure.name)

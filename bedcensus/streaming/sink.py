@@ -43,6 +43,7 @@ def commit_batches(
     name: str,
     stage: Callable[[Warehouse, DataFrame], Sequence[Dataset]],
     every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that commits what ``stage`` writes for each batch of new rows.
 
@@ -53,13 +54,4 @@ def commit_batches(
         if batch_id > warehouse.progress.get(name, -1):
             warehouse.commit(*stage(warehouse, batch), progress={name: batch_id})
 
-    return for_each_batch(stream, root, name, commit_once, every)
-
-
-def publish_aggregate(aggregate: DataFrame, root: str, name: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream that keeps the dataset ``name`` equal to a streaming aggregate. Repeating a batch does no harm."""
-
-    def publish(warehouse: Warehouse, rows: DataFrame, _: int) -> None:
-        warehouse.publish(name, rows)
-
-    return for_each_batch(aggregate, root, name, publish, every, "complete")
+    return for_each_batch(stream, root, name, commit_once, every, output_mode)

@@ -1,6 +1,7 @@
 """The streams end with the same result however the rows are batched, and despite a stop in the middle of a batch."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from bedcensus.cli import main
 from bedcensus.plans.dates import LOAD_DATE
 from bedcensus.plans.loading.load import load_log
-from bedcensus.schema import ADULT_BEDS, CMS_FEED, CMS_HEADERS, HHS_FEED, HHS_FIELDS, HOSPITALS
-from bedcensus.sources.tables import stream_feed
+from bedcensus.schema import ADULT_BEDS, CMS_FEED, CMS_HEADERS, FEED_FILES, HHS_FEED, HHS_FIELDS, HOSPITALS
+from bedcensus.sources.tables import read_table, stream_feed
 from bedcensus.sources.warehouse import Warehouse
 from bedcensus.specs import spec_sql
-from bedcensus.streaming import queries
+from bedcensus.streaming import monitors, queries
 from bedcensus.streaming.weekly_state import CovidByCity
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -23,6 +24,7 @@ from tests.support import (
     frame,
     hhs_row,
     hospital,
+    listed_file,
     stop_at_commit,
     write_csv,
     write_parquet,
@@ -74,14 +76,15 @@ def test_stream_survives_stops_just_before_and_just_after_a_commit(spark, tmp_pa
     assert_rows(result, expected)
 
 
-def test_file_that_arrives_in_pieces_stops_the_load_instead_of_losing_rows(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("rest", [["H3"], ["H3", "H4"]], ids=["smaller", "as large"])
+def test_file_that_arrives_in_pieces_stops_the_load_instead_of_losing_rows(spark, warehouse, tmp_path, rest):
     def land_and_run(name, *ids):
         write_parquet(tmp_path / f"{HHS_FEED.name}.parquet" / name, HHS_FEED, [hhs_row(1, pk) for pk in ids])
         return queries.stream_load_hhs(spark, str(tmp_path), root=warehouse.root)
 
     assert land_and_run("first.parquet", "H1", "H2").count() == 2
     with pytest.raises(StreamingQueryException, match="hhs file 1 is already loaded"):
-        land_and_run("rest.parquet", "H3")
+        land_and_run("rest.parquet", *rest)
 
 
 def test_running_stream_withdraws_a_figure_and_rewrites_only_its_week(spark, tmp_path):
@@ -107,6 +110,43 @@ def test_running_stream_withdraws_a_figure_and_rewrites_only_its_week(spark, tmp
     assert second.paths(CovidByCity.name) == first.paths(CovidByCity.name)[:1]
 
 
+def test_running_feed_monitor_counts_files_that_are_listed_after_its_start(spark, tmp_path):
+    root = str(tmp_path / "live")
+
+    def land(table, number, rows):
+        write_parquet(tmp_path / f"{table.name}-{number}", table, rows)
+        (tmp_path / f"{table.name}.parquet").mkdir(exist_ok=True)
+        (tmp_path / f"{table.name}.parquet" / f"{number}.parquet").hardlink_to(tmp_path / f"{table.name}-{number}")
+
+    land(FEED_FILES, 1, [listed_file(1, "hhs")])
+    land(HHS_FEED, 1, [hhs_row(1, "H1")])
+    listing = partial(read_table, spark, tmp_path, FEED_FILES)
+    stream = monitors.start_feed_health(stream_feed(spark, tmp_path, HHS_FEED), listing, root, "100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        land(FEED_FILES, 2, [listed_file(2, "hhs")])
+        land(HHS_FEED, 2, [hhs_row(2, None), hhs_row(2, "H2", "2022-12-30"), hhs_row(3, "H3", zip="")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(Warehouse(spark, root).read(monitors.FEED_HEALTH), [(day("2023-01-02"), 3, 0, 1, 2)])
+
+    land(FEED_FILES, 3, [listed_file(3, "hhs")])
+    land(HHS_FEED, 3, [hhs_row(4, "H4")])
+    assert_rows(queries.stream_feed_health(spark, tmp_path, root), [(day("2023-01-02"), 4, 1, 1, 3)])
+
+
+def test_one_report_stores_one_row_until_the_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "MERGE_AFTER_BATCHES", 2)
+    root, stored = str(tmp_path / "live"), []
+    batches = [[hhs_row(1, f"H{number}") for number in range(9)], [hhs_row(2, "H0", "2022-10-14")], [hhs_row(3, "H0")]]
+    for number, rows in enumerate(batches):
+        write_parquet(tmp_path / f"{HHS_FEED.name}.parquet" / f"{number}.parquet", HHS_FEED, rows)
+        silent = queries.stream_nonreporting(spark, tmp_path, root=root)
+        stored.append([spark.read.parquet(path).count() for path in Warehouse(spark, root).paths(monitors.LAST_REPORTS)])
+    assert stored == [[9], [9, 1], [9]] and silent.where("days_silent = 7").count() == 8
+
+
 def test_landing_folder_loads_each_file_once_despite_a_stop_and_a_faulty_file(spark, warehouse, tmp_path):
     for feed in ("hhs", "cms"):
         (tmp_path / feed).mkdir()
