@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -19,6 +19,17 @@ from bedcensus.sources.warehouse import Dataset, Warehouse
 
 TREND = "reports/trend"
 _TREND_FIGURES = ("beds_used", "covid_beds_used")
+# The hospital weeks that the trend leaves out until their hospital is known.
+_LEFT_OUT = "reports/trend_left_out"
+
+# The reports that have an order: each sort key, and whether it ascends.
+_SORT_KEYS = {
+    "records_loaded": {WEEK: True},
+    "bed_summary": {WEEK: False},
+    "beds_used_trend": {WEEK: True},
+    "nonreporting_hospitals": {"last_reported": False, "hospital_name": True},
+    "utilization_over_time": dict.fromkeys((WEEK, *weekly.CITY), True),
+}
 
 
 @dataclass(frozen=True)
@@ -33,6 +44,7 @@ class Edition:
         return f"reports/{self.as_of or 'undated'}/{report}"
 
     def read(self, report: str) -> DataFrame:
+        """A report, in its order if it has one."""
         return self.warehouse.read(self.dataset_name(report))
 
     def contents(self) -> DataFrame:
@@ -45,7 +57,7 @@ class Edition:
 def publish_weekly_report(warehouse: Warehouse, as_of: date | None = None) -> Edition:
     """Write the seven reports for ``as_of``, by default the newest week, in place of any earlier ones of that date."""
     hospitals, beds, quality = warehouse.tables()
-    as_of = as_of or weekly.latest_week(beds).first()[WEEK]
+    as_of = as_of or warehouse.newest_date(BEDS.name)
     with temporary_folder(warehouse.spark) as folder:
         # The two reports over all time share the one join of the whole bed table.
         city_totals = materialize(weekly.place_totals(hospitals, beds), folder)
@@ -61,7 +73,8 @@ def publish_weekly_report(warehouse: Warehouse, as_of: date | None = None) -> Ed
         edition = Edition(warehouse, as_of, tuple(reports))
 
         def stage(report: str) -> Dataset:
-            return warehouse.stage_replace(edition.dataset_name(report), reports[report]())
+            staged = warehouse.stage_replace(edition.dataset_name(report), reports[report]())
+            return replace(staged, sort_by=_SORT_KEYS.get(report, {}))
 
         warehouse.commit(*run_together(warehouse.spark, [partial(stage, report) for report in reports]))
     return edition
@@ -75,16 +88,14 @@ def exact_trend(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
 def refresh_trend(warehouse: Warehouse) -> DataFrame:
     """Bring the stored trend up to date and return it.
 
-    The first call computes every week. Later calls replace only the weeks that loads have touched since.
+    The first call computes every week. Later calls read and replace only the weeks that loads have touched since.
     """
-    hospitals, beds, _ = warehouse.tables()
-    if TREND in warehouse:
-        weeks = _affected_weeks(warehouse, beds, warehouse.progress[TREND])
-        fresh = exact_trend(hospitals, warehouse.read(BEDS.name, weeks))
-        staged = warehouse.stage_partitions(TREND, fresh, WEEK, partitions=weeks)
-    else:
-        staged = warehouse.stage_replace(TREND, exact_trend(hospitals, beds), WEEK)
-    warehouse.commit(staged, progress={TREND: warehouse.version})
+    weeks = _affected_weeks(warehouse, warehouse.progress[TREND]) if _LEFT_OUT in warehouse else None
+    hospitals, beds = warehouse.read(HOSPITALS.name), warehouse.read(BEDS.name, weeks)
+    fresh = {TREND: exact_trend(hospitals, beds), _LEFT_OUT: beds.select(*BEDS.keys).join(hospitals, PK, "left_anti")}
+    stage = warehouse.stage_replace if weeks is None else partial(warehouse.stage_partitions, partitions=weeks)
+    staged = run_together(warehouse.spark, [partial(stage, name, rows, WEEK) for name, rows in fresh.items()])
+    warehouse.commit(*staged, progress={TREND: warehouse.version})
     return warehouse.read(TREND)
 
 
@@ -97,9 +108,9 @@ def compare_trends(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.selectExpr(WEEK, status, *(column for pair in figures for column in pair))
 
 
-def _affected_weeks(warehouse: Warehouse, beds: DataFrame, since_version: int) -> list[date]:
+def _affected_weeks(warehouse: Warehouse, since_version: int) -> list[date]:
     """Weeks with changed rows, and weeks whose rows were left out until their hospital became known."""
     revised = changed_keys(warehouse, BEDS, since_version)
     new_hospitals = changed_keys(warehouse, HOSPITALS, since_version).where("is_new")
-    adopted = beds.join(new_hospitals, PK, "left_semi")
+    adopted = warehouse.read(_LEFT_OUT).join(new_hospitals, PK, "left_semi")
     return distinct_dates(revised.select(WEEK).union(adopted.select(WEEK)), WEEK)

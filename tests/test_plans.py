@@ -2,6 +2,8 @@
 
 import re
 from contextlib import ExitStack
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,18 +11,28 @@ from pyspark.sql import functions as F
 from bedcensus.operators.changes import changed_cells, with_stored
 from bedcensus.operators.salted import with_group_figures
 from bedcensus.operators.temporal import with_previous
+from bedcensus.plans.analyses import publish_analyses
 from bedcensus.plans.dates import LOAD_DATE, REPORT_DATE
 from bedcensus.plans.feeds.cleaning import clean_hhs, is_valid_report
-from bedcensus.plans.loading.deliveries import hhs_deliveries
+from bedcensus.plans.loading.deliveries import LOADED, DeliveredFile, Deliveries, hhs_deliveries
 from bedcensus.plans.loading.load import load
-from bedcensus.plans.loading.targets import plan_merge
-from bedcensus.plans.reports import weekly
+from bedcensus.plans.loading.targets import of_delivered_hospitals, plan_merge, target_of
+from bedcensus.plans.reports import publishing, weekly
 from bedcensus.plans.trends import capacity, ratings
-from bedcensus.schema import BEDS, COVID_USED, HHS_FEED, PK, WAREHOUSE_TABLES, WEEK
+from bedcensus.schema import BEDS, CMS, COVID_USED, HHS_FEED, HOSPITALS, PK, QUALITY, WAREHOUSE_TABLES, WEEK
 from bedcensus.sources.scratch import bucketed_copy
 from bedcensus.sources.tables import read_table
 from bedcensus.sources.warehouse import Warehouse
-from tests.support import assert_rows, frame, hhs_row, settings
+from tests.support import assert_rows, bed_row, day, frame, hhs_row, hospital, settings, tuples
+
+# Spark's default handling of skew, scaled down to small tables.
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+}
 
 
 @pytest.fixture(scope="module")
@@ -107,14 +119,50 @@ def test_bucketed_copies_are_joined_and_windowed_without_a_shuffle(spark, stocke
 def test_comparison_with_a_stored_table_is_a_join_that_spark_splits_for_a_flooded_key(spark, plan):
     rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS figure")
     stored = spark.range(90_000).selectExpr("id AS key", "id AS figure")
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    }
-    with settings(spark, scaled_down):
+    with settings(spark, SMALL_SKEW):
         cells = changed_cells(with_stored(rows, stored, ["key"], ["figure"]), ["figure"], keep=["key"])
         assert len(cells.collect()) == 29_999
     assert "skew=true" in plan(cells)
+
+
+@pytest.mark.parametrize("step", ["merge", "rejects"])
+def test_flooded_key_is_split_where_ratings_meet_the_troubled_hospitals(spark, plan, step):
+    ids = spark.range(90_000).selectExpr("id AS row_id", "1L AS file_id", f"string(id) AS {PK}")
+    rated = "DATE '2022-10-07' AS record_date", "hash(row_id) AS quality_rating", "false AS is_bad", "true AS has_rating"
+    rows = ids.withColumn(PK, F.expr(f"IF(row_id % 2 = 0, '0', {PK})")).selectExpr("*", *rated)
+    failed = ids.selectExpr("'cms' AS feed", "file_id", PK, "'insert' AS action", "bigint(NULL) AS winner_row_id")
+    with settings(spark, SMALL_SKEW):
+        if step == "merge":
+            delivery = Deliveries(CMS, [DeliveredFile(1, LOADED, REPORT_DATE)], rows)
+            rejected = plan_merge(QUALITY, frame(spark, QUALITY, []), [delivery], LOAD_DATE, failed).agg(F.sum("rejected"))
+        else:
+            rejected = target_of(CMS, QUALITY).rejects(rows, failed, LOAD_DATE, failed).agg(F.count("reason"))
+        assert tuples(rejected) == [(90_000,)]
+    assert "skew=true" in plan(rejected)
+
+
+def test_undelivered_hospitals_stay_out_of_the_merge(spark, stocked):
+    hospitals = stocked.read(HOSPITALS.name)
+    pk = hospitals.first()[PK]
+    delivery = hhs_deliveries(frame(spark, HHS_FEED, [hhs_row(1, pk), hhs_row(1, pk), hhs_row(1, "unknown")]))
+    assert tuples(of_delivered_hospitals(hospitals, [delivery]).select(PK)) == [(pk,)]
+
+
+def test_refresh_after_a_new_hospital_reads_only_the_affected_weeks(spark, warehouse):
+    weeks = [bed_row("known", "09-23", covid_used=1), bed_row("known", "09-30", covid_used=2), bed_row("new", "09-30", covid_used=4)]
+    warehouse.publish(HOSPITALS.name, frame(spark, HOSPITALS, [hospital("known")]))
+    warehouse.publish(BEDS.name, frame(spark, BEDS, weeks))
+    publishing.refresh_trend(warehouse)
+    load(warehouse, [hhs_deliveries(frame(spark, HHS_FEED, [hhs_row(1, "new", covid_used="8")]))], LOAD_DATE)
+    with patch.object(warehouse, "read_staged", wraps=warehouse.read_staged) as reads:
+        trend = publishing.refresh_trend(warehouse)
+        assert warehouse.newest_date(BEDS.name) == day("10-07")
+    assert [read.args[1] for read in reads.call_args_list if read.args[0].name == BEDS.name] == [[day("09-30"), day("10-07")]]
+    assert_rows(trend.select(WEEK, "covid_beds_used"), [(day("09-23"), 1), (day("09-30"), 6), (day("10-07"), 8)])
+
+
+def test_published_analyses_leave_no_intermediate_results(spark, stocked):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    publish_analyses(stocked, ["box_stats_by_rating", "link_hospital_ids"])
+    assert set(shared.iterdir()) == before

@@ -4,7 +4,7 @@ import pytest
 
 from bedcensus.plans.reports import adhoc, publishing, queries
 from bedcensus.sources.warehouse import Warehouse
-from tests.support import assert_rows, bed_row, day, hospital, rating, tuples, write_tables
+from tests.support import assert_rows, bed_row, day, hospital, rating, settings, tuples, write_tables
 
 
 def week(pk, date, *figures):
@@ -98,6 +98,17 @@ def test_publishing_again_replaces_that_date_and_keeps_the_others(spark, folder)
     assert_rows(earlier.read("covid_by_city"), queries.covid_by_city(spark, folder))
 
 
+def test_published_reports_come_back_in_order_from_several_files(spark, data_root):
+    sample = str(data_root / "sf0.001")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        edition = publishing.publish_weekly_report(Warehouse.create(spark, adopt=sample), day("10-07"))
+    reopened = Warehouse(spark, edition.warehouse.root)
+    for report in ("records_loaded", "bed_summary", "beds_used_trend", "nonreporting_hospitals", "utilization_over_time"):
+        stored = reopened.read(edition.dataset_name(report))
+        assert len(stored.inputFiles()) > 1
+        assert_rows(stored, getattr(queries, report)(spark, sample), ordered=True)
+
+
 def test_sql_parameters_are_values_and_never_text(spark, folder):
     assert_rows(queries.sql_with_params(spark, folder, as_of=day("09-09")), [("PA", 4, 1, 4.0)])
     tables = Warehouse.create(spark, adopt=folder).tables()
