@@ -33,11 +33,19 @@ def new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def changed_rows(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], columns: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    within: Sequence[str] = (),
+    unreadable: str = "false",
 ) -> DataFrame:
-    """All rows of each stored key of which any row differs, judged apart for each value of ``within``."""
+    """All rows of each stored key of which any row differs, judged apart for each value of ``within``.
+
+    A row that meets the condition ``unreadable`` always differs, since its nulls stand for unknown values.
+    """
     paired = with_stored(rows, stored, keys, columns)
-    compared = materialize(paired.withColumn("differs", differs(columns)).drop("stored"))
+    compared = materialize(paired.withColumn("differs", F.expr(unreadable) | differs(columns)).drop("stored"))
     any_differs = [F.bool_or("differs").alias("is_changed")]
     changed = with_group_figures(compared, [*within, *keys], any_differs, spread_by="row_id", having="is_changed")
     return changed.drop("differs", "is_changed")

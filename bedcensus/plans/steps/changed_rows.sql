@@ -1,5 +1,3 @@
-WITH delivered AS (SELECT *, [*COLUMNS('_7_day_avg')] AS figures FROM $offered_bed_rows),
-stored AS (SELECT hospital_pk, collection_week, [*COLUMNS('_7_day_avg')] AS stored_figures FROM hospital_beds)
 SELECT file_id, hospital_pk, collection_week, row_id, COLUMNS('_7_day_avg')
-FROM delivered JOIN stored USING (hospital_pk, collection_week)
-QUALIFY bool_or(figures IS DISTINCT FROM stored_figures) OVER (PARTITION BY file_id, hospital_pk, collection_week)
+FROM $offered_bed_rows
+WHERE row_id IN (SELECT row_id FROM $bed_change_set WHERE action = 'update')

@@ -13,6 +13,7 @@ from bedcensus.operators.salted import with_group_figures
 from bedcensus.operators.temporal import latest_per_key
 from bedcensus.plans.audits.preview import beds_of_delivered_weeks
 from bedcensus.plans.dates import LOAD_DATE
+from bedcensus.plans.feeds.cleaning import is_valid_report
 from bedcensus.plans.feeds.queries import clean_cms_feed, clean_hhs_feed
 from bedcensus.schema import (
     ARRIVAL_ORDER,
@@ -53,13 +54,18 @@ def check_not_future(spark: SparkSession, data_dir: str, today: date = LOAD_DATE
     return _bed_rows(spark, data_dir).where(constraints.is_future(WEEK, today))
 
 
-def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly rows whose key has a null or was used by an earlier row of their file, with the ``rule`` broken."""
-    rows = materialize(_bed_rows(spark, data_dir).drop(*MEASURES))
+def check_primary_key(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
+    """The weekly rows with a null in their key, and the valid ones that would insert a key a second time in their file.
+
+    ``rule`` says which. A row that breaks another rule blocks no later one, and rows of stored keys are updates.
+    """
+    cleaned = clean_hhs_feed(spark, data_dir).select(*BEDS.keys, *ARRIVAL_ORDER, is_valid_report(today).alias("is_valid"))
+    inserts = materialize(changes.new_rows(cleaned, _baseline(spark, data_dir), BEDS.keys))
     figures = [F.min("row_id").alias("first_id"), F.count("*").alias("uses")]
-    grouped = with_group_figures(rows, ["file_id", *BEDS.keys], figures, "row_id", having="uses > 1", how="left")
-    rules = {NULL_KEY: constraints.has_null(BEDS.keys), DUPLICATE_KEY: F.expr("row_id > first_id")}
-    return grouped.select(*rows.columns, constraints.first_violation(rules).alias("rule")).where("rule IS NOT NULL")
+    repeated = with_group_figures(inserts.where("is_valid"), ["file_id", *BEDS.keys], figures, "row_id", having="uses > 1")
+    broken = {NULL_KEY: inserts.where(constraints.has_null(BEDS.keys)), DUPLICATE_KEY: repeated.where("row_id > first_id")}
+    keyless, later = (rows.select(*BEDS.keys, *ARRIVAL_ORDER, F.lit(rule).alias("rule")) for rule, rows in broken.items())
+    return keyless.union(later)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +81,18 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of a file's rows for each stored hospital week that any of them would change."""
-    rows, beds = _bed_rows(spark, data_dir), _baseline(spark, data_dir)
-    return changes.changed_rows(rows, beds, BEDS.keys, MEASURES, within=["file_id"])
+    """The updates of each file: all its rows for a stored hospital week of which any differs or is unreadable."""
+    rows = clean_hhs_feed(spark, data_dir).select(*BEDS.keys, *ARRIVAL_ORDER, *MEASURES, "is_bad")
+    updates = changes.changed_rows(rows, _baseline(spark, data_dir), BEDS.keys, MEASURES, ["file_id"], "is_bad")
+    return updates.drop("is_bad")
 
 
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospital table with the weekly files' new hospitals added, each from its last readable row."""
+    """The hospital table with the weekly files' new hospitals added, each from its first readable row."""
     hospitals = read_table(spark, data_dir, HOSPITALS)
     readable = clean_hhs_feed(spark, data_dir).where(f"NOT is_bad AND {PK} IS NOT NULL")
-    newest = latest_per_key(readable.select(PK, *ARRIVAL_ORDER, *HHS_ATTRIBUTES), [PK]).drop(*ARRIVAL_ORDER)
-    return changes.insert_rows(hospitals, changes.new_rows(newest, hospitals, [PK]))
+    first = readable.groupBy(PK).agg(F.min_by(F.struct(*HHS_ATTRIBUTES), F.struct(*ARRIVAL_ORDER)).alias("first"))
+    return changes.insert_rows(hospitals, changes.new_rows(first.select(PK, "first.*"), hospitals, [PK]))
 
 
 def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
