@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ from bedcensus.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 FOLDS = 5
-# The commonest traits get a weight of their own; any rarer ones count as average.
-MAX_TRAITS = 256
+# Traits are hashed, so every one counts however many there are, and no list of them is gathered.
+TRAIT_BUCKETS = 1 << 14
 
 # Shares that describe a hospital, each as its part and its whole.
 _SHARES = {
@@ -50,15 +50,14 @@ def predict_rating(hospitals: DataFrame, beds: DataFrame, quality: DataFrame) ->
     profiles = materialize(_profiles(hospitals, beds, quality))
     if profiles.isEmpty():
         return profiles.selectExpr(PK, "known_rating", "double(NULL) AS predicted_rating")
-    encoder = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS)
-    encoded = encoder.fit(profiles).transform(profiles)
+    encoded = HashingTF(inputCol="traits", outputCol="trait_flags", numFeatures=TRAIT_BUCKETS).transform(profiles)
     rows = VectorAssembler(inputCols=["trait_flags", *_FIGURES], outputCol="features").transform(encoded)
 
     def predict(fold: int) -> DataFrame:
         examples, held_out = rows.where(f"fold <> {fold} AND known_rating IS NOT NULL"), rows.where(f"fold = {fold}")
         if examples.isEmpty():
             return held_out.withColumn("prediction", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
-        regression = LinearRegression(labelCol="known_rating", solver="normal", regParam=0.01)
+        regression = LinearRegression(labelCol="known_rating", solver="l-bfgs", regParam=0.01, tol=1e-4)
         return regression.fit(examples).transform(held_out)
 
     folds = run_together(hospitals.sparkSession, [partial(predict, fold) for fold in range(FOLDS)])
