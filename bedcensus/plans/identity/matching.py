@@ -1,8 +1,11 @@
 """Match facilities that report under a placeholder, hashed or mistyped id to known hospitals.
 
-A match needs two independent kinds of evidence to agree, since chains share names and campuses share
-addresses. Each rule is written as a join key, and the hospitals are reduced to one row per key first,
-so the work grows with the number of facilities however many of them look alike.
+Candidates are the hospitals that share a selective key with a facility: one clue, such as a telling word
+of the name, together with one anchor, such as the zip. Each is scored by the similarity of name, address and
+position. A match needs two independent kinds of evidence, since chains share names and campuses share addresses.
+
+Clues get finer, from single words up to the whole description. Hospitals that crowd under a coarse key are
+reached through their finer ones, so a large city gives no more candidates per facility than a village.
 """
 
 from __future__ import annotations
@@ -14,39 +17,47 @@ from pyspark.sql import functions as F
 
 from bedcensus.functions.geo import distance_km
 from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, missing_to_null, parse_point, parse_zip
+from bedcensus.functions.similarity import similarity, standard_words, telling_words, weighted
 from bedcensus.operators.reshape import with_columns_once
-from bedcensus.operators.salted import salted_join
+from bedcensus.operators.salted import with_group_figures
 from bedcensus.schema import CMS, CMS_COLUMN_NAMES, HHS, PK, POINT
-from bedcensus.sources.scratch import materialize
+from bedcensus.sources.scratch import materialize, temporary_folder
 
 # What facilities without an id send.
 PLACEHOLDER_IDS = ("9999999999",)
 
-# Words in a name or an address that point to a part of a site rather than to another site.
-_PART_OF_SITE = r" (main campus|(building|bldg|suite|ste|floor|unit|loading dock) \w+)\b"
+# A key that more different descriptions share is crowded.
+CROWD = 16
+NEAR_KM, FAR_KM = 1, 50
 
-# Positions are compared on a grid of 0.002 degrees. Two within 0.001 degrees (about 100 m) always agree.
-_SPOTS_PER_DEGREE = 500
+# Positions are anchored on a grid of 0.02 degrees. Two within 0.01 degrees (about 1 km) always share a spot.
+_SPOTS_PER_DEGREE = 50
 # A hospital names its own grid spot and a facility the four nearest, so that no grid line parts close positions.
 _OWN_SPOT = ((0, 0),)
 _NEAREST_SPOTS = ((-0.5, -0.5), (-0.5, 0.5), (0.5, -0.5), (0.5, 0.5))
 
-# A name stands for its set of words and for that set less any one, so a word may be misspelt, added or moved.
-_NAME_VARIANTS = "array_append(transform(split(name, ' '), word -> nullif(word_set ^ xxhash64(word), 0)), word_set)"
-
-# The rules, strongest first. Each is SQL for the keys of a description; two that share a key match.
+_SIMILAR_NAME, _SIMILAR_ADDRESS = "name_similarity >= 0.75", "address_similarity >= 0.7"
+_NOT_ELSEWHERE = f"(zip <> matched.zip AND distance_km > {FAR_KM}) IS NOT TRUE"
+# The evidence that is enough for a match. The first rule that holds names it.
 RULES = {
-    "id_and_name": "array(id || '|' || name)",
-    "id_and_address": "array(id || '|' || street)",
-    "name_and_address": "array(name || '|' || street || '|' || zip)",
-    "name_and_position": "transform(spots, spot -> name || '|' || spot)",
-    "address_and_position": "transform(spots, spot -> street || '|' || spot)",
-    "similar_name_and_address": f"transform({_NAME_VARIANTS}, variant -> variant || '|' || street || '|' || zip)",
-    "name_and_similar_address": "array(name || '|' || street_sound || '|' || zip)",
+    "id_and_name": f"id = matched.id AND {_SIMILAR_NAME}",
+    "id_and_address": f"id = matched.id AND {_SIMILAR_ADDRESS}",
+    "name_and_address": f"name_similarity = 1 AND address_similarity = 1 AND {_NOT_ELSEWHERE}",
+    "name_and_position": f"{_SIMILAR_NAME} AND distance_km <= {NEAR_KM}",
+    "address_and_position": f"address_similarity >= 0.85 AND distance_km <= {NEAR_KM}",
+    "similar_name_and_address": f"{_SIMILAR_NAME} AND address_similarity = 1 AND {_NOT_ELSEWHERE}",
+    "name_and_similar_address": f"{_SIMILAR_NAME} AND {_SIMILAR_ADDRESS} AND {_NOT_ELSEWHERE}",
 }
+# The terms of a candidate's score. Those that are null add nothing.
+_SCORE = (
+    "name_similarity",
+    "address_similarity",
+    f"1 / (1 + distance_km / {NEAR_KM})",
+    "int(id = matched.id)",
+    "int(zip = matched.zip) / 4",
+)
 
 _DESCRIPTION = ["hospital_name", "address", "zip"]
-_FACILITY = ["feed", "reported_id", *_DESCRIPTION]
 
 
 def unidentified_facilities(
@@ -76,42 +87,19 @@ def unidentified_facilities(
 def match_facilities(
     facilities: DataFrame, hospitals: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_IDS
 ) -> DataFrame:
-    """Give each facility the known ``hospital_pk`` that meets the strongest rule, or null if none meets any.
+    """Give each facility the known ``hospital_pk`` with the best score among those that meet a rule, or else null.
 
-    If several meet that rule, the lowest id is given and ``is_ambiguous`` is true. The similarities
-    (0 to 1, by edit distance) and the distance are there for whoever confirms the match.
+    ``facilities`` has reported_id, hospital_name, address, zip, lat and long; its other columns are kept. If
+    several hospitals tie, the lowest id is given and ``is_ambiguous`` is true. The ``rule``, the similarities
+    (0 to 1) and the distance are there for whoever confirms the match.
     """
-    known = _known(hospitals, placeholders)
-    owners = (
-        _match_keys(known, PK, PK, _OWN_SPOT)
-        .groupBy("rank", "key")
-        .agg(F.min(PK).alias("lowest"), F.max(PK).alias("highest"))
-    )
-    asking = materialize(facilities).withColumn("facility", F.struct(*_FACILITY))
-    asked = _match_keys(asking, "facility", "reported_id", _NEAREST_SPOTS)
-    best = (
-        salted_join(asked, owners, ["rank", "key"], spread_by="facility")
-        .groupBy("facility")
-        .agg(F.expr("min(struct(rank, lowest)) AS first"), F.expr("max(struct(-rank, highest)) AS last"))
-        .selectExpr(
-            "facility",
-            f"first.lowest AS {PK}",
-            f"array{tuple(RULES)}[first.rank] AS rule",
-            "first.lowest <> last.highest AS is_ambiguous",
-        )
-    )
-    matched = known.selectExpr(PK, *(f"{c} AS matched_{c}" for c in ("hospital_name", "address", "lat", "long")))
-    return asking.join(best.join(matched, PK), "facility", "left").select(
-        *_FACILITY,
-        "row_count",
-        PK,
-        "matched_hospital_name",
-        "rule",
-        "is_ambiguous",
-        F.expr(_similarity("hospital_name", "matched_hospital_name")).alias("name_similarity"),
-        F.expr(_similarity("address", "matched_address")).alias("address_similarity"),
-        distance_km("lat", "long", "matched_lat", "matched_long").alias("distance_km"),
-    )
+    numbered = facilities.withColumn("facility", F.monotonically_increasing_id())
+    with temporary_folder(facilities.sparkSession) as folder:
+        asking = materialize(_standardized(numbered, "reported_id"), folder)
+        known = materialize(_standardized(_known(hospitals, placeholders).select(PK, *_DESCRIPTION, "lat", "long"), PK), folder)
+        candidates = _candidates(asking, known, folder).join(known.select(PK, F.struct("*").alias("matched")), PK)
+        best = _best(asking.join(candidates, "facility"))
+        return materialize(asking.select("facility", *facilities.columns).join(best, "facility", "left").drop("facility", "lat", "long"))
 
 
 def _known(hospitals: DataFrame, placeholders: Sequence[str]) -> DataFrame:
@@ -119,30 +107,66 @@ def _known(hospitals: DataFrame, placeholders: Sequence[str]) -> DataFrame:
     return hospitals.where(~F.col(PK).isin(*placeholders))
 
 
-def _words(text: str) -> str:
-    """SQL for a text in lower case, with single spaces in place of all punctuation; null if nothing is left."""
-    return rf"nullif(trim(regexp_replace(lower({text}), r'[^\p{{L}}\p{{M}}\p{{N}}]+', ' ')), '')"
+def _standardized(described: DataFrame, id_column: str) -> DataFrame:
+    """Add the ``id`` without padding and the words of ``name`` and ``street``. The position 0, 0 stands for none."""
+    forms = {
+        "id": f"nullif(trim(LEADING '0' FROM upper(trim({id_column}))), '')",
+        "name": weighted(standard_words("hospital_name")),
+        "street": weighted(standard_words("address")),
+        "lat": "IF(lat = 0 AND long = 0, NULL, lat)",
+    }
+    return described.withColumns({name: F.expr(form) for name, form in forms.items()})
 
 
-def _similarity(text: str, other: str) -> str:
-    one, two = _words(text), _words(other)
-    return f"1 - levenshtein({one}, {two}) / greatest(length({one}), length({two}))"
+def _with_keys(described: DataFrame, spots: Sequence[tuple[float, float]]) -> DataFrame:
+    """One row per description and ``key``: its id, all its words together, and each clue with each anchor."""
 
+    def whole(words: str, spelling: str = "word") -> str:
+        return f"array_join(sort_array(transform({words}.word, word -> {spelling})), ' ')"
 
-def _match_keys(described: DataFrame, owner: str, id_column: str, spots: Sequence[tuple[float, float]]) -> DataFrame:
-    """One row per ``owner`` and ``key``, with the ``rank`` of the key's rule from 0."""
     spot = f"floor(lat * {_SPOTS_PER_DEGREE} + {{}}) || ' ' || floor(long * {_SPOTS_PER_DEGREE} + {{}})"
-    normal_forms = {
-        "id": f"nullif(trim(LEADING '0' FROM upper(trim({id_column}))), '')",
-        "name": f"regexp_replace({_words('hospital_name')}, r'{_PART_OF_SITE}', '')",
-        "street": f"regexp_replace({_words('address')}, r'{_PART_OF_SITE}', '')",
-        "spots": f"array({', '.join(spot.format(*shift) for shift in spots)})",
+    anchors = ", ".join(["'zip ' || zip", "street[0].word", *(spot.format(*shift) for shift in spots)])
+    finer = ", ".join(whole(words, spelling) for spelling in ("soundex(word)", "word") for words in ("name", "street"))
+    parts = {
+        "anchors": f"array_compact(array({anchors}))",
+        "clues": f"flatten(array_compact(array({telling_words('name')}, {telling_words('street')}, array({finer}))))",
+        "all_words": f"{whole('name')} || '|' || {whole('street')}",
     }
-    fuzzy_forms = {
-        "word_set": "aggregate(array_distinct(split(name, ' ')), 0L, (set, word) -> set ^ xxhash64(word))",
-        "street_sound": "array_join(transform(split(street, ' '), w -> IF(w RLIKE '[0-9]', w, soundex(w))), ' ')",
+    anchored = "flatten(transform(array_append(clues, all_words), c -> transform(anchors, a -> nullif(c, a) || '|' || a)))"
+    keyed = with_columns_once(described, {name: F.expr(part) for name, part in parts.items()}).withColumn(
+        "key", F.explode(F.expr(f"array_distinct(array_compact(concat(array(id, all_words), {anchored})))"))
+    )
+    return keyed.withColumn("key", F.xxhash64("key"))
+
+
+def _candidates(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame:
+    """The pairs of facility and hospital that share a key. Hospitals that are described alike count as one under a key."""
+    alike = _with_keys(known, _OWN_SPOT).groupBy("key", F.xxhash64("all_words", "name", "street", "zip"))
+    holders = materialize(alike.agg(F.min(PK).alias(PK), F.expr("count(*) > 1 AS has_twin")).select("key", PK, "has_twin"), folder)
+    selective = with_group_figures(holders, ["key"], [F.count("*").alias("holders")], PK, having=f"holders <= {CROWD}")
+    shared = _with_keys(asking, _NEAREST_SPOTS).select("facility", "key").join(materialize(selective, folder), "key")
+    return shared.groupBy("facility", PK).agg(F.bool_and("has_twin").alias("has_twin"))
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    evidence = {
+        "name_similarity": F.expr(similarity("name", "matched.name")),
+        "address_similarity": F.expr(similarity("street", "matched.street")),
+        "distance_km": distance_km("lat", "long", "matched_lat", "matched_long"),
     }
-    for forms in (normal_forms, fuzzy_forms):
-        described = with_columns_once(described, {name: F.expr(form) for name, form in forms.items()})
-    by_rule = described.selectExpr(owner, f"posexplode(array({', '.join(RULES.values())})) AS (rank, keys)")
-    return by_rule.selectExpr(owner, "rank", "explode(keys) AS key").where("key IS NOT NULL")
+    compared = with_columns_once(pairs.selectExpr("*", "matched.lat AS matched_lat", "matched.long AS matched_long"), evidence)
+    rule = F.coalesce(*(F.when(F.expr(holds), name) for name, holds in RULES.items()))
+    score = F.expr(" + ".join(f"coalesce({term}, 0)" for term in _SCORE))
+    scored = compared.withColumns({"rule": rule, "score": score}).where("rule IS NOT NULL")
+    details = f"{PK}, matched.hospital_name AS matched_hospital_name, rule, has_twin, {', '.join(evidence)}"
+    ends = F.expr(f"min(struct(-score, {details})) AS first"), F.expr(f"max(struct(score, {PK})) AS last")
+    return (
+        scored.groupBy("facility")
+        .agg(*ends)
+        .selectExpr(
+            "facility",
+            *(f"first.{column}" for column in (PK, "matched_hospital_name", "rule")),
+            f"first.has_twin OR first.{PK} <> last.{PK} AS is_ambiguous",
+            *(f"first.{column}" for column in evidence),
+        )
+    )

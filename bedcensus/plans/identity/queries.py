@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedcensus.plans.dates import REPORT_DATE
 from bedcensus.plans.identity import matching, sites
-from bedcensus.schema import BEDS, CMS_FEED, HHS_FEED, HOSPITALS
+from bedcensus.schema import BEDS, CMS_FEED, FACILITY_FORMS, HHS_FEED, HOSPITALS, PK
 from bedcensus.sources.tables import read_table, read_tables
 
 
@@ -26,3 +26,9 @@ def match_hospitals_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility in the feeds that lacks a known id, with the stored hospital that it appears to be, if any."""
     hhs, cms, hospitals = read_tables(spark, data_dir, HHS_FEED, CMS_FEED, HOSPITALS)
     return matching.match_facilities(matching.unidentified_facilities(hhs, cms, hospitals), hospitals)
+
+
+def match_facility_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-typed facility form, with the stored hospital that it appears to come from, if any."""
+    forms, hospitals = read_tables(spark, data_dir, FACILITY_FORMS, HOSPITALS)
+    return matching.match_facilities(forms.withColumnRenamed(PK, "reported_id"), hospitals)

@@ -139,3 +139,10 @@ FEED_FILES = Table(
     },
     keys=("file_id",),
 )
+
+# Hand-typed forms in which facilities describe themselves. They belong to no file, and no load reads them.
+FACILITY_FORMS = Table(
+    "facility_forms",
+    {"row_id": "bigint", **{name: HOSPITALS.columns[name] for name in (PK, *SHARED_ATTRIBUTES, "lat", "long")}},
+    keys=("row_id",),
+)

@@ -1,17 +1,33 @@
 """Matching facilities to hospitals. The names, addresses and misspellings are made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from bedcensus.plans.identity import matching, sites
-from bedcensus.plans.identity.queries import match_hospitals_fuzzy
-from bedcensus.schema import CMS_FEED, HHS_FEED, HOSPITALS, PK, POINT
+from bedcensus.plans.identity.queries import match_facility_forms, match_hospitals_fuzzy
+from bedcensus.schema import CMS_FEED, FACILITY_FORMS, HHS_FEED, HOSPITALS, PK, POINT
 from bedcensus.sources.tables import read_table
 from bedcensus.specs import spec_sql
-from tests.support import assert_rows, cms_row, duck, hhs_row, hospital, write_tables
+from tests.support import assert_rows, cms_row, duck, frame, hhs_row, hospital, write_tables
 
 PLACEHOLDER = matching.PLACEHOLDER_IDS[0]
 
 
+def matches_of(spark, forms, hospitals):
+    """The matched id of each form, in their order."""
+    facilities = frame(spark, FACILITY_FORMS, forms).withColumnRenamed(PK, "reported_id")
+    return [row[PK] for row in matching.match_facilities(facilities, hospitals).orderBy("row_id").collect()]
+
+
+def mistyped(rng, text):
+    """The text with one letter lost, doubled, replaced or swapped with the next."""
+    at = rng.choice([at for at in range(len(text) - 1) if text[at : at + 2].isalpha()])
+    letter, following = text[at], text[at + 1]
+    slip = rng.choice([following, letter * 2 + following, "x" + following, following + letter])
+    return text[:at] + slip + text[at + 2 :]
+
+
 def test_each_rule_matches_and_one_kind_of_evidence_is_not_enough(spark, tmp_path):
     def sent(pk, name, address, zip_code="9", point=None):
         return hhs_row(1, pk, hospital_name=name, address=address, zip=zip_code, **{POINT: point})
@@ -73,6 +89,47 @@ def test_hidden_ids_of_the_sample_are_recovered(spark, data_root):
     assert len(right) >= 0.99 * len(matched) and len(right) >= 0.85 * len(matches)
 
 
+def test_the_most_similar_hospital_is_chosen_despite_abbreviations_and_slips(spark):
+    place = {"zip": 1, "lat": 40, "long": -80}
+    stored = [
+        hospital("1", "Alder Bridge Clinic", address="14 Maple Street", **place),
+        hospital("2", "Alder Ridge Clinic", address="12 Maple Street", **place),
+    ]
+    forms = [
+        hospital(None, "Alder Ridge Clinic", address="12 Maple St", zip=1),
+        hospital(None, "Aldor Ridge Clinic", address="12 Maple St", **place),
+        hospital(None, "Alder Ridge Clinic", address="12 Maple St", zip=9, lat=30, long=-90),
+    ]
+    assert matches_of(spark, forms, frame(spark, HOSPITALS, stored)) == ["2", "2", None]
+
+
+def test_sample_hospitals_are_recognised_with_slips_in_both_name_and_address(spark, data_root):
+    rng, hospitals = random.Random(0), read_table(spark, data_root / "sf0.01", HOSPITALS)
+    described = hospitals.where(F.col(PK) != PLACEHOLDER).dropna(subset=["hospital_name", "address"]).orderBy(PK).collect()
+    forms = [
+        hospital(None, mistyped(rng, row.hospital_name), address=mistyped(rng, row.address).replace("Street", "St"), zip=row.zip)
+        for row in described
+    ]
+    site = dict(sites.link_sites(hospitals).select(PK, "site_pk").collect())
+    right = [site[found] == site[row[PK]] for row, found in zip(described, matches_of(spark, forms, hospitals)) if found]
+    assert sum(right) >= 0.99 * len(right) and sum(right) >= 0.9 * len(forms)
+
+
+def test_crowded_street_is_matched_without_comparing_all_pairs(spark, monkeypatch):
+    street = [hospital(str(n), "Mercy Hospital", address=f"{n} Maple Street", zip=1, lat=40, long=-80) for n in range(1, 401)]
+    forms = [{**stored, PK: None, "hospital_name": "Mercy Hosptial"} for stored in street]
+    compared, best = [], matching._best
+    monkeypatch.setattr(matching, "_best", lambda pairs: compared.append(pairs.count()) or best(pairs))
+    assert matches_of(spark, forms, frame(spark, HOSPITALS, street)) == [stored[PK] for stored in street]
+    assert compared == [len(forms)]
+
+
+def test_about_as_many_forms_are_matched_as_come_from_stored_hospitals(spark, data_root):
+    forms = match_facility_forms(spark, data_root / "sf0.01").collect()
+    assert len(forms) == read_table(spark, data_root / "sf0.01", FACILITY_FORMS).count()
+    assert 0.68 < sum(row[PK] is not None for row in forms) / len(forms) < 0.8
+
+
 def test_every_row_without_a_known_id_is_accounted_for(spark, tables_folder):
     unknown = duck(tables_folder).sql(spec_sql("unidentified_row_count"))
     listed = sum(row.row_count for row in match_hospitals_fuzzy(spark, tables_folder).collect())
