@@ -90,7 +90,7 @@ def write_warc(
         written.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
     for name in Location(spark, folder).names():
         if name.endswith(".txt"):
-            Location(spark, f"{folder}/{name}").rename(name.removesuffix(".txt") + ".warc.gz")
+            Location(spark, f"{folder}/{name}").move_to(f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

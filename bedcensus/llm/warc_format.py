@@ -26,24 +26,28 @@ def parse_records(stream: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
     Blocks are cut by their stated length, so they may hold anything. Bytes that are no whole record come as a
     block of None, with the fields that could be read, and reading goes on at the next record.
     """
-    pieces, held, is_over = iter(stream), bytearray(), False
-    while held or not is_over:
-        head = _RECORD_HEAD.search(held)
-        fields = _parse_fields(head[1]) if head else {}
+    pieces, held, is_whole = iter(stream), bytearray(), True
+
+    def read_more() -> bool:
+        piece = next(pieces, None)
+        held.extend(piece or b"")
+        return piece is not None
+
+    while True:
+        while not (head := _RECORD_HEAD.search(held)) and read_more():
+            pass
+        # What follows a broken record is its own remains, and is not reported again.
+        if is_whole and held[: head.start() if head else None].strip():
+            yield {}, None
+        if not head:
+            return
+        fields, start = _parse_fields(head[1]), head.end()
         length = whole_number(fields.get("content-length"))
-        skipped, start = head.span() if head else (0, len(held))
         end = start + (length or 0)
-        while len(held) < end + len(_BLANK_LINE) and not is_over:
-            piece = next(pieces, None)
-            is_over = piece is None
-            held += piece or b""
-        if not head and not (is_over and len(held) == start):
-            continue
-        if held[: skipped if head else None].strip():
-            yield {}, None
-        is_whole = length is not None and held.startswith(_BLANK_LINE, end)
-        if head:
-            yield fields, bytes(held[start:end]) if is_whole else None
+        while len(held) < end + len(_BLANK_LINE) and read_more():
+            pass
+        is_whole = length is not None and held[end : end + len(_BLANK_LINE)] == _BLANK_LINE
+        yield fields, bytes(held[start:end]) if is_whole else None
         del held[: end + len(_BLANK_LINE) if is_whole else start]
 
 
