@@ -44,7 +44,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _fold(5) == 0
     scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_window")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "gain")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

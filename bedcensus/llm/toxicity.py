@@ -1,12 +1,13 @@
 """Toxicity by compression distance: which of two zstandard dictionaries compresses a window of text better.
 
 One dictionary is trained on toxic and one on ordinary text. Every window of a document is compressed with
-both, and the bytes that the toxic dictionary saves are its gain. Thresholds on the gains are calibrated on
-examples that the dictionaries were not trained on.
+both, and the bytes that the toxic dictionary saves are its gain. A document is judged by the passage whose
+windows gain most, so that clean text around abuse cannot dilute it. The threshold for that gain depends on the
+passage's length, and is calibrated on examples that the dictionaries were not trained on.
 
-Abuse is a few words among many, so two things keep the rest from drowning them out. Words are replaced by
-codes of fixed width before compressing, which lets only whole words match. And a dictionary is filled with
-the words that are typical of its class, where zstandard's own trainer would fill both with the frequent ones.
+Abuse is a few words among many, so two things keep the rest from drowning them out. Words and their stems
+are replaced by codes of fixed width before compressing, so that syllables do not match. And a dictionary is filled
+with the codes that are typical of its class, where zstandard's own trainer would fill both with the frequent ones.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from bedcensus.sources.scratch import materialize, temporary_folder
 
 # Scripts that are written without spaces are taken character by character.
 _WORD = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]|[\p{L}\p{M}\p{N}]+")
+_STEM_LETTERS = 5
 _CODE_BYTES = 8
+_PASSAGE_WINDOWS = 16
 # Without a part that surely shrinks, zstandard would store a window with few matches raw, hiding their gain.
 _FILLER = bytes(48)
 _FOLDS = 5
@@ -44,12 +47,12 @@ class Dictionaries:
 
     toxic: bytes
     ordinary: bytes
-    window_words: int
+    window_codes: int
 
     def gain_meter(self) -> Callable[[bytes], np.ndarray]:
         """A function that gives the gain in bytes of every window of a UTF-8 text."""
         with_toxic, with_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        width = self.window_words * _CODE_BYTES
+        width = self.window_codes * _CODE_BYTES
 
         def gains(text: bytes) -> np.ndarray:
             codes = _coder()(text)
@@ -71,7 +74,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, dictionary_words: int = 8192, window_words: int = 32
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, dictionary_codes: int = 8192, window_codes: int = 48
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` rows of ``labels`` (doc_id, toxic), chosen by hash.
 
@@ -90,7 +93,7 @@ def train_toxicity_model(
         distinct = keyed.groupBy("key", "toxic").agg(F.max("text").alias("text"))
         examples = materialize(distinct.select(F.pmod(F.hash("key"), _FOLDS).alias("fold"), "toxic", "text"), folder)
         *without_fold, final = (
-            Dictionaries(*contents, window_words) for contents in _typical_words(examples, dictionary_words, folder)
+            Dictionaries(*contents, window_codes) for contents in _typical_words(examples, dictionary_codes, folder)
         )
         return ToxicityModel(final, _calibrate(examples, without_fold))
 
@@ -98,8 +101,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All rows and columns, with three set from the whole ``text``. Nothing is shuffled.
 
-    ``score`` is the probability of toxicity and ``predicted`` is 1 from 0.5 on. ``worst_window`` is the number of
-    words before the first window with the largest gain, or null if none gains. A text without words scores 0.
+    ``score`` is the probability of toxicity and ``predicted`` is 1 from 0.5 on. ``gain`` is the number of bytes
+    that the toxic dictionary saves in the worst passage. A null text, or one without words, scores 0.
     """
 
     def prepare() -> Callable[[bytes], tuple]:
@@ -107,25 +110,30 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
         def judge(text: bytes) -> tuple:
             gains = meter(text)
-            worst = int(gains.argmax()) * model.dictionaries.window_words if gains.max(initial=0) > 0 else None
-            return model.probability(gains) if len(gains) else 0.0, worst
+            return model.probability(gains) if len(gains) else 0.0, _passage_gain(gains)
 
         return judge
 
-    judged = docs.withColumn("score", struct_function(prepare, "value double, worst long")(utf8("text")))
+    judged = docs.withColumn("score", struct_function(prepare, "value double, gain long")(utf8("text")))
     score = F.col("score.value")
-    return judged.withColumns({"score": score, "predicted": (score >= 0.5).cast("int"), "worst_window": F.col("score.worst")})
+    return judged.withColumns({"score": score, "predicted": (score >= 0.5).cast("int"), "gain": F.col("score.gain")})
 
 
 @cache
 def _coder() -> WordCoder:
-    return WordCoder(lambda word: b"".join(xxhash.xxh3_64_digest(part.encode()) for part in _WORD.findall(word.casefold())))
+    def codes(token: str) -> bytes:
+        words = _WORD.findall(token.casefold())
+        stems = [f"{word[:_STEM_LETTERS]}-" for word in words if len(word) > _STEM_LETTERS]
+        return b"".join([xxhash.xxh3_64_digest(term.encode()) for term in words + stems])
+
+    return WordCoder(codes)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(_FILLER + content + _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # With a target length the fast strategy leaves unmatched bytes as they are. Being hashes, they would not shrink.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=20, hash_log=17, chain_log=17, search_log=3, min_match=5
+        strategy=zstandard.STRATEGY_FAST, target_length=1, window_log=20, hash_log=17, min_match=4
     )
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
@@ -166,9 +174,12 @@ def _g_statistic(own: Column, own_total: int, other: Column, other_total: int) -
 
 
 def _evidence(gains: np.ndarray) -> np.ndarray:
-    """A constant, and the logarithms of the largest gain, of the sum of all gains and of the number of windows."""
-    won = gains[gains > 0]
-    return np.log([np.e, 1 + won.max(initial=0), 1 + won.sum(), 1 + len(gains)])
+    """A constant, and the logarithms of the worst passage's gain and of its number of windows."""
+    return np.log([np.e, 1 + _passage_gain(gains), 1 + min(len(gains), _PASSAGE_WINDOWS)])
+
+
+def _passage_gain(gains: np.ndarray) -> int:
+    return int(np.convolve(gains.clip(0), np.ones(_PASSAGE_WINDOWS, np.int64)).max()) if len(gains) else 0
 
 
 def _calibrate(examples: DataFrame, without_fold: list[Dictionaries], penalty: float = 0.1) -> np.ndarray:
@@ -181,7 +192,7 @@ def _calibrate(examples: DataFrame, without_fold: list[Dictionaries], penalty: f
     measured = map_partitions(examples, measure, "toxic boolean, evidence array<double>")
     cells = sorted(measured.groupBy("toxic", "evidence").count().collect())
     if not any(cell.toxic for cell in cells):
-        return np.array([-np.inf, 0, 0, 0])
+        return np.array([-np.inf, 0, 0])
     toxic, evidence, counts = (np.array(column, float) for column in zip(*cells))
     weights = np.zeros(evidence.shape[1])
     for _ in range(50):
