@@ -66,7 +66,7 @@ def path_of(url: Column) -> Column:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 100_000, buckets: int = 1 << 14, penalty: float = 0.01
+    labelled: DataFrame, max_examples: int = 100_000, buckets: int = 1 << 15, penalty: float = 0.002
 ) -> UrlModel:
     """Fit the model to at most ``max_examples`` distinct rows of (url, blocked), chosen by hash.
 
@@ -80,7 +80,7 @@ def train_url_model(
         return UrlModel([0.0], float("inf" if blocked_share else "-inf"))
     grams = sample.withColumn("grams", _grams(host_of(F.col("url")), path_of(F.col("url"))))
     examples = HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets, binary=True).transform(grams)
-    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-3).fit(examples)
     return UrlModel(fitted.coefficients.toArray().round(6).tolist(), round(fitted.intercept, 6))
 
 
