@@ -28,7 +28,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     """Cut from ``text`` every run of lines that also starts in a smaller ``doc_id`` or earlier in the same text.
 
     A run counts if it has ``min_lines`` lines or ``min_words`` words. Lines end at a line feed and are compared
-    without the white space around them. Blank lines are passed over, and go only from inside a run.
+    without the white space around them. Blank lines are passed over, and go only from between removed lines.
 
     Returns all rows and columns, and sets ``removed_runs`` (first and last line of each, counted from 0) and
     ``removed_lines``. A text that is wholly repeated ends up blank. Null and blank texts and rows without an id
@@ -44,7 +44,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
         matches = with_group_figures(fingerprints, ["fingerprint"], holders, "doc_id", having="holders > 1")
         extended = materialize(_extend(matches, windows), folder)
         runs = materialize(_chain(_all_but_earliest(extended)))
-    marked = docs.drop("removed_runs", "removed_lines").join(runs, "doc_id", "left")
+    # The runs grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    marked = docs.drop("removed_runs", "removed_lines").join(runs.hint("shuffle_hash"), "doc_id", "left")
     removed = F.col("removed_runs")
     return marked.withColumns(
         {

@@ -67,7 +67,7 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as ``plan`` gives its id, with all its columns and no others."""
-    taken = plan.where("copies > 0").select("doc_id", "copies")
+    taken = plan.where("copies > 0").select("doc_id", "copies").hint("shuffle_hash")
     rows = _join_on(docs.select("doc_id", F.struct("*").alias("row")), taken, "doc_id", "inner")
     return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
