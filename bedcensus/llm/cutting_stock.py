@@ -35,7 +35,8 @@ def cutting_plan(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
 def solve_relaxation(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and fractional uses that meet the demand with the fewest bins, to within the share ``gap``.
 
-    This is the revised simplex method. The pattern that enters is the most valuable one at the current dual prices.
+    This is the revised simplex method. Whenever none of the patterns at hand saves enough at the current dual
+    prices, the knapsack generates new ones.
     """
     capacity, widths = len(demand), np.flatnonzero(demand) + 1
     basis = np.diag(capacity // widths)
@@ -43,12 +44,16 @@ def solve_relaxation(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray,
     # A slight irregular excess keeps the method from circling on ties.
     needed = demand[widths - 1] * (1 + 1e-7 * np.random.default_rng(0).random(len(widths)))
     uses, fewest = inverse @ needed, needed @ widths / capacity
+    at_hand, best_saving = basis.copy(), 1.0
     while len(widths):
         prices = inverse.sum(axis=0)
-        pattern = most_valuable_pattern(widths, prices, capacity)
-        fewest = max(fewest, uses.sum() / (prices @ pattern))
+        if (at_hand @ prices).max() - 1 < best_saving / 10:
+            at_hand = most_valuable_patterns(widths, prices, capacity)
+            best_saving = (at_hand @ prices).max() - 1
+            fewest = max(fewest, uses.sum() / (1 + best_saving))
         if uses.sum() <= fewest * (1 + gap):
             break
+        pattern = at_hand[(at_hand @ prices).argmax()]
         direction = inverse @ pattern
         leaving = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > _TOLERANCE).argmin()
         row = inverse[leaving] / direction[leaving]
@@ -60,19 +65,16 @@ def solve_relaxation(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray,
     return patterns, np.maximum(inverse @ demand[widths - 1], 0)
 
 
-def most_valuable_pattern(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The unbounded knapsack, by dynamic programming: how many to take of each of the ascending ``widths``."""
-    best, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def most_valuable_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each of the ascending ``widths``, the best pattern that holds it: an unbounded knapsack, by dynamic programming."""
+    best, counts = np.zeros(capacity + 1), np.zeros((capacity + 1, len(widths)))
     for room, fitting in enumerate(np.searchsorted(widths, np.arange(capacity + 1), side="right")):
         if fitting:
             values = best[room - widths[:fitting]] + prices[:fitting]
             if values[item := values.argmax()] > 0:
-                best[room], last_item[room] = values[item], item
-    pattern, room = np.zeros(len(widths), np.int64), capacity
-    while (item := last_item[room]) >= 0:
-        pattern[item] += 1
-        room -= widths[item]
-    return pattern
+                best[room], counts[room] = values[item], counts[room - widths[item]]
+                counts[room, item] += 1
+    return counts[capacity - widths] + np.eye(len(widths))
 
 
 def _times_available(pattern: np.ndarray, left: np.ndarray) -> int:

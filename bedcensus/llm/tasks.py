@@ -59,7 +59,9 @@ class WordCoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         code = self._encode_word(word.decode(errors="replace"))
         if len(self) >= self.CAPACITY:
-            self.clear()
+            # Frequent words are met early, so the newest entries are the least likely to be needed again.
+            for _ in range(self.CAPACITY // 4):
+                self.popitem()
         if len(word) <= self.LONGEST_WORD:
             self[word] = code
         return code
