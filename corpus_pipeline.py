@@ -39,8 +39,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Rows without an id or without words all stay."""
-    copies = materialize(jaccard_join(docs).members.where("doc_id <> component_id").select("doc_id"))
-    return docs.select(*DOCUMENT_COLUMNS).join(copies, "doc_id", "left_anti")
+    copies = jaccard_join(docs).members.where("doc_id <> component_id").select("doc_id")
+    return docs.select(*DOCUMENT_COLUMNS).join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
