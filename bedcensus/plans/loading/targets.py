@@ -51,8 +51,9 @@ class Target:
 
         ``reason`` says why a row was rejected. It is null for the others, which are there as context.
         """
-        troubled = own_trouble.withColumnsRenamed({"file_id": "in_file", PK: "of_hospital"})
-        context = rows.join(troubled, F.expr(f"feed = '{self.feed}' AND file_id = in_file AND {PK} <=> of_hospital"))
+        troubled = own_trouble.where(f"feed = '{self.feed}'").withColumn("troubled", F.struct("file_id", PK))
+        # Nulls in a struct are equal. Spark may split this join too, since that of ``judge`` has other keys.
+        context = rows.join(troubled.drop("file_id", PK), F.struct("file_id", PK) == F.col("troubled"))
         duplicate = f"IF(action = '{INSERT}' AND row_id <> winner_row_id, '{DUPLICATE_KEY}', NULL)"
         return self.judge(context, today, hospital_trouble).selectExpr(
             *rows.columns, "action", f"IF({self.offered}, coalesce(reason, {duplicate}), NULL) AS reason"
