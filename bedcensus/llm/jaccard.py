@@ -72,7 +72,9 @@ def jaccard_join(
     spark, ratio = docs.sparkSession, Fraction(threshold).limit_denominator(10_000)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     levels = _frequency_levels(texts, words_per_shingle, counters)
-    search = _Search(spark.sparkContext.broadcast(PrefixFilter(ratio, orders, levels)), words_per_shingle, block_shingles)
+    search = _Search(
+        spark.sparkContext.broadcast(PrefixFilter(ratio, orders, levels)), words_per_shingle, block_shingles
+    )
     with temporary_folder(spark) as folder:
         prefixes = materialize(search.prefixes(texts), folder)
         gathered = materialize(_gatherings(materialize(_shared_tokens(prefixes), folder), ratio), folder)
@@ -114,8 +116,8 @@ class _Search:
 
     def blocks(self, counted: Column) -> Column:
         """An aggregate: how many blocks the documents that are ``counted`` fill."""
-        weight = F.when(counted, F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(self.block_shingles))).otherwise(0)
-        return F.ceil(F.sum(weight) / self.block_shingles)
+        weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(self.block_shingles))
+        return F.ceil(F.sum(F.when(counted, weight).otherwise(0)) / self.block_shingles)
 
     def within_blocks(self, candidates: DataFrame) -> DataFrame:
         """Search each block by itself. In a crowd every document lies in two, which ties the blocks together."""
@@ -133,7 +135,9 @@ class _Search:
         counted = with_group_figures(marked, ["pivot"], figures, "doc_id", having="loose > 0")
         loose, total = F.col("loose"), F.col("loose") + F.col("settled")
         own = F.when(is_loose, _block(loose, 2)).otherwise(loose + _block(F.col("settled"), 2))
-        met = counted.withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_loose, total).otherwise(loose) - 1)))
+        met = counted.withColumn(
+            "partner", F.explode(F.sequence(F.lit(0), F.when(is_loose, total).otherwise(loose) - 1))
+        )
         return self._link(met.withColumn("tile", F.least(own, "partner") * total + F.greatest(own, "partner")))
 
     def _link(self, placed: DataFrame) -> DataFrame:
@@ -172,7 +176,9 @@ def _frequency_levels(texts: DataFrame, words_per_shingle: int, counters: int) -
             yield number, total.tobytes()
 
     partial = map_partitions(texts.select("text"), count, "slice int, kind string, counts binary")
-    summed = map_partitions(partial.repartition("slice").sortWithinPartitions("slice"), add_up, "slice int, counts binary")
+    summed = map_partitions(
+        partial.repartition("slice").sortWithinPartitions("slice"), add_up, "slice int, counts binary"
+    )
     counts = np.zeros(counters, np.float32)
     slices = np.array_split(counts, _COUNTER_SLICES)
     for number, total in summed.collect():
@@ -183,7 +189,9 @@ def _frequency_levels(texts: DataFrame, words_per_shingle: int, counters: int) -
 
 def _shared_tokens(prefixes: DataFrame) -> DataFrame:
     """The prefix tokens that several documents hold: one row per holder, with the token's pivot and holder count."""
-    rare, frequent = (prefixes.select("doc_id", "n_shingles", F.explode(kind).alias("token")) for kind in ("rare", "frequent"))
+    rare, frequent = (
+        prefixes.select("doc_id", "n_shingles", F.explode(kind).alias("token")) for kind in ("rare", "frequent")
+    )
     figures = {"pivot": F.min("doc_id"), "holders": F.count("*")}
     # The counters bound how often a rare token occurs, so its holders can meet in a window. The others are salted.
     few = rare.withColumns({name: figure.over(Window.partitionBy("token")) for name, figure in figures.items()})
@@ -205,7 +213,9 @@ def _gatherings(shared: DataFrame, threshold: Fraction) -> DataFrame:
     # with many holders may fail this test, but gathers through that token.
     at_most = f"(in_prefixes + ({top} * {larger} - 1) DIV {bottom})"
     possible = pairs.where(f"{top + bottom} * {at_most} >= {top} * (n_shingles + other_shingles)")
-    ends = possible.selectExpr("pivot", "stack(2, doc_id, n_shingles, other_id, other_shingles) AS (doc_id, n_shingles)")
+    ends = possible.selectExpr(
+        "pivot", "stack(2, doc_id, n_shingles, other_id, other_shingles) AS (doc_id, n_shingles)"
+    )
     return ends.union(shared.where(F.col("holders") > _FEW_HOLDERS).select(*ends.columns)).distinct()
 
 

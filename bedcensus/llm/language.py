@@ -98,7 +98,9 @@ def train_language_model(
         for duel, pair in enumerate(combinations(sorted(contestants[stage]), 2))
         if name in pair
     ]
-    duels = literal_frame(labelled.sparkSession, entries, {"lang": "string", "stage": "string", "duel": "int", "side": "int"})
+    duels = literal_frame(
+        labelled.sparkSession, entries, {"lang": "string", "stage": "string", "duel": "int", "side": "int"}
+    )
 
     def fit(key: tuple, rows: pa.Table) -> pa.Table:
         return pa.table({"stage": [key[0]], "duel": [key[1]], "weights": [_fit_machine(rows, cost).tobytes()]})
@@ -119,7 +121,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model had no examples.
     Exact ties go to the first name in code point order. Nothing is shuffled.
     """
-    predict = struct_function(lambda: lambda text: model.predict(text.decode(errors="replace")), "lang string, score double")
+    predict = struct_function(
+        lambda: lambda text: model.predict(text.decode(errors="replace")), "lang string, score double"
+    )
     predicted = docs.withColumn("lang_pred", predict(utf8("text")))
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 

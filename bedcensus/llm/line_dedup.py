@@ -58,7 +58,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 
 def _lines_in_context(docs: DataFrame, reach: int, min_words: int) -> DataFrame:
     """Each line that is not blank, with its ``position`` among those and the ``reach`` lines on either side."""
-    split = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    split = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "raw")
+    )
     trimmed = split.withColumn("raw", F.btrim("raw", F.lit(WHITE_SPACE))).where("raw <> ''")
     words = F.size(F.split("raw", r"\s+", min_words))
     hashed = trimmed.select("doc_id", "number", F.xxhash64("raw").alias("hash"), words.alias("words"))
@@ -66,7 +68,8 @@ def _lines_in_context(docs: DataFrame, reach: int, min_words: int) -> DataFrame:
     line = F.struct("number", "hash", "words")
     around = [F.lead(line, step).over(in_text).alias(_name(step)) for step in range(-reach, reach + 1)]
     position = F.row_number().over(in_text).alias("position")
-    return hashed.repartition("doc_id").distinct().select("doc_id", F.col("hash").alias("fingerprint"), position, *around)
+    by_document = hashed.repartition("doc_id").distinct()
+    return by_document.select("doc_id", F.col("hash").alias("fingerprint"), position, *around)
 
 
 def _name(step: int) -> str:

@@ -23,7 +23,9 @@ from bedcensus.sources.scratch import materialize, temporary_folder
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``: the values of ``cycle``, repeating, in code point order with null last."""
     ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    numbered = materialize(ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    numbered = materialize(
+        ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+    )
     parts = sorted(numbered.groupBy("part").agg(F.min("row"), F.count("*")).collect())
     shifts = [0] * (parts[-1].part + 1 if parts else 1)
     for (part, first_row, _), before in zip(parts, accumulate((count for *_, count in parts), initial=0)):

@@ -25,7 +25,14 @@ from bedcensus.sources.scratch import materialize
 # So many badly filled sequences are poured together, of which at most one is left with room to spare.
 _POUR_SEQUENCES = 512
 _PIECE = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-_SLOTS = {"width": "int", "first_rank": "long", "end_rank": "long", "each": "long", "first": "long", "is_loose": "boolean"}
+_SLOTS = {
+    "width": "int",
+    "first_rank": "long",
+    "end_rank": "long",
+    "each": "long",
+    "first": "long",
+    "is_loose": "boolean",
+}
 
 
 def pack_documents(
@@ -65,9 +72,13 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> Da
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("tokens"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    padded = F.when(F.bit_count("tokens") == 1, ids).otherwise(F.rpad(ids, length * ID_BYTES, F.lit(pack_ids([pad_id]))))
+    padded = F.rpad(ids, length * ID_BYTES, F.lit(pack_ids([pad_id])))
     return sequences.select(
-        "sequence_id", padded.alias("ids"), "tokens", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+        "sequence_id",
+        F.when(F.bit_count("tokens") == 1, ids).otherwise(padded).alias("ids"),
+        "tokens",
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.offset").alias("offsets"),
     )
 
 
@@ -75,14 +86,15 @@ def _cut(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, step: i
     """The pieces, each with its ``width`` in steps and its ``rank`` among those of that width in its ``part``."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode, end, part, made = text_encoder(tokenizer_file), pack_ids([end_id]), TaskContext.get().partitionId(), Counter()
+        encode, end = text_encoder(tokenizer_file), pack_ids([end_id])
+        part, made = TaskContext.get().partitionId(), Counter()
         for doc_id, text in rows:
             ids = encode(text) + end
             tokens = len(ids) // ID_BYTES
             for start in range(0, tokens, length):
                 size = min(length, tokens - start)
-                width = -(-size // step)
-                yield doc_id, start, size, ids[start * ID_BYTES : (start + size) * ID_BYTES], tokens, width, part, made[width]
+                piece, width = ids[start * ID_BYTES : (start + size) * ID_BYTES], -(-size // step)
+                yield doc_id, start, size, piece, tokens, width, part, made[width]
                 made[width] += 1
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, width int, part int, rank long"
@@ -90,7 +102,7 @@ def _cut(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, step: i
 
 
 def _slots(plan: list[tuple[np.ndarray, int]], min_fill: float) -> Iterator[tuple]:
-    """For each width of each pattern: the ranks that it takes, how many a sequence, and the pattern's first sequence."""
+    """For each width of each pattern: the ranks that it takes, how many a sequence, and its first sequence."""
 
     def fill(pattern: np.ndarray) -> float:
         return float(pattern @ np.arange(1, len(pattern) + 1)) / len(pattern)

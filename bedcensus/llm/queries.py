@@ -74,7 +74,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file or default_tokenizer_file(), END_OF_DOCUMENT)
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ def train_toxicity_model(
     the rare words of one text are not taken for typical. Without toxic examples, nothing is toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
 
     def with_likeness_key(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((toxic, text, int(shingle_hashes(text, 4).min(initial=0))) for toxic, text in rows)
@@ -158,7 +159,9 @@ def _typical_words(examples: DataFrame, limit: int, folder: str) -> Iterator[tup
         if not totals[own] or not totals[other]:
             return b""
         strength = _g_statistic(F.col(own), totals[own], F.col(other), totals[other])
-        typical = counts.where((F.col(own) / totals[own] >= _MIN_RATIO * F.col(other) / totals[other]) & (strength >= _MIN_G))
+        typical = counts.where(
+            (F.col(own) / totals[own] >= _MIN_RATIO * F.col(other) / totals[other]) & (strength >= _MIN_G)
+        )
         best = typical.orderBy(strength.desc(), "code").select("code").limit(limit).collect()
         return np.array([row.code for row in reversed(best)], np.int64).tobytes()
 
@@ -169,7 +172,10 @@ def _typical_words(examples: DataFrame, limit: int, folder: str) -> Iterator[tup
 def _g_statistic(own: Column, own_total: int, other: Column, other_total: int) -> Column:
     """Twice the log-likelihood ratio for a word's rate differing between the two classes."""
     rate = (own + other) / (own_total + other_total)
-    terms = (F.when(n > 0, n * F.log(n / (rate * total))).otherwise(0.0) for n, total in ((own, own_total), (other, other_total)))
+    terms = (
+        F.when(n > 0, n * F.log(n / (rate * total))).otherwise(0.0)
+        for n, total in ((own, own_total), (other, other_total))
+    )
     return 2 * sum(terms)
 
 

@@ -49,7 +49,9 @@ class UrlModel:
     def block_probability(self, host: Column, path: Column) -> Column:
         weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
         # HashingTF puts an integer into the same bucket.
-        buckets = F.array_distinct(F.transform(_grams(host, path), lambda gram: F.pmod(F.hash(gram), len(self.weights))))
+        buckets = F.array_distinct(
+            F.transform(_grams(host, path), lambda gram: F.pmod(F.hash(gram), len(self.weights)))
+        )
         margin = F.aggregate(buckets, F.lit(self.intercept), lambda total, bucket: total + weights[bucket])
         return 1 / (1 + F.exp(-margin))
 

@@ -86,7 +86,9 @@ def write_warc(
     with temporary_folder(spark) as scratch:
         revisits = _find_revisits(digested.where(F.length("payload") >= min_revisit_bytes), scratch)
         marked = digested.join(revisits, ["page_id", "digest"], "left")
-        written = map_partitions(marked.select("page_id", "url", "payload", "digest", "original"), members, "value binary")
+        written = map_partitions(
+            marked.select("page_id", "url", "payload", "digest", "original"), members, "value binary"
+        )
         written.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
     for name in Location(spark, folder).names():
         if name.endswith(".txt"):
@@ -115,7 +117,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         return (_reassemble(origin, group) for origin, group in groupby(rows, itemgetter(0)))
 
     pieces = _file_pieces(spark, folder)
-    by_origin = map_partitions(pieces, segments, _SEGMENT).repartition("origin").sortWithinPartitions("origin", "number")
+    parted = map_partitions(pieces, segments, _SEGMENT)
+    by_origin = parted.repartition("origin").sortWithinPartitions("origin", "number")
     return map_partitions(pieces, whole_records, _RECORD).union(map_partitions(by_origin, reassembled, _RECORD))
 
 
@@ -128,7 +131,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     original = F.max(F.struct(F.col("page_id").alias("refers_to"), *columns)).alias("original")
     originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to_id")).agg(original)
     revisits = records.where(is_revisit).drop("refers_to", *columns)
-    resolved = salted_join(revisits, originals.select("refers_to_id", "original.*"), ["refers_to_id"], "record_id", "left")
+    resolved = salted_join(
+        revisits, originals.select("refers_to_id", "original.*"), ["refers_to_id"], "record_id", "left"
+    )
     return records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
 
 
@@ -223,7 +228,8 @@ def _decoded(fields: dict[str, str], block: bytes | None, segments: int = 1, pro
             payload, problem = None, "wrong_digest"
     page_id, url = fields.get("page-id", ""), fields.get("warc-target-uri")
     page_id = None if whole_number(page_id.removeprefix("-")) is None else int(page_id)
-    return fields.get("warc-record-id"), kind, page_id, url, fields.get("warc-refers-to"), digest, segments, payload, problem
+    record_id, refers_to = fields.get("warc-record-id"), fields.get("warc-refers-to")
+    return record_id, kind, page_id, url, refers_to, digest, segments, payload, problem
 
 
 def _contradicts(digest: str | None, body: bytes) -> bool:

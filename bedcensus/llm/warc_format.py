@@ -15,7 +15,9 @@ _FOLD = re.compile(r"\r\n[ \t]+")
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields whose value is None are left out, and line breaks in values are percent-encoded."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    lines = [
+        f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None
+    ]
     head = "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)])
     return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 

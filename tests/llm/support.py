@@ -31,7 +31,9 @@ def sample_table(data_root, name, scale="sf0.001"):
 
 def write_table(folder, name, rows, **types):
     columns = zip(*rows) if rows else [[]] * len(types)
-    pq.write_table(pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], list(types)), folder / f"{name}.parquet")
+    pq.write_table(
+        pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], list(types)), folder / f"{name}.parquet"
+    )
     return str(folder)
 
 

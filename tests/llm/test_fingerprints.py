@@ -41,7 +41,9 @@ def test_edits_are_located_and_disturb_few_sections(spark):
     (edit,) = locate_edits(before, after).collect()
     for spans, paragraphs, expected in ((edit.removed, old, [old[200]]), (edit.added, new, ["inserted", "rewritten"])):
         assert ["\n".join(paragraphs)[span.start :][: span.length] for span in spans] == expected
-    old_sections, new_sections = (set(rows.where("doc_id = 1").select("tree.sections.digest").first()[0]) for rows in (before, after))
+    old_sections, new_sections = (
+        set(rows.where("doc_id = 1").select("tree.sections.digest").first()[0]) for rows in (before, after)
+    )
     assert len(new_sections - old_sections) <= 4 < len(old_sections) / 5 and 0.99 < edit.likeness < 1
 
 

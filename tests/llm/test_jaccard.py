@@ -92,5 +92,7 @@ def test_similarity_of_exactly_the_threshold_links():
 def test_each_further_order_removes_candidates():
     rng = np.random.default_rng(0)
     sets = [np.sort(rng.choice(2000, 100, replace=False)) for _ in range(80)]
-    passed = [PrefixFilter(Fraction(4, 5), orders, np.zeros(1, np.uint8)).candidates(sets).sum() for orders in (1, 2, 3)]
+    passed = [
+        PrefixFilter(Fraction(4, 5), orders, np.zeros(1, np.uint8)).candidates(sets).sum() for orders in (1, 2, 3)
+    ]
     assert passed[0] > passed[1] > passed[2]

@@ -14,7 +14,9 @@ from tests.support import assert_rows
 
 def by_all_pairs(texts, min_lines, min_words):
     lines = {
-        doc_id: [(at, line.strip(WHITE_SPACE)) for at, line in enumerate((text or "").split("\n")) if line.strip(WHITE_SPACE)]
+        doc_id: [
+            (at, line.strip(WHITE_SPACE)) for at, line in enumerate((text or "").split("\n")) if line.strip(WHITE_SPACE)
+        ]
         for doc_id, text in sorted(texts.items())
     }
     earlier, cleaned = {}, []
@@ -52,7 +54,10 @@ def test_odd_rows_and_columns(spark):
     cleaned = remove_repeated_runs(with_clashes(documents(spark, rows), "removed_runs", "fingerprint", "salt"))
     assert_rows(
         cleaned.selectExpr("doc_id", "text", "string(removed_runs)", "fingerprint || salt || `odd.name`"),
-        [(doc_id, *(("own\nend", "[{1, 20000}]") if doc_id == 2 else (text, "[]")), "theirs" * 3) for doc_id, text in rows],
+        [
+            (doc_id, *(("own\nend", "[{1, 20000}]") if doc_id == 2 else (text, "[]")), "theirs" * 3)
+            for doc_id, text in rows
+        ],
     )
 
 

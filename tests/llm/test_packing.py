@@ -78,7 +78,15 @@ def test_encoder_gives_the_tokenizer_s_own_ids(name):
 def test_sequences_hold_every_id_of_every_row_once(spark, ids_of):
     rng = random.Random(0)
     rows = [(doc_id, " ".join(made_up_words(rng, rng.choice([1, 3, 9, 20, 40])))) for doc_id in range(300)]
-    rows += [rows[0], (None, "no id"), (-1, None), (-2, ""), (-3, "a " * 63), (-4, "a " * 64), (-5, "long text " * 9000)]
+    rows += [
+        rows[0],
+        (None, "no id"),
+        (-1, None),
+        (-2, ""),
+        (-3, "a " * 63),
+        (-4, "a " * 64),
+        (-5, "long text " * 9000),
+    ]
     docs = with_clashes(documents(spark, rows), "length", "ids", "rank", "offset")
     pieces = pack_documents(docs, default_tokenizer_file(), end_id=1, length=64, widths=32)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, pad_id=7, length=64).collect()}
@@ -87,9 +95,13 @@ def test_sequences_hold_every_id_of_every_row_once(spark, ids_of):
     placed = Counter(
         (piece.doc_id, piece.doc_tokens, piece.start + at, token)
         for piece in pieces
-        for at, token in enumerate(np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length])
+        for at, token in enumerate(
+            np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
+        )
+    )
+    assert placed == Counter(
+        (doc_id, len(ids), *pair) for doc_id, text in rows for ids in [ids_of(text)] for pair in enumerate(ids)
     )
-    assert placed == Counter((doc_id, len(ids), *pair) for doc_id, text in rows for ids in [ids_of(text)] for pair in enumerate(ids))
     assert np.mean(sequence_sizes(pieces, 64)) > 0.97 * 64
     for sequence in sequences.values():
         padding = 0 if sequence.tokens.bit_count() == 1 else 64 - sequence.tokens

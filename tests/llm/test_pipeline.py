@@ -10,12 +10,16 @@ from bedcensus.llm.tables import read_corpus_table
 from bedcensus.sources.scratch import materialize
 from tests.llm.support import made_up_words, with_clashes, write_table
 
-DOCUMENT_TYPES = dict(zip(corpus_pipeline.DOCUMENT_COLUMNS, [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]))
+DOCUMENT_TYPES = dict(
+    zip(corpus_pipeline.DOCUMENT_COLUMNS, [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()])
+)
 TOXIC, EXACT_COPY, BORROWER, NEAR_COPY, WORDLESS = set(range(0, 120, 8)), 200, 201, 202, {203, 204}
 
 
 def write_corpus(folder, texts, labels):
-    rows = [(doc_id, text, None, [None, "a", "b"][(doc_id or 0) % 3], text and len(text) or None) for doc_id, text in texts]
+    rows = [
+        (doc_id, text, None, [None, "a", "b"][(doc_id or 0) % 3], text and len(text) or None) for doc_id, text in texts
+    ]
     write_table(folder, "labels", labels, doc_id=pa.int64(), toxic=pa.int32())
     return write_table(folder, "documents", rows, **DOCUMENT_TYPES)
 
@@ -25,13 +29,23 @@ def stages(spark, tmp_path_factory):
     """The rows that went into the pipeline, and those that each stage gave."""
     rng = random.Random(0)
     texts = {doc_id: " ".join(made_up_words(rng, 150) + ["zorx", "vyxt"] * (doc_id in TOXIC)) for doc_id in range(120)}
-    texts |= {EXACT_COPY: texts[1], BORROWER: f"own words\n{texts[2]}", NEAR_COPY: f"{texts[3]} more", 203: None, 204: ""}
+    texts |= {
+        EXACT_COPY: texts[1],
+        BORROWER: f"own words\n{texts[2]}",
+        NEAR_COPY: f"{texts[3]} more",
+        203: None,
+        204: "",
+    }
     rows = [*texts.items(), (5, texts[5]), (None, "a text without an id")]
-    folder = write_corpus(tmp_path_factory.mktemp("corpus"), rows, [(doc_id, int(doc_id in TOXIC)) for doc_id in range(100)])
+    folder = write_corpus(
+        tmp_path_factory.mktemp("corpus"), rows, [(doc_id, int(doc_id in TOXIC)) for doc_id in range(100)]
+    )
     docs = read_corpus_table(spark, folder, "documents")
     results = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, with_clashes(docs, "predicted", "removed_lines", "component_id", "copies"), folder))
+        docs = materialize(
+            stage(spark, with_clashes(docs, "predicted", "removed_lines", "component_id", "copies"), folder)
+        )
         results[name] = docs.collect()
         assert name == "packing" or docs.dtypes == read_corpus_table(spark, folder, "documents").dtypes
     return results

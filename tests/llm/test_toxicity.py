@@ -28,9 +28,13 @@ def label_frame(spark, rows):
 def model(spark):
     rng = random.Random(1)
     labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(400)]
-    docs = documents(spark, [(doc_id, text(rng, rng.randint(20, 900), 5 * toxic)) for doc_id, toxic in labels] + [(-1, None)])
+    docs = documents(
+        spark, [(doc_id, text(rng, rng.randint(20, 900), 5 * toxic)) for doc_id, toxic in labels] + [(-1, None)]
+    )
     odd_labels = [(None, 1), (1, None), (-1, 0), (9999, 1), *labels[:9]]
-    return train_toxicity_model(with_clashes(docs, "toxic", "fold"), label_frame(spark, labels + odd_labels), max_examples=350)
+    return train_toxicity_model(
+        with_clashes(docs, "toxic", "fold"), label_frame(spark, labels + odd_labels), max_examples=350
+    )
 
 
 def test_abuse_is_found_in_any_spelling_and_anywhere_in_a_long_text(spark, model):
@@ -45,7 +49,9 @@ def test_abuse_is_found_in_any_spelling_and_anywhere_in_a_long_text(spark, model
 
 def test_without_examples_nothing_is_toxic(spark, model):
     untrained = train_toxicity_model(documents(spark, []), label_frame(spark, []))
-    assert tuples(score_toxicity(documents(spark, [(1, "zorx zorx")]), untrained).select("score", "predicted")) == [(0, 0)]
+    assert tuples(
+        score_toxicity(documents(spark, [(1, "zorx zorx")]), untrained).select("score", "predicted")
+    ) == [(0, 0)]
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 

@@ -44,7 +44,9 @@ def test_model_knows_telling_words_in_unseen_hosts_and_paths(spark):
         kind = rng.randrange(6)
         return f"https://{name}{'casino' if kind == 0 else other}.test/{'warez' if kind == 1 else folder}/1", kind < 2
 
-    model = train_url_model(labelled(spark, [example() for _ in range(500)] + [(None, True), ("x", None)]), max_examples=400)
+    model = train_url_model(
+        labelled(spark, [example() for _ in range(500)] + [(None, True), ("x", None)]), max_examples=400
+    )
     held_out = judge_urls(labelled(spark, [example() for _ in range(300)]), model)
     assert held_out.agg(F.expr("avg(int((verdict = 'block') = blocked))")).first()[0] >= 0.99
 

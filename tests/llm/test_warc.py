@@ -27,7 +27,9 @@ def page_frame(spark, rows):
 
 def segmented(name, payload, total=None):
     block = chunked_response(payload, 7)
-    first = format_record({"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Segment-Number": 1, **HTTP}, block[:50])
+    first = format_record(
+        {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Segment-Number": 1, **HTTP}, block[:50]
+    )
     later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
     last = {**later, "WARC-Segment-Number": 3, "WARC-Segment-Total-Length": total or len(block)}
     return [first, format_record({**later, "WARC-Segment-Number": 2}, block[50:95]), format_record(last, block[95:])]
@@ -38,12 +40,17 @@ def test_every_payload_comes_back_exactly(spark, tmp_path):
     rows = [(page_id, f"http://a.test/{page_id}", html) for page_id, html in enumerate(htmls, -2)]
     rows += [(None, None, "shared page"), (20, "http://a.test/\r\nWARC-Type: forged", "x"), rows[-3]]
     folder = str(tmp_path / "archive")
-    write_warc(with_clashes(page_frame(spark, rows), "digest", "payload"), folder, None, 3, segment_bytes=64, chunk_bytes=10)
+    write_warc(
+        with_clashes(page_frame(spark, rows), "digest", "payload"), folder, None, 3, segment_bytes=64, chunk_bytes=10
+    )
 
     records = resolve_revisits(materialize(read_warc(spark, folder)), "payload")
     assert_rows(
         records.select("page_id", "record_type", "refers_to", "payload", "problem"),
-        [(id_, *(("revisit", 7) if id_ in (5, 6) else ("response", None)), (html or "").encode(), None) for id_, _, html in rows],
+        [
+            (id_, *(("revisit", 7) if id_ in (5, 6) else ("response", None)), (html or "").encode(), None)
+            for id_, _, html in rows
+        ],
     )
     for file in (tmp_path / "archive").glob("part-*"):
         assert file.name.endswith(".warc.gz") and gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n")
@@ -67,7 +74,9 @@ def test_segments_are_found_in_any_file_and_order_and_damage_is_named(spark, tmp
     ]
     random.Random(0).shuffle(records)
     (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, records[::2])))
-    (tmp_path / "two.warc").write_bytes(b"".join(records[1::2]) + format_record({"WARC-Record-ID": "cut off"}, payload)[:-9])
+    (tmp_path / "two.warc").write_bytes(
+        b"".join(records[1::2]) + format_record({"WARC-Record-ID": "cut off"}, payload)[:-9]
+    )
     assert_rows(
         read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem"),
         [
