@@ -64,7 +64,8 @@ def _load_cms(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _retry(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Offer again the rows that were rejected for a future date or an unknown hospital."""
-    return retry_rejects(warehouse, args.today).groupBy("target", "outcome", "reason").count().orderBy("target", "outcome")
+    outcomes = retry_rejects(warehouse, args.today)
+    return outcomes.groupBy("target", "outcome", "reason").count().orderBy("target", "outcome")
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

@@ -48,7 +48,9 @@ def standard_words(text: str) -> str:
     """The distinct words of a text in lower case, with abbreviations written out; null if there is none."""
     spaced = rf"regexp_replace(lower({text}), r'[^\p{{L}}\p{{M}}\p{{N}}]+', ' ')"
     words = f"split(nullif(trim(regexp_replace({spaced}, r'{_PART_OF_SITE}', '')), ''), ' ')"
-    long_forms = " ".join(f"WHEN '{short}' THEN '{word}'" for word, shorts in COMMON_WORDS.items() for short in shorts.split())
+    long_forms = " ".join(
+        f"WHEN '{short}' THEN '{word}'" for word, shorts in COMMON_WORDS.items() for short in shorts.split()
+    )
     return f"array_distinct(transform({words}, word -> CASE word {long_forms} ELSE word END))"
 
 
@@ -70,8 +72,8 @@ def similarity(one: str, other: str) -> str:
         return f"aggregate({words}, 0D, (total, own) -> total + own.weight * {share})"
 
     def met(words: str, partners: str) -> str:
-        alike = f"filter(transform({partners}.word, partner -> {_word_similarity('own.word', 'partner')}), s -> s >= {_SAME_WORD})"
-        return total(words, f"coalesce(array_max({alike}), 0)")
+        scores = f"transform({partners}.word, partner -> {_word_similarity('own.word', 'partner')})"
+        return total(words, f"coalesce(array_max(filter({scores}, score -> score >= {_SAME_WORD})), 0)")
 
     return f"({met(one, other)} + {met(other, one)}) / {total(f'concat({one}, {other})', '1')}"
 
@@ -79,6 +81,7 @@ def similarity(one: str, other: str) -> str:
 def _word_similarity(word: str, other: str) -> str:
     """One less the edits per letter. Two swapped letters are one edit, and numbers must be equal."""
     is_swap = f"levenshtein({word}, {other}, 2) = 2 AND sort_array(split({word}, '')) = sort_array(split({other}, ''))"
+    edits = f"IF({is_swap}, 1, levenshtein({word}, {other}))"
     return f"""CASE WHEN {word} = {other} THEN 1D
                     WHEN {word} || {other} RLIKE '^[0-9]+$' THEN 0D
-                    ELSE 1 - IF({is_swap}, 1, levenshtein({word}, {other})) / greatest(length({word}), length({other})) END"""
+                    ELSE 1 - {edits} / greatest(length({word}), length({other})) END"""

@@ -89,7 +89,7 @@ def final_rows(table: Table, ledger: DataFrame) -> DataFrame:
 
 
 def outcome_counts(ledger: DataFrame) -> DataFrame:
-    """Per ``feed`` and ``file_id``, the number of rows under each of ``OUTCOMES``, and of ``final_rows`` as ``written``."""
+    """Per ``feed`` and ``file_id``: its rows under each of ``OUTCOMES``, and the ``final_rows`` ``written``."""
     sums = (F.sum(outcome).alias(outcome) for outcome in OUTCOMES)
     return ledger.groupBy("feed", "file_id").agg(*sums, F.count("final").alias("written"))
 

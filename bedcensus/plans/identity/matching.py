@@ -96,10 +96,13 @@ def match_facilities(
     numbered = facilities.withColumn("facility", F.monotonically_increasing_id())
     with temporary_folder(facilities.sparkSession) as folder:
         asking = materialize(_standardized(numbered, "reported_id"), folder)
-        known = materialize(_standardized(_known(hospitals, placeholders).select(PK, *_DESCRIPTION, "lat", "long"), PK), folder)
+        known = materialize(
+            _standardized(_known(hospitals, placeholders).select(PK, *_DESCRIPTION, "lat", "long"), PK), folder
+        )
         candidates = _candidates(asking, known, folder).join(known.select(PK, F.struct("*").alias("matched")), PK)
         best = _best(asking.join(candidates, "facility"))
-        return materialize(asking.select("facility", *facilities.columns).join(best, "facility", "left").drop("facility", "lat", "long"))
+        matched = asking.select("facility", *facilities.columns).join(best, "facility", "left")
+        return materialize(matched.drop("facility", "lat", "long"))
 
 
 def _known(hospitals: DataFrame, placeholders: Sequence[str]) -> DataFrame:
@@ -132,7 +135,8 @@ def _with_keys(described: DataFrame, spots: Sequence[tuple[float, float]]) -> Da
         "clues": f"flatten(array_compact(array({telling_words('name')}, {telling_words('street')}, array({finer}))))",
         "all_words": f"{whole('name')} || '|' || {whole('street')}",
     }
-    anchored = "flatten(transform(array_append(clues, all_words), c -> transform(anchors, a -> nullif(c, a) || '|' || a)))"
+    with_anchors = "transform(anchors, anchor -> nullif(clue, anchor) || '|' || anchor)"
+    anchored = f"flatten(transform(array_append(clues, all_words), clue -> {with_anchors}))"
     keyed = with_columns_once(described, {name: F.expr(part) for name, part in parts.items()}).withColumn(
         "key", F.explode(F.expr(f"array_distinct(array_compact(concat(array(id, all_words), {anchored})))"))
     )
@@ -140,9 +144,11 @@ def _with_keys(described: DataFrame, spots: Sequence[tuple[float, float]]) -> Da
 
 
 def _candidates(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame:
-    """The pairs of facility and hospital that share a key. Hospitals that are described alike count as one under a key."""
+    """The pairs of facility and hospital that share a key. Under a key, hospitals described alike count as one."""
     alike = _with_keys(known, _OWN_SPOT).groupBy("key", F.xxhash64("all_words", "name", "street", "zip"))
-    holders = materialize(alike.agg(F.min(PK).alias(PK), F.expr("count(*) > 1 AS has_twin")).select("key", PK, "has_twin"), folder)
+    holders = materialize(
+        alike.agg(F.min(PK).alias(PK), F.expr("count(*) > 1 AS has_twin")).select("key", PK, "has_twin"), folder
+    )
     selective = with_group_figures(holders, ["key"], [F.count("*").alias("holders")], PK, having=f"holders <= {CROWD}")
     shared = _with_keys(asking, _NEAREST_SPOTS).select("facility", "key").join(materialize(selective, folder), "key")
     return shared.groupBy("facility", PK).agg(F.bool_and("has_twin").alias("has_twin"))
@@ -154,7 +160,9 @@ def _best(pairs: DataFrame) -> DataFrame:
         "address_similarity": F.expr(similarity("street", "matched.street")),
         "distance_km": distance_km("lat", "long", "matched_lat", "matched_long"),
     }
-    compared = with_columns_once(pairs.selectExpr("*", "matched.lat AS matched_lat", "matched.long AS matched_long"), evidence)
+    compared = with_columns_once(
+        pairs.selectExpr("*", "matched.lat AS matched_lat", "matched.long AS matched_long"), evidence
+    )
     rule = F.coalesce(*(F.when(F.expr(holds), name) for name, holds in RULES.items()))
     score = F.expr(" + ".join(f"coalesce({term}, 0)" for term in _SCORE))
     scored = compared.withColumns({"rule": rule, "score": score}).where("rule IS NOT NULL")

@@ -104,7 +104,9 @@ def check_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
         for number, file in numbered.items()
     ]
     counts = dict.fromkeys(("records", "short_records", "long_records"), "bigint")
-    return literal_frame(spark, rows, {"number": "bigint", "path": "string", "status": "string", **counts, "detail": "string"})
+    return literal_frame(
+        spark, rows, {"number": "bigint", "path": "string", "status": "string", **counts, "detail": "string"}
+    )
 
 
 def _scan(spark: SparkSession, files: Mapping[int, CsvFile], folder: str) -> CsvScan:

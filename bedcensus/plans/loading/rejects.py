@@ -56,7 +56,9 @@ def draft_rejects(warehouse: Warehouse, target: Target, rows: DataFrame, keep_ea
     return _with_headers(warehouse, draft, rows.columns)
 
 
-def draft_no_rejects(warehouse: Warehouse, target: Target, columns: list[str], keep_earlier: bool = False) -> RejectDraft:
+def draft_no_rejects(
+    warehouse: Warehouse, target: Target, columns: list[str], keep_earlier: bool = False
+) -> RejectDraft:
     """Write a target's two outputs without rows, which needs no Spark job."""
     return _with_headers(warehouse, _new_draft(warehouse, target, keep_earlier), columns)
 
@@ -74,7 +76,8 @@ def place_drafts(warehouse: Warehouse) -> None:
     """Move the committed drafts to their fixed paths, as far as that is still to do."""
     for draft in map(RejectDraft._make, warehouse.progress.get(_DRAFTS, ())):
         for action in _ACTIONS:
-            source, path = f"{_draft_path(warehouse, draft)}/action={action}", output_path(warehouse, draft.target, action)
+            source = f"{_draft_path(warehouse, draft)}/action={action}"
+            path = output_path(warehouse, draft.target, action)
             names, current = Location(warehouse.spark, source).names(), Location(warehouse.spark, path)
             if draft.keep_earlier and current.is_folder():
                 for name in set(names) - {_HEADER_ONLY}:

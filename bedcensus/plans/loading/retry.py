@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from bedcensus.operators.constraints import FUTURE_DATE, UNKNOWN_HOSPITAL
 from bedcensus.operators.merge import INSERT, UNCHANGED
 from bedcensus.plans.loading.deliveries import LOADED, DeliveredFile, Deliveries
-from bedcensus.plans.loading.rejects import RejectDraft, commit_with_rejects, draft_no_rejects, draft_rejects, rejects_name
+from bedcensus.plans.loading.rejects import (
+    RejectDraft,
+    commit_with_rejects,
+    draft_no_rejects,
+    draft_rejects,
+    rejects_name,
+)
 from bedcensus.plans.loading.table_load import TableLoad
 from bedcensus.plans.loading.targets import TARGETS, Target
 from bedcensus.schema import HOSPITALS, PK
@@ -43,18 +49,26 @@ def retry_rejects(warehouse: Warehouse, today: date | None = None) -> DataFrame:
     """
     spark, today = warehouse.spark, today or date.today()
     loaded = [target for target in TARGETS if rejects_name(target) in warehouse]
-    staged = [draft_no_rejects(warehouse, t, warehouse.read(rejects_name(t)).columns) for t in loaded if t.table is HOSPITALS]
+    staged = [
+        draft_no_rejects(warehouse, t, warehouse.read(rejects_name(t)).columns) for t in loaded if t.table is HOSPITALS
+    ]
     outcomes = [literal_frame(spark, [], _OUTCOME_COLUMNS)]
     with temporary_folder(spark) as folder:
-        retries = [partial(_retry, warehouse, target, today, folder) for target in loaded if target.table is not HOSPITALS]
+        retries = [
+            partial(_retry, warehouse, target, today, folder) for target in loaded if target.table is not HOSPITALS
+        ]
         for written, rows in run_together(spark, retries):
             staged += written
             outcomes.append(rows)
-        commit_with_rejects(warehouse, [*staged, warehouse.stage_replace(LAST_RETRY, reduce(DataFrame.union, outcomes))])
+        commit_with_rejects(
+            warehouse, [*staged, warehouse.stage_replace(LAST_RETRY, reduce(DataFrame.union, outcomes))]
+        )
     return warehouse.read(LAST_RETRY)
 
 
-def _retry(warehouse: Warehouse, target: Target, today: date, folder: str) -> tuple[list[Dataset | RejectDraft], DataFrame]:
+def _retry(
+    warehouse: Warehouse, target: Target, today: date, folder: str
+) -> tuple[list[Dataset | RejectDraft], DataFrame]:
     held = warehouse.read(rejects_name(target))
     rows = materialize(held.where(_IS_CURABLE).drop("action", "reason"), folder)
     files = sorted(rows.select("file_id", target.table.date_column).distinct().collect())
@@ -63,13 +77,18 @@ def _retry(warehouse: Warehouse, target: Target, today: date, folder: str) -> tu
     def still_unknown() -> DataFrame:
         """No hospital is offered again, so each that is not stored counts as an insert that failed."""
         unknown = rows.select("file_id", PK).distinct().join(warehouse.read(HOSPITALS.name), PK, "left_anti")
-        failed = unknown.selectExpr("*", f"'{target.feed}' AS feed", f"'{INSERT}' AS action", "bigint(NULL) AS winner_row_id")
+        failed = unknown.selectExpr(
+            "*", f"'{target.feed}' AS feed", f"'{INSERT}' AS action", "bigint(NULL) AS winner_row_id"
+        )
         return materialize(failed, folder)
 
     part = TableLoad(warehouse, target.table, [drop], today, folder, still_unknown)
     rejects = part.rejects(drop)
     still_held = held.where(f"NOT {_IS_CURABLE}").unionByName(rejects.where("reason IS NOT NULL"))
-    writes = [partial(warehouse.stage_replace, rejects_name(target), still_held), partial(draft_rejects, warehouse, target, rejects)]
+    writes = [
+        partial(warehouse.stage_replace, rejects_name(target), still_held),
+        partial(draft_rejects, warehouse, target, rejects),
+    ]
     tables, *others = run_together(warehouse.spark, [part.stage, *writes])
     return tables + others, _outcomes(part, target, rows)
 
@@ -77,7 +96,8 @@ def _retry(warehouse: Warehouse, target: Target, today: date, folder: str) -> tu
 def _outcomes(part: TableLoad, target: Target, rows: DataFrame) -> DataFrame:
     ledger, keys = part.ledger(), list(target.table.keys)
     verdicts = ledger.select("feed", "file_id", PK, "action", "winner_row_id")
-    stored = ledger.where(f"action <> '{INSERT}' OR inserted > 0").select(*keys, F.lit(True).alias("is_stored")).distinct()
+    present = ledger.where(f"action <> '{INSERT}' OR inserted > 0")
+    stored = present.select(*keys, F.lit(True).alias("is_stored")).distinct()
     judged = target.rejects(rows, verdicts, part.today, part.hospital_trouble())
     return judged.join(materialize(stored, part.folder), keys, "left").selectExpr(
         f"'{target.table.name}'",

@@ -42,7 +42,7 @@ def _once[T](method: Callable[[TableLoad], T]) -> Callable[[TableLoad], T]:
 
 @dataclass
 class TableLoad:
-    """What the typed ``drops`` do to a table. ``find_hospital_trouble`` gives what ``Target.judge`` needs for ratings."""
+    """What the typed ``drops`` do to a table. ``find_hospital_trouble`` serves ``Target.judge`` for ratings."""
 
     warehouse: Warehouse
     table: Table

@@ -59,12 +59,21 @@ def check_primary_key(spark: SparkSession, data_dir: str, today: date = LOAD_DAT
 
     ``rule`` says which. A row that breaks another rule blocks no later one, and rows of stored keys are updates.
     """
-    cleaned = clean_hhs_feed(spark, data_dir).select(*BEDS.keys, *ARRIVAL_ORDER, is_valid_report(today).alias("is_valid"))
+    cleaned = clean_hhs_feed(spark, data_dir).select(
+        *BEDS.keys, *ARRIVAL_ORDER, is_valid_report(today).alias("is_valid")
+    )
     inserts = materialize(changes.new_rows(cleaned, _baseline(spark, data_dir), BEDS.keys))
     figures = [F.min("row_id").alias("first_id"), F.count("*").alias("uses")]
-    repeated = with_group_figures(inserts.where("is_valid"), ["file_id", *BEDS.keys], figures, "row_id", having="uses > 1")
-    broken = {NULL_KEY: inserts.where(constraints.has_null(BEDS.keys)), DUPLICATE_KEY: repeated.where("row_id > first_id")}
-    keyless, later = (rows.select(*BEDS.keys, *ARRIVAL_ORDER, F.lit(rule).alias("rule")) for rule, rows in broken.items())
+    repeated = with_group_figures(
+        inserts.where("is_valid"), ["file_id", *BEDS.keys], figures, "row_id", having="uses > 1"
+    )
+    broken = {
+        NULL_KEY: inserts.where(constraints.has_null(BEDS.keys)),
+        DUPLICATE_KEY: repeated.where("row_id > first_id"),
+    }
+    keyless, later = (
+        rows.select(*BEDS.keys, *ARRIVAL_ORDER, F.lit(rule).alias("rule")) for rule, rows in broken.items()
+    )
     return keyless.union(later)
 
 

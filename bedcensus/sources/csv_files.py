@@ -81,7 +81,9 @@ class CsvScan:
     def __init__(self, spark: SparkSession, sources: Mapping[int, CsvSource], folder: str | None = None):
         self.spark, self.sources = spark, sources
         self.faults: dict[int, FaultyFile] = {}
-        self._parts = [(file_id, uri) for file_id, source in sources.items() for uri in Location(spark, source.path).files()]
+        self._parts = [
+            (file_id, uri) for file_id, source in sources.items() for uri in Location(spark, source.path).files()
+        ]
         lines = materialize(_read_lines(spark, {uri for _, uri in self._parts}), folder)
         self._outlines = _outline(lines)
         self._find_damage()
@@ -89,7 +91,7 @@ class CsvScan:
         self._layouts = self._read_headers()
 
     def fields(self, headers: Mapping[str, str]) -> DataFrame:
-        """The wanted fields of the sources with these ``headers`` as text, with ``file_id`` and an ascending ``row_id``."""
+        """The fields of the sources with these ``headers`` as text, with ``file_id`` and an ascending ``row_id``."""
         layouts = [layout[:3] for layout in self._sound_layouts() if self._source_of(layout.file_id).headers == headers]
         return self._by_source(split_records(self._body(), literal_frame(self.spark, layouts, _LAYOUT), headers))
 
@@ -98,7 +100,11 @@ class CsvScan:
         widths = [(layout.file_id, layout.width) for layout in self._sound_layouts()]
         body = self._body().join(literal_frame(self.spark, widths, {"file_id": "bigint", "width": "int"}), "file_id")
         counted = self._by_source(body.select("file_id", (field_count("csv_text") - F.col("width")).alias("surplus")))
-        figures = ("count(*) AS records", "count_if(surplus < 0) AS short_records", "count_if(surplus > 0) AS long_records")
+        figures = (
+            "count(*) AS records",
+            "count_if(surplus < 0) AS short_records",
+            "count_if(surplus > 0) AS long_records",
+        )
         return counted.groupBy("file_id").agg(*map(F.expr, figures))
 
     def _source_of(self, part: int) -> CsvSource:
@@ -148,7 +154,9 @@ class CsvScan:
 
     def _read_headers(self) -> list:
         """The layout of each part. A source with a part that lacks a column, or without any header, gets a fault."""
-        first = self._records.where(F.col("position").isin({outline.header_position for outline in self._outlines.values()}))
+        first = self._records.where(
+            F.col("position").isin({outline.header_position for outline in self._outlines.values()})
+        )
         headers = first.where("position = header_position").selectExpr("file_id", "csv_text AS csv_header")
         wanted = [(part, list(self._source_of(part).headers.values())) for part in range(len(self._parts))]
         listing = literal_frame(self.spark, wanted, {"file_id": "bigint", "wanted": "array<string>"})
@@ -163,7 +171,7 @@ class CsvScan:
 
 
 def read_by_header(spark: SparkSession, path: str, headers: Mapping[str, str], folder: str | None = None) -> DataFrame:
-    """The wanted fields of one ``CsvSource`` as text, with a ``row_id`` that ascends in file order, or ``FaultyFile``."""
+    """The wanted fields of one ``CsvSource`` as text, with an ascending ``row_id``. May raise ``FaultyFile``."""
     scan = CsvScan(spark, {0: CsvSource(path, headers)}, folder)
     if scan.faults:
         raise scan.faults[0]
@@ -171,24 +179,31 @@ def read_by_header(spark: SparkSession, path: str, headers: Mapping[str, str], f
 
 
 def _read_lines(spark: SparkSession, uris: set[str]) -> DataFrame:
-    """Each line with its file, split and position, and what it belongs to if its split starts outside or inside quotes."""
+    """Each line with its file, split and position, and its record if the split starts outside or inside quotes."""
     not_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", uri) for uri in sorted(uris)]
+    path = "_metadata.file_path"
     lines = spark.read.text(not_patterns, lineSep="\n").selectExpr(
-        "IF(contains(_metadata.file_path, '%'), url_decode(replace(_metadata.file_path, '+', '%2B')), _metadata.file_path) AS uri",
+        f"IF(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path}) AS uri",
         "_metadata.file_block_start AS split",
         "value AS line",
     )
     line, has_quote = F.col("line"), F.col("line").contains('"')
-    opens, stays_open = has_quote & line.rlike(_OPEN_RECORD), ~has_quote | F.concat(F.lit('"'), line).rlike(_OPEN_RECORD)
-    followed = lines.withColumn("followed", _follow_quotes(F.xxhash64("uri", "split"), F.col("split"), opens, stays_open))
-    return followed.selectExpr(*lines.columns, "followed.*", "is_valid_utf8(line) AS is_utf8", r"line IN ('', '\r') AS is_empty")
+    opens = has_quote & line.rlike(_OPEN_RECORD)
+    stays_open = ~has_quote | F.concat(F.lit('"'), line).rlike(_OPEN_RECORD)
+    followed = lines.withColumn(
+        "followed", _follow_quotes(F.xxhash64("uri", "split"), F.col("split"), opens, stays_open)
+    )
+    return followed.selectExpr(
+        *lines.columns, "followed.*", "is_valid_utf8(line) AS is_utf8", r"line IN ('', '\r') AS is_empty"
+    )
 
 
 def _follow_quotes(split_key: Column, split: Column, opens: Column, stays_open: Column) -> Column:
     """Run through each split's lines in order, without a shuffle. Only these flags leave the JVM, not the text."""
 
     def walk(opens: np.ndarray, stays_open: np.ndarray, positions: np.ndarray, was_open: bool, record: int) -> tuple:
-        # A line keeps the state, flips it or forces it. So it is that of the last forcing line, flipped for each flip since.
+        # A line keeps the state, flips it or forces it. So the state is that of the last forcing line, or else
+        # the starting one, flipped once for every flip since.
         flipped = np.logical_xor.accumulate(opens & ~stays_open)
         forcing = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
         is_open = flipped ^ np.where(forcing >= 0, (opens ^ flipped)[forcing], was_open)
@@ -211,7 +226,13 @@ def _follow_quotes(split_key: Column, split: Column, opens: Column, stays_open:
                 pieces.append((positions, *outside, *inside))
             yield pa.StructArray.from_arrays([np.concatenate(piece) for piece in zip(*pieces)], list(fields))
 
-    fields = {"position": "long", "open_outside": "boolean", "outside": "long", "open_inside": "boolean", "inside": "long"}
+    fields = {
+        "position": "long",
+        "open_outside": "boolean",
+        "outside": "long",
+        "open_inside": "boolean",
+        "inside": "long",
+    }
     return F.arrow_udf(follow, ", ".join(map(" ".join, fields.items())))(split_key, split, opens, stays_open)
 
 

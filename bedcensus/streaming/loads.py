@@ -37,7 +37,12 @@ def start_cms_load(
 
 
 def _start(
-    raw: DataFrame, root: str, name: str, check: Callable[[DataFrame], Deliveries], today: date | None, every: str | None
+    raw: DataFrame,
+    root: str,
+    name: str,
+    check: Callable[[DataFrame], Deliveries],
+    today: date | None,
+    every: str | None,
 ) -> StreamingQuery:
     def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         deliveries = check(batch)
@@ -51,6 +56,7 @@ def _start(
 
 
 def _check_new_files(warehouse: Warehouse, deliveries: Deliveries) -> None:
-    is_delivered = (F.col("feed") == deliveries.feed) & F.col("file_id").isin([file.file_id for file in deliveries.files])
+    file_ids = [file.file_id for file in deliveries.files]
+    is_delivered = (F.col("feed") == deliveries.feed) & F.col("file_id").isin(file_ids)
     if seen := load_log(warehouse).where(is_delivered).first():
         raise ValueError(f"{seen.feed} file {seen.file_id} is already loaded, but further rows of it have arrived")

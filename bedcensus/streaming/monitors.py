@@ -41,17 +41,23 @@ def start_feed_health(
     def stage(warehouse: Warehouse, batch: DataFrame) -> list[Dataset]:
         entries = batch.unionByName(warehouse.read(_FILE_COUNTS)) if _FILE_COUNTS in warehouse else batch
         state = warehouse.stage_replace(_FILE_COUNTS, entries.groupBy("file_id", WEEK).agg(*sums))
-        files = warehouse.read_staged(state).join(listing().selectExpr("file_id", "date(received_at) AS arrived"), "file_id")
+        files = warehouse.read_staged(state).join(
+            listing().selectExpr("file_id", "date(received_at) AS arrived"), "file_id"
+        )
         late = F.expr(f"sum(IF(datediff(arrived, {WEEK}) > {LATE_AFTER_DAYS}, row_count, 0)) AS late_rows")
         weeks = files.groupBy(F.trunc("arrived", "week").alias("window_start")).agg(*sums, late)
         return [state, warehouse.stage_replace(FEED_HEALTH, weeks)]
 
     flags = (F.lit(True), F.col("is_bad"), has_null(BEDS.keys))
-    rows = clean_hhs(raw).select("file_id", WEEK, *(flag.cast("long").alias(count) for flag, count in zip(flags, _COUNTS)))
+    rows = clean_hhs(raw).select(
+        "file_id", WEEK, *(flag.cast("long").alias(count) for flag, count in zip(flags, _COUNTS))
+    )
     return commit_batches(rows, root, FEED_HEALTH, stage, every)
 
 
-def start_last_reports(raw: DataFrame, root: str, today: date | None = None, every: str | None = None) -> StreamingQuery:
+def start_last_reports(
+    raw: DataFrame, root: str, today: date | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep each hospital's newest valid report. A late report of an older week does not displace it.
 
     A batch adds rows for just the hospitals that it names, so ``LAST_REPORTS`` is read through ``last_reports``.

@@ -8,7 +8,14 @@ import pytest
 
 from bedcensus.operators.merge import OUTCOMES
 from bedcensus.plans.feeds.export import EXPORT, export_weeks
-from bedcensus.plans.loading.from_files import CsvFile, FileRefused, check_files, load_cms_file, load_files, load_hhs_file
+from bedcensus.plans.loading.from_files import (
+    CsvFile,
+    FileRefused,
+    check_files,
+    load_cms_file,
+    load_files,
+    load_hhs_file,
+)
 from bedcensus.plans.loading.load import load, load_log
 from bedcensus.plans.loading.queries import waiting_deliveries
 from bedcensus.plans.loading.rejects import reject_outputs
@@ -17,7 +24,18 @@ from bedcensus.plans.reports import publishing
 from bedcensus.schema import ADULT_BEDS, BEDS, CMS, CMS_HEADERS, HHS, HHS_FIELDS, HOSPITALS, PK, POINT, QUALITY
 from bedcensus.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import Stop, assert_rows, cms_row, day, hhs_row, jobs_of, stop_at_commit, tuples, write_csv, write_tables
+from tests.support import (
+    Stop,
+    assert_rows,
+    cms_row,
+    day,
+    hhs_row,
+    jobs_of,
+    stop_at_commit,
+    tuples,
+    write_csv,
+    write_tables,
+)
 
 TODAY = date(2023, 1, 9)
 
@@ -128,10 +146,15 @@ def test_damaged_files_are_refused_whole_while_the_others_load(warehouse, tmp_pa
 def test_checking_counts_records_in_as_many_jobs_for_twelve_files_as_for_two(spark, tmp_path):
     files = [CsvFile(HHS, str(tmp_path / f"{number}.csv")) for number in range(11)]
     for number, file in enumerate(files):
-        Path(file.path).write_text("\n".join([",".join(HHS_FIELDS), '"two\nlines"', "", "," * 17, *["," * 16] * number]))
+        Path(file.path).write_text(
+            "\n".join([",".join(HHS_FIELDS), '"two\nlines"', "", "," * 17, *["," * 16] * number])
+        )
     files.append(CsvFile(CMS, files[0].path))
     verdicts = check_files(spark, files).select("status", "records", "short_records", "long_records")
-    assert tuples(verdicts) == [*(("ok", number + 2, 1, 1) for number in range(11)), ("missing_column", None, None, None)]
+    assert tuples(verdicts) == [
+        *(("ok", number + 2, 1, 1) for number in range(11)),
+        ("missing_column", None, None, None),
+    ]
     assert jobs_of(spark, lambda: check_files(spark, files)) == jobs_of(spark, lambda: check_files(spark, files[:2]))
 
 

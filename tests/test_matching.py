@@ -105,18 +105,29 @@ def test_the_most_similar_hospital_is_chosen_despite_abbreviations_and_slips(spa
 
 def test_sample_hospitals_are_recognised_with_slips_in_both_name_and_address(spark, data_root):
     rng, hospitals = random.Random(0), read_table(spark, data_root / "sf0.01", HOSPITALS)
-    described = hospitals.where(F.col(PK) != PLACEHOLDER).dropna(subset=["hospital_name", "address"]).orderBy(PK).collect()
+    described = hospitals.where(F.col(PK) != PLACEHOLDER).dropna(
+        subset=["hospital_name", "address"]
+    ).orderBy(PK).collect()
     forms = [
-        hospital(None, mistyped(rng, row.hospital_name), address=mistyped(rng, row.address).replace("Street", "St"), zip=row.zip)
+        hospital(
+            None,
+            mistyped(rng, row.hospital_name),
+            address=mistyped(rng, row.address).replace("Street", "St"),
+            zip=row.zip,
+        )
         for row in described
     ]
     site = dict(sites.link_sites(hospitals).select(PK, "site_pk").collect())
-    right = [site[found] == site[row[PK]] for row, found in zip(described, matches_of(spark, forms, hospitals)) if found]
+    right = [
+        site[found] == site[row[PK]] for row, found in zip(described, matches_of(spark, forms, hospitals)) if found
+    ]
     assert sum(right) >= 0.99 * len(right) and sum(right) >= 0.9 * len(forms)
 
 
 def test_crowded_street_is_matched_without_comparing_all_pairs(spark, monkeypatch):
-    street = [hospital(str(n), "Mercy Hospital", address=f"{n} Maple Street", zip=1, lat=40, long=-80) for n in range(1, 401)]
+    street = [
+        hospital(str(n), "Mercy Hospital", address=f"{n} Maple Street", zip=1, lat=40, long=-80) for n in range(1, 401)
+    ]
     forms = [{**stored, PK: None, "hospital_name": "Mercy Hosptial"} for stored in street]
     compared, best = [], matching._best
     monkeypatch.setattr(matching, "_best", lambda pairs: compared.append(pairs.count()) or best(pairs))

@@ -128,13 +128,16 @@ def test_comparison_with_a_stored_table_is_a_join_that_spark_splits_for_a_floode
 @pytest.mark.parametrize("step", ["merge", "rejects"])
 def test_flooded_key_is_split_where_ratings_meet_the_troubled_hospitals(spark, plan, step):
     ids = spark.range(90_000).selectExpr("id AS row_id", "1L AS file_id", f"string(id) AS {PK}")
-    rated = "DATE '2022-10-07' AS record_date", "hash(row_id) AS quality_rating", "false AS is_bad", "true AS has_rating"
+    rated = ["DATE '2022-10-07' AS record_date", "hash(row_id) AS quality_rating"]
+    rated += ["false AS is_bad", "true AS has_rating"]
     rows = ids.withColumn(PK, F.expr(f"IF(row_id % 2 = 0, '0', {PK})")).selectExpr("*", *rated)
     failed = ids.selectExpr("'cms' AS feed", "file_id", PK, "'insert' AS action", "bigint(NULL) AS winner_row_id")
     with settings(spark, SMALL_SKEW):
         if step == "merge":
             delivery = Deliveries(CMS, [DeliveredFile(1, LOADED, REPORT_DATE)], rows)
-            rejected = plan_merge(QUALITY, frame(spark, QUALITY, []), [delivery], LOAD_DATE, failed).agg(F.sum("rejected"))
+            rejected = plan_merge(
+                QUALITY, frame(spark, QUALITY, []), [delivery], LOAD_DATE, failed
+            ).agg(F.sum("rejected"))
         else:
             rejected = target_of(CMS, QUALITY).rejects(rows, failed, LOAD_DATE, failed).agg(F.count("reason"))
         assert tuples(rejected) == [(90_000,)]
@@ -149,7 +152,11 @@ def test_undelivered_hospitals_stay_out_of_the_merge(spark, stocked):
 
 
 def test_refresh_after_a_new_hospital_reads_only_the_affected_weeks(spark, warehouse):
-    weeks = [bed_row("known", "09-23", covid_used=1), bed_row("known", "09-30", covid_used=2), bed_row("new", "09-30", covid_used=4)]
+    weeks = [
+        bed_row("known", "09-23", covid_used=1),
+        bed_row("known", "09-30", covid_used=2),
+        bed_row("new", "09-30", covid_used=4),
+    ]
     warehouse.publish(HOSPITALS.name, frame(spark, HOSPITALS, [hospital("known")]))
     warehouse.publish(BEDS.name, frame(spark, BEDS, weeks))
     publishing.refresh_trend(warehouse)
@@ -157,7 +164,9 @@ def test_refresh_after_a_new_hospital_reads_only_the_affected_weeks(spark, wareh
     with patch.object(warehouse, "read_staged", wraps=warehouse.read_staged) as reads:
         trend = publishing.refresh_trend(warehouse)
         assert warehouse.newest_date(BEDS.name) == day("10-07")
-    assert [read.args[1] for read in reads.call_args_list if read.args[0].name == BEDS.name] == [[day("09-30"), day("10-07")]]
+    assert [
+        read.args[1] for read in reads.call_args_list if read.args[0].name == BEDS.name
+    ] == [[day("09-30"), day("10-07")]]
     assert_rows(trend.select(WEEK, "covid_beds_used"), [(day("09-23"), 1), (day("09-30"), 6), (day("10-07"), 8)])
 
 

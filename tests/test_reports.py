@@ -103,7 +103,13 @@ def test_published_reports_come_back_in_order_from_several_files(spark, data_roo
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         edition = publishing.publish_weekly_report(Warehouse.create(spark, adopt=sample), day("10-07"))
     reopened = Warehouse(spark, edition.warehouse.root)
-    for report in ("records_loaded", "bed_summary", "beds_used_trend", "nonreporting_hospitals", "utilization_over_time"):
+    for report in (
+        "records_loaded",
+        "bed_summary",
+        "beds_used_trend",
+        "nonreporting_hospitals",
+        "utilization_over_time",
+    ):
         stored = reopened.read(edition.dataset_name(report))
         assert len(stored.inputFiles()) > 1
         assert_rows(stored, getattr(queries, report)(spark, sample), ordered=True)

@@ -143,7 +143,9 @@ def test_one_report_stores_one_row_until_the_batches_are_merged(spark, tmp_path,
     for number, rows in enumerate(batches):
         write_parquet(tmp_path / f"{HHS_FEED.name}.parquet" / f"{number}.parquet", HHS_FEED, rows)
         silent = queries.stream_nonreporting(spark, tmp_path, root=root)
-        stored.append([spark.read.parquet(path).count() for path in Warehouse(spark, root).paths(monitors.LAST_REPORTS)])
+        stored.append(
+            [spark.read.parquet(path).count() for path in Warehouse(spark, root).paths(monitors.LAST_REPORTS)]
+        )
     assert stored == [[9], [9, 1], [9]] and silent.where("days_silent = 7").count() == 8
 
 

@@ -25,7 +25,9 @@ def test_whiskers_end_at_the_last_values_within_the_fences(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         hospitals=[hospital(pk) for pk, *_ in rows],
-        hospital_beds=[bed_row(pk, "10-07", adult_used=n, ped_used=0, adult_beds=128 - n, ped_beds=0) for pk, _, n in rows],
+        hospital_beds=[
+            bed_row(pk, "10-07", adult_used=n, ped_used=0, adult_beds=128 - n, ped_beds=0) for pk, _, n in rows
+        ],
         hospital_quality=[rating(pk, "01-01", stars) for pk, stars, _ in rows],
     )
     expected = [(4, 9, *(n / 128 for n in (24, 28, 32, 12, 40)), 2), (2, 4, *(n / 128 for n in (6, 12, 28, 0, 16)), 1)]
@@ -33,7 +35,9 @@ def test_whiskers_end_at_the_last_values_within_the_fences(spark, tmp_path):
 
 
 def test_gap_runs_through_a_week_in_which_nobody_reported(spark, tmp_path):
-    folder = write_tables(tmp_path, hospital_beds=[bed_row(pk, week) for pk, weeks in REPORTED.items() for week in weeks])
+    folder = write_tables(
+        tmp_path, hospital_beds=[bed_row(pk, week) for pk, weeks in REPORTED.items() for week in weeks]
+    )
     expected = [
         ("skipping", day("09-09"), day("09-23"), 2, day("09-30")),
         ("skipping", day("10-07"), day("10-07"), 1, None),
@@ -65,7 +69,11 @@ def test_figure_is_unusual_only_beyond_ten_spreads_of_a_long_enough_series(spark
     # With either last value the median is 100 and the spread 1.
     usual = [99, 99, 99, 100, 100, 101, 101]
     series = {"at ten": [*usual, 110], "beyond": [*usual, 110.5], "short": [*usual[1:], 999], "flat": [5] * 7 + [999]}
-    rows = [bed_row(pk, day("08-05") + timedelta(weeks=at), adult_beds=n) for pk in series for at, n in enumerate(series[pk])]
+    rows = [
+        bed_row(pk, day("08-05") + timedelta(weeks=at), adult_beds=n)
+        for pk in series
+        for at, n in enumerate(series[pk])
+    ]
     found = queries.unusual_bed_reports(spark, write_tables(tmp_path, hospital_beds=rows))
     assert_rows(found, [("beyond", day("09-23"), ADULT_BEDS, 110.5, 100.0, 1.0)])
 
@@ -89,13 +97,17 @@ def test_vintages_follow_inserts_revisions_and_withdrawals(spark, tmp_path):
 
 
 def test_single_steps_agree_with_the_load(spark, tmp_path):
-    sent = [hhs_row(1, pk, adult_beds=beds, hospital_name=beds) for pk in ("new", "stored") for beds in ("-1", "10", "20")]
+    sent = [
+        hhs_row(1, pk, adult_beds=beds, hospital_name=beds) for pk in ("new", "stored") for beds in ("-1", "10", "20")
+    ]
     folder = write_tables(
         tmp_path,
         hospital_beds=[bed_row(pk, "10-07") for pk in ("stored", "same", "garbled")],
         hhs_feed=[*sent, hhs_row(1, None), hhs_row(1, "same"), hhs_row(1, "garbled", adult_beds="many")],
     )
-    assert_rows(steps.check_primary_key(spark, folder).select("row_id", "rule"), [(3, "duplicate_key"), (7, "null_key")])
+    assert_rows(
+        steps.check_primary_key(spark, folder).select("row_id", "rule"), [(3, "duplicate_key"), (7, "null_key")]
+    )
     for updates in (steps.changed_rows(spark, folder), bed_change_set(spark, folder).where("action = 'update'")):
         assert_rows(updates.select("row_id"), [(4,), (5,), (6,), (9,)])
     assert_rows(steps.insert_rows(spark, folder).where(f"{PK} = 'new'").select("hospital_name"), [("-1",)])
