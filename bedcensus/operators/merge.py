@@ -9,7 +9,8 @@ The result is that of loading the files one by one, and the rows of each in orde
 
 What a file does to a key therefore depends only on a fixed-size summary of its rows for that key. The
 summaries are combined before the shuffle, so a key that floods the feed costs no more than any other,
-and a window then walks each key's files, which are few.
+and a window then walks each key's files, which are few. A row that is known to be its key's only one in
+its file is its own summary, and goes straight to that window.
 """
 
 from __future__ import annotations
@@ -31,12 +32,14 @@ class Offer:
     """One feed's rows for a table, and the columns that the feed may write.
 
     Besides the key and those columns, ``rows`` has ``file_id``, ``row_id``, ``is_unreadable`` and a
-    ``reason`` that is null for valid rows. A row with a null in its key must have a reason.
+    ``reason`` that is null for valid rows. A row with a null in its key must have a reason. ``is_single`` is
+    a SQL condition that holds only for rows whose key no other row of their file has.
     """
 
     feed: str
     rows: DataFrame
     columns: Sequence[str]
+    is_single: str = "false"
 
 
 def merge_ledger(table: Table, stored: DataFrame, offers: Sequence[Offer]) -> DataFrame:
@@ -100,22 +103,24 @@ def _summarise(table: Table, offer: Offer, turn: int) -> DataFrame:
     Most keys come once, so values other than the first valid row's are kept only where they are needed.
     """
     record = _record({c: c if c in offer.columns else f"cast(NULL AS {table.columns[c]})" for c in table.values})
-    summary = (
-        f"'{offer.feed}' AS feed",
-        f"{turn} AS turn",
-        "count(*) AS row_count",
-        "count(valid_id) AS valid_rows",
-        "min(valid_id) AS first_row_id",
-        "max(valid_id) AS last_row_id",
-        "min_by(record, valid_id) AS first_valid",
-        "IF(count(valid_id) > 1, max_by(record, valid_id), NULL) AS later_valid",
-        "IF(count(valid_id) = 0, min(record), NULL) AS any_invalid",
-        "NOT bool_or(is_unreadable) AND min(record) = max(record) AS is_unanimous",
-    )
-    rows = offer.rows.selectExpr(
-        *table.keys, "file_id", "is_unreadable", f"{record} AS record", "IF(reason IS NULL, row_id, NULL) AS valid_id"
-    )
-    return rows.groupBy(*table.keys, "file_id").agg(*map(F.expr, summary))
+    # Each figure as an aggregate over several rows, and as it comes out for a single one.
+    figures = {
+        "row_count": ("count(*)", "1L"),
+        "valid_rows": ("count(valid_id)", "bigint(valid_id IS NOT NULL)"),
+        "first_row_id": ("min(valid_id)", "valid_id"),
+        "last_row_id": ("max(valid_id)", "valid_id"),
+        "first_valid": ("min_by(record, valid_id)", "IF(valid_id IS NULL, NULL, record)"),
+        "later_valid": ("IF(count(valid_id) > 1, max_by(record, valid_id), NULL)", "NULL"),
+        "any_invalid": ("IF(count(valid_id) = 0, min(record), NULL)", "IF(valid_id IS NULL, record, NULL)"),
+        "is_unanimous": ("NOT bool_or(is_unreadable) AND min(record) = max(record)", "NOT is_unreadable"),
+    }
+    group = [*table.keys, "file_id"]
+    parts = ("is_unreadable", f"{record} AS record", "IF(reason IS NULL, row_id, NULL) AS valid_id")
+    rows = offer.rows.selectExpr(*group, *parts, f"{offer.is_single} AS is_single")
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in figures.items())
+    repeated = rows.where("NOT is_single").groupBy(*group).agg(*aggregates)
+    single = rows.where("is_single").selectExpr(*group, *(f"{value} AS {name}" for name, (_, value) in figures.items()))
+    return repeated.union(single).selectExpr("*", f"'{offer.feed}' AS feed", f"{turn} AS turn")
 
 
 def _with_values_before(table: Table, entries: DataFrame, offers: Sequence[Offer]) -> DataFrame:

@@ -29,11 +29,11 @@ def parse_hhs_fields(raw: DataFrame) -> DataFrame:
     return rows.withColumn(f"parsed_{POINT}", F.expr(point))
 
 
-def clean_hhs(raw: DataFrame) -> DataFrame:
+def clean_hhs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type weekly capacity rows. Missing, suppressed and malformed fields become null.
 
     ``is_bad`` marks rows that cannot be loaded because the zip is missing or a field is malformed.
-    ``malformed_text`` keeps what the malformed fields said.
+    ``malformed_text`` keeps what the malformed fields said. The further columns ``keep`` pass through.
     """
     malformed = _malformed(HHS_TYPED_FIELDS, HHS_MARKERS)
 
@@ -52,6 +52,7 @@ def clean_hhs(raw: DataFrame) -> DataFrame:
         *(F.expr(f"IF(parsed_{m} = {SUPPRESSED_VALUE}, NULL, parsed_{m}) AS {m}") for m in MEASURES),
         reduce(or_, malformed.values(), F.isnull("parsed_zip")).alias("is_bad"),
         _malformed_text(malformed),
+        *keep,
     )
 
 
@@ -60,12 +61,12 @@ def is_valid_report(today: date | None) -> Column:
     return ~F.col("is_bad") & first_violation(row_rules(BEDS, today)).isNull()
 
 
-def type_cms(raw: DataFrame) -> DataFrame:
+def type_cms(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type ratings rows under the warehouse's column names. Missing and malformed fields become null.
 
     ``is_bad`` marks an unreadable zip or a malformed rating, and ``bad_flag`` a malformed emergency
     flag. ``has_rating`` is false where the rating was not given, as opposed to malformed.
-    ``malformed_text`` keeps what the malformed fields said.
+    ``malformed_text`` keeps what the malformed fields said. The further columns ``keep`` pass through.
     """
     parsers = {"zip": parsing.parse_zip, "ems_provided": parsing.parse_flag, RATING: parsing.parse_rating}
     parsed = {f"parsed_{column}": parse(column) for column, parse in parsers.items()}
@@ -82,6 +83,7 @@ def type_cms(raw: DataFrame) -> DataFrame:
         malformed["ems_provided"].alias("bad_flag"),
         (~is_missing(RATING, CMS_MARKERS)).alias("has_rating"),
         _malformed_text(malformed),
+        *keep,
     )
 
 
@@ -95,10 +97,10 @@ def stamp_record_date(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(record_dates(files), "file_id", "left").selectExpr(*rows.columns, RECORD_DATE)
 
 
-def clean_cms(raw: DataFrame, files: DataFrame) -> DataFrame:
+def clean_cms(raw: DataFrame, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type ratings rows and stamp them with their file's date."""
-    typed = type_cms(raw)
-    flags = ["is_bad", "bad_flag", "has_rating", "malformed_text"]
+    typed = type_cms(raw, keep)
+    flags = ["is_bad", "bad_flag", "has_rating", "malformed_text", *keep]
     fields = [column for column in typed.columns if column not in flags]
     return stamp_record_date(typed, files).selectExpr(*fields, RECORD_DATE, *flags)
 

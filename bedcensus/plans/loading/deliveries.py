@@ -6,16 +6,17 @@ The rows stay in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bedcensus.plans.feeds.checks import check_single_week, scan_feed
 from bedcensus.plans.feeds.cleaning import clean_cms, clean_hhs, stamp_record_date
-from bedcensus.schema import CMS, HHS
+from bedcensus.schema import CMS, HHS, PK
 from bedcensus.session import literal_frame
 from bedcensus.sources.csv_files import MISSING_COLUMN
 from bedcensus.sources.scratch import materialize
@@ -23,6 +24,8 @@ from bedcensus.sources.scratch import materialize
 LOADED = "loaded"
 NOT_ONE_WEEK = "not_one_week"
 BAD_DATE = "bad_date"
+# The column of staged rows that says whether their file has another row with the same id.
+IS_REPEATED = "is_repeated"
 
 
 class DeliveredFile(NamedTuple):
@@ -35,21 +38,26 @@ class DeliveredFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Files of one feed: the verdict on each, and the typed rows of all."""
+    """Files of one feed: the verdict on each, and the typed rows of all.
+
+    ``marked_rows`` gives the same rows with ``IS_REPEATED``, which is worth its shuffle only if they are staged.
+    """
 
     feed: str
     files: list[DeliveredFile]
     rows: DataFrame
+    marked_rows: Callable[[], DataFrame] | None = None
 
     def only(self, files: Iterable[DeliveredFile]) -> Deliveries:
         """The given files, with the rows of those that are not refused."""
         files = list(files)
         accepted = ", ".join(str(file.file_id) for file in files if file.status == LOADED)
-        return Deliveries(self.feed, files, self.rows.where(f"file_id IN ({accepted})" if accepted else "false"))
+        return replace(self, files=files, rows=self.rows.where(f"file_id IN ({accepted})" if accepted else "false"))
 
     def staged(self, folder: str | None = None) -> Deliveries:
         """The same, with the accepted rows typed once and kept for several passes."""
-        return Deliveries(self.feed, self.files, materialize(self.only(self.files).rows, folder))
+        source = replace(self, rows=self.marked_rows()) if self.marked_rows else self
+        return Deliveries(self.feed, self.files, materialize(source.only(self.files).rows, folder))
 
     @property
     def dates(self) -> set[date]:
@@ -64,7 +72,7 @@ def hhs_deliveries(raw: DataFrame, expected: DataFrame | None = None) -> Deliver
         DeliveredFile(file_id, LOADED, week) if accepted else DeliveredFile(file_id, NOT_ONE_WEEK)
         for file_id, accepted, week in verdicts
     ]
-    return Deliveries(HHS, sorted(files), clean_hhs(raw))
+    return Deliveries(HHS, sorted(files), clean_hhs(raw), lambda: clean_hhs(_mark_repeats(raw, PK), [IS_REPEATED]))
 
 
 def cms_deliveries(raw: DataFrame, listing: DataFrame, expected: DataFrame | None = None) -> Deliveries:
@@ -72,7 +80,11 @@ def cms_deliveries(raw: DataFrame, listing: DataFrame, expected: DataFrame | Non
     file_ids = raw.select("file_id").distinct() if expected is None else expected
     dated = stamp_record_date(file_ids, listing).collect()
     files = [DeliveredFile(file_id, LOADED if day else BAD_DATE, day) for file_id, day in dated]
-    return Deliveries(CMS, sorted(files), clean_cms(raw, listing))
+
+    def marked_rows() -> DataFrame:
+        return clean_cms(_mark_repeats(raw, "facility_id"), listing, [IS_REPEATED])
+
+    return Deliveries(CMS, sorted(files), clean_cms(raw, listing), marked_rows)
 
 
 def checked_deliveries(feed: str, raw: DataFrame, listing: DataFrame, expected: DataFrame) -> Deliveries:
@@ -87,4 +99,12 @@ def csv_deliveries(records: DataFrame, listing: DataFrame, feed: str) -> Deliver
     readable = [(file_id,) for file_id, lacking in scan.lacking.items() if not lacking]
     expected = literal_frame(records.sparkSession, readable, {"file_id": "bigint"})
     checked = checked_deliveries(feed, scan.rows, listing, expected)
-    return Deliveries(feed, sorted(checked.files + refused), checked.rows)
+    return replace(checked, files=sorted(checked.files + refused))
+
+
+def _mark_repeats(raw: DataFrame, id_field: str) -> DataFrame:
+    """Add ``IS_REPEATED``. Joining before the rows are typed also spreads that work evenly, however files are split."""
+    key = F.struct("file_id", id_field)
+    repeated = raw.groupBy("file_id", id_field).count().where("count > 1").select(key.alias("repeated"))
+    marked = raw.join(repeated.hint("shuffle_hash"), key == F.col("repeated"), "left")
+    return marked.select(*raw.columns, F.isnotnull("repeated").alias(IS_REPEATED))

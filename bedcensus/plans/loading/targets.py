@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bedcensus.operators.constraints import BAD_VALUE, DUPLICATE_KEY, UNKNOWN_HOSPITAL, first_violation, row_rules
 from bedcensus.operators.merge import INSERT, Offer, merge_ledger
 from bedcensus.operators.temporal import on_dates
-from bedcensus.plans.loading.deliveries import Deliveries
+from bedcensus.plans.loading.deliveries import IS_REPEATED, Deliveries
 from bedcensus.schema import BEDS, CMS, CMS_ATTRIBUTES, HHS, HHS_ATTRIBUTES, HOSPITALS, PK, QUALITY, Table
 from bedcensus.sources.scratch import materialize
 
@@ -44,6 +44,13 @@ class Target:
             rules[UNKNOWN_HOSPITAL] = F.isnotnull("failed_in")
         return rows.withColumns({"is_unreadable": rules[BAD_VALUE], "reason": first_violation(rules)})
 
+    def offer(self, drop: Deliveries, today: date, hospital_trouble: DataFrame | None = None) -> Offer:
+        """What the accepted files offer to the table."""
+        rows = self.judge(drop.only(drop.files).rows.where(self.offered), today, hospital_trouble)
+        # Different missing markers all become the same null key.
+        is_single = f"NOT {IS_REPEATED} AND {PK} IS NOT NULL" if IS_REPEATED in drop.rows.columns else "false"
+        return Offer(self.feed, rows, self.columns, is_single)
+
     def rejects(
         self, rows: DataFrame, own_trouble: DataFrame, today: date, hospital_trouble: DataFrame | None = None
     ) -> DataFrame:
@@ -51,6 +58,7 @@ class Target:
 
         ``reason`` says why a row was rejected. It is null for the others, which are there as context.
         """
+        rows = rows.drop(IS_REPEATED)
         troubled = own_trouble.where(f"feed = '{self.feed}'").withColumn("troubled", F.struct("file_id", PK))
         # Nulls in a struct are equal. Spark may split this join too, since that of ``judge`` has other keys.
         context = rows.join(troubled.drop("file_id", PK), F.struct("file_id", PK) == F.col("troubled"))
@@ -87,12 +95,12 @@ def plan_merge(
     hospital_trouble: DataFrame | None = None,
 ) -> DataFrame:
     """The merge ledger of the accepted files for one table. Of a dated table it reads only the files' dates."""
-    offers = []
-    for target in TARGETS:
-        for drop in deliveries:
-            if target is target_of(drop.feed, table):
-                rows = drop.only(drop.files).rows.where(target.offered)
-                offers.append(Offer(target.feed, target.judge(rows, today, hospital_trouble), target.columns))
+    offers = [
+        target.offer(drop, today, hospital_trouble)
+        for target in TARGETS
+        for drop in deliveries
+        if target is target_of(drop.feed, table)
+    ]
     if table.date_column:
         stored = on_dates(stored, table.date_column, {day for drop in deliveries for day in drop.dates})
     return merge_ledger(table, stored, offers)

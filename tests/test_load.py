@@ -158,6 +158,11 @@ def test_checking_counts_records_in_as_many_jobs_for_twelve_files_as_for_two(spa
     assert jobs_of(spark, lambda: check_files(spark, files)) == jobs_of(spark, lambda: check_files(spark, files[:2]))
 
 
+def test_checking_no_files_or_a_folder_without_any(spark, tmp_path):
+    assert check_files(spark, []).isEmpty()
+    assert tuples(check_files(spark, [CsvFile(HHS, str(tmp_path))]).select("status")) == [("missing_column",)]
+
+
 def test_unchanged_file_rewrites_no_table(warehouse, tmp_path):
     path = weekly_file(tmp_path / "week.csv", hhs_row(0, "H1", adult_beds="1"))
     load_hhs_file(warehouse, path)

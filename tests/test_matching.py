@@ -105,9 +105,7 @@ def test_the_most_similar_hospital_is_chosen_despite_abbreviations_and_slips(spa
 
 def test_sample_hospitals_are_recognised_with_slips_in_both_name_and_address(spark, data_root):
     rng, hospitals = random.Random(0), read_table(spark, data_root / "sf0.01", HOSPITALS)
-    described = hospitals.where(F.col(PK) != PLACEHOLDER).dropna(
-        subset=["hospital_name", "address"]
-    ).orderBy(PK).collect()
+    described = sorted(hospitals.where(F.col(PK) != PLACEHOLDER).dropna(subset=["hospital_name", "address"]).collect())
     forms = [
         hospital(
             None,

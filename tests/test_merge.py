@@ -61,10 +61,13 @@ def random_history(rng):
 
 def merged(spark, stored, rows, partitions):
     table = literal_frame(spark, [row.values() for row in stored], TABLE.columns)
-    offers = []
+    offers, uses = [], Counter((row["key"], row["feed"], row["file_id"]) for row in rows)
+    single_ids = [row["row_id"] for row in rows if uses[row["key"], row["feed"], row["file_id"]] == 1]
+    is_single = f"row_id IN {tuple(single_ids[::2])}"
     for feed, columns in OWNED.items():
         offered = [[row[column] for column in OFFER_COLUMNS] for row in rows if row["feed"] == feed]
-        offers.append(Offer(feed, literal_frame(spark, offered, OFFER_COLUMNS).repartition(partitions), columns))
+        spread = literal_frame(spark, offered, OFFER_COLUMNS).repartition(partitions)
+        offers.append(Offer(feed, spread, columns, is_single))
     ledger = merge_ledger(TABLE, table, offers)
     counts = Counter({(row.key, row.feed, row.file_id, o): row[o] for row in ledger.collect() for o in OUTCOMES})
     return replace_rows(table, final_rows(TABLE, ledger), TABLE.keys).collect(), counts

@@ -125,8 +125,8 @@ def test_comparison_with_a_stored_table_is_a_join_that_spark_splits_for_a_floode
     assert "skew=true" in plan(cells)
 
 
-@pytest.mark.parametrize("step", ["merge", "rejects"])
-def test_flooded_key_is_split_where_ratings_meet_the_troubled_hospitals(spark, plan, step):
+@pytest.mark.parametrize("step, joins", [("merge", 1), ("rejects", 2)])
+def test_flooded_key_is_split_where_ratings_meet_the_troubled_hospitals(spark, plan, step, joins):
     ids = spark.range(90_000).selectExpr("id AS row_id", "1L AS file_id", f"string(id) AS {PK}")
     rated = ["DATE '2022-10-07' AS record_date", "hash(row_id) AS quality_rating"]
     rated += ["false AS is_bad", "true AS has_rating"]
@@ -135,13 +135,13 @@ def test_flooded_key_is_split_where_ratings_meet_the_troubled_hospitals(spark, p
     with settings(spark, SMALL_SKEW):
         if step == "merge":
             delivery = Deliveries(CMS, [DeliveredFile(1, LOADED, REPORT_DATE)], rows)
-            rejected = plan_merge(
-                QUALITY, frame(spark, QUALITY, []), [delivery], LOAD_DATE, failed
-            ).agg(F.sum("rejected"))
+            ledger = plan_merge(QUALITY, frame(spark, QUALITY, []), [delivery], LOAD_DATE, failed)
+            rejected = ledger.agg(F.sum("rejected"))
         else:
-            rejected = target_of(CMS, QUALITY).rejects(rows, failed, LOAD_DATE, failed).agg(F.count("reason"))
-        assert tuples(rejected) == [(90_000,)]
-    assert "skew=true" in plan(rejected)
+            rejects = target_of(CMS, QUALITY).rejects(rows, failed, LOAD_DATE, failed)
+            rejected = rejects.agg(F.count("reason"), F.sum("quality_rating"))
+        assert tuples(rejected)[0][0] == 90_000
+    assert plan(rejected, "simple").count("skew=true") == joins
 
 
 def test_undelivered_hospitals_stay_out_of_the_merge(spark, stocked):
