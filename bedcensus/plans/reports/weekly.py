@@ -140,7 +140,8 @@ def by_last_report(hospitals: DataFrame) -> DataFrame:
 
 def with_utilization(totals: DataFrame, place: Sequence[str]) -> DataFrame:
     """Those ``place_totals`` that have a ``utilization``, oldest week first."""
-    return totals.withColumn("utilization", measures.utilization()).dropna(subset="utilization").orderBy(WEEK, *place)
+    rated = totals.withColumn("utilization", measures.utilization()).dropna(subset="utilization")
+    return rated.orderBy(WEEK, *map(F.asc_nulls_last, place))
 
 
 def utilization_over_time(city_totals: DataFrame) -> DataFrame:
