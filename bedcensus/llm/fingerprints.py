@@ -26,6 +26,7 @@ def merkle_tree(text: Column) -> Column:
     """The tree of a whole text: its ``root``, and ``sections`` with a ``digest``, ``paragraphs`` and their ``lengths``.
 
     Digests are SHA-256 in hex, and lengths count code points. A null text has the tree of the empty one.
+    The result must be selected as a column of its own.
     """
 
     def leaf(paragraph: Column) -> Column:
@@ -50,7 +51,8 @@ def merkle_tree(text: Column) -> Column:
         return F.struct(_digest("root", F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"))
 
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    return let(F.transform(let(F.transform(paragraphs, leaf), grouped), section), rooted)
+    # As the output of a generator the tree is built once, and is not copied into the expressions that use it.
+    return F.explode(F.array(let(F.transform(let(F.transform(paragraphs, leaf), grouped), section), rooted)))
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Each step is a round of duels between linear support vector machines, one per pair of contestants. A machine
+Each step is a tournament between linear support vector machines, one per pair of contestants. A machine
 that only has to tell two close relatives apart can rest on the few spellings in which they differ, and the
 number of machines grows with the size of a family instead of with the square of all languages.
 """

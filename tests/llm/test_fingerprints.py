@@ -50,8 +50,9 @@ def test_edits_are_located_and_disturb_few_sections(spark):
 def test_likeness_is_the_share_of_common_paragraphs(spark):
     cases = [("abc\nx", "abc\nyyy", 8 / 14), ("a\nb", "b\na", 1), ("a\na\na", "a", 0.5), ("a", "b", 0), (None, "", 1)]
     pairs = literal_frame(spark, [case[:2] for case in cases], {"old": "string", "new": "string"})
-    old, new = (merkle_tree(F.col(side)) for side in ("old", "new"))
-    found = pairs.withColumns({"both": compare_trees(old, new), "one": compare_trees(old, F.lit(None).cast("string"))})
+    old, new = F.col("old"), F.col("new")
+    trees = pairs.withColumn("old", merkle_tree(old)).withColumn("new", merkle_tree(new))
+    found = trees.withColumns({"both": compare_trees(old, new), "one": compare_trees(old, F.lit(None).cast("string"))})
     assert tuples(found.select("both.likeness", "one.likeness")) == [(pytest.approx(case[2]), None) for case in cases]
 
 
