@@ -18,7 +18,7 @@ from bedcensus.llm.packing import pack_documents
 from bedcensus.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, default_tokenizer_file
 from bedcensus.llm.tables import read_corpus_table
 from bedcensus.llm.toxicity import score_toxicity, train_toxicity_model
-from bedcensus.sources.scratch import materialize, temporary_folder
+from bedcensus.sources.scratch import materialize, scratch_scope, shared_folder, temporary_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,10 +63,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. An empty table gives no pieces."""
+    """Apply all stages to ``documents``. Only the last result is kept. An empty table gives no pieces."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with temporary_folder(spark) as folder:
-        for _, stage in cleaning:
-            docs = materialize(stage(spark, docs, sf_dir), folder)
-        return materialize(last(spark, docs, sf_dir))
+    with temporary_folder(spark) as between_stages:
+        folders = [between_stages] * (len(STAGES) - 1) + [shared_folder(spark)]
+        for (_, stage), folder in zip(STAGES, folders):
+            with scratch_scope(spark):
+                docs = materialize(stage(spark, docs, sf_dir), folder)
+    return docs
