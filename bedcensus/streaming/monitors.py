@@ -63,14 +63,14 @@ def start_last_reports(
     A batch adds rows for just the hospitals that it names, so ``LAST_REPORTS`` is read through ``last_reports``.
     """
 
-    def stage(warehouse: Warehouse, renewed: DataFrame) -> list[Dataset]:
+    def stage(warehouse: Warehouse, batch: DataFrame) -> list[Dataset]:
         if LAST_REPORTS not in warehouse or len(warehouse.paths(LAST_REPORTS)) < MERGE_AFTER_BATCHES:
-            return [warehouse.stage_append(LAST_REPORTS, renewed)]
-        merged = latest_per_key(warehouse.read(LAST_REPORTS).unionByName(renewed), [PK], _RECENCY)
+            return [warehouse.stage_append(LAST_REPORTS, latest_per_key(batch, [PK], _RECENCY))]
+        merged = latest_per_key(warehouse.read(LAST_REPORTS).unionByName(batch), [PK], _RECENCY)
         return [warehouse.stage_replace(LAST_REPORTS, merged)]
 
     reports = clean_hhs(raw).where(is_valid_report(today)).select(PK, *_RECENCY, "hospital_name")
-    return commit_batches(latest_per_key(reports, [PK], _RECENCY), root, LAST_REPORTS, stage, every, "update")
+    return commit_batches(reports, root, LAST_REPORTS, stage, every)
 
 
 def last_reports(warehouse: Warehouse) -> DataFrame:
