@@ -66,7 +66,7 @@ def solve_relaxation(demand: np.ndarray, gap: float = 1e-4) -> tuple[np.ndarray,
 
 
 def most_valuable_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each of the ascending ``widths``, the best pattern that holds it, by dynamic programming over the room left."""
+    """For each of the ascending ``widths``, the best pattern that holds it: a knapsack, by dynamic programming."""
     best, counts = np.zeros(capacity + 1), np.zeros((capacity + 1, len(widths)))
     for room, fitting in enumerate(np.searchsorted(widths, np.arange(capacity + 1), side="right")):
         if fitting:
