@@ -30,15 +30,15 @@ from bedcensus.sources.scratch import materialize, temporary_folder
 
 # Scripts that are written without spaces are taken character by character.
 _WORD = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]|[\p{L}\p{M}\p{N}]+")
-_STEM_LETTERS = 5
+_STEM_LENGTHS = (4, 6)
 _CODE_BYTES = 8
 _PASSAGE_WINDOWS = 16
 # Without a part that surely shrinks, zstandard would store a window with few matches raw, hiding their gain.
 _FILLER = bytes(48)
 _FOLDS = 5
-# A typical word is so many times likelier in its class, with a G statistic that chance reaches once in 10,000.
-_MIN_RATIO = 10
-_MIN_G = 15.1
+# A typical word is so many times likelier in its class, with a G statistic that chance reaches once in 1,000.
+_MIN_RATIO = 30
+_MIN_G = 10.8
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, dictionary_codes: int = 8192, window_codes: int = 48
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, dictionary_codes: int = 8192, window_codes: int = 64
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` rows of ``labels`` (doc_id, toxic), chosen by hash.
 
@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _coder() -> WordCoder:
     def codes(token: str) -> bytes:
         words = _WORD.findall(token.casefold())
-        stems = [f"{word[:_STEM_LETTERS]}-" for word in words if len(word) > _STEM_LETTERS]
+        stems = [f"{word[:length]}-" for word in words for length in _STEM_LENGTHS if len(word) > length]
         return b"".join([xxhash.xxh3_64_digest(term.encode()) for term in words + stems])
 
     return WordCoder(codes)
