@@ -47,20 +47,19 @@ def _tuples(columns: list[pa.Array]) -> Iterator[tuple]:
 
 
 class WordCoder(dict):
-    """Encodes texts word by word, and remembers the codes of a bounded number of short words."""
+    """Encodes texts word by word, and remembers the codes of up to ``capacity`` short words."""
 
-    CAPACITY = 1_000_000
     LONGEST_WORD = 40
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
+    def __init__(self, encode_word: Callable[[str], bytes], capacity: int):
         super().__init__()
-        self._encode_word = encode_word
+        self._encode_word, self._capacity = encode_word, capacity
 
     def __missing__(self, word: bytes) -> bytes:
         code = self._encode_word(word.decode(errors="replace"))
-        if len(self) >= self.CAPACITY:
+        if len(self) >= self._capacity:
             # Frequent words are met early, so the newest entries are the least likely to be needed again.
-            for _ in range(self.CAPACITY // 4):
+            for _ in range(self._capacity // 4):
                 self.popitem()
         if len(word) <= self.LONGEST_WORD:
             self[word] = code

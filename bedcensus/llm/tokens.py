@@ -32,5 +32,5 @@ def text_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
     def encode(text: str) -> bytes:
         return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    by_word = WordCoder(encode)
+    by_word = WordCoder(encode, capacity=1_000_000)
     return by_word if by_word(_PROBE.encode()) == encode(_PROBE) else lambda text: encode(text.decode(errors="replace"))

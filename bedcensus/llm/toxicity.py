@@ -127,7 +127,7 @@ def _coder() -> WordCoder:
         stems = [f"{word[:length]}-" for word in words for length in _STEM_LENGTHS if len(word) > length]
         return b"".join([xxhash.xxh3_64_digest(term.encode()) for term in words + stems])
 
-    return WordCoder(codes)
+    return WordCoder(codes, capacity=300_000)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
