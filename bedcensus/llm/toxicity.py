@@ -189,7 +189,7 @@ def _passage_gain(gains: np.ndarray) -> int:
 
 
 def _calibrate(examples: DataFrame, without_fold: list[Dictionaries], penalty: float = 0.1) -> np.ndarray:
-    """A logistic fit, by Newton's method, to the evidence that each example gives to dictionaries that lack it."""
+    """A logistic fit, by damped Newton steps, to the evidence that each example gives to dictionaries that lack it."""
 
     def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
         meters = [dictionaries.gain_meter() for dictionaries in without_fold]
@@ -201,10 +201,11 @@ def _calibrate(examples: DataFrame, without_fold: list[Dictionaries], penalty: f
         return np.array([-np.inf, 0, 0])
     toxic, evidence, counts = (np.array(column, float) for column in zip(*cells))
     weights = np.zeros(evidence.shape[1])
-    for _ in range(50):
+    for _ in range(100):
         chance = _logistic(evidence @ weights)
         curvature = (evidence.T * counts * chance * (1 - chance)) @ evidence + penalty * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, evidence.T @ (counts * (chance - toxic)) + penalty * weights)
+        step = np.linalg.solve(curvature, evidence.T @ (counts * (chance - toxic)) + penalty * weights)
+        weights -= step / max(1, np.abs(step).max())
     return weights
 
 
