@@ -43,10 +43,13 @@ def output_path(warehouse: Warehouse, target: str, action: str) -> str:
     return f"{warehouse.root}/errors/{target}_{action}_errors"
 
 
+def loaded_targets(warehouse: Warehouse) -> list[Target]:
+    """The targets that have a quarantine and outputs, because their feed has been loaded."""
+    return [target for target in TARGETS if rejects_name(target) in warehouse]
+
+
 def output_paths(warehouse: Warehouse) -> list[str]:
-    """The folders of the outputs of all targets that have been loaded."""
-    loaded = [target.name for target in TARGETS if rejects_name(target) in warehouse]
-    return [output_path(warehouse, target, action) for target in loaded for action in _ACTIONS]
+    return [output_path(warehouse, target.name, action) for target in loaded_targets(warehouse) for action in _ACTIONS]
 
 
 def draft_rejects(warehouse: Warehouse, target: Target, rows: DataFrame, keep_earlier: bool = False) -> RejectDraft:
@@ -91,12 +94,11 @@ def place_drafts(warehouse: Warehouse) -> None:
 def reject_outputs(warehouse: Warehouse) -> DataFrame:
     """The rows at the fixed paths, each named in ``reject_file``. Columns of the other feed are null."""
     outputs = []
-    for target in TARGETS:
-        if rejects_name(target) in warehouse:
-            schema = warehouse.read(rejects_name(target)).drop("action").schema
-            for path in (output_path(warehouse, target.name, action) for action in _ACTIONS):
-                rows = warehouse.spark.read.load(path, "csv", schema, **READ_OPTIONS["csv"])
-                outputs.append(rows.withColumn("reject_file", F.lit(path.rpartition("/")[2])))
+    for target in loaded_targets(warehouse):
+        schema = warehouse.read(rejects_name(target)).drop("action").schema
+        for path in (output_path(warehouse, target.name, action) for action in _ACTIONS):
+            rows = warehouse.spark.read.load(path, "csv", schema, **READ_OPTIONS["csv"])
+            outputs.append(rows.withColumn("reject_file", F.lit(path.rpartition("/")[2])))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
 
 

@@ -16,10 +16,11 @@ from bedcensus.plans.loading.rejects import (
     commit_with_rejects,
     draft_no_rejects,
     draft_rejects,
+    loaded_targets,
     rejects_name,
 )
 from bedcensus.plans.loading.table_load import TableLoad
-from bedcensus.plans.loading.targets import TARGETS, Target
+from bedcensus.plans.loading.targets import Target
 from bedcensus.schema import HOSPITALS, PK
 from bedcensus.session import literal_frame, run_together
 from bedcensus.sources.scratch import materialize, temporary_folder
@@ -48,21 +49,17 @@ def retry_rejects(warehouse: Warehouse, today: date | None = None) -> DataFrame:
     Everything is one commit, which also stores the result as ``LAST_RETRY``.
     """
     spark, today = warehouse.spark, today or date.today()
-    loaded = [target for target in TARGETS if rejects_name(target) in warehouse]
-    staged = [
-        draft_no_rejects(warehouse, t, warehouse.read(rejects_name(t)).columns) for t in loaded if t.table is HOSPITALS
-    ]
-    outcomes = [literal_frame(spark, [], _OUTCOME_COLUMNS)]
+    staged, retries, outcomes = [], [], literal_frame(spark, [], _OUTCOME_COLUMNS)
     with temporary_folder(spark) as folder:
-        retries = [
-            partial(_retry, warehouse, target, today, folder) for target in loaded if target.table is not HOSPITALS
-        ]
+        for target in loaded_targets(warehouse):
+            if target.table is HOSPITALS:
+                staged.append(draft_no_rejects(warehouse, target, warehouse.read(rejects_name(target)).columns))
+            else:
+                retries.append(partial(_retry, warehouse, target, today, folder))
         for written, rows in run_together(spark, retries):
             staged += written
-            outcomes.append(rows)
-        commit_with_rejects(
-            warehouse, [*staged, warehouse.stage_replace(LAST_RETRY, reduce(DataFrame.union, outcomes))]
-        )
+            outcomes = outcomes.union(rows)
+        commit_with_rejects(warehouse, [*staged, warehouse.stage_replace(LAST_RETRY, outcomes)])
     return warehouse.read(LAST_RETRY)
 
 
@@ -94,6 +91,7 @@ def _retry(
 
 
 def _outcomes(part: TableLoad, target: Target, rows: DataFrame) -> DataFrame:
+    """The retried rows in the order of ``_OUTCOME_COLUMNS``."""
     ledger, keys = part.ledger(), list(target.table.keys)
     verdicts = ledger.select("feed", "file_id", PK, "action", "winner_row_id")
     present = ledger.where(f"action <> '{INSERT}' OR inserted > 0")
