@@ -170,21 +170,19 @@ def _frequency_levels(texts: DataFrame, words_per_shingle: int, counters: int) -
                 narrow = part.astype(np.min_scalar_type(part.max()))
                 yield number, narrow.dtype.str, zstandard.compress(narrow.tobytes(), 1)
 
-    def add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def grade(rows: Iterator[tuple]) -> Iterator[tuple]:
         for number, parts in groupby(rows, itemgetter(0)):
-            total = sum(np.frombuffer(zstandard.decompress(part), kind).astype(np.float32) for _, kind, part in parts)
-            yield number, total.tobytes()
+            total = sum(np.frombuffer(zstandard.decompress(part), kind).astype(np.int64) for _, kind, part in parts)
+            usual = np.median(total)
+            excess = np.maximum((total - usual) / (5 * np.sqrt(usual) + 5), 1)
+            yield number, np.ceil(np.log2(excess)).astype(np.uint8).tobytes()
 
     partial = map_partitions(texts.select("text"), count, "slice int, kind string, counts binary")
-    summed = map_partitions(
-        partial.repartition("slice").sortWithinPartitions("slice"), add_up, "slice int, counts binary"
-    )
-    counts = np.zeros(counters, np.float32)
-    slices = np.array_split(counts, _COUNTER_SLICES)
-    for number, total in summed.collect():
-        slices[number][:] = np.frombuffer(total, np.float32)
-    usual = np.median(counts)
-    return np.ceil(np.log2(np.maximum((counts - usual) / (5 * np.sqrt(usual) + 5), 1))).astype(np.uint8)
+    by_slice = partial.repartition("slice").sortWithinPartitions("slice")
+    slices = np.array_split(np.zeros(counters, np.uint8), _COUNTER_SLICES)
+    for number, levels in map_partitions(by_slice, grade, "slice int, levels binary").collect():
+        slices[number] = np.frombuffer(levels, np.uint8)
+    return np.concatenate(slices)
 
 
 def _shared_tokens(prefixes: DataFrame) -> DataFrame:
