@@ -61,7 +61,7 @@ def plan_mix(
             "rate", F.when(F.col("size") > 0, rate).otherwise(0.0)
         )
         largest = sources.agg(F.max("members")).first()[0] or 0
-        rounded_up = _round_up(asked, largest, seed, fan_in, folder).withColumn("extra", F.lit(1))
+        rounded_up = _round_up(asked, largest, seed, fan_in, folder).withColumn("extra", F.lit(1)).hint("shuffle_hash")
         planned = _join_on(asked, rounded_up, "doc_id").withColumn("copies", F.expr("floor(rate) + nvl(extra, 0)"))
         columns = ["doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken"]
         return materialize(planned.selectExpr(*columns))
