@@ -16,7 +16,10 @@ _FIELD = r""",("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)"""
 
 
 def _fields(record: str) -> str:
-    quoted = f"regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1)"
+    """SQL for a record's fields without their quotes. Most records have no quote, and need no pattern."""
+    inner = "substring(field, 2, length(field) - 2)"
+    unquoted = f"""IF(startswith(field, '"'), replace({inner}, '""', '"'), field)"""
+    quoted = f"transform(regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1), field -> {unquoted})"
     return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
@@ -24,13 +27,6 @@ def field_count(record: str) -> Column:
     return F.expr(f"size({_fields(record)})")
 
 
-def _unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
-                    ELSE {field} END"""
-
-
 def file_layouts(files: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Find the wanted ``headers``, or else those of the column ``wanted``, in each file's ``csv_header``.
 
@@ -38,7 +34,7 @@ def file_layouts(files: DataFrame, headers: Mapping[str, str] | None = None) ->
     headers that are ``lacking``, and the header's ``width`` in fields. Of a repeated header the first counts.
     """
     wanted = f"array({', '.join(map(repr, headers.values()))})" if headers else "wanted"
-    named = files.selectExpr("*", f"transform({_fields('csv_header')}, name -> {_unquoted('name')}) AS names")
+    named = files.selectExpr("*", f"{_fields('csv_header')} AS names")
     return named.selectExpr(
         "file_id",
         f"transform({wanted}, header -> int(array_position(names, header))) AS positions",
@@ -59,6 +55,5 @@ def split_records(records: DataFrame, layouts: DataFrame, headers: Mapping[str,
         .join(complete, "file_id")
         .selectExpr("row_id", "file_id", "positions", f"{_fields('csv_text')} AS fields")
     )
-    picked = [f"get(fields, positions[{index}] - 1) AS {field}" for index, field in enumerate(headers)]
-    unquoted = [f"{_unquoted(field)} AS {field}" for field in headers]
-    return split.selectExpr("row_id", "file_id", *picked).selectExpr("row_id", "file_id", *unquoted)
+    picked = [f"nullif(get(fields, positions[{index}] - 1), '') AS {field}" for index, field in enumerate(headers)]
+    return split.selectExpr("row_id", "file_id", *picked)

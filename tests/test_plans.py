@@ -19,11 +19,23 @@ from bedcensus.plans.loading.load import load
 from bedcensus.plans.loading.targets import of_delivered_hospitals, plan_merge, target_of
 from bedcensus.plans.reports import publishing, weekly
 from bedcensus.plans.trends import capacity, ratings
-from bedcensus.schema import BEDS, CMS, COVID_USED, HHS_FEED, HOSPITALS, PK, QUALITY, WAREHOUSE_TABLES, WEEK
+from bedcensus.schema import (
+    BEDS,
+    CMS,
+    COVID_USED,
+    HHS_FEED,
+    HHS_HEADERS,
+    HOSPITALS,
+    PK,
+    QUALITY,
+    WAREHOUSE_TABLES,
+    WEEK,
+)
+from bedcensus.sources.csv_files import read_by_header
 from bedcensus.sources.scratch import bucketed_copy
 from bedcensus.sources.tables import read_table
 from bedcensus.sources.warehouse import Warehouse
-from tests.support import assert_rows, bed_row, day, frame, hhs_row, hospital, settings, tuples
+from tests.support import assert_rows, bed_row, day, frame, hhs_row, hospital, settings, tuples, write_csv
 
 # Spark's default handling of skew, scaled down to small tables.
 SMALL_SKEW = {
@@ -87,6 +99,14 @@ def test_generated_cleaning_code_stays_small_enough_for_the_jvm_to_compile(spark
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < 8000
 
 
+def test_csv_reader_is_compiled_and_shuffles_only_records_of_several_lines(spark, tmp_path, plan):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        rows = read_by_header(spark, write_csv(tmp_path / "week.csv", HHS_HEADERS, [hhs_row(0, "H1")]), HHS_HEADERS)
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen")))) < 8000
+        (shuffle,) = re.findall(r"Exchange hashpartitioning.*", plan(rows, "simple"))
+    assert "record" in shuffle
+
+
 def test_top_hospitals_are_cut_before_the_shuffle(stocked, plan):
     assert re.search(r"row_number\(\), 5, Partial", plan(capacity.top_utilized(*stocked.tables()[:2])))
 
