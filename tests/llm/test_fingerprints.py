@@ -56,6 +56,16 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
     assert tuples(found.select("both.likeness", "one.likeness")) == [(pytest.approx(case[2]), None) for case in cases]
 
 
+def test_edits_within_a_paragraph_are_narrowed_down_to_sentences(spark):
+    old, new = "Head\n... One é😀. Two!? 三。One é😀. Tail", "Head\n... One é😀. Other. 三。Tail"
+    before, after = (with_fingerprints(documents(spark, [(1, text)])) for text in (old, new))
+    (edit,) = locate_edits(before, after).collect()
+    for (paragraph,), text, expected in ((edit.removed, old, ["Two!? ", "One é😀. "]), (edit.added, new, ["Other. "])):
+        assert (paragraph.start, paragraph.length) == (5, len(text) - 5)
+        assert [text[span.start :][: span.length] for span in paragraph.sentences] == expected
+    assert edit.likeness == pytest.approx(1 - len("Two!? One é😀. \nOther. \n") / len(f"{old}\n{new}\n"))
+
+
 def test_no_documents_give_no_rows(spark):
     none = with_fingerprints(documents(spark, []))
     assert none.isEmpty() and locate_edits(none, none).isEmpty()
