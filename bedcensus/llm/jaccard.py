@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcensus.llm.columns import utf8
-from bedcensus.llm.prefix_filter import PrefixFilter
+from bedcensus.llm.prefix_filter import PrefixFilter, share_a_token
 from bedcensus.llm.shingles import shingle_hashes
 from bedcensus.llm.tasks import map_partitions
 from bedcensus.operators.components import connected_components
@@ -60,12 +60,16 @@ def jaccard_join(
     orders: int = 3,
     counters: int = 1 << 23,
     block_shingles: int = 1_000_000,
+    count_links: bool = False,
 ) -> NearDuplicates:
     """Link the rows of (doc_id, text) whose shingle sets have a similarity of ``threshold`` or more.
 
     ``shingle_hashes`` defines the sets. Null and blank texts link with nothing. Rows without an id are left out,
     and rows with the same id must be copies and count once. ``orders``, ``counters`` (the size of the frequency
     table, of which one byte each is broadcast) and ``block_shingles`` affect only speed and memory.
+
+    With ``count_links`` the members also get ``n_links``, the exact number of other documents that each links with.
+    Equal texts are compared once and no pair leaves a task, but a crowd of near copies then costs all its pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -88,7 +92,10 @@ def jaccard_join(
             further = materialize(search.across_blocks(materialize(_with_components(crowds, roots), folder)))
             links = links.union(further)
             roots = roots if further.isEmpty() else _roots(links)
-        members = materialize(_with_components(prefixes.select("doc_id", "n_shingles").distinct(), roots))
+        members = _with_components(prefixes.select("doc_id", "n_shingles").distinct(), roots)
+        if count_links:
+            members = members.join(search.link_counts(candidates, folder), "doc_id", "left").fillna(0, "n_links")
+        members = materialize(members)
     search.prefix_filter.destroy()
     return NearDuplicates(members, links.drop("pivot").distinct())
 
@@ -140,6 +147,41 @@ class _Search:
         )
         return self._link(met.withColumn("tile", F.least(own, "partner") * total + F.greatest(own, "partner")))
 
+    def link_counts(self, candidates: DataFrame, folder: str) -> DataFrame:
+        """Each candidate's ``n_links``. The first copy of a text stands for all, and every two blocks meet."""
+        # A document has at most one pivot per token of its prefix.
+        digests = candidates.groupBy("doc_id", F.sha2("text", 256).alias("digest")).agg(
+            F.collect_set("pivot").alias("pivots")
+        )
+        figures = [F.min("doc_id").alias("first_copy"), F.count("*").alias("copies")]
+        copies = materialize(with_group_figures(materialize(digests, folder), ["digest"], figures, "doc_id"), folder)
+        texts = candidates.drop("blocks").join(copies.where("doc_id = first_copy").hint("shuffle_hash"), "doc_id")
+        sized = with_group_figures(texts, ["pivot"], [self.blocks(F.lit(True)).alias("blocks")], "doc_id")
+        met = sized.withColumn("block", _block(F.col("blocks"), 2)).withColumn(
+            "partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        )
+        counts = materialize(self._count(met).groupBy("first_copy").agg(F.sum("links").alias("links")), folder)
+        counted = salted_join(copies.select("doc_id", "first_copy", "copies"), counts, ["first_copy"], "doc_id")
+        return counted.selectExpr("doc_id", "links + copies - 1 AS n_links")
+
+    def _count(self, met: DataFrame) -> DataFrame:
+        """A pair counts in one tile only: that of its two blocks, around the smallest pivot that it has in common."""
+
+        def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for _, tile in groupby(rows, itemgetter(0, 1)):
+                held = {doc_id: fields for _, _, doc_id, *fields in tile}
+                texts, copies, blocks, partners, earlier = zip(*held.values())
+                have_met = share_a_token([np.array(pivots, np.int64) for pivots in earlier])
+                sets = [shingle_hashes(text, self.words_per_shingle) for text in texts]
+                is_counted = np.equal.outer(blocks, partners) & ~have_met
+                yield from zip(held, self.prefix_filter.value.link_counts(sets, np.array(copies), is_counted))
+
+        tile = "least(block, partner) * blocks + greatest(block, partner) AS tile"
+        earlier = "filter(pivots, other -> other < pivot) AS earlier"
+        tiles = met.selectExpr("pivot", tile, "doc_id", "text", "copies", "block", "partner", earlier)
+        in_order = tiles.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile")
+        return map_partitions(in_order, count, "first_copy long, links long")
+
     def _link(self, placed: DataFrame) -> DataFrame:
         def search(rows: Iterator[tuple]) -> Iterator[tuple]:
             for (pivot, _), tile in groupby(rows, itemgetter(0, 1)):

@@ -7,7 +7,7 @@ to pass under all of them, and pairs that pass one by chance seldom pass the nex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -44,32 +44,50 @@ class PrefixFilter:
         passed = sizes[:, None] * self.threshold.denominator >= sizes * self.threshold.numerator
         passed = np.triu(passed & passed.T, 1)
         for order in range(self.orders):
-            passed &= _share_a_token([self.prefix(tokens, order) for tokens in sets])
+            passed &= share_a_token([self.prefix(tokens, order) for tokens in sets])
         return passed
 
     def spanning_links(self, sets: list[np.ndarray], components: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Verify the candidates that are not yet in one of the ``components``, and give the links that join two."""
-        candidates, components = self.candidates(sets), components.copy()
+        candidates, verify, components = self.candidates(sets), self._verifier(sets), components.copy()
+        for one in range(len(sets)):
+            others = np.flatnonzero(candidates[one] & (components != components[one]))
+            for other, similarity in zip(*verify(one, others)):
+                if components[other] != components[one]:
+                    components[components == components[other]] = components[one]
+                    yield one, other, similarity
+
+    def link_counts(self, sets: list[np.ndarray], copies: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
+        """Per set, the ``copies`` of all sets that it links with, over the pairs that ``is_counted`` marks."""
+        verify, counts = self._verifier(sets), np.zeros(len(sets), np.int64)
+        for one, passed in enumerate(self.candidates(sets) & is_counted):
+            linked, _ = verify(one, np.flatnonzero(passed))
+            counts[one] += copies[linked].sum()
+            counts[linked] += copies[one]
+        return counts
+
+    def _verifier(self, sets: list[np.ndarray]) -> Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function from one of the sets and some others to those that it links with, and their similarities."""
         sizes = np.array([len(tokens) for tokens in sets])
         vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         numbered, in_set = np.split(numbers, sizes.cumsum()[:-1]), np.zeros(len(vocabulary), bool)
-        for one, own in enumerate(numbered):
-            others = np.flatnonzero(candidates[one] & (components != components[one]))
+
+        def verify(one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if not len(others):
-                continue
-            in_set[own] = True
+                return others, np.zeros(0)
+            in_set[numbered[one]] = True
             hits = in_set[np.concatenate([numbered[other] for other in others])]
-            in_set[own] = False
+            in_set[numbered[one]] = False
             common = np.add.reduceat(hits, sizes[others].cumsum() - sizes[others], dtype=np.int64)
             union = sizes[one] + sizes[others] - common
             is_link = common * self.threshold.denominator >= union * self.threshold.numerator
-            for other, similarity in zip(others[is_link], (common / union)[is_link]):
-                if components[other] != components[one]:
-                    components[components == components[other]] = components[one]
-                    yield one, other, similarity
+            return others[is_link], (common / union)[is_link]
+
+        return verify
 
 
-def _share_a_token(prefixes: list[np.ndarray]) -> np.ndarray:
+def share_a_token(prefixes: list[np.ndarray]) -> np.ndarray:
+    """A matrix of the pairs that have a token in common."""
     holders = np.repeat(np.arange(len(prefixes)), [len(prefix) for prefix in prefixes])
     _, numbers, counts = np.unique(np.concatenate(prefixes), return_inverse=True, return_counts=True)
     is_shared = counts > 1

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -71,13 +72,27 @@ def test_components_and_links_are_those_of_all_pairs(spark, size, threshold, tun
         assert similarity == len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= float(threshold)
 
 
+def test_link_counts_are_those_of_all_pairs(spark):
+    rows = hard_corpus()
+    sets = {doc_id: shingles(text, 5) for doc_id, text in rows if doc_id is not None}
+    links = Counter()
+    for one, other in combinations(sets, 2):
+        common = len(sets[one] & sets[other])
+        if common and 5 * common >= 4 * (len(sets[one]) + len(sets[other]) - common):
+            links.update((one, other))
+    docs = with_clashes(documents(spark, rows), "n_links", "copies", "digest")
+    found = jaccard_join(docs, counters=512, block_shingles=40_000, count_links=True)
+    assert_rows(found.members, [(*row, links[row[0]]) for row in by_all_pairs(rows, 5, Fraction(4, 5))])
+
+
 def test_sample_documents_are_grouped_as_by_all_pairs(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in sample_table(data_root, "documents")]
     assert_rows(near_duplicate_groups(spark, data_root / "sf0.001"), by_all_pairs(rows, 4, Fraction("0.85")))
 
 
-def test_no_documents_give_no_rows(spark):
-    found = jaccard_join(documents(spark, []), counters=512)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents_give_no_rows(spark, count_links):
+    found = jaccard_join(documents(spark, []), counters=512, count_links=count_links)
     assert found.members.isEmpty() and found.links.isEmpty()
 
 
