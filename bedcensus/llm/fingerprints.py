@@ -5,16 +5,16 @@ the paragraphs that differ within them locate the edits. A paragraph ends at a l
 an empty paragraph, or after one whose digest has a certain form. That depends on content and not on
 position, so an inserted paragraph leaves the sections after it as they were.
 
-A leaf also lists short hashes of its sentences. They take no part in the root, and are read only where leaves
-differ, so that a small edit in a long paragraph does not count as the loss of all of it.
+A tree also lists a short key for every sentence. These take no part in the root, and are read only where
+paragraphs differ, so that a small edit in a long paragraph does not count as the loss of all of it.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,31 +24,28 @@ from bedcensus.llm.tasks import struct_function
 
 # One hex digest in eight sorts below this, which gives sections of eight paragraphs on average.
 _ENDS_SECTION_BELOW = "2"
-# The matches cover a paragraph without gaps: each takes the marks and spaces that end it.
-_SENTENCE = "[^.!?。！？]++[.!?。！？ ]*+|[.!?。！？ ]++"
+# The last character of each of these parts two sentences, as a line feed does.
+_SENTENCE_ENDS = (". ", "! ", "? ", "。")
+# A sentence's key has its length in these low bits, and a hash above them.
+_LENGTH_BITS = 31
+_LENGTH = (1 << _LENGTH_BITS) - 1
 _SPAN = "start: long, length: long"
 _EDITS = f"array<struct<section: int, {_SPAN}, sentences: array<struct<{_SPAN}>>>>"
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a whole text: its ``root``, and ``sections`` that each have a ``digest`` and ``paragraphs``.
+    """The tree of a whole text: its ``root``, and ``sections`` with a ``digest``, ``paragraphs`` and their ``lengths``.
 
-    A paragraph has a ``digest``, a ``length``, and the hashes and lengths of its ``sentences``. Digests are SHA-256
-    in hex, and lengths count code points. A null text has the tree of the empty one. The result must be selected
-    as a column of its own.
+    Digests are SHA-256 in hex, and lengths count code points. A null text has the tree of the empty one.
+    ``sentences`` has the keys of all sentences in order. The result must be selected as a column of its own.
     """
 
-    def outline(sentences: Column) -> Column:
-        hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
-        return F.struct(hashes.alias("hashes"), F.transform(sentences, F.length).alias("lengths"))
-
     def leaf(paragraph: Column) -> Column:
-        sentences = let(F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0), outline).alias("sentences")
-        return F.struct(_digest("paragraph", paragraph).alias("digest"), F.length(paragraph).alias("length"), sentences)
+        return F.struct(_digest("paragraph", paragraph).alias("digest"), F.length(paragraph).alias("length"))
 
     def section(leaves: Column) -> Column:
         digest = _digest("section", F.array_join(leaves["digest"], "")).alias("digest")
-        return F.struct(digest, leaves.alias("paragraphs"))
+        return F.struct(digest, leaves["digest"].alias("paragraphs"), leaves["length"].alias("lengths"))
 
     def grouped(leaves: Column) -> Column:
         def end(paragraph: Column, at: Column) -> Column:
@@ -62,9 +59,11 @@ def merkle_tree(text: Column) -> Column:
         return let(F.array_prepend(F.filter(F.transform(leaves, end), lambda at: at.isNotNull()), 0), between)
 
     def rooted(sections: Column) -> Column:
-        return F.struct(_digest("root", F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"))
+        root = _digest("root", F.array_join(sections["digest"], "")).alias("root")
+        return F.struct(root, sections.alias("sections"), _sentence_keys(text).alias("sentences"))
 
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
+    text = F.coalesce(text, F.lit(""))
+    paragraphs = F.split(text, "\n")
     # As the output of a generator the tree is built once, and is not copied into the expressions that use it.
     return F.explode(F.array(let(F.transform(let(F.transform(paragraphs, leaf), grouped), section), rooted)))
 
@@ -78,13 +77,18 @@ def compare_trees(old: Column, new: Column) -> Column:
     """The ``likeness`` of two texts from their trees alone, and the paragraphs ``removed`` and ``added``.
 
     Each such paragraph comes with its section, its start and length in code points, and the spans of its
-    ``sentences`` that the other side's paragraphs lack. Likeness is the share of both texts' characters outside those
-    sentences and those paragraphs' line ends: 1 for equal texts or merely moved paragraphs, 0 if nothing is shared.
+    ``sentences`` that the other side's such paragraphs lack. Likeness is the share of both texts' characters outside
+    those sentences and their ends: 1 if the texts are equal or parts were merely moved, 0 if nothing is shared.
     What is repeated is matched as often as both texts have it. A null tree gives nulls.
     """
     return struct_function(lambda: _compare, f"likeness double, removed {_EDITS}, added {_EDITS}")(old, new)
 
 
+def tree_likeness(old: Column, new: Column) -> Column:
+    """The likeness of ``compare_trees`` alone. It needs only the sentences' keys, and so is much cheaper."""
+    return struct_function(lambda: _likeness, "likeness double")(old["sentences"], new["sentences"])["likeness"]
+
+
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """The documents whose root differs between two fingerprinted snapshots: doc_id, likeness, removed and added.
 
@@ -103,14 +107,14 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-class _Node(NamedTuple):
-    """A section, paragraph or sentence, and where it lies. ``branch`` is the part of the tree below it."""
+def _sentence_keys(text: Column) -> Column:
+    def key(sentence: Column) -> Column:
+        return F.shiftleft(F.xxhash64(sentence), _LENGTH_BITS).bitwiseOR(F.length(sentence))
 
-    digest: str | int
-    section: int
-    start: int
-    length: int
-    branch: list | dict | None = None
+    # Replacing plain strings and splitting at one character is several times faster than a pattern.
+    for end in _SENTENCE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(f"{end[:-1]}\n"))
+    return F.transform(F.split(text, "\n"), key)
 
 
 def _compare(old: dict | None, new: dict | None) -> tuple:
@@ -118,54 +122,63 @@ def _compare(old: dict | None, new: dict | None) -> tuple:
         return None, None, None
     if old["root"] == new["root"]:
         return 1.0, [], []
-    sections = [list(_sections(tree)) for tree in (old, new)]
-    paragraphs = _differing(*(list(_paragraphs(side)) for side in _differing(*sections)))
-    sentences = [[list(_sentences(paragraph)) for paragraph in side] for side in paragraphs]
-    lost = _differing(*([sentence for own in side for sentence in own] for side in sentences))
-    size = sum(section.length for side in sections for section in side)
-    edited = sum(sentence.length for side in lost for sentence in side) + sum(map(len, paragraphs))
-    return 1 - edited / size, *map(_edits, paragraphs, sentences, lost)
-
-
-def _sections(tree: dict) -> Iterator[_Node]:
-    start = 0
-    for number, section in enumerate(tree["sections"]):
-        length = sum(paragraph["length"] + 1 for paragraph in section["paragraphs"])
-        yield _Node(section["digest"], number, start, length, section["paragraphs"])
-        start += length
+    old_leaves, new_leaves = list(_open_sections(old, new)), list(_open_sections(new, old))
+    removed, added = list(_unmatched(old_leaves, new_leaves)), list(_unmatched(new_leaves, old_leaves))
+    old_keys, new_keys = _open_paragraphs(old, removed), _open_paragraphs(new, added)
+    removed, added = list(_narrowed(removed, old_keys, new_keys)), list(_narrowed(added, new_keys, old_keys))
+    size = sum(_size(section) for tree in (old, new) for section in tree["sections"])
+    return 1 - sum(length + 1 for *_, sentences in removed + added for _, length in sentences) / size, removed, added
 
 
-def _paragraphs(sections: Iterable[_Node]) -> Iterator[_Node]:
-    for _, number, start, _, paragraphs in sections:
-        for paragraph in paragraphs:
-            yield _Node(paragraph["digest"], number, start, paragraph["length"], paragraph["sentences"])
-            start += paragraph["length"] + 1
+def _likeness(old_keys: list[int] | None, new_keys: list[int] | None) -> tuple:
+    if old_keys is None or new_keys is None:
+        return (None,)
+    common = sum(((key & _LENGTH) + 1) * times for key, times in (Counter(old_keys) & Counter(new_keys)).items())
+    return (2 * common / sum((key & _LENGTH) + 1 for key in old_keys + new_keys) if common else 0.0,)
 
 
-def _sentences(paragraph: _Node) -> Iterator[_Node]:
-    hashes, lengths = paragraph.branch["hashes"], paragraph.branch["lengths"]
-    for digest, start, length in zip(hashes, accumulate(lengths, initial=paragraph.start), lengths):
-        yield _Node(digest, paragraph.section, start, length)
+def _size(section: dict) -> int:
+    return sum(section["lengths"]) + len(section["lengths"])
 
 
-def _differing(old: list[_Node], new: list[_Node]) -> tuple[list[_Node], list[_Node]]:
-    """The nodes of either side that find no partner of the same digest on the other."""
-
-    def unmatched(nodes: list[_Node], others: list[_Node]) -> Iterator[_Node]:
-        partners = Counter(node.digest for node in others)
-        for node in nodes:
-            if partners.get(node.digest):
-                partners[node.digest] -= 1
+def _open_sections(tree: dict, other: dict) -> Iterator[tuple[str, tuple]]:
+    """The digest and span of each paragraph in the sections that ``other`` lacks."""
+    branches, start = [], 0
+    for number, section in enumerate(tree["sections"]):
+        branches.append((section["digest"], (number, start, section)))
+        start += _size(section)
+    for number, start, section in _unmatched(branches, [(section["digest"], None) for section in other["sections"]]):
+        for digest, length in zip(section["paragraphs"], section["lengths"]):
+            yield digest, (number, start, length)
+            start += length + 1
+
+
+def _open_paragraphs(tree: dict, spans: list[tuple]) -> list[list[int]]:
+    """The keys of the sentences in each of these paragraphs."""
+    keys = tree["sentences"]
+    starts = list(accumulate([(key & _LENGTH) + 1 for key in keys], initial=0))
+    return [keys[bisect_left(starts, start) : bisect_left(starts, start + length + 1)] for _, start, length in spans]
+
+
+def _narrowed(spans: list[tuple], keys: list[list[int]], other_keys: list[list[int]]) -> Iterator[tuple]:
+    """Each paragraph's span, with the spans of its sentences that find no partner among ``other_keys``."""
+    partners = Counter(chain.from_iterable(other_keys))
+    for span, own_keys in zip(spans, keys):
+        start, lost = span[1], []
+        for key in own_keys:
+            length = key & _LENGTH
+            if partners.get(key):
+                partners[key] -= 1
             else:
-                yield node
-
-    return list(unmatched(old, new)), list(unmatched(new, old))
-
-
-def _edits(paragraphs: list[_Node], sentences: list[list[_Node]], lost: list[_Node]) -> list[tuple]:
-    """The span of each paragraph, with the spans of those of its ``sentences`` that are ``lost``."""
-    starts = {sentence.start for sentence in lost}
-    return [
-        (section, start, length, [(sentence.start, sentence.length) for sentence in own if sentence.start in starts])
-        for (_, section, start, length, _), own in zip(paragraphs, sentences)
-    ]
+                lost.append((start, length))
+            start += length + 1
+        yield *span, lost
+
+
+def _unmatched(nodes: list[tuple], others: list[tuple]) -> Iterator[tuple]:
+    """What the ``nodes`` (digest, content) hold that find no partner of the same digest among ``others``."""
+    partners = Counter(digest for digest, _ in others)
+    for digest, content in nodes:
+        partners[digest] -= 1
+        if partners[digest] < 0:
+            yield content

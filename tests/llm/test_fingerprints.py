@@ -1,11 +1,12 @@
 """Merkle trees against hashlib, and the edits that comparing them locates."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from bedcensus.llm.fingerprints import compare_trees, locate_edits, merkle_tree, with_fingerprints
+from bedcensus.llm.fingerprints import compare_trees, locate_edits, merkle_tree, tree_likeness, with_fingerprints
 from bedcensus.session import literal_frame
 from tests.llm.support import documents, plan_of, with_clashes
 from tests.support import assert_rows, tuples
@@ -60,10 +61,22 @@ def test_edits_within_a_paragraph_are_narrowed_down_to_sentences(spark):
     old, new = "Head\n... One é😀. Two!? 三。One é😀. Tail", "Head\n... One é😀. Other. 三。Tail"
     before, after = (with_fingerprints(documents(spark, [(1, text)])) for text in (old, new))
     (edit,) = locate_edits(before, after).collect()
-    for (paragraph,), text, expected in ((edit.removed, old, ["Two!? ", "One é😀. "]), (edit.added, new, ["Other. "])):
+    for (paragraph,), text, expected in ((edit.removed, old, ["Two!?", "One é😀."]), (edit.added, new, ["Other."])):
         assert (paragraph.start, paragraph.length) == (5, len(text) - 5)
         assert [text[span.start :][: span.length] for span in paragraph.sentences] == expected
-    assert edit.likeness == pytest.approx(1 - len("Two!? One é😀. \nOther. \n") / len(f"{old}\n{new}\n"))
+    assert edit.likeness == pytest.approx(1 - len("Two!? One é😀. Other. ") / len(f"{old}\n{new}\n"))
+
+
+def test_likeness_alone_equals_that_of_the_whole_comparison(spark):
+    rng = random.Random(0)
+    parts = ["a", "é😀", ". ", "? ", "。", "\n", "\n\n", " "]
+    texts = [["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2)] for _ in range(500)]
+    old, new = F.col("old"), F.col("new")
+    pairs = literal_frame(spark, texts, {"old": "string", "new": "string"})
+    trees = pairs.withColumn("old", merkle_tree(old)).withColumn("new", merkle_tree(new))
+    against_null = tree_likeness(old, F.when(F.lit(False), new))
+    found = tuples(trees.select(compare_trees(old, new)["likeness"], tree_likeness(old, new), against_null))
+    assert found == [(whole, pytest.approx(whole), None) for whole, *_ in found]
 
 
 def test_no_documents_give_no_rows(spark):
