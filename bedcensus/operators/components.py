@@ -8,8 +8,9 @@ never adds edges, and never gathers a component in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from contextlib import ExitStack
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from bedcensus.operators.salted import salted_join, with_group_figures
 from bedcensus.sources.scratch import materialize, temporary_folder
 
+# A task holds so many Arrow batches of links at a time: a million links by Spark's default.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame, one: str, other: str, near: str) -> DataFrame:
     """Give each ``node`` that is linked in the columns ``one`` and ``other`` its ``root``, its component's lowest node.
@@ -41,12 +45,9 @@ def connected_components(links: DataFrame, one: str, other: str, near: str) -> D
 
 
 def _settle_within_tasks(links: DataFrame) -> DataFrame:
-    """Replace each task's links by one edge from every node to the lowest that they connect it with."""
+    """Replace each stretch of links by one edge from every node to the lowest that they connect it with."""
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+    def settle(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
         held = pa.Table.from_batches(batches)
         nodes = pc.unique(pa.chunked_array(held["high"].chunks + held["low"].chunks)).sort()
         ends = np.array([pc.index_in(column, nodes).to_numpy() for column in held.columns])
@@ -56,9 +57,9 @@ def _settle_within_tasks(links: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=held.schema)
+        return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=held.schema)
 
-    return links.mapInArrow(settle, links.schema)
+    return links.mapInArrow(lambda batches: map(settle, batched(batches, _BATCHES_AT_ONCE)), links.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

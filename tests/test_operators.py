@@ -34,8 +34,8 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     )
 
 
-@pytest.mark.parametrize("in_one_task", [True, False])
-def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, in_one_task):
+@pytest.mark.parametrize("in_one_task, batch_rows", [("true", 10_000), ("false", 10_000), ("true", 1)])
+def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, in_one_task, batch_rows):
     rng = random.Random(0)
     links = list(pairwise(rng.sample(range(600), 600))) + [(1999, leaf) for leaf in range(1000, 1500)]
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(250)] + [(7000, 7000)]
@@ -43,7 +43,11 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, in_one_task):
     for a, b in links:
         joined = members[a] | members[b]
         members.update(dict.fromkeys(joined, joined))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+    layout = {
+        "spark.sql.adaptive.coalescePartitions.enabled": in_one_task,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with settings(spark, layout):
         roots = connected_components(literal_frame(spark, links, {"a": "int", "b": "int"}), "a", "b", near="b")
     assert_rows(roots, [(node, min(component)) for node, component in members.items() if node != min(component)])
 
