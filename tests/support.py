@@ -172,8 +172,8 @@ def jobs_of(spark, action):
 def duck(folder):
     """A DuckDB connection with the tables of a folder as views."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
