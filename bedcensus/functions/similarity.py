@@ -41,7 +41,7 @@ COMMON_WORDS = {
 _PART_OF_SITE = r" (main campus|(building|bldg|suite|ste|floor|unit|loading dock) \w+)\b"
 _TELLING_WEIGHT = 4
 # Words that are less alike than this are different words, not two spellings of one.
-_SAME_WORD = 0.7
+SAME_WORD = 0.7
 
 
 def standard_words(text: str) -> str:
@@ -72,13 +72,13 @@ def similarity(one: str, other: str) -> str:
         return f"aggregate({words}, 0D, (total, own) -> total + own.weight * {share})"
 
     def met(words: str, partners: str) -> str:
-        scores = f"transform({partners}.word, partner -> {_word_similarity('own.word', 'partner')})"
-        return total(words, f"coalesce(array_max(filter({scores}, score -> score >= {_SAME_WORD})), 0)")
+        scores = f"transform({partners}.word, partner -> {word_similarity('own.word', 'partner')})"
+        return total(words, f"coalesce(array_max(filter({scores}, score -> score >= {SAME_WORD})), 0)")
 
     return f"({met(one, other)} + {met(other, one)}) / {total(f'concat({one}, {other})', '1')}"
 
 
-def _word_similarity(word: str, other: str) -> str:
+def word_similarity(word: str, other: str) -> str:
     """One less the edits per letter. Two swapped letters are one edit, and numbers must be equal."""
     is_swap = f"levenshtein({word}, {other}, 2) = 2 AND sort_array(split({word}, '')) = sort_array(split({other}, ''))"
     edits = f"IF({is_swap}, 1, levenshtein({word}, {other}))"

@@ -1,32 +1,34 @@
 """Match facilities that report under a placeholder, hashed or mistyped id to known hospitals.
 
-Candidates are the hospitals that share a selective key with a facility: one clue, such as a telling word
-of the name, together with one anchor, such as the zip. Each is scored by the similarity of name, address and
-position. A match needs two independent kinds of evidence, since chains share names and campuses share addresses.
+Hospitals are scored by the similarity of name, address and position. A match needs two independent kinds of
+evidence, since chains share names and campuses share addresses. Two passes give the result of comparing all pairs:
 
-Clues get finer, from single words up to the whole description. Hospitals that crowd under a coarse key are
-reached through their finer ones, so a large city gives no more candidates per facility than a village.
+1. A facility gets a score to reach from the hospitals that share a selective key with it: one clue, such as a
+   telling word of the name, together with one anchor, such as the zip. This pass only saves work in the next.
+2. Every hospital that could meet a rule and reach that score is looked up, however many share its keys. The higher
+   the score, the fewer and rarer the words to look under, so a well described facility need not meet its whole city.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedcensus.functions.geo import distance_km
+from bedcensus.functions.geo import cartesian_km, distance_km
 from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, missing_to_null, parse_point, parse_zip
 from bedcensus.functions.similarity import similarity, standard_words, telling_words, weighted
 from bedcensus.operators.reshape import with_columns_once
-from bedcensus.operators.salted import with_group_figures
+from bedcensus.operators.salted import SALTS, with_group_figures
+from bedcensus.plans.identity.spellings import needed_words, similarity_bound, with_spellings
 from bedcensus.schema import CMS, CMS_COLUMN_NAMES, HHS, PK, POINT
 from bedcensus.sources.scratch import materialize, temporary_folder
 
 # What facilities without an id send.
 PLACEHOLDER_IDS = ("9999999999",)
 
-# A key that more different descriptions share is crowded.
+# A key that more different descriptions share is left to the second pass. This affects only speed.
 CROWD = 16
 NEAR_KM, FAR_KM = 1, 50
 
@@ -36,7 +38,11 @@ _SPOTS_PER_DEGREE = 50
 _OWN_SPOT = ((0, 0),)
 _NEAREST_SPOTS = ((-0.5, -0.5), (-0.5, 0.5), (0.5, -0.5), (0.5, 0.5))
 
-_SIMILAR_NAME, _SIMILAR_ADDRESS = "name_similarity >= 0.75", "address_similarity >= 0.7"
+# Bounds are widened by this much, so that rounding cannot exclude a hospital that lies just on one.
+_SLACK = 1e-6
+
+_LEAST_NAME, _LEAST_ADDRESS, _LEAST_ADDRESS_NEARBY = 0.75, 0.7, 0.85
+_SIMILAR_NAME, _SIMILAR_ADDRESS = f"name_similarity >= {_LEAST_NAME}", f"address_similarity >= {_LEAST_ADDRESS}"
 _NOT_ELSEWHERE = f"(zip <> matched.zip AND distance_km > {FAR_KM}) IS NOT TRUE"
 # The evidence that is enough for a match. The first rule that holds names it.
 RULES = {
@@ -44,7 +50,7 @@ RULES = {
     "id_and_address": f"id = matched.id AND {_SIMILAR_ADDRESS}",
     "name_and_address": f"name_similarity = 1 AND address_similarity = 1 AND {_NOT_ELSEWHERE}",
     "name_and_position": f"{_SIMILAR_NAME} AND distance_km <= {NEAR_KM}",
-    "address_and_position": f"address_similarity >= 0.85 AND distance_km <= {NEAR_KM}",
+    "address_and_position": f"address_similarity >= {_LEAST_ADDRESS_NEARBY} AND distance_km <= {NEAR_KM}",
     "similar_name_and_address": f"{_SIMILAR_NAME} AND address_similarity = 1 AND {_NOT_ELSEWHERE}",
     "name_and_similar_address": f"{_SIMILAR_NAME} AND {_SIMILAR_ADDRESS} AND {_NOT_ELSEWHERE}",
 }
@@ -58,6 +64,7 @@ _SCORE = (
 )
 
 _DESCRIPTION = ["hospital_name", "address", "zip"]
+_COMPARED = ["name", "street", "zip", "lat", "long"]
 
 
 def unidentified_facilities(
@@ -99,8 +106,12 @@ def match_facilities(
         known = materialize(
             _standardized(_known(hospitals, placeholders).select(PK, *_DESCRIPTION, "lat", "long"), PK), folder
         )
-        candidates = _candidates(asking, known, folder).join(known.select(PK, F.struct("*").alias("matched")), PK)
-        best = _best(asking.join(candidates, "facility"))
+        described = asking.select("facility", "id", *_COMPARED)
+        spelled = materialize(with_spellings(described, known, folder), folder)
+        likely = _promising(spelled.withColumn("to_reach", F.lit(0)), known, _likely_pairs(described, known, folder))
+        reached = _scored(likely).groupBy("facility").agg(F.max("score").alias("to_reach"))
+        searching = materialize(spelled.join(reached, "facility", "left").fillna(0, "to_reach"), folder)
+        best = _best(_promising(searching, known, _possible_pairs(searching, known, folder)))
         matched = asking.select("facility", *facilities.columns).join(best, "facility", "left")
         return materialize(matched.drop("facility", "lat", "long"))
 
@@ -143,21 +154,71 @@ def _with_keys(described: DataFrame, spots: Sequence[tuple[float, float]]) -> Da
     return keyed.withColumn("key", F.xxhash64("key"))
 
 
-def _candidates(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame:
-    """The pairs of facility and hospital that share a key. Under a key, hospitals described alike count as one."""
+def _likely_pairs(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame:
+    """The pairs of facility and hospital that share a selective key. Hospitals described alike count as one."""
     alike = _with_keys(known, _OWN_SPOT).groupBy("key", F.xxhash64("all_words", "name", "street", "zip"))
     holders = materialize(
         alike.agg(F.min(PK).alias(PK), F.expr("count(*) > 1 AS has_twin")).select("key", PK, "has_twin"), folder
     )
     selective = with_group_figures(holders, ["key"], [F.count("*").alias("holders")], PK, having=f"holders <= {CROWD}")
     shared = _with_keys(asking, _NEAREST_SPOTS).select("facility", "key").join(materialize(selective, folder), "key")
-    return shared.groupBy("facility", PK).agg(F.bool_and("has_twin").alias("has_twin"))
+    return shared.select("facility", PK, "has_twin")
 
 
-def _best(pairs: DataFrame) -> DataFrame:
+def _possible_pairs(searching: DataFrame, known: DataFrame, folder: str) -> DataFrame:
+    """Pairs that include all which meet a rule with a score of ``to_reach``. Hospitals that must tie count as one.
+
+    Every rule needs the id, or two of these three: a word of the name, a word of the street, a close position.
+    """
+    # What a hospital with another id can lose against a perfect likeness, on all terms of the score together.
+    perfect = "int(name IS NOT NULL) + int(street IS NOT NULL) + int(lat + long IS NOT NULL) + int(zip IS NOT NULL) / 4"
+    spare = f"({perfect} - to_reach)"
+    needed = (
+        needed_words(field, f"greatest({least}, 1 - {spare}) - {_SLACK}")
+        for field, least in (("name", _LEAST_NAME), ("street", _LEAST_ADDRESS), ("street", _LEAST_ADDRESS_NEARBY))
+    )
+    sought = _with_rule_keys(searching, *needed, within_km=NEAR_KM + _SLACK)
+    sought = materialize(sought.selectExpr("facility", "key", f"pmod(hash(facility), {SALTS}) AS salt"), folder)
+    alike = known.groupBy(*_COMPARED).agg(F.min(PK).alias(PK), F.expr("count(*) > 1 AS has_twin"))
+    held = _with_rule_keys(alike, "name.word", "street.word", "street.word", within_km=0).select("key", PK, "has_twin")
+    # A crowded key's facilities are dealt over many tasks, and its hospitals are copied to each of them.
+    copies = materialize(held.join(sought.select("key", "salt").distinct(), "key"), folder)
+    same_id = searching.select("facility", "id").join(known.selectExpr(PK, "id", "false AS has_twin"), "id")
+    return sought.join(copies, ["key", "salt"]).drop("key", "salt").unionByName(same_id.drop("id"))
+
+
+def _with_rule_keys(described: DataFrame, names: str, streets: str, streets_nearby: str, within_km: float) -> DataFrame:
+    """One row per ``key``: each of ``names`` with each of ``streets``, and words with the grid cells ``within_km``."""
+
+    def paired(ones: str, others: str) -> str:
+        key = f"xxhash64('{ones} {others}', one, other)"
+        return f"coalesce(flatten(transform({ones}, one -> transform({others}, other -> {key}))), array())"
+
+    steps = {
+        axis: F.sequence(*(F.floor((km + shift) / (2 * NEAR_KM)) for shift in (-within_km, within_km)))
+        for axis, km in cartesian_km().items()
+    }
+    cells = "flatten(transform(x, i -> flatten(transform(y, j -> transform(z, k -> xxhash64(i, j, k))))))"
+    parts = {"names": names, "streets": streets, "streets_nearby": streets_nearby, "cells": cells}
+    keys = ", ".join([paired("names", "streets"), paired("names", "cells"), paired("streets_nearby", "cells")])
+    listed = with_columns_once(described.withColumns(steps), {name: F.expr(part) for name, part in parts.items()})
+    return listed.withColumn("key", F.explode(F.expr(f"concat({keys})")))
+
+
+def _promising(searching: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair once with both descriptions, unless even its bounds meet no rule or fall short of ``to_reach``."""
+    # A given number of tasks keeps Spark from merging these narrow rows, which are costly to score, into one.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = pairs.repartition(tasks, "facility", PK).groupBy("facility", PK).agg(F.expr("every(has_twin) AS has_twin"))
+    described = once.join(searching, "facility").join(known.select(PK, F.struct("*").alias("matched")), PK)
+    return _scored(described, similarity_bound).where(f"score >= to_reach - {_SLACK}").select(*described.columns)
+
+
+def _scored(pairs: DataFrame, likeness: Callable[[str, str], str] = similarity) -> DataFrame:
+    """The pairs that meet a ``rule``, with their evidence and ``score``."""
     evidence = {
-        "name_similarity": F.expr(similarity("name", "matched.name")),
-        "address_similarity": F.expr(similarity("street", "matched.street")),
+        "name_similarity": F.expr(likeness("name", "matched.name")),
+        "address_similarity": F.expr(likeness("street", "matched.street")),
         "distance_km": distance_km("lat", "long", "matched_lat", "matched_long"),
     }
     compared = with_columns_once(
@@ -165,11 +226,16 @@ def _best(pairs: DataFrame) -> DataFrame:
     )
     rule = F.coalesce(*(F.when(F.expr(holds), name) for name, holds in RULES.items()))
     score = F.expr(" + ".join(f"coalesce({term}, 0)" for term in _SCORE))
-    scored = compared.withColumns({"rule": rule, "score": score}).where("rule IS NOT NULL")
+    return compared.withColumns({"rule": rule, "score": score}).where("rule IS NOT NULL")
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    evidence = ("name_similarity", "address_similarity", "distance_km")
     details = f"{PK}, matched.hospital_name AS matched_hospital_name, rule, has_twin, {', '.join(evidence)}"
     ends = F.expr(f"min(struct(-score, {details})) AS first"), F.expr(f"max(struct(score, {PK})) AS last")
     return (
-        scored.groupBy("facility")
+        _scored(pairs)
+        .groupBy("facility")
         .agg(*ends)
         .selectExpr(
             "facility",

@@ -4,9 +4,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from bedcensus.functions.similarity import SAME_WORD, word_similarity
 from bedcensus.plans.identity import matching, sites
 from bedcensus.plans.identity.queries import match_facility_forms, match_hospitals_fuzzy
 from bedcensus.schema import CMS_FEED, FACILITY_FORMS, HHS_FEED, HOSPITALS, PK, POINT
+from bedcensus.sources.scratch import materialize
 from bedcensus.sources.tables import read_table
 from bedcensus.specs import spec_sql
 from tests.support import assert_rows, cms_row, duck, frame, hhs_row, hospital, write_tables
@@ -20,6 +22,18 @@ def matches_of(spark, forms, hospitals):
     return [row[PK] for row in matching.match_facilities(facilities, hospitals).orderBy("row_id").collect()]
 
 
+def assert_as_by_all_pairs(forms, hospitals):
+    """Compare the matches with those of scoring every form against every hospital, and give their ids in order."""
+    facilities = forms.withColumnRenamed(PK, "reported_id")
+    asking = materialize(matching._standardized(facilities.withColumnRenamed("row_id", "facility"), "reported_id"))
+    known = materialize(matching._standardized(hospitals.where(F.col(PK) != PLACEHOLDER), PK))
+    pairs = asking.repartition(8).crossJoin(known.selectExpr(PK, "struct(*) AS matched", "false AS has_twin"))
+    expected = matching._best(pairs).withColumnRenamed("facility", "row_id")
+    found = matching.match_facilities(facilities, hospitals).select(*expected.columns).orderBy("row_id").collect()
+    assert [row for row in found if row[PK]] == sorted(expected.collect())
+    return [row[PK] for row in found]
+
+
 def mistyped(rng, text):
     """The text with one letter lost, doubled, replaced or swapped with the next."""
     at = rng.choice([at for at in range(len(text) - 1) if text[at : at + 2].isalpha()])
@@ -133,6 +147,52 @@ def test_crowded_street_is_matched_without_comparing_all_pairs(spark, monkeypatc
     assert compared == [len(forms)]
 
 
+def test_facilities_that_share_only_crowded_keys_are_matched_as_by_all_pairs(spark):
+    rng = random.Random(0)
+    words = ["birchwood", *("".join(rng.choices("acdefgklmnpu", k=9)) for _ in range(matching.CROWD + 3))]
+    tower, square = {"zip": 2, "lat": 41, "long": -81}, {"zip": 3, "lat": 42, "long": -82}
+    stored = [hospital("north", "Polar Clinic", lat=80, long=179.99)]
+    for n, word in enumerate(words):
+        stored += [
+            hospital(f"chain {n}", "Mercy Hospital", address=f"100 {word} Street", zip=100 + n),
+            hospital(f"unit {n}", f"{word} Clinic", address="7 Tower Road", **tower),
+            hospital(f"namesake {n}", "Grace Hospital", address=f"{n + 200} {word} Lane", **square),
+        ]
+    forms = [
+        hospital(None, "Mercy Hospital", address="100 Pirchwood Street"),
+        hospital(None, "Pirchwood Clinic", address="7 Tower Road", zip=2),
+        hospital(None, "Grace Hospital", address="PO Box 9", **square),
+        hospital(None, "Polar Clinic", lat=80, long=-179.97),
+    ]
+    forms += [
+        hospital(None, mistyped(rng, row["hospital_name"]), address=mistyped(rng, row["address"])) for row in stored[1:]
+    ]
+    found = assert_as_by_all_pairs(frame(spark, FACILITY_FORMS, forms), frame(spark, HOSPITALS, stored))
+    assert found[:4] == ["chain 0", "unit 0", "namesake 0", "north"]
+
+
+def test_sample_forms_are_matched_as_by_all_pairs(spark, data_root):
+    assert_as_by_all_pairs(*(read_table(spark, data_root / "sf0.001", table) for table in (FACILITY_FORMS, HOSPITALS)))
+
+
+def test_all_similar_words_are_found_at_any_length(spark, tmp_path):
+    rng, words = random.Random(0), set()
+    for length in range(1, 25):
+        for letters in ("abcdé", "0123"):
+            word = rng.choices(letters, k=length)
+            for _ in range(9):
+                at = rng.randrange(len(word) + 1)
+                words |= {"".join(word), "".join(word[:at] + word[at : at + 2][::-1] + word[at + 2 :])}
+                word[at : at + rng.randint(0, 1)] = rng.choices(letters + "x", k=rng.randint(0, 1))
+    listed = frame(spark, HOSPITALS, [hospital(word, word) for word in sorted(words - {""})])
+    entries = f"array(named_struct('word', {PK}, 'weight', 1))"
+    described = materialize(listed.selectExpr(f"{PK} AS facility", f"{entries} AS name", f"{entries} AS street"))
+    found = matching.with_spellings(described, described, str(tmp_path))
+    pairs = described.select("facility").repartition(8).crossJoin(described.selectExpr("facility AS other"))
+    expected = pairs.where(f"{word_similarity('facility', 'other')} >= {SAME_WORD}").collect()
+    assert_rows(found.selectExpr("facility", "explode(name_spellings[0].partners.word)"), list(map(tuple, expected)))
+
+
 def test_about_as_many_forms_are_matched_as_come_from_stored_hospitals(spark, data_root):
     forms = match_facility_forms(spark, data_root / "sf0.01").collect()
     assert len(forms) == read_table(spark, data_root / "sf0.01", FACILITY_FORMS).count()
