@@ -8,6 +8,8 @@
    costs a million rows and no pairs.
 4. All but the earliest holder lose the matched lines. Matches that overlap chain into runs of any length.
 
+A text that is too short to fill a window has no fingerprint. It is looked up whole among all stretches of its length.
+
 Only DataFrame functions are used, and only hashes are shuffled until the runs are cut from the texts.
 """
 
@@ -20,15 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcensus.llm.columns import WHITE_SPACE, let
-from bedcensus.operators.salted import with_group_figures
+from bedcensus.operators.salted import salted_join, with_group_figures
 from bedcensus.sources.scratch import materialize, temporary_folder
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """Cut from ``text`` every run of lines that also starts in a smaller ``doc_id`` or earlier in the same text.
 
-    A run counts if it has ``min_lines`` lines or ``min_words`` words. Lines end at a line feed and are compared
-    without the white space around them. Blank lines are passed over, and go only from between removed lines.
+    A run counts if it has ``min_lines`` lines or ``min_words`` words, or if it is a whole text, however short.
+    Lines end at a line feed and are compared without the white space around them. Blank lines are passed over, and
+    go only from between removed lines.
 
     Returns all rows and columns, and sets ``removed_runs`` (first and last line of each, counted from 0) and
     ``removed_lines``. A text that is wholly repeated ends up blank. Null and blank texts and rows without an id
@@ -38,12 +41,15 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
         raise ValueError("min_lines and min_words must be at least 1")
     with temporary_folder(docs.sparkSession) as folder:
         windows = _windows(min_lines, min_words)
-        lines = _lines_in_context(docs, min_lines - 1, min_words)
-        fingerprints = materialize(lines.where(reduce(or_, windows.values())), folder)
+        lines = materialize(_lines_in_context(docs, min_lines - 1, min_words), folder)
+        fingerprints = lines.where(reduce(or_, windows.values()))
         holders = [F.count("*").alias("holders")]
         matches = with_group_figures(fingerprints, ["fingerprint"], holders, "doc_id", having="holders > 1")
         extended = materialize(_extend(matches, windows), folder)
-        runs = materialize(_chain(_all_but_earliest(extended)))
+        repeats = [_all_but_earliest(extended)]
+        repeats += [_repeated_short_texts(lines, length, min_words) for length in range(1, min_lines)]
+        stretches = (repeat.select("doc_id", "start", "end", "first", "last") for repeat in repeats)
+        runs = materialize(_chain(reduce(DataFrame.union, stretches)))
     # The runs grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
     marked = docs.drop("removed_runs", "removed_lines").join(runs.hint("shuffle_hash"), "doc_id", "left")
     removed = F.col("removed_runs")
@@ -96,22 +102,31 @@ def _windows(min_lines: int, min_words: int) -> dict[range, Column]:
 
 def _extend(matches: DataFrame, windows: dict[range, Column]) -> DataFrame:
     """Stretch each match both ways to the ends of the windows that selected it. Equal stretches get one ``digest``."""
-    stretches = [
-        F.when(
-            selected,
-            F.struct(
-                F.xxhash64(*(_line(step)["hash"] for step in steps)).alias("digest"),
-                (F.col("position") + steps[0]).alias("start"),
-                (F.col("position") + steps[-1]).alias("end"),
-                _line(steps[0])["number"].alias("first"),
-                _line(steps[-1])["number"].alias("last"),
-            ),
-        )
-        for steps, selected in windows.items()
-    ]
+    stretches = [F.when(selected, F.struct(*_stretch(steps))) for steps, selected in windows.items()]
     return matches.select("doc_id", "fingerprint", F.inline(F.array_compact(F.array(*stretches))))
 
 
+def _stretch(steps: range) -> list[Column]:
+    return [
+        F.xxhash64(*(_line(step)["hash"] for step in steps)).alias("digest"),
+        (F.col("position") + steps[0]).alias("start"),
+        (F.col("position") + steps[-1]).alias("end"),
+        _line(steps[0])["number"].alias("first"),
+        _line(steps[-1])["number"].alias("last"),
+    ]
+
+
+def _repeated_short_texts(lines: DataFrame, length: int, min_words: int) -> DataFrame:
+    """The texts of ``length`` lines and under ``min_words`` words that came before, alone or within a longer text."""
+    steps = range(length)
+    is_whole = (F.col("position") == 1) & _line(length).isNull()
+    short = lines.where(reduce(add, (_line(step)["words"] for step in steps)) < min_words)
+    stretches = short.select("doc_id", is_whole.alias("is_whole"), *_stretch(steps))
+    groups = stretches.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.bool_or("is_whole").alias("is_text"))
+    texts = salted_join(stretches.where("is_whole"), groups.where("is_text"), ["digest"], "doc_id")
+    return texts.where("doc_id > earliest")
+
+
 def _all_but_earliest(stretches: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "start")
     figures = [F.min(place).alias("earliest"), F.count("*").alias("holders")]

@@ -26,7 +26,8 @@ def by_all_pairs(texts, min_lines, min_words):
             for source in earlier.setdefault(line, []):
                 pairs = list(zip(own[start:], source))
                 run = own[start : start + next((at for at, (a, b) in enumerate(pairs) if a[1] != b[1]), len(pairs))]
-                if len(run) >= min_lines or sum(len(text.encode().split()) for _, text in run) >= min_words:
+                words = sum(len(text.encode().split()) for _, text in run)
+                if len(run) >= min_lines or words >= min_words or run == own:
                     removed.update(at for at, _ in run)
             earlier[line].append(own[start:])
         for (before, _), (after, _) in pairwise(own):
@@ -48,6 +49,14 @@ def test_removed_lines_are_those_of_all_pairs(spark, min_lines, min_words):
     assert_rows(cleaned.select("doc_id", "text", "removed_lines"), by_all_pairs(texts, min_lines, min_words))
 
 
+def test_a_wholly_repeated_text_goes_however_short(spark):
+    kept = {1: "hello", 2: "one\ntwo\nthree\nfour", 6: "three\ntwo", 7: "hello\nown", 8: "late", 9: "late\nagain"}
+    repeated = {3: " hello ", 4: "two\n\nthree", 5: "four", 10: "three\ntwo"}
+    cleaned = remove_repeated_runs(documents(spark, [*kept.items(), *repeated.items(), (1, "hello")]))
+    expected = [*kept.items(), *((doc_id, "") for doc_id in repeated), (1, "hello")]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_odd_rows_and_columns(spark):
     long = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(1, long), (1, long), (2, f"own\n{long}\nend"), (None, long[:99]), (3, "line 7\nline 8\nother\nline 9")]
