@@ -17,5 +17,8 @@ WITH RECURSIVE texts AS (
     HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
 ), reached(doc_id, one) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+), counts AS (
+    SELECT one AS doc_id, count(*) AS others FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(one) AS component_id, coalesce(others, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN counts USING (doc_id) GROUP BY ALL

@@ -34,9 +34,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group, where documents link if their sets of four-word shingles are at least 85% alike."""
+    """Every document's group and number of links. Two link if their four-word shingle sets are at least 85% alike."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_join(docs, words_per_shingle=4, threshold=0.85).members
+    return jaccard_join(docs, words_per_shingle=4, threshold=0.85, count_links=True).members
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

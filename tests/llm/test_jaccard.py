@@ -8,13 +8,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bedcensus.llm.jaccard import jaccard_join
 from bedcensus.llm.prefix_filter import PrefixFilter
 from bedcensus.llm.queries import near_duplicate_groups
 from bedcensus.llm.shingles import shingle_hashes
-from tests.llm.support import documents, made_up_words, sample_table, with_clashes
+from tests.llm.support import documents, made_up_words, sample_table, with_clashes, write_table
 from tests.support import assert_rows
 
 
@@ -35,6 +36,16 @@ def by_all_pairs(rows, size, threshold):
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
+def with_link_counts(rows, size, threshold):
+    sets = {doc_id: shingles(text, size) for doc_id, text in rows if doc_id is not None}
+    links = Counter()
+    for one, other in combinations(sets, 2):
+        common = len(sets[one] & sets[other])
+        if common and common >= threshold * (len(sets[one]) + len(sets[other]) - common):
+            links.update((one, other))
+    return [(*row, links[row[0]]) for row in by_all_pairs(rows, size, threshold)]
+
+
 def edited(rng, words, edits):
     words = list(words)
     for _ in range(edits):
@@ -74,20 +85,22 @@ def test_components_and_links_are_those_of_all_pairs(spark, size, threshold, tun
 
 def test_link_counts_are_those_of_all_pairs(spark):
     rows = hard_corpus()
-    sets = {doc_id: shingles(text, 5) for doc_id, text in rows if doc_id is not None}
-    links = Counter()
-    for one, other in combinations(sets, 2):
-        common = len(sets[one] & sets[other])
-        if common and 5 * common >= 4 * (len(sets[one]) + len(sets[other]) - common):
-            links.update((one, other))
     docs = with_clashes(documents(spark, rows), "n_links", "copies", "digest")
     found = jaccard_join(docs, counters=512, block_shingles=40_000, count_links=True)
-    assert_rows(found.members, [(*row, links[row[0]]) for row in by_all_pairs(rows, 5, Fraction(4, 5))])
+    assert_rows(found.members, with_link_counts(rows, 5, Fraction(4, 5)))
+
+
+def test_groups_count_every_link_among_different_near_copies(spark, tmp_path):
+    text = " ".join(made_up_words(random.Random(0), 100))
+    rows = [*((doc_id, f"{text} end{doc_id}") for doc_id in range(4)), (4, "alone")]
+    folder = write_table(tmp_path, "documents", rows, doc_id=pa.int64(), text=pa.string())
+    found = near_duplicate_groups(spark, folder).select("doc_id", "component_id", "n_links")
+    assert_rows(found, [*((doc_id, 0, 3) for doc_id in range(4)), (4, 4, 0)])
 
 
 def test_sample_documents_are_grouped_as_by_all_pairs(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in sample_table(data_root, "documents")]
-    assert_rows(near_duplicate_groups(spark, data_root / "sf0.001"), by_all_pairs(rows, 4, Fraction("0.85")))
+    assert_rows(near_duplicate_groups(spark, data_root / "sf0.001"), with_link_counts(rows, 4, Fraction("0.85")))
 
 
 @pytest.mark.parametrize("count_links", [False, True])
