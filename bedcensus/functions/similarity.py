@@ -39,7 +39,7 @@ COMMON_WORDS = {
 
 # Words that point to a part of a site rather than to another site.
 _PART_OF_SITE = r" (main campus|(building|bldg|suite|ste|floor|unit|loading dock) \w+)\b"
-_TELLING_WEIGHT = 4
+TELLING_WEIGHT = 4
 # Words that are less alike than this are different words, not two spellings of one.
 SAME_WORD = 0.7
 
@@ -58,7 +58,7 @@ def weighted(words: str) -> str:
     """Each ``word`` with a ``weight``, which is 1 for a common word or a slip of one, and more for a telling word."""
     common = f"array{tuple(COMMON_WORDS)}"
     is_common = f"exists({common}, common -> levenshtein(word, common, int(length(common) div 4)) >= 0)"
-    return f"transform({words}, word -> named_struct('word', word, 'weight', IF({is_common}, 1, {_TELLING_WEIGHT})))"
+    return f"transform({words}, word -> named_struct('word', word, 'weight', IF({is_common}, 1, {TELLING_WEIGHT})))"
 
 
 def telling_words(weighted_words: str) -> str:
@@ -78,6 +78,20 @@ def similarity(one: str, other: str) -> str:
     return f"({met(one, other)} + {met(other, one)}) / {total(f'concat({one}, {other})', '1')}"
 
 
+def similarity_bound(one: str, other: str) -> str:
+    """A quick upper bound on ``similarity``: slips cost nothing, and all common words count as met."""
+    longer = "greatest(length(own.word), length(partner.word))"
+    # Two swapped letters are one slip but two edits.
+    edits = f"CASE int({longer} * (1 - {SAME_WORD})) WHEN 1 THEN 2 ELSE int({longer} * (1 - {SAME_WORD})) END"
+
+    def met(words: str, partners: str) -> str:
+        is_met = f"own.weight = 1 OR exists({partners}, partner -> levenshtein(own.word, partner.word, {edits}) >= 0)"
+        return f"aggregate({words}, 0D, (total, own) -> total + IF({is_met}, own.weight, 0))"
+
+    whole = f"aggregate(concat({one}.weight, {other}.weight), 0D, (total, weight) -> total + weight)"
+    return f"({met(one, other)} + {met(other, one)}) / {whole}"
+
+
 def word_similarity(word: str, other: str) -> str:
     """One less the edits per letter. Two swapped letters are one edit, and numbers must be equal."""
     is_swap = f"levenshtein({word}, {other}, 2) = 2 AND sort_array(split({word}, '')) = sort_array(split({other}, ''))"

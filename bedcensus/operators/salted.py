@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bedcensus.sources.scratch import materialize
+
 SALTS = 256
+ROWS_PER_LANE = 256
 
 
 def with_group_figures(
@@ -39,6 +42,20 @@ def salted_join(
     return _join_copies(salted, lookup.join(salts, list(keys)), keys, how)
 
 
+def in_lanes(rows: DataFrame, others: DataFrame, key: str, spread_by: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a many-to-many join on ``key``, ready to be joined on it and ``lane``. Lone keys are left out.
+
+    A key has one lane for each ``ROWS_PER_LANE`` of its ``rows``, and its ``others`` are copied to every lane.
+    With a fixed number of salts instead, most keys would have about as many copies as pairs.
+    """
+    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+    lanes = materialize(counted.join(others.hint("merge"), key, "left_semi"), folder).hint("merge")
+    return (
+        rows.join(lanes, key).selectExpr(*rows.columns, f"pmod(hash({spread_by}), lanes) AS lane"),
+        others.join(lanes, key).selectExpr(*others.columns, "explode(sequence(0L, lanes - 1)) AS lane"),
+    )
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {SALTS})"))
 

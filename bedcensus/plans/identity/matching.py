@@ -3,10 +3,13 @@
 Hospitals are scored by the similarity of name, address and position. A match needs two independent kinds of
 evidence, since chains share names and campuses share addresses. Two passes give the result of comparing all pairs:
 
-1. A facility gets a score to reach from the hospitals that share a selective key with it: one clue, such as a
-   telling word of the name, together with one anchor, such as the zip. This pass only saves work in the next.
-2. Every hospital that could meet a rule and reach that score is looked up, however many share its keys. The higher
-   the score, the fewer and rarer the words to look under, so a well described facility need not meet its whole city.
+1. A facility gets a score to reach from the hospital that shares most selective keys with it, such as the telling
+   words of the name together with the zip. This pass only saves work in the next.
+2. Every hospital that could meet a rule and reach that score is looked up by id, position or street, however many
+   share these. The higher the score, the smaller the area and the fewer the spellings to look under.
+
+The pairs of the second pass can far outnumber the rows. They are judged in the join that forms them, and are never
+shuffled or stored.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from pyspark.sql import functions as F
 
 from bedcensus.functions.geo import cartesian_km, distance_km
 from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, missing_to_null, parse_point, parse_zip
-from bedcensus.functions.similarity import similarity, standard_words, telling_words, weighted
+from bedcensus.functions.similarity import similarity, similarity_bound, standard_words, telling_words, weighted
 from bedcensus.operators.reshape import with_columns_once
-from bedcensus.operators.salted import SALTS, with_group_figures
-from bedcensus.plans.identity.spellings import needed_words, similarity_bound, with_spellings
+from bedcensus.operators.salted import in_lanes
+from bedcensus.plans.identity.spellings import held_keys, needed_words, sought_keys, with_spellings
 from bedcensus.schema import CMS, CMS_COLUMN_NAMES, HHS, PK, POINT
 from bedcensus.sources.scratch import materialize, temporary_folder
 
@@ -30,13 +33,12 @@ PLACEHOLDER_IDS = ("9999999999",)
 
 # A key that more different descriptions share is left to the second pass. This affects only speed.
 CROWD = 16
+# A grid cell or street with more descriptions than this is searched by words. This too affects only speed.
+CROWDED_PLACE = 512
 NEAR_KM, FAR_KM = 1, 50
 
-# Positions are anchored on a grid of 0.02 degrees. Two within 0.01 degrees (about 1 km) always share a spot.
+# The first pass anchors positions on a grid of 0.02 degrees.
 _SPOTS_PER_DEGREE = 50
-# A hospital names its own grid spot and a facility the four nearest, so that no grid line parts close positions.
-_OWN_SPOT = ((0, 0),)
-_NEAREST_SPOTS = ((-0.5, -0.5), (-0.5, 0.5), (0.5, -0.5), (0.5, 0.5))
 
 # Bounds are widened by this much, so that rounding cannot exclude a hospital that lies just on one.
 _SLACK = 1e-6
@@ -66,6 +68,12 @@ _SCORE = (
 _DESCRIPTION = ["hospital_name", "address", "zip"]
 _COMPARED = ["name", "street", "zip", "lat", "long"]
 
+# The ways to look a hospital up. A pair counts only under the first that applies to it.
+_BY_ID, _BY_POSITION, _BY_STREET = range(3)
+_PERFECT = "int(name IS NOT NULL) + int(street IS NOT NULL) + int(lat + long IS NOT NULL) + int(zip IS NOT NULL) / 4"
+# What a hospital with another id can lose against a perfect likeness, on all terms of the score together.
+_SPARE = f"({_PERFECT} - to_reach + {_SLACK})"
+
 
 def unidentified_facilities(
     hhs_raw: DataFrame, cms_raw: DataFrame, hospitals: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_IDS
@@ -107,11 +115,10 @@ def match_facilities(
             _standardized(_known(hospitals, placeholders).select(PK, *_DESCRIPTION, "lat", "long"), PK), folder
         )
         described = asking.select("facility", "id", *_COMPARED)
-        spelled = materialize(with_spellings(described, known, folder), folder)
-        likely = _promising(spelled.withColumn("to_reach", F.lit(0)), known, _likely_pairs(described, known, folder))
-        reached = _scored(likely).groupBy("facility").agg(F.max("score").alias("to_reach"))
-        searching = materialize(spelled.join(reached, "facility", "left").fillna(0, "to_reach"), folder)
-        best = _best(_promising(searching, known, _possible_pairs(searching, known, folder)))
+        reached = _scored(_likely_pairs(described, known, folder)).selectExpr("facility", "score AS to_reach")
+        searching = described.join(reached, "facility", "left").fillna(0, "to_reach")
+        searching = materialize(searching.withColumn("spare", F.expr(_SPARE)), folder)
+        best = _best(_promising(_possible_pairs(searching, known, folder)))
         matched = asking.select("facility", *facilities.columns).join(best, "facility", "left")
         return materialize(matched.drop("facility", "lat", "long"))
 
@@ -132,90 +139,137 @@ def _standardized(described: DataFrame, id_column: str) -> DataFrame:
     return described.withColumns({name: F.expr(form) for name, form in forms.items()})
 
 
-def _with_keys(described: DataFrame, spots: Sequence[tuple[float, float]]) -> DataFrame:
-    """One row per description and ``key``: its id, all its words together, and each clue with each anchor."""
+def _with_keys(described: DataFrame) -> DataFrame:
+    """One row per description and ``key``: its id, all its words, and its telling words with zip or grid spot."""
 
-    def whole(words: str, spelling: str = "word") -> str:
-        return f"array_join(sort_array(transform({words}.word, word -> {spelling})), ' ')"
+    def whole(words: str) -> str:
+        return f"array_join(sort_array({words}), ' ')"
 
-    spot = f"floor(lat * {_SPOTS_PER_DEGREE} + {{}}) || ' ' || floor(long * {_SPOTS_PER_DEGREE} + {{}})"
-    anchors = ", ".join(["'zip ' || zip", "street[0].word", *(spot.format(*shift) for shift in spots)])
-    finer = ", ".join(whole(words, spelling) for spelling in ("soundex(word)", "word") for words in ("name", "street"))
-    parts = {
-        "anchors": f"array_compact(array({anchors}))",
-        "clues": f"flatten(array_compact(array({telling_words('name')}, {telling_words('street')}, array({finer}))))",
-        "all_words": f"{whole('name')} || '|' || {whole('street')}",
-    }
-    with_anchors = "transform(anchors, anchor -> nullif(clue, anchor) || '|' || anchor)"
-    anchored = f"flatten(transform(array_append(clues, all_words), clue -> {with_anchors}))"
-    keyed = with_columns_once(described, {name: F.expr(part) for name, part in parts.items()}).withColumn(
-        "key", F.explode(F.expr(f"array_distinct(array_compact(concat(array(id, all_words), {anchored})))"))
-    )
+    spot = f"floor(lat * {_SPOTS_PER_DEGREE}) || ' ' || floor(long * {_SPOTS_PER_DEGREE})"
+    name, street = whole(telling_words("name")), whole(telling_words("street"))
+    parts = [("id",), (whole("name.word"), whole("street.word")), (name, street), ("street[0].word", "zip")]
+    parts += [(clue, anchor) for clue in (name, street) for anchor in ("zip", spot)]
+    keys = ", ".join(" || '|' || ".join(part) for part in parts)
+    keyed = described.withColumn("key", F.explode(F.expr(f"array_distinct(array_compact(array({keys})))")))
     return keyed.withColumn("key", F.xxhash64("key"))
 
 
+def _with_matched(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return rows.join(known.select(PK, F.struct("hospital_name", "id", *_COMPARED).alias("matched")), PK)
+
+
 def _likely_pairs(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame:
-    """The pairs of facility and hospital that share a selective key. Hospitals described alike count as one."""
-    alike = _with_keys(known, _OWN_SPOT).groupBy("key", F.xxhash64("all_words", "name", "street", "zip"))
-    holders = materialize(
-        alike.agg(F.min(PK).alias(PK), F.expr("count(*) > 1 AS has_twin")).select("key", PK, "has_twin"), folder
-    )
-    selective = with_group_figures(holders, ["key"], [F.count("*").alias("holders")], PK, having=f"holders <= {CROWD}")
-    shared = _with_keys(asking, _NEAREST_SPOTS).select("facility", "key").join(materialize(selective, folder), "key")
-    return shared.select("facility", PK, "has_twin")
+    """Each facility with the hospital that shares most selective keys with it. Rarer keys count for more."""
+    alike = _with_keys(known).groupBy("key", F.hash("name", "street", "zip")).agg(F.min(PK).alias(PK))
+    # Spark keeps only the first rows of each key before the shuffle, which is enough to tell that it is crowded.
+    first = alike.selectExpr("key", PK, f"row_number() OVER (PARTITION BY key ORDER BY {PK}) AS place")
+    holders = first.where(f"place <= {CROWD + 1}").groupBy("key").agg(F.collect_list(PK).alias("holders"))
+    selective = materialize(holders.where(f"size(holders) <= {CROWD}"), folder)
+    shared = _with_keys(asking).select("facility", "key").join(selective, "key")
+    lists = shared.groupBy("facility").agg(F.collect_list("holders").alias("lists"))
+    votes = "aggregate(lists, 0D, (total, holders) -> total + int(array_contains(holders, holder)) / size(holders))"
+    likeliest = f"array_max(transform(array_distinct(flatten(lists)), holder -> struct({votes}, holder AS holder)))"
+    likely = lists.selectExpr("facility", f"explode(array({likeliest}.holder)) AS {PK}")
+    return asking.join(_with_matched(likely, known), "facility")
 
 
 def _possible_pairs(searching: DataFrame, known: DataFrame, folder: str) -> DataFrame:
     """Pairs that include all which meet a rule with a score of ``to_reach``. Hospitals that must tie count as one.
 
-    Every rule needs the id, or two of these three: a word of the name, a word of the street, a close position.
+    Every rule needs the same id, a close position or a similar street.
     """
-    # What a hospital with another id can lose against a perfect likeness, on all terms of the score together.
-    perfect = "int(name IS NOT NULL) + int(street IS NOT NULL) + int(lat + long IS NOT NULL) + int(zip IS NOT NULL) / 4"
-    spare = f"({perfect} - to_reach)"
-    needed = (
-        needed_words(field, f"greatest({least}, 1 - {spare}) - {_SLACK}")
-        for field, least in (("name", _LEAST_NAME), ("street", _LEAST_ADDRESS), ("street", _LEAST_ADDRESS_NEARBY))
-    )
-    sought = _with_rule_keys(searching, *needed, within_km=NEAR_KM + _SLACK)
-    sought = materialize(sought.selectExpr("facility", "key", f"pmod(hash(facility), {SALTS}) AS salt"), folder)
     alike = known.groupBy(*_COMPARED).agg(F.min(PK).alias(PK), F.expr("count(*) > 1 AS has_twin"))
-    held = _with_rule_keys(alike, "name.word", "street.word", "street.word", within_km=0).select("key", PK, "has_twin")
-    # A crowded key's facilities are dealt over many tasks, and its hospitals are copied to each of them.
-    copies = materialize(held.join(sought.select("key", "salt").distinct(), "key"), folder)
-    same_id = searching.select("facility", "id").join(known.selectExpr(PK, "id", "false AS has_twin"), "id")
-    return sought.join(copies, ["key", "salt"]).drop("key", "salt").unionByName(same_id.drop("id"))
+    alike = materialize(alike, folder)
+    hospital = (PK, "has_twin")
+    held = (
+        _under(known.withColumn("has_twin", F.lit(False)), _BY_ID, "array_compact(array(id))", *hospital)
+        .union(_under_cells(alike, "0", *hospital))
+        .union(_under(alike, _BY_STREET, held_keys("street"), *hospital))
+    )
+    held = materialize(held, folder)
+
+    unsettled = searching.where("spare >= 0 AND (name IS NOT NULL OR street IS NOT NULL)")
+    # A hospital that is not near loses at least half of the distance term.
+    within_km = f"{NEAR_KM} * least(spare, 0.5) / (1 - least(spare, 0.5)) + {_SLACK}"
+    roaming = unsettled.where("name IS NOT NULL AND street IS NOT NULL AND (spare >= 0.5 OR lat + long IS NULL)")
+    spelled = with_spellings(roaming, alike, folder, ["street"])
+    sought = (
+        _under(searching, _BY_ID, "array_compact(array(id))", "facility")
+        .union(_under_cells(unsettled, within_km, "facility"))
+        .union(_under(spelled, _BY_STREET, sought_keys("street", _at_least(_LEAST_ADDRESS)), "facility"))
+    )
+    sought, held = _split_crowded_places(materialize(sought, folder), held, searching, alike, folder)
+    sought, held = in_lanes(sought, held.drop("way"), "key", "facility", folder)
+    return sought.join(searching.drop("spare"), "facility").join(_with_matched(held, known), ["key", "lane"])
+
+
+def _at_least(similarity_of_rule: float) -> str:
+    """The similarity that a field needs both for a rule and for the score to reach."""
+    return f"greatest({similarity_of_rule}, 1 - spare) - {_SLACK}"
 
 
-def _with_rule_keys(described: DataFrame, names: str, streets: str, streets_nearby: str, within_km: float) -> DataFrame:
-    """One row per ``key``: each of ``names`` with each of ``streets``, and words with the grid cells ``within_km``."""
+def _under(described: DataFrame, way: int, keys: str, *kept: str) -> DataFrame:
+    """One row per ``key`` of ``keys``, with the ``way`` of looking up and the columns ``kept``."""
+    listed = described.selectExpr(*kept, f"explode({keys}) AS key")
+    return listed.selectExpr(*kept, f"{way} AS way", f"xxhash64({way}, key) AS key")
 
-    def paired(ones: str, others: str) -> str:
-        key = f"xxhash64('{ones} {others}', one, other)"
-        return f"coalesce(flatten(transform({ones}, one -> transform({others}, other -> {key}))), array())"
 
+def _under_cells(described: DataFrame, within_km: str, *kept: str) -> DataFrame:
+    """One row per grid cell ``within_km`` of the position."""
     steps = {
-        axis: F.sequence(*(F.floor((km + shift) / (2 * NEAR_KM)) for shift in (-within_km, within_km)))
+        axis: F.sequence(*(F.floor((km + side * F.expr(within_km)) / (2 * NEAR_KM)) for side in (-1, 1)))
         for axis, km in cartesian_km().items()
     }
     cells = "flatten(transform(x, i -> flatten(transform(y, j -> transform(z, k -> xxhash64(i, j, k))))))"
-    parts = {"names": names, "streets": streets, "streets_nearby": streets_nearby, "cells": cells}
-    keys = ", ".join([paired("names", "streets"), paired("names", "cells"), paired("streets_nearby", "cells")])
-    listed = with_columns_once(described.withColumns(steps), {name: F.expr(part) for name, part in parts.items()})
-    return listed.withColumn("key", F.explode(F.expr(f"concat({keys})")))
+    return _under(described.withColumns(steps), _BY_POSITION, cells, *kept)
 
 
-def _promising(searching: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each pair once with both descriptions, unless even its bounds meet no rule or fall short of ``to_reach``."""
-    # A given number of tasks keeps Spark from merging these narrow rows, which are costly to score, into one.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    once = pairs.repartition(tasks, "facility", PK).groupBy("facility", PK).agg(F.expr("every(has_twin) AS has_twin"))
-    described = once.join(searching, "facility").join(known.select(PK, F.struct("*").alias("matched")), PK)
-    return _scored(described, similarity_bound).where(f"score >= to_reach - {_SLACK}").select(*described.columns)
+def _split_crowded_places(
+    sought: DataFrame, held: DataFrame, searching: DataFrame, known: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the key of a crowded cell or street, on both sides, with one key for each word that a match needs.
 
+    Besides the street a match needs a word of the name, and besides the position one of the name or of the street.
+    """
+    sizes = held.where(f"way <> {_BY_ID}").groupBy("key").count()
+    crowded = materialize(sizes.where(f"count > {CROWDED_PLACE}").select("key"), folder)
+    in_crowd = materialize(sought.join(crowded, "key", "left_semi"), folder)
+    if in_crowd.isEmpty():
+        return sought, held
+
+    def split(keyed: DataFrame, crowd: DataFrame, owner: str, words: DataFrame) -> DataFrame:
+        keys = (
+            f"coalesce(transform({listed}, word -> xxhash64(key, {field}, word)), array())"
+            for field, listed in enumerate(("names", f"IF(way = {_BY_POSITION}, streets, NULL)"))
+        )
+        finer = crowd.join(words, owner).withColumn("key", F.explode(F.expr(f"concat({', '.join(keys)})")))
+        return keyed.join(crowded, "key", "left_anti").unionByName(materialize(finer.select(keyed.columns), folder))
+
+    crowd = materialize(held.join(in_crowd.select("key").distinct(), "key", "left_semi"), folder)
+    neighbours = known.join(crowd, PK, "left_semi")
+    needed = with_spellings(searching.join(in_crowd, "facility", "left_semi"), neighbours, folder).selectExpr(
+        "facility",
+        f"{needed_words('name', _at_least(_LEAST_NAME))} AS names",
+        f"{needed_words('street', _at_least(_LEAST_ADDRESS_NEARBY))} AS streets",
+    )
+    offered = known.selectExpr(PK, "name.word AS names", "street.word AS streets")
+    return split(sought, in_crowd, "facility", needed), split(held, crowd, PK, offered)
 
-def _scored(pairs: DataFrame, likeness: Callable[[str, str], str] = similarity) -> DataFrame:
-    """The pairs that meet a ``rule``, with their evidence and ``score``."""
+
+def _promising(pairs: DataFrame) -> DataFrame:
+    """The pairs whose bounds meet a rule and come up to ``to_reach``. The cheapest tests come first."""
+    reaches = f">= to_reach - {_SLACK}"
+    first_way = f"""CASE WHEN id = matched.id THEN {_BY_ID} WHEN distance_km <= {NEAR_KM} THEN {_BY_POSITION}
+                         WHEN {_NOT_ELSEWHERE} THEN {_BY_STREET} END"""
+    unread = _with_evidence(pairs, lambda one, other: f"int({one} IS NOT NULL AND {other} IS NOT NULL)")
+    placed = unread.where(f"way = {first_way} AND score {reaches}").select(pairs.columns)
+    is_named = F.expr(f"way <> {_BY_STREET} OR {similarity_bound('name', 'matched.name')} >= {_LEAST_NAME - _SLACK}")
+    named = with_columns_once(placed, {"is_named": is_named}).where("is_named")
+    return _scored(named, similarity_bound).where(f"score {reaches}").select(pairs.columns)
+
+
+def _with_evidence(pairs: DataFrame, likeness: Callable[[str, str], str]) -> DataFrame:
+    """Add the two similarities by ``likeness``, the distance and the ``score``."""
     evidence = {
         "name_similarity": F.expr(likeness("name", "matched.name")),
         "address_similarity": F.expr(likeness("street", "matched.street")),
@@ -224,9 +278,13 @@ def _scored(pairs: DataFrame, likeness: Callable[[str, str], str] = similarity)
     compared = with_columns_once(
         pairs.selectExpr("*", "matched.lat AS matched_lat", "matched.long AS matched_long"), evidence
     )
+    return compared.withColumn("score", F.expr(" + ".join(f"coalesce({term}, 0)" for term in _SCORE)))
+
+
+def _scored(pairs: DataFrame, likeness: Callable[[str, str], str] = similarity) -> DataFrame:
+    """The pairs that meet a ``rule``, with their evidence and ``score``."""
     rule = F.coalesce(*(F.when(F.expr(holds), name) for name, holds in RULES.items()))
-    score = F.expr(" + ".join(f"coalesce({term}, 0)" for term in _SCORE))
-    return compared.withColumns({"rule": rule, "score": score}).where("rule IS NOT NULL")
+    return _with_evidence(pairs, likeness).withColumn("rule", rule).where("rule IS NOT NULL")
 
 
 def _best(pairs: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ Distinct words are compared once, and only if they share a signature that any tw
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedcensus.functions.similarity import SAME_WORD, word_similarity
-from bedcensus.operators.salted import salted_join
+from bedcensus.functions.similarity import SAME_WORD, TELLING_WEIGHT, telling_words, word_similarity
 from bedcensus.sources.scratch import materialize
 
 FIELDS = ("name", "street")
@@ -18,15 +20,22 @@ FIELDS = ("name", "street")
 _SHORT_WORD = 13
 
 
-def with_spellings(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame:
-    """Add ``name_spellings`` and ``street_spellings``: the words that some hospital meets, the rarest first.
+def with_spellings(asking: DataFrame, known: DataFrame, folder: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add ``<field>_spellings`` for each of ``fields``: the words that some hospital meets, the rarest first.
 
     Each has its ``weight``, the ``partners`` that meet it, and their summed ``partner_weight``. A partner has its
-    ``word``, its ``likeness``, and the weight of the ``heaviest`` name or street that holds it.
+    ``word``, its ``likeness``, and the weight of the ``heaviest`` name or street that holds it. It also says whether
+    it ``is_telling``, whether it ever ``leads`` another telling word, and the most that it weighs ``with_common`` words.
     """
-    own = _words(asking, "facility")
-    counts = "count(*) AS holders", "max(weight) AS weight", "max(field_weight) AS heaviest"
-    stored = _words(known).groupBy("field", "word").agg(*map(F.expr, counts))
+    own = _words(asking, fields, "facility").select("facility", "field", "word", "weight")
+    counts = (
+        "count(*) AS holders",
+        "max(weight) AS weight",
+        "max(field_weight) AS heaviest",
+        "bool_or(weight > 1 AND word <> last_telling) AS leads",
+        "max(common_weight + IF(weight > 1, weight, 0)) AS with_common",
+    )
+    stored = _words(known, fields).groupBy("field", "word").agg(*map(F.expr, counts))
     signed = _with_signatures(stored, is_stored=True).withColumnRenamed("word", "partner")
     similar = (
         _with_signatures(own.select("field", "word").distinct(), is_stored=False)
@@ -36,15 +45,15 @@ def with_spellings(asking: DataFrame, known: DataFrame, folder: str) -> DataFram
         .drop("signature")
         .distinct()
     )
-    listed = "collect_list(struct(partner AS word, likeness, heaviest)) AS partners"
-    figures = "sum(holders) AS holders", listed, "sum(weight) AS partner_weight"
+    partner = "struct(partner AS word, likeness, heaviest, weight > 1 AS is_telling, leads, with_common)"
+    figures = "sum(holders) AS holders", f"collect_list({partner}) AS partners", "sum(weight) AS partner_weight"
     partners = materialize(similar.groupBy("field", "word").agg(*map(F.expr, figures)), folder)
     entry = F.struct("holders", "word", "weight", "partners", "partner_weight")
     lists = (
         F.sort_array(F.collect_list(F.when(F.col("field") == field, entry))).alias(f"{field}_spellings")
-        for field in FIELDS
+        for field in fields
     )
-    met = salted_join(own, partners, ["field", "word"], "facility")
+    met = own.join(partners, ["field", "word"])
     return asking.join(met.groupBy("facility").agg(*lists), "facility", "left")
 
 
@@ -62,25 +71,50 @@ def needed_words(field: str, least: str) -> str:
     return f"array_distinct(flatten(transform({spellings}, (entry, place) -> {needed})))"
 
 
-def similarity_bound(field: str, other: str) -> str:
-    """The similarity of ``field`` to a hospital's ``other`` words if slips cost nothing. It compares no letters."""
-    own = f"filter({field}_spellings, entry -> arrays_overlap(entry.partners.word, {other}.word))"
-    theirs = f"filter({other}, entry -> array_contains(flatten({field}_spellings.partners).word, entry.word))"
-    return f"{_sum(f'concat({own}.weight, {theirs}.weight)')} / {_sum(f'concat({field}.weight, {other}.weight)')}"
+def held_keys(field: str) -> str:
+    """A hospital's keys for ``sought_keys``: any two telling words, and each word with whether another one is telling."""
+    telling = telling_words(field)
+    later = f"slice({telling}, place + 2, size({field}))"
+    pairs = f"flatten(transform({telling}, (one, place) -> transform({later}, other -> xxhash64(one, other))))"
+    return f"concat({pairs}, transform({field}.word, one -> xxhash64(one, size(array_remove({telling}, one)) > 0)))"
+
+
+def sought_keys(field: str, least: str) -> str:
+    """Keys of which a hospital must hold one if its ``field`` is to have a similarity of ``least``.
+
+    Either two of its telling words are met, such as house number and street name, or at most one is. Then one word
+    and the common words must do alone, which is harder still if the hospital has a telling word that is not met.
+    """
+    spellings = f"{field}_spellings"
+    partners = f"flatten({spellings}.partners)"
+    following = f"filter({partners}, other -> other.is_telling AND other.word <> one).word"
+    leading = f"filter({partners}, partner -> partner.leads).word"
+    pairs = f"transform({leading}, one -> transform({following}, other -> xxhash64(one, other)))"
+    best = "array_max(filter(entry.partners, partner -> partner.word = one.word OR NOT partner.is_telling).likeness)"
+    own = f"aggregate({spellings}, 0D, (total, entry) -> total + entry.weight * coalesce({best}, 0))"
+    # The weight of the hospital's words that may stay unmet.
+    room = f"({own} + one.with_common) / ({least}) - {_sum(f'{field}.weight')} - one.with_common"
+    cases = f"IF(room >= 0, xxhash64(one.word, false), NULL), IF(room >= {TELLING_WEIGHT}, xxhash64(one.word, true), NULL)"
+    alone = f"transform({partners}, one -> flatten(transform(array({room}), room -> array({cases}))))"
+    return f"array_distinct(array_compact(flatten(concat({pairs}, {alone}))))"
 
 
 def _sum(numbers: str) -> str:
     return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
 
 
-def _words(described: DataFrame, *kept: str) -> DataFrame:
-    names, streets = (
-        described.selectExpr(
-            *kept, f"'{field}' AS field", f"{_sum(f'{field}.weight')} AS field_weight", f"inline({field})"
+def _words(described: DataFrame, fields: Sequence[str], *kept: str) -> DataFrame:
+    def of(field: str) -> DataFrame:
+        return described.selectExpr(
+            *kept,
+            f"'{field}' AS field",
+            f"{_sum(f'{field}.weight')} AS field_weight",
+            f"size({field}) - size({telling_words(field)}) AS common_weight",
+            f"try_element_at({telling_words(field)}, -1) AS last_telling",
+            f"inline({field})",
         )
-        for field in FIELDS
-    )
-    return names.union(streets)
+
+    return reduce(DataFrame.union, map(of, fields))
 
 
 def _with_signatures(words: DataFrame, is_stored: bool) -> DataFrame:

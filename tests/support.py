@@ -169,6 +169,18 @@ def jobs_of(spark, action):
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_bytes(spark, action):
+    """The bytes that the stages of an action write to shuffles."""
+    context = spark.sparkContext
+    scala = context._jsc.sc()
+    first = scala.dagScheduler().nextStageId()
+    action()
+    scala.listenerBus().waitUntilEmpty()
+    stages = range(first, scala.dagScheduler().nextStageId())
+    known = (stage for stage in stages if context.statusTracker().getStageInfo(stage))
+    return sum(scala.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 def duck(folder):
     """A DuckDB connection with the tables of a folder as views."""
     connection = duckdb.connect()

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from bedcensus.functions.similarity import SAME_WORD, word_similarity
@@ -11,7 +12,7 @@ from bedcensus.schema import CMS_FEED, FACILITY_FORMS, HHS_FEED, HOSPITALS, PK,
 from bedcensus.sources.scratch import materialize
 from bedcensus.sources.tables import read_table
 from bedcensus.specs import spec_sql
-from tests.support import assert_rows, cms_row, duck, frame, hhs_row, hospital, write_tables
+from tests.support import assert_rows, cms_row, duck, frame, hhs_row, hospital, settings, shuffled_bytes, write_tables
 
 PLACEHOLDER = matching.PLACEHOLDER_IDS[0]
 
@@ -171,6 +172,36 @@ def test_facilities_that_share_only_crowded_keys_are_matched_as_by_all_pairs(spa
     assert found[:4] == ["chain 0", "unit 0", "namesake 0", "north"]
 
 
+def test_shuffles_grow_with_the_rows_and_not_with_the_pairs(spark):
+    def shuffled(size):
+        place = {"zip": 1, "lat": 40, "long": -80}
+        stored = [hospital(f"H{n:03}", "Mercy Hospital", address=f"{n} Maple Street", **place) for n in range(size)]
+        far_away = [hospital(None, "Mercy Hospital", address="Maple Street", zip=2, lat=30, long=-90)] * size
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            return shuffled_bytes(spark, lambda: matches_of(spark, far_away, frame(spark, HOSPITALS, stored)))
+
+    assert shuffled(500) < 5 * shuffled(100)
+
+
+@pytest.mark.parametrize("crowded_place", [3, 1000])
+def test_names_and_streets_of_any_shape_are_matched_as_by_all_pairs(spark, monkeypatch, crowded_place):
+    rng = random.Random(0)
+    words = "12 123 123a alder aldor adler maple mapel broad roads road north west of".split()
+
+    def described(pk):
+        name, address = (" ".join(rng.sample(words, rng.randint(0, 4))) for _ in range(2))
+        position = {"lat": round(rng.choice([40, 41]) + rng.random() / 25, 6), "long": -80} if rng.random() < 0.6 else {}
+        return hospital(pk, name, address=address, zip=rng.choice([1, 2, None]), **position)
+
+    stored = [described(str(n)) for n in range(1, 251)]
+    stored += [{**twin, PK: f"0{twin[PK]}"} for twin in stored[:20]]
+    forms = [described(rng.choice([None, str(n)])) for n in range(300)]
+    monkeypatch.setattr(matching, "CROWDED_PLACE", crowded_place)
+    monkeypatch.setattr("bedcensus.operators.salted.ROWS_PER_LANE", 4)
+    found = assert_as_by_all_pairs(frame(spark, FACILITY_FORMS, forms), frame(spark, HOSPITALS, stored))
+    assert sum(pk is not None for pk in found) > 50
+
+
 def test_sample_forms_are_matched_as_by_all_pairs(spark, data_root):
     assert_as_by_all_pairs(*(read_table(spark, data_root / "sf0.001", table) for table in (FACILITY_FORMS, HOSPITALS)))
 
