@@ -73,23 +73,36 @@ def similarity(one: str, other: str) -> str:
 
     def met(words: str, partners: str) -> str:
         scores = f"transform({partners}.word, partner -> {word_similarity('own.word', 'partner')})"
-        return total(words, f"coalesce(array_max(filter({scores}, score -> score >= {SAME_WORD})), 0)")
+        best = f"coalesce(array_max(filter({scores}, score -> score >= {SAME_WORD})), 0)"
+        return total(words, f"IF(array_contains({partners}.word, own.word), 1D, {best})")
 
-    return f"({met(one, other)} + {met(other, one)}) / {total(f'concat({one}, {other})', '1')}"
+    whole = total(f"concat({one}, {other})", "1")
+    return f"IF({one}.word = {other}.word, 1D, ({met(one, other)} + {met(other, one)}) / {whole})"
 
 
 def similarity_bound(one: str, other: str) -> str:
     """A quick upper bound on ``similarity``: slips cost nothing, and all common words count as met."""
-    longer = "greatest(length(own.word), length(partner.word))"
+    unmet = " + ".join(
+        f"size(filter({words}, own -> NOT {_may_be_met(partners)}))" for words, partners in ((one, other), (other, one))
+    )
+    return f"IF({one}.word = {other}.word, 1D, 1 - ({unmet}) * {_telling_share(one, other)})"
+
+
+def may_reach(one: str, other: str, least: float) -> str:
+    """True for all pairs with a ``similarity`` of ``least``. It is quicker still, as it stops at the first miss."""
+    return f"(forall({one}, own -> {_may_be_met(other)}) OR 1 - {_telling_share(one, other)} >= {least}D)"
+
+
+def _may_be_met(partners: str) -> str:
+    slips = f"int(greatest(length(own.word), length(partner)) * {1 - SAME_WORD + 1e-9}D)"
     # Two swapped letters are one slip but two edits.
-    edits = f"CASE int({longer} * (1 - {SAME_WORD})) WHEN 1 THEN 2 ELSE int({longer} * (1 - {SAME_WORD})) END"
+    edits = f"greatest({slips}, IF(length(own.word) > 3, 2, 0))"
+    is_close = f"partner = own.word OR levenshtein(own.word, partner, {edits}) >= 0"
+    return f"(own.weight = 1 OR exists({partners}.word, partner -> {is_close}))"
 
-    def met(words: str, partners: str) -> str:
-        is_met = f"own.weight = 1 OR exists({partners}, partner -> levenshtein(own.word, partner.word, {edits}) >= 0)"
-        return f"aggregate({words}, 0D, (total, own) -> total + IF({is_met}, own.weight, 0))"
 
-    whole = f"aggregate(concat({one}.weight, {other}.weight), 0D, (total, weight) -> total + weight)"
-    return f"({met(one, other)} + {met(other, one)}) / {whole}"
+def _telling_share(one: str, other: str) -> str:
+    return f"{TELLING_WEIGHT} / aggregate(concat({one}.weight, {other}.weight), 0, (total, weight) -> total + weight)"
 
 
 def word_similarity(word: str, other: str) -> str:

@@ -42,6 +42,14 @@ def salted_join(
     return _join_copies(salted, lookup.join(salts, list(keys)), keys, how)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join so that neither is broadcast.
+
+    Spark chooses broadcasts by the size of the files, and repetitive or nested rows take many times that in memory.
+    """
+    return rows.hint("merge")
+
+
 def in_lanes(rows: DataFrame, others: DataFrame, key: str, spread_by: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Both sides of a many-to-many join on ``key``, ready to be joined on it and ``lane``. Lone keys are left out.
 
@@ -49,7 +57,7 @@ def in_lanes(rows: DataFrame, others: DataFrame, key: str, spread_by: str, folde
     With a fixed number of salts instead, most keys would have about as many copies as pairs.
     """
     counted = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
-    lanes = materialize(counted.join(others.hint("merge"), key, "left_semi"), folder).hint("merge")
+    lanes = shuffled(materialize(counted.join(shuffled(others), key, "left_semi"), folder))
     return (
         rows.join(lanes, key).selectExpr(*rows.columns, f"pmod(hash({spread_by}), lanes) AS lane"),
         others.join(lanes, key).selectExpr(*others.columns, "explode(sequence(0L, lanes - 1)) AS lane"),

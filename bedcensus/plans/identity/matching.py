@@ -9,7 +9,7 @@ evidence, since chains share names and campuses share addresses. Two passes give
    share these. The higher the score, the smaller the area and the fewer the spellings to look under.
 
 The pairs of the second pass can far outnumber the rows. They are judged in the join that forms them, and are never
-shuffled or stored.
+shuffled or stored. Both sides of every join grow with the input, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -21,9 +21,16 @@ from pyspark.sql import functions as F
 
 from bedcensus.functions.geo import cartesian_km, distance_km
 from bedcensus.functions.parsing import CMS_MARKERS, HHS_MARKERS, missing_to_null, parse_point, parse_zip
-from bedcensus.functions.similarity import similarity, similarity_bound, standard_words, telling_words, weighted
+from bedcensus.functions.similarity import (
+    may_reach,
+    similarity,
+    similarity_bound,
+    standard_words,
+    telling_words,
+    weighted,
+)
 from bedcensus.operators.reshape import with_columns_once
-from bedcensus.operators.salted import in_lanes
+from bedcensus.operators.salted import in_lanes, shuffled
 from bedcensus.plans.identity.spellings import held_keys, needed_words, sought_keys, with_spellings
 from bedcensus.schema import CMS, CMS_COLUMN_NAMES, HHS, PK, POINT
 from bedcensus.sources.scratch import materialize, temporary_folder
@@ -94,7 +101,7 @@ def unidentified_facilities(
         texts.withColumns({"zip": parse_zip("zip"), "lat": lat, "long": long})
         .groupBy("feed", PK, *_DESCRIPTION)
         .agg(*position, F.sum("row_count").alias("row_count"))
-        .join(_known(hospitals, placeholders), PK, "left_anti")
+        .join(shuffled(_known(hospitals, placeholders)), PK, "left_anti")
         .withColumnRenamed(PK, "reported_id")
     )
 
@@ -116,10 +123,10 @@ def match_facilities(
         )
         described = asking.select("facility", "id", *_COMPARED)
         reached = _scored(_likely_pairs(described, known, folder)).selectExpr("facility", "score AS to_reach")
-        searching = described.join(reached, "facility", "left").fillna(0, "to_reach")
+        searching = described.join(shuffled(reached), "facility", "left").fillna(0, "to_reach")
         searching = materialize(searching.withColumn("spare", F.expr(_SPARE)), folder)
         best = _best(_promising(_possible_pairs(searching, known, folder)))
-        matched = asking.select("facility", *facilities.columns).join(best, "facility", "left")
+        matched = asking.select("facility", *facilities.columns).join(shuffled(best), "facility", "left")
         return materialize(matched.drop("facility", "lat", "long"))
 
 
@@ -155,7 +162,7 @@ def _with_keys(described: DataFrame) -> DataFrame:
 
 
 def _with_matched(rows: DataFrame, known: DataFrame) -> DataFrame:
-    return rows.join(known.select(PK, F.struct("hospital_name", "id", *_COMPARED).alias("matched")), PK)
+    return rows.join(shuffled(known.select(PK, F.struct("hospital_name", "id", *_COMPARED).alias("matched"))), PK)
 
 
 def _likely_pairs(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame:
@@ -164,13 +171,13 @@ def _likely_pairs(asking: DataFrame, known: DataFrame, folder: str) -> DataFrame
     # Spark keeps only the first rows of each key before the shuffle, which is enough to tell that it is crowded.
     first = alike.selectExpr("key", PK, f"row_number() OVER (PARTITION BY key ORDER BY {PK}) AS place")
     holders = first.where(f"place <= {CROWD + 1}").groupBy("key").agg(F.collect_list(PK).alias("holders"))
-    selective = materialize(holders.where(f"size(holders) <= {CROWD}"), folder)
+    selective = shuffled(materialize(holders.where(f"size(holders) <= {CROWD}"), folder))
     shared = _with_keys(asking).select("facility", "key").join(selective, "key")
     lists = shared.groupBy("facility").agg(F.collect_list("holders").alias("lists"))
     votes = "aggregate(lists, 0D, (total, holders) -> total + int(array_contains(holders, holder)) / size(holders))"
     likeliest = f"array_max(transform(array_distinct(flatten(lists)), holder -> struct({votes}, holder AS holder)))"
     likely = lists.selectExpr("facility", f"explode(array({likeliest}.holder)) AS {PK}")
-    return asking.join(_with_matched(likely, known), "facility")
+    return asking.join(shuffled(_with_matched(likely, known)), "facility")
 
 
 def _possible_pairs(searching: DataFrame, known: DataFrame, folder: str) -> DataFrame:
@@ -200,7 +207,8 @@ def _possible_pairs(searching: DataFrame, known: DataFrame, folder: str) -> Data
     )
     sought, held = _split_crowded_places(materialize(sought, folder), held, searching, alike, folder)
     sought, held = in_lanes(sought, held.drop("way"), "key", "facility", folder)
-    return sought.join(searching.drop("spare"), "facility").join(_with_matched(held, known), ["key", "lane"])
+    seekers = sought.join(shuffled(searching.drop("spare")), "facility")
+    return seekers.join(shuffled(_with_matched(held, known)), ["key", "lane"])
 
 
 def _at_least(similarity_of_rule: float) -> str:
@@ -232,7 +240,7 @@ def _split_crowded_places(
     Besides the street a match needs a word of the name, and besides the position one of the name or of the street.
     """
     sizes = held.where(f"way <> {_BY_ID}").groupBy("key").count()
-    crowded = materialize(sizes.where(f"count > {CROWDED_PLACE}").select("key"), folder)
+    crowded = shuffled(materialize(sizes.where(f"count > {CROWDED_PLACE}").select("key"), folder))
     in_crowd = materialize(sought.join(crowded, "key", "left_semi"), folder)
     if in_crowd.isEmpty():
         return sought, held
@@ -242,12 +250,13 @@ def _split_crowded_places(
             f"coalesce(transform({listed}, word -> xxhash64(key, {field}, word)), array())"
             for field, listed in enumerate(("names", f"IF(way = {_BY_POSITION}, streets, NULL)"))
         )
-        finer = crowd.join(words, owner).withColumn("key", F.explode(F.expr(f"concat({', '.join(keys)})")))
+        finer = crowd.join(shuffled(words), owner).withColumn("key", F.explode(F.expr(f"concat({', '.join(keys)})")))
         return keyed.join(crowded, "key", "left_anti").unionByName(materialize(finer.select(keyed.columns), folder))
 
-    crowd = materialize(held.join(in_crowd.select("key").distinct(), "key", "left_semi"), folder)
-    neighbours = known.join(crowd, PK, "left_semi")
-    needed = with_spellings(searching.join(in_crowd, "facility", "left_semi"), neighbours, folder).selectExpr(
+    crowd = materialize(held.join(shuffled(in_crowd.select("key").distinct()), "key", "left_semi"), folder)
+    neighbours = known.join(shuffled(crowd), PK, "left_semi")
+    seekers = searching.join(shuffled(in_crowd), "facility", "left_semi")
+    needed = with_spellings(seekers, neighbours, folder).selectExpr(
         "facility",
         f"{needed_words('name', _at_least(_LEAST_NAME))} AS names",
         f"{needed_words('street', _at_least(_LEAST_ADDRESS_NEARBY))} AS streets",
@@ -263,9 +272,11 @@ def _promising(pairs: DataFrame) -> DataFrame:
                          WHEN {_NOT_ELSEWHERE} THEN {_BY_STREET} END"""
     unread = _with_evidence(pairs, lambda one, other: f"int({one} IS NOT NULL AND {other} IS NOT NULL)")
     placed = unread.where(f"way = {first_way} AND score {reaches}").select(pairs.columns)
-    is_named = F.expr(f"way <> {_BY_STREET} OR {similarity_bound('name', 'matched.name')} >= {_LEAST_NAME - _SLACK}")
-    named = with_columns_once(placed, {"is_named": is_named}).where("is_named")
-    return _scored(named, similarity_bound).where(f"score {reaches}").select(pairs.columns)
+    name = may_reach("name", "matched.name", _LEAST_NAME - _SLACK)
+    street = may_reach("street", "matched.street", _LEAST_ADDRESS_NEARBY - _SLACK)
+    resembles = f"way = {_BY_ID} OR {name} OR way = {_BY_POSITION} AND {street}"
+    resembling = with_columns_once(placed, {"resembles": F.expr(resembles)}).where("resembles")
+    return _scored(resembling, similarity_bound).where(f"score {reaches}").select(pairs.columns)
 
 
 def _with_evidence(pairs: DataFrame, likeness: Callable[[str, str], str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.functions.similarity import SAME_WORD, TELLING_WEIGHT, telling_words, word_similarity
+from bedcensus.operators.salted import shuffled
 from bedcensus.sources.scratch import materialize
 
 FIELDS = ("name", "street")
@@ -25,7 +26,7 @@ def with_spellings(asking: DataFrame, known: DataFrame, folder: str, fields: Seq
 
     Each has its ``weight``, the ``partners`` that meet it, and their summed ``partner_weight``. A partner has its
     ``word``, its ``likeness``, and the weight of the ``heaviest`` name or street that holds it. It also says whether
-    it ``is_telling``, whether it ever ``leads`` another telling word, and the most that it weighs ``with_common`` words.
+    it ``is_telling``, whether it ever ``leads`` another telling word, and the most it weighs ``with_common`` words.
     """
     own = _words(asking, fields, "facility").select("facility", "field", "word", "weight")
     counts = (
@@ -39,7 +40,7 @@ def with_spellings(asking: DataFrame, known: DataFrame, folder: str, fields: Seq
     signed = _with_signatures(stored, is_stored=True).withColumnRenamed("word", "partner")
     similar = (
         _with_signatures(own.select("field", "word").distinct(), is_stored=False)
-        .join(signed, ["field", "signature"])
+        .join(shuffled(signed), ["field", "signature"])
         .withColumn("likeness", F.expr(word_similarity("word", "partner")))
         .where(f"likeness >= {SAME_WORD}")
         .drop("signature")
@@ -53,8 +54,8 @@ def with_spellings(asking: DataFrame, known: DataFrame, folder: str, fields: Seq
         F.sort_array(F.collect_list(F.when(F.col("field") == field, entry))).alias(f"{field}_spellings")
         for field in fields
     )
-    met = own.join(partners, ["field", "word"])
-    return asking.join(met.groupBy("facility").agg(*lists), "facility", "left")
+    met = own.join(shuffled(partners), ["field", "word"])
+    return asking.join(shuffled(met.groupBy("facility").agg(*lists)), "facility", "left")
 
 
 def needed_words(field: str, least: str) -> str:
@@ -72,7 +73,7 @@ def needed_words(field: str, least: str) -> str:
 
 
 def held_keys(field: str) -> str:
-    """A hospital's keys for ``sought_keys``: any two telling words, and each word with whether another one is telling."""
+    """A hospital's keys for ``sought_keys``: any two telling words, and each word with whether another is telling."""
     telling = telling_words(field)
     later = f"slice({telling}, place + 2, size({field}))"
     pairs = f"flatten(transform({telling}, (one, place) -> transform({later}, other -> xxhash64(one, other))))"
@@ -94,7 +95,7 @@ def sought_keys(field: str, least: str) -> str:
     own = f"aggregate({spellings}, 0D, (total, entry) -> total + entry.weight * coalesce({best}, 0))"
     # The weight of the hospital's words that may stay unmet.
     room = f"({own} + one.with_common) / ({least}) - {_sum(f'{field}.weight')} - one.with_common"
-    cases = f"IF(room >= 0, xxhash64(one.word, false), NULL), IF(room >= {TELLING_WEIGHT}, xxhash64(one.word, true), NULL)"
+    cases = ", ".join(f"IF(room >= {unmet}, xxhash64(one.word, {unmet > 0}), NULL)" for unmet in (0, TELLING_WEIGHT))
     alone = f"transform({partners}, one -> flatten(transform(array({room}), room -> array({cases}))))"
     return f"array_distinct(array_compact(flatten(concat({pairs}, {alone}))))"
 

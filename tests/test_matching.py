@@ -190,7 +190,8 @@ def test_names_and_streets_of_any_shape_are_matched_as_by_all_pairs(spark, monke
 
     def described(pk):
         name, address = (" ".join(rng.sample(words, rng.randint(0, 4))) for _ in range(2))
-        position = {"lat": round(rng.choice([40, 41]) + rng.random() / 25, 6), "long": -80} if rng.random() < 0.6 else {}
+        lat = round(rng.choice([40, 41]) + rng.random() / 25, 6)
+        position = {"lat": lat, "long": -80} if rng.random() < 0.6 else {}
         return hospital(pk, name, address=address, zip=rng.choice([1, 2, None]), **position)
 
     stored = [described(str(n)) for n in range(1, 251)]
@@ -202,6 +203,21 @@ def test_names_and_streets_of_any_shape_are_matched_as_by_all_pairs(spark, monke
     assert sum(pk is not None for pk in found) > 50
 
 
+def test_matching_broadcasts_nothing_however_small_the_files_are(spark, tmp_path, monkeypatch, capsys):
+    folder = write_tables(
+        tmp_path,
+        hospitals=[hospital("1", "Alder Clinic", address="12 Maple Street")],
+        hhs_feed=[hhs_row(1, PLACEHOLDER, hospital_name="Aldor Clinic", address="12 Mapel St")],
+    )
+    frames = type(spark.range(0))
+    write = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda rows: rows.explain() or write(rows)))
+    monkeypatch.setattr(matching, "CROWDED_PLACE", 0)
+    assert [row[PK] for row in match_hospitals_fuzzy(spark, folder).collect()] == ["1"]
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_sample_forms_are_matched_as_by_all_pairs(spark, data_root):
     assert_as_by_all_pairs(*(read_table(spark, data_root / "sf0.001", table) for table in (FACILITY_FORMS, HOSPITALS)))
 
