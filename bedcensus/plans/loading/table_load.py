@@ -62,7 +62,7 @@ class TableLoad:
         dates = {day for drop in self.drops for day in drop.dates} if self.table.date_column else None
         stored = of_delivered_hospitals(self.warehouse.read(self.table.name, dates), self.drops)
         planned = plan_merge(self.table, stored, self.drops, self.today, self.hospital_trouble())
-        return materialize(planned.drop("before", "after"), self.folder)
+        return materialize(planned.drop("before", "after"), self.folder, "zstd")
 
     def changes(self) -> DataFrame:
         """The part of the ledger that outlives the load: which keys each file tried to write, without the values."""

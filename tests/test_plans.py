@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedcensus.operators.changes import changed_cells, with_stored
+from bedcensus.operators.key_filter import with_maybe_among
 from bedcensus.operators.salted import with_group_figures
 from bedcensus.operators.temporal import with_previous
 from bedcensus.plans.analyses import publish_analyses
 from bedcensus.plans.dates import LOAD_DATE, REPORT_DATE
 from bedcensus.plans.feeds.cleaning import clean_hhs, is_valid_report
-from bedcensus.plans.loading.deliveries import LOADED, DeliveredFile, Deliveries, hhs_deliveries
+from bedcensus.plans.loading.deliveries import IS_REPEATED, LOADED, DeliveredFile, Deliveries, hhs_deliveries
 from bedcensus.plans.loading.load import load
 from bedcensus.plans.loading.targets import of_delivered_hospitals, plan_merge, target_of
 from bedcensus.plans.reports import publishing, weekly
@@ -35,7 +36,18 @@ from bedcensus.sources.csv_files import read_by_header
 from bedcensus.sources.scratch import bucketed_copy
 from bedcensus.sources.tables import read_table
 from bedcensus.sources.warehouse import Warehouse
-from tests.support import assert_rows, bed_row, day, frame, hhs_row, hospital, settings, tuples, write_csv
+from tests.support import (
+    assert_rows,
+    bed_row,
+    day,
+    frame,
+    hhs_row,
+    hospital,
+    settings,
+    shuffled_bytes,
+    tuples,
+    write_csv,
+)
 
 # Spark's default handling of skew, scaled down to small tables.
 SMALL_SKEW = {
@@ -164,6 +176,35 @@ def test_flooded_key_is_split_where_ratings_meet_the_troubled_hospitals(spark, p
     assert plan(rejected, "simple").count("skew=true") == joins
 
 
+def wide_delivery(spark):
+    """A made-up weekly file of 20,000 rows and over 5 MB, in which the first ten ids come twice."""
+    template = frame(spark, HHS_FEED, [hhs_row(1, None)])
+    fields = {name: F.lit(value).cast(kind) for (name, kind), value in zip(template.dtypes, template.first())}
+    varied = {
+        "row_id": "id",
+        PK: "string(id % 19990)",
+        "hospital_name": "sha2(string(id), 512)",
+        "address": "sha2(string(-id), 512)",
+    }
+    fields |= {name: F.expr(value) for name, value in varied.items()}
+    return hhs_deliveries(spark.range(20_000, numPartitions=4).withColumns(fields).drop("id"))
+
+
+def test_staging_a_delivery_marks_its_repeated_ids_without_shuffling_the_rows(spark):
+    delivery, staged = wide_delivery(spark), []
+    assert shuffled_bytes(spark, lambda: staged.append(delivery.staged())) < 500_000
+    marked = staged[0].rows.where(IS_REPEATED).select("row_id")
+    assert_rows(marked, [(row_id,) for row_id in (*range(10), *range(19_990, 20_000))])
+
+
+def test_overfull_key_filter_loses_no_key_and_repeats_no_row(spark, monkeypatch):
+    monkeypatch.setattr("bedcensus.operators.key_filter.FILTER_WORDS", 4)
+    rows = spark.range(1000).selectExpr("id", "nullif(id, 0) AS key")
+    flagged = with_maybe_among(rows, rows.where("id < 100").selectExpr("int(key) AS key"), "flag").collect()
+    assert sorted(row.id for row in flagged) == list(range(1000))
+    assert all(row.flag for row in flagged if row.id < 100) and 100 < sum(row.flag for row in flagged) < 1000
+
+
 def test_undelivered_hospitals_stay_out_of_the_merge(spark, stocked):
     hospitals = stocked.read(HOSPITALS.name)
     pk = hospitals.first()[PK]
