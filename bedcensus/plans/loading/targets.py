@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcensus.operators.constraints import BAD_VALUE, DUPLICATE_KEY, UNKNOWN_HOSPITAL, first_violation, row_rules
+from bedcensus.operators.key_filter import with_maybe_among
 from bedcensus.operators.merge import INSERT, Offer, merge_ledger
 from bedcensus.operators.temporal import on_dates
 from bedcensus.plans.loading.deliveries import IS_REPEATED, Deliveries
@@ -60,8 +61,9 @@ class Target:
         """
         rows = rows.drop(IS_REPEATED)
         troubled = own_trouble.where(f"feed = '{self.feed}'").withColumn("troubled", F.struct("file_id", PK))
+        suspects = with_maybe_among(rows, troubled.select("file_id", PK), "is_suspect").where("is_suspect")
         # Nulls in a struct are equal. Spark may split this join too, since that of ``judge`` has other keys.
-        context = rows.join(troubled.drop("file_id", PK), F.struct("file_id", PK) == F.col("troubled"))
+        context = suspects.join(troubled.drop("file_id", PK), F.struct("file_id", PK) == F.col("troubled"))
         duplicate = f"IF(action = '{INSERT}' AND row_id <> winner_row_id, '{DUPLICATE_KEY}', NULL)"
         return self.judge(context, today, hospital_trouble).selectExpr(
             *rows.columns, "action", f"IF({self.offered}, coalesce(reason, {duplicate}), NULL) AS reason"
@@ -110,6 +112,6 @@ def trouble(ledger: DataFrame, folder: str) -> DataFrame:
     """The ledger rows with rejects: at most one per file and hospital, since an accepted file has one date.
 
     They are written to ``folder`` so that Spark knows their size. If they are few, as is usual, it
-    broadcasts them, and finding the rejected rows does not shuffle the feed.
+    broadcasts them, and finding the rejected rows shuffles none of the feed.
     """
     return materialize(ledger.where("rejected > 0").select("feed", "file_id", PK, "action", "winner_row_id"), folder)

@@ -24,6 +24,7 @@ from bedcensus.schema import (
     BEDS,
     CMS,
     COVID_USED,
+    HHS,
     HHS_FEED,
     HHS_HEADERS,
     HOSPITALS,
@@ -197,6 +198,16 @@ def test_staging_a_delivery_marks_its_repeated_ids_without_shuffling_the_rows(sp
     assert_rows(marked, [(row_id,) for row_id in (*range(10), *range(19_990, 20_000))])
 
 
+def test_finding_rejects_shuffles_only_the_rows_of_troubled_hospitals(spark):
+    troubled = spark.range(10).selectExpr(
+        f"'{HHS}' AS feed", "1L AS file_id", f"string(id) AS {PK}", "'insert' AS action", "id AS winner_row_id"
+    )
+    rejects, found = target_of(HHS, BEDS).rejects(wide_delivery(spark).rows, troubled, LOAD_DATE), []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_bytes(spark, lambda: found.extend(rejects.collect())) < 100_000
+    assert [row.reason for row in sorted(found)] == [None] * 10 + ["duplicate_key"] * 10
+
+
 def test_overfull_key_filter_loses_no_key_and_repeats_no_row(spark, monkeypatch):
     monkeypatch.setattr("bedcensus.operators.key_filter.FILTER_WORDS", 4)
     rows = spark.range(1000).selectExpr("id", "nullif(id, 0) AS key")
